@@ -1,0 +1,57 @@
+"""Small files and folder listings on any file system that Spark can reach."""
+
+import json
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+from holdfast.errors import MissingInputError
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system that holds ``path``, and the path as that system names it."""
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, located = _locate(spark, path)
+    return system.exists(located)
+
+
+def require(spark: SparkSession, path: str, what: str) -> str:
+    """Return ``path``, or explain that ``what`` was expected there."""
+    if not exists(spark, path):
+        raise MissingInputError(f"Cannot find {what} at {path}.")
+    return path
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    system, located = _locate(spark, path)
+    return system.getContentSummary(located).getLength()
+
+
+def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted names in ``folder`` that match a glob; none if the folder does not exist."""
+    system, located = _locate(spark, folder)
+    if not system.exists(located):
+        return []
+    matcher = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return sorted(entry.getPath().getName() for entry in system.listStatus(located, matcher))
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new UTF-8 file. An existing one is never replaced."""
+    system, located = _locate(spark, path)
+    stream = system.create(located, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def write_json(spark: SparkSession, path: str, document: Any) -> None:
+    """Write one small JSON document to a new file."""
+    write_text(spark, path, json.dumps(document, indent=2, ensure_ascii=False) + "\n")
