@@ -1,11 +1,19 @@
 """Random draws that are a function of a row's key, so that a retried task draws the same again."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DOUBLE_BITS = 53
 
 
+def sql_row_hash(columns: Iterable[str], seed: int) -> str:
+    """A 64-bit hash of a row's values. Spark's hash skips nulls, so it is told where they are."""
+    values = ", ".join(f"`{name}`, `{name}` IS NULL" for name in sorted(columns))
+    return f"xxhash64({seed}L, {values})"
+
+
 def draw_below(bound: int, seed: int, purpose: str, *key: str) -> Column:
     """An integer from 0 to below ``bound``. Draws with different purposes are independent."""
     return F.pmod(F.xxhash64(F.lit(seed), F.lit(purpose), *key), F.lit(bound))

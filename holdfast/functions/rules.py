@@ -4,7 +4,7 @@ The rules read typed rows: both charges are doubles and missing values are null.
 breaks no rule.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,5 +40,9 @@ def breaks_any(rules: Mapping[str, str]) -> Column:
 
 def broken_rules(rules: Mapping[str, str]) -> Column:
     """The names of the ``rules`` that a row breaks, in the order given."""
-    names = ", ".join(f"if({broken}, '{name}', NULL)" for name, broken in rules.items())
-    return F.expr(f"array_compact(CAST(array({names}) AS array<string>))")
+    return non_empty_texts(f"if({broken}, '{name}', '')" for name, broken in rules.items())
+
+
+def non_empty_texts(texts: Iterable[str]) -> Column:
+    """An array of those SQL ``texts`` that are not empty. Unlike ``array_compact``, it compiles."""
+    return F.expr(f"array_remove(array({', '.join(texts)}), '')")

@@ -46,19 +46,19 @@ def fit_balanced_logistic(customers: DataFrame, seed: int = SEED) -> ChurnModel:
 def _fit_points(points: DataFrame, encoder: Encoder, max_iterations: int) -> ChurnModel:
     inputs = len(encoder.inputs)
     with_one_and_label = F.concat("features", F.array(F.lit(1.0), churn_flag()))
-    packed = PackedRows(points.select(with_one_and_label), inputs + 2)
+    packed = PackedRows(points.select(with_one_and_label))
 
     penalty = np.append(np.ones(inputs), 0.0)
     weights, step, lowest_loss = np.zeros(inputs + 1), np.zeros(inputs + 1), np.inf
     for _ in range(max_iterations):
-        (loss,), gradient, curvature = packed.total(partial(_loss_and_derivatives, weights))
+        loss, gradient, curvature = packed.total(partial(_loss_and_derivatives, weights))
         loss += penalty @ weights**2 / 2
         if loss > lowest_loss * (1 + _ROUNDING_NOISE):
             step = step / 2
             weights = weights + step
             continue
         gradient = gradient + penalty * weights
-        step = np.linalg.solve(curvature.reshape(inputs + 1, -1) + np.diag(penalty), gradient)
+        step = np.linalg.solve(curvature + np.diag(penalty), gradient)
         weights, lowest_loss = weights - step, loss
         if gradient @ step <= _TOLERANCE * loss:
             break
@@ -68,7 +68,7 @@ def _fit_points(points: DataFrame, encoder: Encoder, max_iterations: int) -> Chu
 
 
 def _loss_and_derivatives(weights: np.ndarray, blocks: Iterator[np.ndarray]) -> list[np.ndarray]:
-    loss, gradient, curvature = np.zeros(1), np.zeros_like(weights), np.zeros((len(weights),) * 2)
+    loss, gradient, curvature = 0.0, np.zeros_like(weights), np.zeros((len(weights),) * 2)
     for block in blocks:
         inputs, labels = block[:, :-1], block[:, -1]
         log_odds = inputs @ weights
@@ -77,7 +77,7 @@ def _loss_and_derivatives(weights: np.ndarray, blocks: Iterator[np.ndarray]) ->
         loss += summed_log_loss(log_odds, labels)
         gradient += (chances - labels) @ inputs
         curvature += weighted.T @ weighted
-    return [loss, gradient, curvature]
+    return [np.array(loss), gradient, curvature]
 
 
 def coefficient_table(spark: SparkSession, model: ChurnModel) -> DataFrame:

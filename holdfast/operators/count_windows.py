@@ -25,6 +25,7 @@ from holdfast.operators.baseline import Baseline
 from holdfast.operators.ordering import numbered
 from holdfast.operators.reshaping import feature_values
 from holdfast.schema import MEASURES
+from holdfast.session import shuffle_width
 
 WINDOW_VALUES = 200
 STEP_REQUESTS = 50
@@ -128,7 +129,9 @@ def _starting_levels(steps: DataFrame, advance: str, last_step: int) -> DataFram
     if last_step < STEPS_PER_STRETCH:
         stretches = stretches.withColumn("level", F.expr("0L"))
     else:
-        stretches = materialize(stretches)
+        # Stretches are few bytes but much work, so they are dealt out by number and not by size.
+        width = shuffle_width(steps.sparkSession)
+        stretches = materialize(stretches.repartition(width, *BUFFER_KEY, "step_no"))
         table = f"""transform(sequence(0L, {WINDOW_VALUES - 1}L), held ->
             aggregate(steps, held, (level, step) -> {advance.format(level="level")}) - held)"""
         tabulated = stretches.selectExpr(*BUFFER_KEY, "step_no", f"{table} AS move")

@@ -39,25 +39,32 @@ def with_drift_counts(readings: DataFrame, baseline: Baseline) -> DataFrame:
 
 
 def report_drift(readings: DataFrame, baseline: Baseline) -> DataFrame:
-    """Per request: its drift counts, and its drifted features with their values as text."""
-    tests = {name: baseline.sql_has_drifted(name) for name in baseline.features}
-    values = ", ".join(f"if({drifted}, string({name}), NULL)" for name, drifted in tests.items())
-    return with_drift_counts(readings, baseline).select(
-        "request_no",
-        "checked_features",
-        "drift_score",
-        F.expr("drift_score > 0 AS drift_detected"),
-        broken_rules(tests).alias("drifted_features"),
-        F.expr(f"array_compact(CAST(array({values}) AS array<string>)) AS drifted_values"),
+    """Per request: its drift counts, its drifted features and, if it has any, its ``readings``."""
+    drifted = broken_rules({name: baseline.sql_has_drifted(name) for name in baseline.features})
+    return (
+        with_drift_counts(readings, baseline)
+        .withColumn("drifted_features", drifted)
+        .selectExpr(
+            "request_no",
+            "checked_features",
+            "size(drifted_features) AS drift_score",
+            "size(drifted_features) > 0 AS drift_detected",
+            "drifted_features",
+            f"if(drift_detected, struct({', '.join(baseline.features)}), NULL) AS readings",
+        )
     )
 
 
 def drifted_readings(report: DataFrame) -> DataFrame:
     """One row per drifted value of a :func:`report_drift` table."""
+    request = ["request_no", "drifted_features"]
+    flagged = report.where("drift_detected").select(*request, "readings.*")
     kind = F.when(F.col("feature").isin(*MEASURES), "numeric").otherwise("categorical")
-    pairs = F.inline(F.arrays_zip("drifted_features", "drifted_values")).alias("feature", "value")
-    found = report.where("drift_detected").select("request_no", pairs)
-    return found.select("request_no", "feature", kind.alias("feature_type"), "value")
+    return (
+        feature_values(flagged, flagged.columns[len(request) :], "string", request)
+        .where("array_contains(drifted_features, feature)")
+        .select("request_no", "feature", kind.alias("feature_type"), "value")
+    )
 
 
 def feature_checks(baseline: Baseline) -> Column:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from holdfast.execution import collect_bounded
 from holdfast.functions.literals import sql_double, sql_is_one_of, sql_text
+from holdfast.functions.rules import non_empty_texts
 from holdfast.operators.ordering import exact_quantiles
 from holdfast.operators.reshaping import feature_values
 from holdfast.schema import NUMERIC_FEATURES, TEXT_FEATURES
@@ -50,10 +51,17 @@ class ModelInput:
     def is_indicator(self) -> bool:
         return self.category is not None
 
+    def sql_is_set(self) -> str:
+        """Whether an indicator is 1; never null."""
+        matches = f"{self.feature} <=> {sql_text(self.category)}"
+        return f"({matches} OR {self.feature} IS NULL)" if self.fill else matches
+
     def sql(self, *, scaled: bool) -> str:
         """The input's value, or with ``scaled`` false just ``x``."""
-        test = f" = {sql_text(self.category)}" if self.is_indicator else ""
-        x = f"coalesce(try_cast({self.feature}{test} AS double), {sql_double(self.fill)})"
+        if self.is_indicator:
+            x = f"double({self.sql_is_set()})"
+        else:
+            x = f"coalesce(try_cast({self.feature} AS double), {sql_double(self.fill)})"
         if not scaled or (self.mean, self.scale) == (0.0, 1.0):
             return x
         return f"({x} - {sql_double(self.mean)}) / {sql_double(self.scale)}"
@@ -85,18 +93,10 @@ class Encoder:
 
     def active_indicators(self) -> Column:
         """The names of the indicators that are 1, in order."""
-        per_feature = defaultdict(list)
+        cases = defaultdict(list)
         for entry in self.indicators.inputs:
-            per_feature[entry.feature].append(entry)
-        names = []
-        for feature, entries in per_feature.items():
-            known = sql_is_one_of(feature, [entry.category for entry in entries])
-            if_null = next((sql_text(entry.name) for entry in entries if entry.fill), "NULL")
-            names.append(
-                f"CASE WHEN {feature} IS NULL THEN {if_null} "
-                f"WHEN {known} THEN concat('{feature}_', {feature}) END"
-            )
-        return F.expr(f"array_compact(CAST(array({', '.join(names)}) AS array<string>))")
+            cases[entry.feature].append(f"WHEN {entry.sql_is_set()} THEN {sql_text(entry.name)}")
+        return non_empty_texts(f"CASE {' '.join(found)} ELSE '' END" for found in cases.values())
 
 
 def find_categories(rows: DataFrame, features: Sequence[str]) -> dict[str, list[str]]:

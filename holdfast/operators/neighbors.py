@@ -25,8 +25,10 @@ from holdfast.vectors import as_matrix, as_vectors
 
 NEIGHBORS = 5
 BLOCK_ROWS = 1024
-SORTS = 5
+SORTS = 3
 
+# Distances are taken for this many points at a time, which keeps them in the processor's cache.
+_TILE_ROWS = 64
 _BITS_PER_FEATURE = 3
 _CURVE_BITS = 20
 # The curve spans this many deviations of each measure; values beyond share its outermost cells.
@@ -115,15 +117,10 @@ def _z_order(coordinates: np.ndarray) -> np.ndarray:
 def _search_block(block: pa.Table, k: int) -> pa.Table:
     block = block.sort_by("row_no")
     row_nos, points = block["row_no"].to_numpy(), as_matrix(block["features"])
-    everyone = np.arange(len(points))
-    # A point's own length adds the same to all its squared distances, so it is left out.
-    remoteness = -2 * points @ points.T
-    remoteness += (points * points).sum(axis=1)
-    remoteness[everyone, everyone] = np.inf
-    nearest = np.empty((len(points), min(k, len(points) - 1)), dtype=np.int64)
-    for rank in range(nearest.shape[1]):
-        nearest[:, rank] = remoteness.argmin(axis=1)
-        remoteness[everyone, nearest[:, rank]] = np.inf
+    # A block's customers are alike in most inputs, and those add nothing to any distance.
+    offsets = np.ascontiguousarray((points - points[0])[:, np.ptp(points, axis=0) > 0])
+    tiles = np.array_split(np.arange(len(points)), math.ceil(len(points) / _TILE_ROWS))
+    nearest = np.vstack([_nearest(offsets, tile, min(k, len(points) - 1)) for tile in tiles])
     distances = np.sqrt(np.square(points[nearest] - points[:, None]).sum(axis=2))
     return pa.table(
         {
@@ -132,3 +129,17 @@ def _search_block(block: pa.Table, k: int) -> pa.Table:
             "distance": as_vectors(distances),
         }
     )
+
+
+def _nearest(points: np.ndarray, seekers: np.ndarray, k: int) -> np.ndarray:
+    """For each of some points, given by position, the positions of its ``k`` nearest others."""
+    each = np.arange(len(seekers))
+    # A seeker's own length adds the same to all its squared distances, so it is left out.
+    remoteness = -2 * points[seekers] @ points.T
+    remoteness += np.einsum("ij,ij->i", points, points)
+    remoteness[each, seekers] = np.inf
+    nearest = np.empty((len(seekers), k), dtype=np.int64)
+    for rank in range(k):
+        nearest[:, rank] = remoteness.argmin(axis=1)
+        remoteness[each, nearest[:, rank]] = np.inf
+    return nearest

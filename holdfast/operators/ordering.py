@@ -19,10 +19,12 @@ from holdfast.functions.literals import sql_double
 from holdfast.policy import SEED
 from holdfast.session import shuffle_width
 
+# Ranges are this large until every shuffle partition has one; then they grow up to the second size.
 ROWS_PER_RANGE = 100_000
-_RANGES_PER_PARTITION = 4
+_MOST_ROWS_PER_RANGE = 10_000_000
 _MAX_RANGES = 20_000
-_SAMPLES_PER_RANGE = 20
+_SAMPLES_PER_RANGE = 100
+_MAX_SAMPLES = 400_000
 
 _RANGE = "_range"
 _IS_CARRY = "_is_carry"
@@ -40,18 +42,17 @@ def accumulate(
     They combine the group's earlier rows (null if there are none) and all of its rows. The
     ``order`` columns hold non-null numbers or text, rise, and are unique within a group.
     """
-    rows = materialize(rows)
-    cuts = _cut_points(rows.select(*order))
-    ranged = rows.withColumn(_RANGE, _range_number(rows.select(*order), cuts))
-    inside = Window.partitionBy(*by, _RANGE)
-    if cuts:
+    rows = materialize(rows.withColumn(_RANGE, F.lit(0)))
+    if cuts := _cut_points(rows.select(*order)):
+        ranged = _with_range_numbers(rows, order, cuts)
         ranged = ranged.unionByName(_carried(ranged, by, amounts, combine), True)
-        inside = inside.orderBy(F.desc(_IS_CARRY), *order)
+        ranged = ranged.repartitionById(len(cuts) + 1, _RANGE)
+        inside = Window.partitionBy(*by, _RANGE).orderBy(F.desc(_IS_CARRY), *order)
         so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         totals = {f"{name}_total": F.first(f"{name}_total").over(so_far) for name in amounts}
     else:
-        ranged = ranged.withColumn(_IS_CARRY, F.lit(None))
-        inside = inside.orderBy(*order)
+        ranged = rows.withColumn(_IS_CARRY, F.lit(None))
+        inside = Window.partitionBy(*by, _RANGE).orderBy(*order)
         whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         totals = {f"{name}_total": combine(name).over(whole) for name in amounts}
     earlier = inside.rowsBetween(Window.unboundedPreceding, -1)
@@ -62,27 +63,24 @@ def accumulate(
 def _cut_points(keys: DataFrame) -> list[dict]:
     """Sort keys that cut the rows into even ranges; none if one task can sort them all."""
     count = keys.count()
-    most = min(_RANGES_PER_PARTITION * shuffle_width(keys.sparkSession), _MAX_RANGES)
-    ranges = min(math.ceil(count / ROWS_PER_RANGE), most)
+    one_per_partition = min(math.ceil(count / ROWS_PER_RANGE), shuffle_width(keys.sparkSession))
+    ranges = min(max(one_per_partition, count // _MOST_ROWS_PER_RANGE), _MAX_RANGES)
     if ranges <= 1:
         return []
-    fraction = min(1.0, ranges * _SAMPLES_PER_RANGE / count)
-    sample = sorted(keys.sample(fraction=fraction, seed=SEED).collect())
-    stride = max(1, len(sample) // ranges)
-    return [key.asDict() for key in sample[stride::stride]]
-
-
-def _range_number(keys: DataFrame, cuts: list[dict]) -> Column:
-    """How many cut points are at or below a row's key, by binary search."""
-    points = F.from_json(F.lit(json.dumps(cuts)), ArrayType(keys.schema))
-    key = F.struct(*keys.columns)
-    strides = [2**power for power in reversed(range(len(cuts).bit_length()))]
-
-    def advance(passed: Column, stride: Column) -> Column:
-        further = passed + stride
-        return F.when(F.try_element_at(points, further) <= key, further).otherwise(passed)
-
-    return F.aggregate(F.lit(strides).cast("array<int>"), F.lit(0), advance)
+    samples = min(ranges * _SAMPLES_PER_RANGE, _MAX_SAMPLES, count)
+    sample = sorted(keys.sample(fraction=samples / count, seed=SEED).collect())
+    return [sample[len(sample) * cut // ranges].asDict() for cut in range(1, ranges)]
+
+
+def _with_range_numbers(rows: DataFrame, order: Sequence[str], cuts: list[dict]) -> DataFrame:
+    """Count the cut points at or below each row's key, by a binary search with one step per bit."""
+    points = F.from_json(F.lit(json.dumps(cuts)), ArrayType(rows.select(*order).schema))
+    key, passed = F.struct(*order), F.col(_RANGE)
+    for bit in reversed(range(len(cuts).bit_length())):
+        further = passed + 2**bit
+        is_passed = F.try_element_at(points, further) <= key
+        rows = rows.withColumn(_RANGE, F.when(is_passed, further).otherwise(passed))
+    return rows
 
 
 def _carried(

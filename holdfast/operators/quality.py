@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.errors import DataError
 from holdfast.execution import materialize
+from holdfast.functions.draws import sql_row_hash
 from holdfast.functions.literals import sql_is_one_of
 from holdfast.functions.rules import breaks_any, domain_rules, sql_out_of_range
 from holdfast.operators.cleaning import billed_customers, is_complete, typed_customers
@@ -132,10 +133,8 @@ def fingerprint(rows: DataFrame) -> DataFrame:
     """A content version of a table that ignores row order and file layout.
 
     Two independent hashes of each row are summed without overflow, so that copies do not cancel.
-    Spark's hash skips nulls, which is why it is also told where they are.
     """
-    values = ", ".join(f"`{name}`, `{name}` IS NULL" for name in sorted(rows.columns))
-    sums = [f"sum(CAST(xxhash64({seed}, {values}) AS decimal(28, 0)))" for seed in (1, 2)]
+    sums = [f"sum(CAST({sql_row_hash(rows.columns, seed)} AS decimal(28, 0)))" for seed in (1, 2)]
     digest = f"md5(concat_ws(':', count(*), {', '.join(sums)}))"
     version = rows.selectExpr("count(*) AS row_count", f"{digest} AS fingerprint")
     return version.withColumn("short_version", F.substring("fingerprint", 1, 8))

@@ -21,7 +21,7 @@ _FIELD_TYPES = {
     "monthly_charges": "double",
     "total_charges": "double",
 }
-_OPTIONAL_FIELD = "total_charges"
+_OPTIONAL = "total_charges"
 
 
 def read_features(requests: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -49,52 +49,70 @@ def check_requests(requests: DataFrame) -> DataFrame:
 
     A request without problems also has ``customer_id`` and the features as typed columns.
     """
-    body = F.col("request_body")
-    parsed = with_computed_once(
-        requests, body=json_fields(body, _FIELD_TYPES, "variant"), keys=F.json_object_keys(body)
-    )
-    known = F.lit(list(_FIELD_TYPES))
+    body, known = F.col("request_body"), F.lit(list(_FIELD_TYPES))
+    parsed = with_computed_once(requests, body=json_fields(body, _FIELD_TYPES, "variant"))
+    parsed = with_computed_once(parsed, keys=F.when(~_is_plainly_valid(), F.json_object_keys(body)))
+
     verdicts = F.arrays_zip(
         known.alias("field_name"), F.array(*map(_problem, _FIELD_TYPES)).alias("problem")
     )
     faulty = F.filter(verdicts, lambda verdict: verdict["problem"].isNotNull())
     extra = F.transform(F.array_except("keys", known), lambda key: _named_problem(key, "extra"))
-    not_object = F.array(_named_problem(F.lit("$"), "not_object"))
-    problems = F.when(F.isnull("body"), not_object).otherwise(F.concat(faulty, extra))
+    problems = (
+        F.when(F.isnull("body"), F.array(_named_problem(F.lit("$"), "not_object")))
+        .when(F.isnull("keys"), F.array())
+        .otherwise(F.concat(faulty, extra))
+    )
     return with_computed_once(parsed, problems=problems).selectExpr(
         *requests.columns,
         "problems",
-        *[
-            f"if(size(problems) = 0, try_cast(body.{name} AS {kind}), NULL) AS {name}"
-            for name, kind in _FIELD_TYPES.items()
-        ],
+        *[f"if(size(problems) = 0, {_sql_value(name)}, NULL) AS {name}" for name in _FIELD_TYPES],
     )
 
 
+def _sql_value(name: str) -> str:
+    return f"try_cast(body.{name} AS {_FIELD_TYPES[name]})"
+
+
+def _sql_has_its_type(name: str) -> str:
+    kind = f"schema_of_variant(body.{name})"
+    if _FIELD_TYPES[name] != "double":
+        return f"{kind} = '{_FIELD_TYPES[name].upper()}'"
+    is_number = f"{kind} NOT IN ('STRING', 'BOOLEAN') AND abs({_sql_value(name)}) < double('inf')"
+    return f"({is_number} OR is_variant_null(body.{name}))" if name == _OPTIONAL else is_number
+
+
+def _is_plainly_valid() -> Column:
+    """A quick test that nearly all valid bodies pass, which spares them a second parse.
+
+    Every key needs a colon, so a body with one colon per expected field has no other keys.
+    """
+    colons = "octet_length(request_body) - octet_length(replace(request_body, ':'))"
+    tests = [
+        *[_sql_has_its_type(name) for name in _FIELD_TYPES if name != _OPTIONAL],
+        *[f"NOT {sql_out_of_range(name, _sql_value(name))}" for name in INTEGER_RANGES],
+        f"{colons} = {len(_FIELD_TYPES) - 1} + int({_sql_has_its_type(_OPTIONAL)} IS TRUE)",
+    ]
+    return F.expr(f"({' AND '.join(tests)}) IS TRUE")
+
+
 def _named_problem(field_name: Column, problem: str) -> Column:
     return F.struct(field_name.alias("field_name"), F.lit(problem).alias("problem"))
 
 
 def _problem(name: str) -> Column:
     """What is wrong with one field of a parsed body; null if nothing is."""
-    kind = f"schema_of_variant(body.{name})"
-    value = f"try_cast(body.{name} AS {_FIELD_TYPES[name]})"
-    fits = {
-        "string": f"{kind} = 'STRING'",
-        "bigint": f"{kind} = 'BIGINT'",
-        "double": f"{kind} NOT IN ('STRING', 'BOOLEAN') AND abs({value}) < double('inf')",
-    }[_FIELD_TYPES[name]]
-    absent = f"NOT array_contains(keys, '{name}')"
-    if name == _OPTIONAL_FIELD:
-        return F.expr(f"if({fits} OR is_variant_null(body.{name}) OR {absent}, NULL, 'wrong_type')")
+    is_absent = F.expr(f"NOT array_contains(keys, '{name}')")
+    verdict = F.when(is_absent, None if name == _OPTIONAL else "absent")
     if name not in INTEGER_RANGES:
-        return F.expr(f"CASE WHEN {fits} THEN NULL WHEN {absent} THEN 'absent' ELSE 'wrong_type' END")
+        return verdict.otherwise(F.expr(f"if({_sql_has_its_type(name)}, NULL, 'wrong_type')"))
 
+    range_problem = F.expr(f"if({sql_out_of_range(name, _sql_value(name))}, 'out_of_range', NULL)")
     # A variant holds an integer beyond 64 bits like a fraction; only its text tells them apart.
     written = json_fields(F.col("request_body"), [name], "string")[name]
+    is_huge = F.expr(f"schema_of_variant(body.{name}) != 'STRING'") & is_integer(written)
     return (
-        F.when(F.expr(fits), F.expr(f"if({sql_out_of_range(name, value)}, 'out_of_range', NULL)"))
-        .when(F.expr(absent), "absent")
-        .when(F.expr(f"{kind} != 'STRING'") & is_integer(written), "out_of_range")
+        verdict.when(F.expr(_sql_has_its_type(name)), range_problem)
+        .when(is_huge, "out_of_range")
         .otherwise("wrong_type")
     )

@@ -8,7 +8,7 @@ settles everything, but no task ever holds more than one, however long a sequenc
 from functools import reduce
 from itertools import count
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,9 +83,10 @@ def replay_promotions(candidates: DataFrame) -> DataFrame:
     )
     columns, decided = pending.columns, []
     while True:
-        queue = numbered(pending, experiment, order).withColumn("promoted", F.lit(False))
+        queue = numbered(pending, experiment, order)
         heads = queue.where(f"position <= {PAGE_ROWS}").groupBy(*experiment)
-        page = materialize(heads.applyInPandas(_gate_in_turn, queue.schema))
+        gated = f"{queue.schema.toDDL()}, promoted boolean"
+        page = materialize(heads.applyInArrow(_gate_in_turn, gated))
         decided.append(page)
         if page.where(f"group_rows > {PAGE_ROWS}").isEmpty():
             break
@@ -95,7 +96,8 @@ def replay_promotions(candidates: DataFrame) -> DataFrame:
         later = queue.where(f"position > {PAGE_ROWS}")
         later = materialize(look_up(later, bars, "experiment_name", spread_by="run_id"))
         has_chance = "test_roc_auc >= area AND test_f1_score >= f1"
-        decided.append(later.where(f"NOT ({has_chance})").select(*page.columns))
+        hopeless = later.where(f"NOT ({has_chance})")
+        decided.append(hopeless.selectExpr(*queue.columns, "false AS promoted"))
         pending = later.where(has_chance).select(*columns)
 
     history = reduce(DataFrame.unionByName, decided)
@@ -105,12 +107,13 @@ def replay_promotions(candidates: DataFrame) -> DataFrame:
     )
 
 
-def _gate_in_turn(page: pd.DataFrame) -> pd.DataFrame:
-    page = page.sort_values("position")
+def _gate_in_turn(page: pa.Table) -> pa.Table:
+    page = page.sort_by("position")
+    areas, f1_scores = page["test_roc_auc"].to_pylist(), page["test_f1_score"].to_pylist()
     bar_area = bar_f1 = float("-inf")
     promoted = []
-    for area, f1 in zip(page["test_roc_auc"], page["test_f1_score"], strict=True):
+    for area, f1 in zip(areas, f1_scores, strict=True):
         promoted.append(area >= bar_area and f1 >= bar_f1)
         if promoted[-1]:
             bar_area, bar_f1 = area, f1
-    return page.assign(promoted=promoted)
+    return page.append_column("promoted", [promoted])

@@ -5,7 +5,7 @@ the table's content, never on row order, file layout or which tasks were retried
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from holdfast.errors import DataError
 from holdfast.execution import materialize
+from holdfast.functions.draws import sql_row_hash
 from holdfast.operators.cleaning import churn_flag
 from holdfast.operators.ordering import numbered
 from holdfast.policy import FOLDS, SEED, TEST_FRACTION
+from holdfast.schema import CUSTOMER_COLUMNS
 from holdfast.session import shuffle_width
 
 CLASSES = ("No", "Yes")
@@ -66,20 +68,21 @@ def _with_copy_numbers(rows: DataFrame) -> DataFrame:
 
 
 def deal_rows(
-    labelled: DataFrame, sizes: Mapping[str, int], test_fraction: float, seed: int
+    labelled: DataFrame,
+    sizes: Mapping[str, int],
+    test_fraction: float,
+    seed: int,
+    keep: Sequence[str] = CUSTOMER_COLUMNS,
 ) -> DataFrame:
-    """Add ``split_name``, ``class_rows``, ``class_test_rows`` and a unique ``row_no``.
+    """The ``keep`` columns, ``class_rows``, ``class_test_rows``, ``split_name`` and ``row_no``.
 
     Rows are numbered from 0, training rows first and class by class, at random within a class.
     Dealing them out by ``row_no`` therefore keeps both sizes and class shares even.
     """
     quotas = held_out_sizes(sizes, test_fraction)
-    # Spark's hash skips nulls, so it is also told where they are.
-    values = ", ".join(f"{name}, {name} IS NULL" for name in sorted(labelled.columns))
-    drawn = _with_copy_numbers(labelled).selectExpr(
-        *labelled.columns,
-        f"xxhash64({seed}L, copy_no, {values}) AS draw",
-        f"hash({seed}L, copy_no, {values}) AS second_draw",
+    content = sql_row_hash(labelled.columns, seed)
+    drawn = _with_copy_numbers(labelled.selectExpr(*keep, f"{content} AS content")).selectExpr(
+        *keep, "xxhash64(content, copy_no) AS draw", "hash(customer_id, copy_no) AS second_draw"
     )
     train_no, train_yes = (sizes[label] - quotas[label] for label in CLASSES)
 
@@ -89,7 +92,7 @@ def deal_rows(
     is_train = f"position <= {per_class(train_no, train_yes)}"
     offset = f"if({is_train}, {per_class(0, train_no)}, {per_class(train_yes, sizes['No'])})"
     return numbered(drawn, ["churn"], ["draw", "second_draw"]).selectExpr(
-        *labelled.columns,
+        *keep,
         f"{per_class(sizes['No'], sizes['Yes'])} AS class_rows",
         f"{per_class(quotas['No'], quotas['Yes'])} AS class_test_rows",
         f"if({is_train}, 'train', 'test') AS split_name",

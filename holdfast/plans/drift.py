@@ -55,7 +55,7 @@ def request_drift_report(
     with publishing(spark, output, "request_drift") as folder:
         report = write_table(report, f"{folder}/requests")
         drift.drifted_readings(report).write.parquet(f"{folder}/drifted_readings")
-    return report.drop("drifted_values")
+    return report.drop("readings")
 
 
 def unseen_categories(

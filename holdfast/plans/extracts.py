@@ -6,7 +6,6 @@ These jobs read the ``extract_lines`` table or, given a ``csv_folder``, the file
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.execution import materialize
 from holdfast.functions.times import utc_month
 from holdfast.operators.extracts import audit_files, current_customers, parse_lines
 from holdfast.schema import CUSTOMER_COLUMNS
@@ -45,23 +44,24 @@ def merge_extracts(
     to ``output/set_aside``.
     """
     location = output_location(spark, output, "customers")
-    parsed = parse_lines(_lines(spark, data_dir, csv_folder))
     reason = "if(verdict = 'sound' AND customer_id IS NULL, 'no_customer_id', reason)"
-    lines = materialize(
-        parsed.where("verdict IN ('sound', 'quarantined')")
-        .withColumns({"reason": F.expr(reason), "month": utc_month("delivered_at")})
+    parsed = (
+        parse_lines(_lines(spark, data_dir, csv_folder))
+        .where("verdict IN ('sound', 'quarantined')")
+        .withColumn("reason", F.expr(reason))
         .withColumn("line_text", F.expr("if(reason IS NULL, NULL, line_text)"))
+        .withColumn("month", F.when(F.isnull("reason"), utc_month("delivered_at")))
     )
+    staged = write_table(parsed, output_location(spark, None, "deliveries"), partition_by=["month"])
     with Versions(spark, f"{location}/set_aside").publish() as folder:
-        rejected = lines.where("reason IS NOT NULL")
+        rejected = staged.where("month IS NULL")
         rejected.select("file_name", "line_no", "reason", "line_text").write.parquet(folder)
 
-    usable, table = lines.where("reason IS NULL"), Versions(spark, f"{location}/customers")
-    customers = current_customers(usable.limit(0))
+    table, customers = Versions(spark, f"{location}/customers"), current_customers(staged.limit(0))
     if stored := table.folder():
         customers = spark.read.schema(customers.schema).parquet(stored)
-    for (month,) in sorted(usable.select("month").distinct().collect()):
-        delivered = usable.where(F.col("month") == month).select(*customers.columns)
+    for (month,) in sorted(staged.select("month").dropna().distinct().collect()):
+        delivered = staged.where(F.col("month") == month).select(*customers.columns)
         with table.publish() as folder:
             customers = write_table(current_customers(customers.unionByName(delivered)), folder)
     return customers.select(*CUSTOMER_COLUMNS, "extract_date", "file_name")

@@ -1,5 +1,7 @@
 """Preparing customers for training: encoding, scaling, splitting and balancing."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,24 +16,27 @@ from holdfast.operators.cleaning import (
 )
 from holdfast.operators.encoding import fit_imputing, fit_one_hot, fit_scaling
 from holdfast.policy import FOLDS, SEED, TEST_FRACTION
-from holdfast.schema import NUMERIC_FEATURES
+from holdfast.schema import CUSTOMER_COLUMNS, NUMERIC_FEATURES
 from holdfast.sources.models import load_encoder, save_encoder
 from holdfast.sources.sinks import write_table
 from holdfast.sources.tables import read_as_stored, read_table
 from holdfast.sources.versions import publishing
 
+_ID_AND_LABEL = ("customer_id", "churn")
+
 
-def _dealt(spark: SparkSession, data_dir: str, test_fraction: float, seed: int) -> DataFrame:
+def _dealt(
+    spark: SparkSession, data_dir: str, test_fraction: float, seed: int, keep: Sequence[str]
+) -> DataFrame:
     labelled = labelled_customers(read_table(spark, data_dir, "subscribers"))
-    return splitting.deal_rows(labelled, splitting.class_sizes(labelled), test_fraction, seed)
+    return splitting.deal_rows(labelled, splitting.class_sizes(labelled), test_fraction, seed, keep)
 
 
 def stratified_split(
     spark: SparkSession, data_dir: str, test_fraction: float = TEST_FRACTION, seed: int = SEED
 ) -> DataFrame:
     """Split labelled customers into training and test rows with exact class shares."""
-    dealt = _dealt(spark, data_dir, test_fraction, seed)
-    return dealt.select("customer_id", "churn", "class_rows", "class_test_rows", "split_name")
+    return _dealt(spark, data_dir, test_fraction, seed, _ID_AND_LABEL).drop("row_no")
 
 
 def stratified_folds(
@@ -39,7 +44,7 @@ def stratified_folds(
 ) -> DataFrame:
     """Deal labelled customers into folds that are even in size, overall and within each class."""
     fold_no = splitting.fold_number(folds).alias("fold_no")
-    return _dealt(spark, data_dir, 0, seed).select("customer_id", "churn", fold_no)
+    return _dealt(spark, data_dir, 0, seed, _ID_AND_LABEL).select(*_ID_AND_LABEL, fold_no)
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -104,11 +109,11 @@ def prepare_features(
 
 def minority_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the five most similar customers of each customer of the smaller class."""
-    customers = materialize(_dealt(spark, data_dir, 0, SEED))
+    customers = materialize(_dealt(spark, data_dir, 0, SEED, CUSTOMER_COLUMNS))
     return balancing.similar_minority_customers(customers, fit_imputing(customers))
 
 
 def smote_balance(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Balance the classes with synthetic rows between near neighbours of the smaller one."""
-    customers = materialize(_dealt(spark, data_dir, 0, seed))
+    customers = materialize(_dealt(spark, data_dir, 0, seed, CUSTOMER_COLUMNS))
     return balancing.oversample(customers, fit_imputing(customers), seed)

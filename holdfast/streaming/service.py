@@ -1,5 +1,9 @@
 """Live counters over the prediction service's access log."""
 
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +14,24 @@ from holdfast.streaming.runner import keep_up_to_date
 from holdfast.streaming.windows import per_trailing_window, with_event_time
 
 
-def _answered_calls(spark: SparkSession, data_dir: str, max_delay: str | None) -> DataFrame:
-    """Each answered call once. Seen ids are kept for ``max_delay`` or, without one, for good."""
-    log = stream_table(spark, data_dir, "access_log").where(IS_ANSWERED)
-    return with_event_time(log, "requested_at", max_delay).dropDuplicates(["log_id", "event_time"])
+def _answered_calls(
+    spark: SparkSession, data_dir: str, columns: Sequence[str], max_delay: str | None
+) -> DataFrame:
+    """Each answered call once. Seen ids are kept for ``max_delay`` or, without one, for good.
+
+    Stateful deduplication has no map-side step, so a flood of copies is thinned out before it.
+    """
+    log = stream_table(spark, data_dir, "access_log")
+    answered = log.where(IS_ANSWERED).select("log_id", "requested_at", *columns)
+    thinned = answered.mapInArrow(_without_nearby_copies, answered.schema)
+    timed = with_event_time(thinned, "requested_at", max_delay)
+    return timed.dropDuplicates(["log_id", "event_time"])
+
+
+def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, first_copies = np.unique(batch["log_id"].to_numpy(), return_index=True)
+        yield batch.take(first_copies)
 
 
 def request_counters_stream(
@@ -26,7 +44,7 @@ def request_counters_stream(
     """Keep running totals of calls by method, path and status."""
     series = ("http_method", "url_path", "status_code")
     counters = (
-        _answered_calls(spark, data_dir, max_delay)
+        _answered_calls(spark, data_dir, series, max_delay)
         .groupBy(*series)
         .agg(F.count("*").alias("request_count"), F.max("requested_at").alias("last_requested_at"))
     )
@@ -43,7 +61,7 @@ def status_ratios_stream(
 ) -> DataFrame:
     """Keep the five-minute shares of successes, client errors and server errors."""
     shares = (
-        per_trailing_window(_answered_calls(spark, data_dir, max_delay))
+        per_trailing_window(_answered_calls(spark, data_dir, ["status_code"], max_delay))
         .agg(F.count("*").alias("request_count"), *map(status_share, (2, 4, 5)))
         .selectExpr("window.end AS window_end", "* EXCEPT (window)")
     )
