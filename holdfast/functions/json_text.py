@@ -5,7 +5,11 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damage",
+}
 
 
 def json_fields(text: Column, names: Iterable[str], as_type: str) -> Column:
@@ -14,17 +18,18 @@ def json_fields(text: Column, names: Iterable[str], as_type: str) -> Column:
     ``as_type`` is ``string`` for a member's content or ``variant`` to keep its JSON type. Of a
     repeated key the last counts.
 
-    Spark stops reading after the first value and so accepts ``{} junk``. The text is therefore
-    read as the first of two array elements: the second, a checksum, is only reached if nothing
-    stands between them.
+    Spark's parser is lenient in two ways. It resumes after a damaged member, so its report of
+    damage is checked. And it stops after the first value, accepting ``{} junk``, so the text is
+    followed by a checksum that is only reached if nothing stands between them.
     """
     seal = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
     members = ", ".join(f"{name}: {as_type}" for name in names)
-    parsed = F.from_json(wrapped, f"array<struct<{members}, _seal: string>>", _STANDARD_JSON)
+    schema = f"pair array<struct<{members}, _seal: string>>, damage string"
 
-    def unwrapped(pair: Column) -> Column:
-        return F.when(F.get(pair, 1)["_seal"] == seal, F.get(pair, 0))
+    def unwrapped(parsed: Column) -> Column:
+        is_sealed = F.get(parsed["pair"], 1)["_seal"] == seal
+        return F.when(parsed["damage"].isNull() & is_sealed, F.get(parsed["pair"], 0))
 
-    # Passing the pair through a lambda lets it be used twice but parsed once.
-    return F.get(F.transform(F.array(parsed), unwrapped), 0)
+    # Passing the result through a lambda lets it be used three times but parsed once.
+    return F.get(F.transform(F.array(F.from_json(wrapped, schema, _STRICT)), unwrapped), 0)

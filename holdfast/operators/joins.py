@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from holdfast.session import shuffle_width
 
+# Several salts per partition even out the partitions that salts happen to share.
+_SALTS_PER_PARTITION = 8
 _MAX_SALTS = 1024
 _MAX_HOT_KEYS = 4096
 
@@ -18,7 +20,7 @@ def look_up(facts: DataFrame, dimension: DataFrame, key: str, spread_by: str) ->
     dimension comes straight from an aggregate, though it still broadcasts a small one.
     """
     width = shuffle_width(facts.sparkSession)
-    salts = min(width, _MAX_SALTS)
+    salts = min(_SALTS_PER_PARTITION * width, _MAX_SALTS)
     support = 1 / min(2 * width, _MAX_HOT_KEYS)
     frequent = facts.where(F.isnotnull(key)).stat.freqItems([key], support).first()[0]
     is_hot = F.col(key).isin(frequent)
