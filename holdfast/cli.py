@@ -5,15 +5,19 @@ Each job is a subcommand, and each of its keyword parameters an option.
 
 import argparse
 import inspect
+import json
 import logging
 import sys
 from collections.abc import Sequence
+from dataclasses import is_dataclass
 from typing import get_args, get_origin
 
 from holdfast.catalog import all_jobs
 from holdfast.errors import HoldfastError
+from holdfast.plans.promotion import roll_back
 from holdfast.plans.scoring import VALIDATION_EXIT_CODES, validate_model
 from holdfast.session import build_session
+from holdfast.sources.sinks import write_table
 
 _SHOWN_ROWS = 20
 
@@ -22,13 +26,15 @@ def build_parser() -> argparse.ArgumentParser:
     """A parser whose result holds the ``job``, the rows to ``show`` and the job's arguments."""
     parser = argparse.ArgumentParser(prog="holdfast", description="Churn analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for job in (*all_jobs().values(), roll_back):
         text = inspect.getdoc(job)
-        command = commands.add_parser(name, help=text.partition("\n")[0], description=text)
+        command = commands.add_parser(job.__name__, help=text.partition("\n")[0], description=text)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--show", type=int, default=_SHOWN_ROWS, help="result rows to print")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        command.add_argument("--save", help="a new folder for the whole result, as Parquet")
+        _, location, *parameters = inspect.signature(job).parameters.values()
+        command.add_argument(location.name)
+        for parameter in parameters:
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
     return parser
 
@@ -38,6 +44,9 @@ def _option(parameter: inspect.Parameter) -> dict:
     if kind is bool:
         return {"action": "store_true"}
     option = {"type": (*get_args(kind), kind)[0], "default": parameter.default}
+    if is_dataclass(kind):
+        fields = f"a JSON object with any of: {', '.join(vars(parameter.default))}"
+        return option | {"type": lambda text: kind(**json.loads(text)), "help": fields}
     if get_origin(kind) is Sequence:
         return option | {"nargs": "+"}
     return option if parameter.default is None else option | {"help": "default: %(default)s"}
@@ -46,12 +55,17 @@ def _option(parameter: inspect.Parameter) -> dict:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job. The exit code is 3 for unusable input, and a validation's grade from 0 to 3."""
     options = vars(build_parser().parse_args(arguments))
-    job, shown = options.pop("job"), options.pop("show")
+    job, shown, saved_to = options.pop("job"), options.pop("show"), options.pop("save")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
         result = job(build_session(), **options)
     except HoldfastError as error:
         print(f"holdfast: {error}", file=sys.stderr)
         return VALIDATION_EXIT_CODES["ERROR"]
+    if job is roll_back:
+        print(result)
+        return 0
+    if saved_to:
+        result = write_table(result, saved_to)
     result.show(shown, truncate=40)
     return VALIDATION_EXIT_CODES[result.first().severity] if job is validate_model else 0

@@ -1,5 +1,6 @@
 """Helpers that decide when and how often Spark computes something."""
 
+import operator
 import tempfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -77,3 +78,8 @@ def concurrently(
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in started]
+
+
+def together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run a few different steps :func:`concurrently`."""
+    return concurrently(spark, operator.call, steps)

@@ -38,6 +38,9 @@ def parse_integer(text: Column) -> Column:
     return F.when(is_integer(text), text.try_cast("bigint"))
 
 
+NUMBER_PARSERS = {"bigint": parse_integer, "double": parse_number}
+
+
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """A quotient that is 0 when there is nothing to divide by."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))

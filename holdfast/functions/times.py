@@ -33,6 +33,11 @@ def utc_day(timestamp: str) -> Column:
     return F.date_from_unix_date((floor_seconds(timestamp, DAY) / DAY).cast("int"))
 
 
+def utc_midnight(day: Column) -> Column:
+    """The instant at which a date begins."""
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * DAY)
+
+
 def utc_week(timestamp: str) -> Column:
     """The Monday of a timestamp's week."""
     return F.trunc(utc_day(timestamp), "week")

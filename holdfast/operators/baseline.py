@@ -11,12 +11,17 @@ from holdfast.functions.literals import sql_double, sql_is_one_of
 from holdfast.functions.numbers import equal_width_edges
 from holdfast.functions.statistics import Bin
 from holdfast.operators.cleaning import typed_customers
-from holdfast.operators.profiling import count_in_bins, moments
+from holdfast.operators.profiling import count_in_bins, summarize_columns
 from holdfast.operators.reshaping import feature_values
 from holdfast.schema import CATEGORICAL_FEATURES, MEASURES
 
 BASELINE_BINS = 10
-STATISTICS = ("min_value", "max_value", "mean_value", "std_value")
+STATISTICS = {
+    "min_value": "min({0})",
+    "max_value": "max({0})",
+    "mean_value": "avg({0})",
+    "std_value": "stddev_samp({0})",
+}
 
 # Bins exclude their lower edge, so the lowest is moved down by this share to take in the minimum.
 _EDGE_MARGIN = 0.001
@@ -49,8 +54,8 @@ def feature_distributions(raw: DataFrame) -> DataFrame:
     A customer without a usable total counts as not billed yet, with a total of 0.
     """
     customers = typed_customers(raw).fillna({"total_charges": 0.0})
-    summary = moments(customers, MEASURES).where("value_count > 0")
-    measures = {row.feature: row for row in summary.collect()}
+    summary = summarize_columns(customers, MEASURES, value_count="count({0})", **STATISTICS)
+    measures = {row.feature: row for row in summary.collect() if row.value_count}
     all_rows = measures["total_charges"].value_count if measures else 0
 
     edges = {name: _bin_edges(row.min_value, row.max_value) for name, row in measures.items()}

@@ -8,8 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.execution import materialize, small_table
-from holdfast.operators.encoding import Encoder, ModelInput, find_categories, fit_scaling
+from holdfast.execution import materialize
+from holdfast.functions.literals import sql_text
+from holdfast.operators.encoding import Encoder, ModelInput, find_categories
 from holdfast.operators.reshaping import one_row_each, record
 from holdfast.operators.segments import SEGMENT_COLUMNS, with_senior_as_text
 from holdfast.schema import CATEGORICAL_FEATURES, MEASURES
@@ -22,49 +23,56 @@ COLLINEAR_ABOVE = 0.7
 # Identical columns correlate alike only up to rounding noise, so findings compare this many places.
 _COMPARED_DECIMALS = 6
 
+_PARTIAL_SUMS = "a bigint, n double, total double, products array<double>"
+
 
 def correlate(segmented: DataFrame) -> DataFrame:
     """The correlation of every two variables, null where one of them is constant.
 
-    Each task multiplies its rows into one matrix of centred products, and only the rows of those
-    matrices are shuffled and added. The number of variables is bounded by the encoder.
+    Each task multiplies its rows into one matrix of products, and only those matrices are
+    shuffled and added. Values are measured from one arbitrary row, which keeps the sums accurate
+    and makes those of a constant exactly zero. The encoder bounds the number of variables.
     """
     rows = with_senior_as_text(segmented)
     categories = find_categories(rows, [*CATEGORICAL_FEATURES, *SEGMENT_COLUMNS])
     inputs = [ModelInput(name) for name in (*MEASURES, "service_count", TARGET)]
     inputs += [ModelInput(name, value) for name, values in categories.items() for value in values]
-    encoder = fit_scaling(Encoder(tuple(sorted(inputs, key=lambda entry: entry.name))), rows)
+    encoder = Encoder(tuple(sorted(inputs, key=lambda entry: entry.name)))
+    vectors = rows.select(encoder.features().alias("features"))
+    (origin,) = vectors.first() or [np.zeros(len(inputs))]
 
-    multiply = partial(_centred_products, np.array([entry.mean for entry in encoder.inputs]))
-    products = materialize(
-        rows.select(encoder.features(scaled=False).alias("features"))
-        .mapInArrow(multiply, "a bigint, products array<double>")
-        .selectExpr("a", "posexplode(products) AS (b, product)")
+    sums = materialize(
+        vectors.mapInArrow(partial(_sum_products, np.array(origin)), _PARTIAL_SUMS)
+        .selectExpr("a", "n", "total", "posexplode(products) AS (b, product)")
         .where("a <= b")
         .groupBy("a", "b")
-        .agg(F.sum("product").alias("product"))
+        .agg(*[F.expr(f"sum({name}) AS {name}") for name in ("n", "total", "product")])
     )
-    names = small_table(rows.sparkSession, enumerate(encoder.names), "a bigint, name string")
-    variables = products.where("a = b").join(names, "a").selectExpr("a", "name", "sqrt(product)")
-    coefficient = "least(greatest(product / (norm_a * norm_b), -1D), 1D)"
+    names = F.expr(f"array({', '.join(map(sql_text, encoder.names))})[int(a)]")
+    norm = F.expr("sqrt(greatest(product - try_divide(total * total, n), 0D))")
+    variables = F.broadcast(sums.where("a = b").select("a", names, "total", norm))
+    coefficient = "(product - total_a * total_b / n) / (norm_a * norm_b)"
+    correlation = f"if(norm_a * norm_b > 0, least(greatest({coefficient}, -1D), 1D), NULL)"
     return (
-        products.where("a < b")
-        .join(F.broadcast(variables.toDF("a", "variable_a", "norm_a")), "a")
-        .join(F.broadcast(variables.toDF("b", "variable_b", "norm_b")), "b")
-        .selectExpr(
-            "variable_a", "variable_b", f"if(norm_a * norm_b > 0, {coefficient}, NULL) AS correlation"
-        )
+        sums.where("a < b")
+        .join(variables.toDF("a", "variable_a", "total_a", "norm_a"), "a")
+        .join(variables.toDF("b", "variable_b", "total_b", "norm_b"), "b")
+        .selectExpr("variable_a", "variable_b", f"{correlation} AS correlation")
     )
 
 
-def _centred_products(
-    means: np.ndarray, batches: Iterator[pa.RecordBatch]
+def _sum_products(
+    origin: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    products = np.zeros((len(means), len(means)))
+    width = len(origin)
+    counts, totals, products = np.zeros(width), np.zeros(width), np.zeros((width, width))
     for batch in batches:
-        centred = as_matrix(batch["features"]) - means
-        products += centred.T @ centred
-    yield pa.record_batch({"a": np.arange(len(means)), "products": as_vectors(products)})
+        offsets = as_matrix(batch["features"]) - origin
+        counts += len(offsets)
+        totals += offsets.sum(axis=0)
+        products += offsets.T @ offsets
+    sums = {"n": counts, "total": totals, "products": as_vectors(products)}
+    yield pa.record_batch({"a": np.arange(width), **sums})
 
 
 def notable_correlations(correlations: DataFrame) -> DataFrame:

@@ -33,7 +33,9 @@ STEPS_PER_STRETCH = 512
 
 BUFFER_KEY = ("replica_name", "feature")
 
-_ADD_READINGS = f"least({{level}} + step.move, ({{level}} div {WINDOW_VALUES} + 1) * {WINDOW_VALUES})"
+# The level after a step whose ``move`` is a number of readings, or a stretch's table of gains.
+_NEXT_CLOSE = f"({{level}} div {WINDOW_VALUES} + 1) * {WINDOW_VALUES}"
+_ADD_READINGS = f"least({{level}} + step.move, {_NEXT_CLOSE})"
 _APPLY_TABLE = f"{{level}} + step.move[int({{level}} % {WINDOW_VALUES})]"
 
 

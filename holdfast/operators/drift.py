@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.execution import materialize, small_table
+from holdfast.functions.grades import drift_status
 from holdfast.functions.numbers import bin_number, equal_width_edges
 from holdfast.functions.rules import broken_rules
 from holdfast.functions.statistics import (
@@ -18,8 +19,9 @@ from holdfast.functions.statistics import (
     stability_index,
 )
 from holdfast.operators.baseline import BASELINE_BINS, Baseline
-from holdfast.operators.ordering import exact_quantiles, running_counts
+from holdfast.operators.ordering import running_counts
 from holdfast.operators.profiling import summarize_columns
+from holdfast.operators.quantiles import MEDIAN, summarize_values
 from holdfast.operators.reshaping import feature_values, record
 from holdfast.schema import MEASURES
 
@@ -130,7 +132,8 @@ def measure_stability(baseline: Baseline) -> Column:
 def stability_per_group(readings: DataFrame, baseline: Baseline, by: Sequence[str]) -> DataFrame:
     """The population stability index of each measure per group, in a batch or a stream."""
     grouped = readings.groupBy(*by).agg(measure_stability(baseline).alias("measures"))
-    return grouped.select(*by, F.inline("measures")).where("value_count > 0")
+    measured = grouped.select(*by, F.inline("measures")).where("value_count > 0")
+    return measured.withColumn("drift_status", drift_status())
 
 
 def split_stability(train: DataFrame, test: DataFrame) -> float:
@@ -237,13 +240,5 @@ def chi_square(readings: DataFrame, baseline: Baseline, by: Sequence[str]) -> Da
 def measure_statistics(readings: DataFrame, by: Sequence[str]) -> DataFrame:
     """Count, mean, exact median and sample deviation of each measure per group."""
     group = [*by, "feature"]
-    values = feature_values(materialize(readings.select(*by, *MEASURES)), MEASURES, "double", by)
-    spread = values.groupBy(*group).agg(
-        F.count("*").alias("value_count"),
-        F.avg("value").alias("mean_value"),
-        F.stddev_samp("value").alias("std_value"),
-    )
-    medians = exact_quantiles(values, group, {"median_value": 0.5})
-    return spread.join(medians, group).select(
-        *group, "value_count", "mean_value", "median_value", "std_value"
-    )
+    summary = summarize_values(feature_values(readings, MEASURES, "double", by), group, MEDIAN)
+    return summary.select(*group, "value_count", "mean_value", "median_value", "std_value")

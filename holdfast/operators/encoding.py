@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.execution import collect_bounded
-from holdfast.functions.literals import sql_double, sql_is_one_of, sql_text
+from holdfast.functions.literals import sql_double, sql_text
 from holdfast.functions.rules import non_empty_texts
-from holdfast.operators.ordering import exact_quantiles
+from holdfast.operators.quantiles import MEDIAN, exact_quantiles
 from holdfast.operators.reshaping import feature_values
 from holdfast.schema import NUMERIC_FEATURES, TEXT_FEATURES
 
@@ -120,9 +120,10 @@ def fit_one_hot(customers: DataFrame) -> Encoder:
 
 
 def fit_scaling(encoder: Encoder, rows: DataFrame) -> Encoder:
-    """Give every input mean 0 and population deviation 1 over ``rows``; a constant keeps scale 1."""
+    """Give every input mean 0 and population deviation 1 over ``rows``, or 0 if it is constant."""
     vector = array_to_vector(encoder.features(scaled=False))
     moments = Summarizer.metrics("count", "mean", "variance").summary(vector).alias("moments")
+    # The summarizer fails on no rows. Grouping by a constant gives no result instead.
     found = rows.groupBy(F.lit(True)).agg(moments).select("moments.*").first()
     if found is None:
         return encoder
@@ -142,7 +143,7 @@ def fit_imputing(customers: DataFrame) -> Encoder:
     A null text counts as the category ``missing``.
     """
     values = feature_values(customers, NUMERIC_FEATURES, "double")
-    medians = dict(exact_quantiles(values, ["feature"], {"median": 0.5}).collect())
+    medians = dict(exact_quantiles(values, ["feature"], MEDIAN).collect())
     numeric = Encoder(tuple(ModelInput(n, fill=medians.get(n, 0.0)) for n in NUMERIC_FEATURES))
     one_hot = fit_one_hot(customers.fillna(MISSING_CATEGORY, list(TEXT_FEATURES)))
     indicators = [

@@ -4,12 +4,15 @@ The input is a table of scores: ``proba_churn`` from 0 to 1 and ``true_churn`` 0
 operator reports per group of the ``by`` columns, such as a model or a model and week.
 """
 
+import math
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.grades import predicts_churn
+from holdfast.functions.literals import sql_double
 from holdfast.functions.numbers import bin_number, ratio
 from holdfast.operators.ranking import average_precision, has_both_classes, roc_area, score_steps
 from holdfast.operators.reshaping import one_row_each, record
@@ -33,7 +36,6 @@ CALIBRATION_BINS = 10
 
 # The squared error of always answering 0.5, reported when only one class was seen.
 _UNINFORMED_BRIER = 0.25
-_SQUARED_ERROR = "(proba_churn - true_churn) * (proba_churn - true_churn)"
 
 
 def usable_scores(scores: DataFrame) -> DataFrame:
@@ -42,7 +44,7 @@ def usable_scores(scores: DataFrame) -> DataFrame:
 
 
 def outcome_counts(predicted: Column | None = None) -> dict[str, Column]:
-    """Aggregates for the confusion matrix; by default a score above the threshold predicts churn."""
+    """Aggregates for the confusion matrix; by default scores above the threshold predict churn."""
     flagged = predicts_churn() if predicted is None else predicted
     left = F.col("true_churn") == 1
     cases = (~left & ~flagged, ~left & flagged, left & ~flagged, left & flagged)
@@ -75,20 +77,24 @@ def quality_metrics(
     """The confusion matrix and the seven quality figures, from a single pass over the scores.
 
     With one class only, ``roc_auc``, ``pr_auc`` and ``brier_score`` are 0, 0 and 0.25, while
-    ``squared_error`` stays the true mean. Rows with a null outcome count only in ``row_count``.
+    ``squared_error`` and ``ece`` stay true. Rows with a null outcome count only in ``row_count``.
     """
-    error = F.expr(f"sum({_SQUARED_ERROR})")
-    steps = score_steps(scores, by, **outcome_counts(predicted), error=error, members=F.count("*"))
-    mean_error = F.expr("try_divide(sum(error), sum(churners + stayers))")
+    outcomes = outcome_counts(predicted)
+    steps = score_steps(scores, by, members=F.count("*"), tp=outcomes["tp"], fp=outcomes["fp"])
+    known = "sum(churners + stayers)"
+    errors = "sum(churners * pow(1 - score, 2) + stayers * pow(score, 2))"
+    mean_error = F.expr(f"try_divide({errors}, {known})")
+    gap = _sql_calibration_gap("score", "churners - (churners + stayers) * score")
+    counts = {"row_count": "members", "tn": "stayers - fp", "fn": "churners - tp"}
     totals = steps.groupBy(*by).agg(
-        F.expr("coalesce(sum(members), 0) AS row_count"),
-        *[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in OUTCOMES],
+        *[F.expr(f"coalesce(sum({counts.get(n, n)}), 0) AS {n}") for n in ("row_count", *OUTCOMES)],
         F.coalesce(roc_area(), F.lit(0.0)).alias("roc_auc"),
         F.coalesce(average_precision(), F.lit(0.0)).alias("pr_auc"),
         F.when(has_both_classes(), mean_error).otherwise(_UNINFORMED_BRIER).alias("brier_score"),
         mean_error.alias("squared_error"),
+        F.expr(f"try_divide({gap}, {known}) AS ece"),
     )
-    return with_rates(totals).select(*by, "row_count", *OUTCOMES, *QUALITY_COLUMNS, "squared_error")
+    return with_rates(totals)
 
 
 def per_class_report(scores: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -108,28 +114,28 @@ def per_class_report(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     return confusion_matrix(scores, by).select(*by, one_row_each(entries))
 
 
-def _probability_bin(bins: int, *, upper_closed: bool) -> Column:
-    edges = [step * (1 / bins) for step in range(1, bins)]
-    return bin_number("proba_churn", edges, upper_closed=upper_closed).alias("bin_no")
+def _inner_edges(bins: int) -> list[float]:
+    return [step * (1 / bins) for step in range(1, bins)]
+
+
+def _sql_calibration_gap(score: str, residual: str, bins: int = CALIBRATION_BINS) -> str:
+    """Aggregate: outcomes minus probabilities, netted within bins that hold their lower edge."""
+    edges = map(sql_double, [0.0, *_inner_edges(bins), math.inf])
+    return " + ".join(
+        f"abs(sum(if({score} >= {lower} AND {score} < {upper}, {residual}, 0D)))"
+        for lower, upper in pairwise(edges)
+    )
 
 
 def calibration_errors(
     scores: DataFrame, by: Sequence[str], bins: int = CALIBRATION_BINS
 ) -> DataFrame:
-    """The mean squared error and the expected calibration error; bins hold their lower edge."""
-    return (
-        scores.groupBy(*by, _probability_bin(bins, upper_closed=False))
-        .agg(
-            F.count("*").alias("members"),
-            F.expr(f"sum({_SQUARED_ERROR}) AS error"),
-            F.expr("abs(sum(true_churn) - sum(proba_churn)) AS gap"),
-        )
-        .groupBy(*by)
-        .agg(
-            F.sum("members").alias("row_count"),
-            F.expr("sum(error) / sum(members) AS brier_score"),
-            F.expr("sum(gap) / sum(members) AS ece"),
-        )
+    """The mean squared error and the expected calibration error, ``ece``."""
+    gap = _sql_calibration_gap("proba_churn", "true_churn - proba_churn", bins)
+    return scores.groupBy(*by).agg(
+        F.count("*").alias("row_count"),
+        F.expr("avg(pow(proba_churn - true_churn, 2)) AS brier_score"),
+        F.expr(f"try_divide({gap}, count(*)) AS ece"),
     )
 
 
@@ -137,7 +143,8 @@ def reliability_curve(
     scores: DataFrame, by: Sequence[str], bins: int = CALIBRATION_BINS
 ) -> DataFrame:
     """Mean probability against observed churn in each occupied bin; bins hold their upper edge."""
-    return scores.groupBy(*by, _probability_bin(bins, upper_closed=True)).agg(
+    bin_no = bin_number("proba_churn", _inner_edges(bins), upper_closed=True)
+    return scores.groupBy(*by, bin_no.alias("bin_no")).agg(
         F.count("*").alias("row_count"),
         F.avg("proba_churn").alias("mean_probability"),
         F.avg("true_churn").alias("churn_rate"),

@@ -14,17 +14,16 @@ from pyspark.sql import functions as F
 
 from holdfast.execution import with_computed_once
 from holdfast.functions.csv_text import csv_fields
-from holdfast.functions.numbers import parse_integer, parse_number
+from holdfast.functions.numbers import NUMBER_PARSERS
 from holdfast.operators.joins import look_up
 from holdfast.operators.ordering import last_per_key
-from holdfast.schema import CUSTOMER_COLUMNS
+from holdfast.schema import CUSTOMER_COLUMNS, CUSTOMER_TYPES
 
+REJECTION_COLUMNS = ("file_name", "line_no", "reason", "line_text")
 LINES_PER_CHUNK = 1024
 
-_NUMBER_PARSERS = {
-    "senior_citizen": parse_integer,
-    "tenure": parse_integer,
-    "monthly_charges": parse_number,
+_NUMBER_FIELDS = {
+    name: NUMBER_PARSERS[kind] for name, kind in CUSTOMER_TYPES.items() if kind in NUMBER_PARSERS
 }
 
 
@@ -32,6 +31,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
     """Per file with a first line: whether it names exactly the customer columns, and where."""
     expected, names = F.lit(list(CUSTOMER_COLUMNS)), F.col("names")
     absent = F.size(F.array_except(expected, names))
+    extra = F.size(F.filter(names, lambda name: ~F.array_contains(expected, name)))
     first_lines = lines.where("line_no = 1").groupBy("file_name")
     return (
         first_lines.agg(F.min_by("line_text", "line_id").alias("header"))
@@ -40,7 +40,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
             "file_name",
             ((absent == 0) & (F.size(names) == len(CUSTOMER_COLUMNS))).alias("header_ok"),
             absent.alias("absent_columns"),
-            F.size(F.filter(names, lambda n: ~F.array_contains(expected, n))).alias("extra_columns"),
+            extra.alias("extra_columns"),
             F.transform(expected, lambda n: F.array_position(names, n).cast("int")).alias("places"),
         )
     )
@@ -64,10 +64,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             for index, name in enumerate(CUSTOMER_COLUMNS)
         ],
     )
-    parsed = {f"{name}_number": parse(F.col(name)) for name, parse in _NUMBER_PARSERS.items()}
+    parsed = {f"{name}_number": parse(F.col(name)) for name, parse in _NUMBER_FIELDS.items()}
     bad_numbers = " ".join(
         f"WHEN {name} IS NOT NULL AND {name}_number IS NULL THEN 'bad_{name}'"
-        for name in _NUMBER_PARSERS
+        for name in _NUMBER_FIELDS
     )
     reason = f"""CASE
         WHEN line_no <= 1 OR line_text = '' THEN NULL
@@ -80,7 +80,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         WHEN line_text = '' THEN 'empty'
         WHEN reason IS NULL THEN 'sound'
         ELSE 'quarantined' END"""
-    typed = [f"{n}_number AS {n}" if n in _NUMBER_PARSERS else n for n in CUSTOMER_COLUMNS]
+    typed = [f"{n}_number AS {n}" if n in _NUMBER_FIELDS else n for n in CUSTOMER_COLUMNS]
     return (
         with_computed_once(texts, **parsed)
         .selectExpr(*lines.columns, *typed, f"{reason} AS reason")
@@ -120,8 +120,8 @@ def file_checksums(lines: DataFrame) -> DataFrame:
     chunks all over the cluster, and only the hashing itself, one chunk at a time, is left to the
     task that owns a file.
     """
-    text = """concat(array_join(
-        sort_array(collect_list(struct(line_no, line_id, line_text))).line_text, chr(10)), chr(10))"""
+    in_order = "sort_array(collect_list(struct(line_no, line_id, line_text))).line_text"
+    text = f"concat(array_join({in_order}, chr(10)), chr(10))"
     return (
         lines.groupBy("file_name", F.expr(f"line_no div {LINES_PER_CHUNK} AS chunk_no"))
         .agg(F.expr(f"binary({text}) AS chunk"))

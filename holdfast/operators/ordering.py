@@ -1,4 +1,4 @@
-"""Ranks, running totals and exact quantiles for groups of any size.
+"""Ranks, running totals and first or last rows for groups of any size.
 
 A window partitioned by a group sorts that whole group in one task. Here the sort order is first
 cut into ranges of similar size at sampled cut points. Windows then run inside each range, which
@@ -8,14 +8,13 @@ not depend on them.
 
 import json
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from holdfast.execution import materialize
-from holdfast.functions.literals import sql_double
 from holdfast.policy import SEED
 from holdfast.session import shuffle_width
 
@@ -121,35 +120,6 @@ def running_counts(rows: DataFrame, by: Sequence[str], value: str, **counts: Col
     return accumulate(cells, by, [value], list(counts)).withColumns(through)
 
 
-def sorted_values(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The distribution of the non-null ``value`` column, for use with :func:`value_at`."""
-    return running_counts(rows.where("value IS NOT NULL"), by, "value", copies=F.count("*"))
-
-
-def value_at(position: str) -> Column:
-    """Aggregate over :func:`sorted_values`: the value at a sorted position, counted from 1.
-
-    ``position`` is SQL and may use ``copies_total``, the size of the group.
-    """
-    return F.expr(f"min(value) FILTER (WHERE copies_through >= {position})")
-
-
-def quantile(level: float) -> Column:
-    """Aggregate over :func:`sorted_values`: an exact quantile, interpolated linearly."""
-    offset = f"{sql_double(level)} * (copies_total - 1)"
-    lower, upper = value_at(f"floor({offset}) + 1"), value_at(f"ceil({offset}) + 1")
-    return lower + (upper - lower) * F.expr(f"max({offset} - floor({offset}))")
-
-
-def exact_quantiles(rows: DataFrame, by: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
-    """The named quantiles of the ``value`` column per group.
-
-    Spark's own exact percentile gathers every distinct value of a group in one task's memory.
-    """
-    wanted = [quantile(level).alias(name) for name, level in levels.items()]
-    return sorted_values(rows, by).groupBy(*by).agg(*wanted)
-
-
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Each key's row with the greatest ``order``, chosen map-side first so hot keys shrink."""
     return _pick_per_key(rows, key, order, F.max_by)

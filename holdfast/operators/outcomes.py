@@ -7,13 +7,10 @@ from pyspark.sql import functions as F
 
 from holdfast.operators.joins import look_up
 
-AUDITED_FEATURES = ("contract", "payment_method")
 UNKNOWN_SEGMENT = "(unknown)"
 
 
-def per_segment(
-    scores: DataFrame, customers: DataFrame, features: Sequence[str] = AUDITED_FEATURES
-) -> DataFrame:
+def per_segment(scores: DataFrame, customers: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each score once per feature, with its customer's value of it as ``segment_value``.
 
     A repeated id is first reduced to its least values, so that no score is counted twice.
@@ -27,7 +24,7 @@ def per_segment(
 
 
 def with_outcome(predictions: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add ``true_churn`` to served predictions: 1 if any row of the customer says that they left."""
+    """Add ``true_churn`` to served predictions: 1 if any row says that the customer left."""
     outcomes = (
         customers.where("churn IN ('Yes', 'No')")
         .groupBy("customer_id")

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from holdfast.execution import materialize, small_table
 from holdfast.functions.numbers import bin_number, equal_width_edges
-from holdfast.operators.ordering import exact_quantiles
-from holdfast.operators.reshaping import feature_values
+from holdfast.operators.quantiles import QUARTILES, summarize_values
+from holdfast.operators.reshaping import feature_values, stacked
 
-_QUARTILES = {"q1_value": 0.25, "median_value": 0.5, "q3_value": 0.75}
 _OUTLIER_DEVIATIONS = 3
 _FENCE_WIDTHS = 1.5
 _SYMMETRIC_BELOW = 0.5
@@ -32,51 +31,32 @@ def summarize_columns(rows: DataFrame, columns: Sequence[str], **statistics: str
         value = f"double({column})"
         fields = [f"{template.format(value)} AS {name}" for name, template in statistics.items()]
         summaries.append(f"struct('{column}' AS feature, {', '.join(fields)})")
-    return rows.selectExpr(f"array({', '.join(summaries)}) AS features").select(F.inline("features"))
-
-
-def moments(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, mean, sample deviation and extremes of each column, in one pass."""
-    return summarize_columns(
-        rows,
-        columns,
-        value_count="count({0})",
-        mean_value="avg({0})",
-        std_value="stddev_samp({0})",
-        min_value="min({0})",
-        max_value="max({0})",
-    )
-
-
-def _with_quartiles(summary: DataFrame, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add exact quartiles to a summary. Both sides have one row per column."""
-    quartiles = exact_quantiles(feature_values(rows, columns, "double"), ["feature"], _QUARTILES)
-    return summary.join(F.broadcast(quartiles), "feature", "left")
+    return rows.selectExpr(f"array({', '.join(summaries)}) AS found").select(F.inline("found"))
 
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Moments and exact quartiles of each column."""
-    return _with_quartiles(moments(rows, columns), rows, columns).select(
-        "feature", "value_count", "mean_value", "std_value", "min_value", *_QUARTILES, "max_value"
-    )
+    """Count, mean, sample deviation, extremes and exact quartiles of each column."""
+    # A row of nulls gives every column its line even when there are no rows.
+    blank = rows.sparkSession.range(0, 1, 1, 1).selectExpr(*["NULL"] * len(columns))
+    values = stacked(rows.select(*columns).union(blank), columns, "double")
+    return summarize_values(values, ["feature"], QUARTILES).drop("population_std")
 
 
 def count_outliers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's outliers by z-score and by box-plot fences, with the figures of the box."""
-    spread = summarize_columns(rows, columns, mean="avg({0})", deviation="stddev_pop({0})")
-    per_column = _with_quartiles(spread, rows, columns)
+    values = feature_values(rows, columns, "double")
+    one_row_per_column = summarize_values(values, ["feature"], QUARTILES)
     reach = f"{_FENCE_WIDTHS}D * (q3_value - q1_value)"
     fenced = f"value BETWEEN q1_value - {reach} AND q3_value + {reach}"
-    extreme = f"abs(try_divide(value - mean, deviation)) > {_OUTLIER_DEVIATIONS}"
+    extreme = f"abs(try_divide(value - mean_value, population_std)) > {_OUTLIER_DEVIATIONS}"
     return (
-        feature_values(rows, columns, "double")
-        .join(F.broadcast(per_column), "feature")
+        values.join(F.broadcast(one_row_per_column), "feature")
         .groupBy("feature")
         .agg(
             F.count("*").alias("value_count"),
             F.expr(f"count_if({extreme}) AS z_outliers"),
             F.expr(f"100D * count_if({extreme}) / count(*) AS z_outlier_pct"),
-            *[F.max(name).alias(name) for name in _QUARTILES],
+            *[F.max(name).alias(name) for name in QUARTILES],
             F.expr(f"min(value) FILTER (WHERE {fenced}) AS low_whisker"),
             F.expr(f"max(value) FILTER (WHERE {fenced}) AS high_whisker"),
             F.expr(f"count_if(NOT {fenced}) AS box_outliers"),

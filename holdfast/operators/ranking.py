@@ -18,7 +18,7 @@ ESTIMATE_TOLERANCES = {"roc_auc": 0.002, "pr_auc": 0.01}
 
 
 def score_steps(scores: DataFrame, by: Sequence[str], **extra: Column) -> DataFrame:
-    """One row per group and distinct score, with its ``churners`` and ``stayers``.
+    """One row per group and distinct ``score``, with its ``churners`` and ``stayers``.
 
     ``churners_through`` and ``stayers_through`` count those that score at least as high. The
     ``extra`` aggregates are carried along in the same way.
@@ -30,7 +30,7 @@ def score_steps(scores: DataFrame, by: Sequence[str], **extra: Column) -> DataFr
         churners=F.expr("count_if(true_churn = 1)"),
         stayers=F.expr("count_if(true_churn = 0)"),
         **extra,
-    )
+    ).withColumn("score", F.expr("0 - descent"))
 
 
 def has_both_classes() -> Column:
@@ -104,7 +104,7 @@ def estimate_ranking_areas(
 def curve_points(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """Every point of the ROC and precision-recall curves, after a start where nobody is flagged."""
     point = """struct(
-        points_through AS point_no, 0 - descent AS threshold,
+        points_through AS point_no, score AS threshold,
         churners_through AS tp, stayers_through AS fp)"""
     start = "struct(0L AS point_no, double(NULL) AS threshold, 0L AS tp, 0L AS fp)"
     return (

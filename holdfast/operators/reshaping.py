@@ -6,14 +6,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def feature_values(
+def stacked(
     rows: DataFrame, features: Iterable[str], as_type: str, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per non-null value of the ``features``: the ``keep`` columns, feature and value."""
+    """One row per value of the ``features``: the ``keep`` columns, ``feature`` and ``value``."""
     pairs = [f"'{name}', CAST({name} AS {as_type})" for name in features]
-    pairs = pairs or [f"'', CAST(NULL AS {as_type})"]
-    stacked = f"stack({len(pairs)}, {', '.join(pairs)}) AS (feature, value)"
-    return rows.selectExpr(*keep, stacked).where("value IS NOT NULL")
+    if not pairs:
+        return rows.limit(0).selectExpr(*keep, "'' AS feature", f"CAST(NULL AS {as_type}) AS value")
+    return rows.selectExpr(*keep, f"stack({len(pairs)}, {', '.join(pairs)}) AS (feature, value)")
+
+
+def feature_values(
+    rows: DataFrame, features: Iterable[str], as_type: str, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Like :func:`stacked`, without the null values."""
+    return stacked(rows, features, as_type, keep).where("value IS NOT NULL")
 
 
 def record(**fields: Column | str | float | None) -> Column:

@@ -5,17 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.execution import materialize
 from holdfast.operators.evaluation import QUALITY_NAMES
-from holdfast.operators.ordering import exact_quantiles, first_per_key
+from holdfast.operators.ordering import first_per_key
+from holdfast.operators.quantiles import MEDIAN, summarize_values
 from holdfast.operators.reshaping import one_row_each, record
 from holdfast.operators.runs import (
+    CURVE_METRICS,
     FAMILIES,
     NOT_AVAILABLE,
     RunTables,
     final_values,
     finished,
     in_family,
+    step_values,
     with_final_values,
     with_param,
 )
@@ -44,6 +46,33 @@ def count_families(runs: DataFrame) -> DataFrame:
     return runs.agg(F.count("*").alias("all_runs"), *counts)
 
 
+def describe_experiments(runs: DataFrame) -> DataFrame:
+    """Per experiment: the model families that it counts for, how its runs ended, and when."""
+    memberships = F.array(*[F.when(in_family(name), name) for name in FAMILIES])
+    return runs.groupBy("experiment_name").agg(
+        F.array_compact(memberships).alias("families"),
+        F.count("*").alias("run_count"),
+        F.expr("count_if(run_status = 'FINISHED') AS finished_runs"),
+        F.expr("count_if(run_status IN ('FAILED', 'KILLED')) AS stopped_runs"),
+        F.min("start_ms").alias("first_start_ms"),
+        F.max("start_ms").alias("last_start_ms"),
+    )
+
+
+def mean_learning_curves(runs: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Per experiment and epoch, the mean and spread of each curve over the runs that got there."""
+    steps = step_values(metrics, CURVE_METRICS).where("metric_value IS NOT NULL")
+    return (
+        steps.join(finished(runs), "run_id")
+        .groupBy("experiment_name", "metric_name", "step_no")
+        .agg(
+            F.count("*").alias("run_count"),
+            F.avg("metric_value").alias("mean_value"),
+            F.stddev_pop("metric_value").alias("std_value"),
+        )
+    )
+
+
 def summarize_quality(registry: RunTables) -> DataFrame:
     """The spread of each metric over dummy strategies, tested models and logistic folds."""
     names = [*_PLAIN_METRICS, *_TEST_METRICS, *_FOLD_METRICS, *_STAND_INS.values()]
@@ -65,29 +94,29 @@ def summarize_quality(registry: RunTables) -> DataFrame:
         record(report_section=section, group_name=group, figures=F.expr(figures(metrics)))
         for section, group, metrics in groups
     )
-    values = materialize(
+    values = (
         runs.select(memberships)
         .where("group_name IS NOT NULL")
         .selectExpr("report_section", "group_name", "explode(figures) AS (metric_name, value)")
         .where("value IS NOT NULL")
     )
     line = ["report_section", "group_name", "metric_name"]
-    spread = values.groupBy(*line).agg(
-        F.count("*").alias("run_count"),
-        F.avg("value").alias("mean_value"),
-        F.expr("if(count(*) > 1, stddev_pop(value), NULL) AS std_value"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-    )
-    return spread.join(exact_quantiles(values, line, {"median_value": 0.5}), line).select(
-        *line, "run_count", "mean_value", "std_value", "min_value", "median_value", "max_value"
+    return summarize_values(values, line, MEDIAN).selectExpr(
+        *line,
+        "value_count AS run_count",
+        "mean_value",
+        "if(value_count > 1, population_std, NULL) AS std_value",
+        "min_value",
+        "median_value",
+        "max_value",
     )
 
 
 def pick_best(runs: DataFrame, metrics: DataFrame) -> DataFrame:
     """The best finished run of each experiment by F1, and of each trained family by test ROC."""
     is_area = F.col("metric_name") == "test_roc_auc"
-    scopes = [record(scope_kind="experiment", scope_name=F.when(~is_area, F.col("experiment_name")))]
+    experiment = F.when(~is_area, F.col("experiment_name"))
+    scopes = [record(scope_kind="experiment", scope_name=experiment)]
     scopes += [
         record(scope_kind="family", scope_name=F.when(is_area & in_family(name), name))
         for name in ("mlp", "logistic")

@@ -16,6 +16,7 @@ from holdfast.operators.reshaping import record
 from holdfast.policy import COSTS, DUMMY_STRATEGIES, RISK_BAND_LIMITS, RISK_BANDS
 
 FAMILIES = ("dummy", "mlp", "logistic")
+CURVE_METRICS = ("train_loss", "val_loss", "val_f1", "val_auc")
 NOT_AVAILABLE = "N/A"
 
 # The entries of each model card section. The section top_k takes every name with a prefix below.
@@ -64,10 +65,10 @@ def _last_logged(*order: str) -> Column:
     return F.max(F.struct(*order, value))["value"].alias("metric_value")
 
 
-def step_values(metrics: DataFrame, name: str) -> DataFrame:
-    """One metric's learning curves: the value that stands at each step, null if it is missing."""
-    logged = metrics.where(F.col("metric_name") == name)
-    return logged.groupBy("run_id", "step_no").agg(_last_logged("logged_ms"))
+def step_values(metrics: DataFrame, names: Iterable[str]) -> DataFrame:
+    """The value that stands at each step of the named metrics, null if it is missing."""
+    logged = metrics.where(sql_is_one_of("metric_name", names))
+    return logged.groupBy("run_id", "metric_name", "step_no").agg(_last_logged("logged_ms"))
 
 
 def final_values(metrics: DataFrame, names: Iterable[str] | None = None) -> DataFrame:
@@ -107,8 +108,8 @@ def consolidate(runs: DataFrame, entries: DataFrame) -> DataFrame:
     """One row per run, with its entries as the maps ``params`` and ``metrics``."""
 
     def as_map(kind: str) -> Column:
-        pairs = f"collect_list(struct(entry_name, {kind}_value)) FILTER (WHERE entry_kind = '{kind}')"
-        return F.expr(f"map_from_entries({pairs}) AS {kind}s")
+        pairs = f"collect_list(struct(entry_name, {kind}_value))"
+        return F.expr(f"map_from_entries({pairs} FILTER (WHERE entry_kind = '{kind}')) AS {kind}s")
 
     maps = entries.groupBy("run_id").agg(as_map("param"), as_map("metric"))
     return runs.join(maps, "run_id", "left").select(
@@ -145,7 +146,7 @@ def _versioned_runs(registry: RunTables) -> DataFrame:
 
 
 def card_entries(registry: RunTables) -> DataFrame:
-    """The figures on each finished run's model card. A plain metric wins over its ``test_`` twin."""
+    """The figures on each finished run's card. A plain metric wins over its ``test_`` twin."""
     belongs = {name: sql_is_one_of("entry_name", names) for name, names in CARD_ENTRIES.items()}
     belongs["top_k"] = " OR ".join(f"startswith(entry_name, '{p}')" for p in _TOP_K_PREFIXES)
     sections = ", ".join(f"if({test}, '{name}', NULL)" for name, test in belongs.items())

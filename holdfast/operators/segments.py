@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.execution import materialize
 from holdfast.functions.numbers import bin_number
 from holdfast.operators.cleaning import churn_flag
-from holdfast.operators.ordering import exact_quantiles
+from holdfast.operators.quantiles import exact_quantiles
 from holdfast.operators.reshaping import feature_values, one_row_each, record
 from holdfast.schema import ADD_ONS, CATEGORICAL_FEATURES
 
@@ -71,18 +72,19 @@ def churn_per_category(customers: DataFrame) -> DataFrame:
         {"churned": F.col("churn") == "Yes", "stayed": F.col("churn") == "No"}
     )
     values = feature_values(outcomes, CATEGORICAL_FEATURES, "string", ["churned", "stayed"])
-    categories = values.groupBy("feature", "value").agg(
-        F.count("*").alias("customers"),
-        F.count_if("churned").alias("churned"),
-        F.count_if("stayed").alias("stayed"),
+    categories = materialize(
+        values.groupBy("feature", "value").agg(
+            F.count("*").alias("customers"),
+            F.count_if("churned").alias("churned"),
+            F.count_if("stayed").alias("stayed"),
+        )
     )
-    per_feature = ", ".join(f"'{name}', count({name})" for name in CATEGORICAL_FEATURES)
-    totals = outcomes.selectExpr(f"map({per_feature})").scalar()
-    return categories.withColumn("feature_rows", totals[F.col("feature")]).selectExpr(
+    one_row_per_feature = categories.groupBy("feature").agg(F.sum("customers").alias("everyone"))
+    return categories.join(F.broadcast(one_row_per_feature), "feature").selectExpr(
         "feature",
         "value AS category",
         "customers",
-        "100D * customers / feature_rows AS share_pct",
+        "100D * customers / everyone AS share_pct",
         "100D * churned / customers AS churned_pct",
         "100D * stayed / customers AS stayed_pct",
     )
@@ -116,4 +118,5 @@ def churn_by_lifetime_and_spend(segmented: DataFrame) -> DataFrame:
         for spend in SEGMENTS["monetary"]
     ]
     grid = segmented.where("tenure >= 0").groupBy("tenure_segment").agg(*cells)
-    return grid.select("tenure_segment", _segment_no("tenure").alias("segment_no"), *grid.columns[1:])
+    segment_no = _segment_no("tenure").alias("segment_no")
+    return grid.select("tenure_segment", segment_no, *grid.columns[1:])

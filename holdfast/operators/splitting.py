@@ -62,7 +62,7 @@ def _with_copy_numbers(rows: DataFrame) -> DataFrame:
     chunks = counted.withColumn(
         "chunk", F.expr(f"explode(sequence(0L, copies - 1, {COPIES_PER_CHUNK}))")
     )
-    further = chunks.where("chunk > 0").repartition(shuffle_width(rows.sparkSession), "chunk")
+    further = chunks.where("chunk > 0").repartition(shuffle_width(rows.sparkSession))
     copy_no = f"explode(sequence(chunk, least(chunk + {COPIES_PER_CHUNK}, copies) - 1)) AS copy_no"
     return chunks.where("chunk = 0").unionByName(further).selectExpr(*rows.columns, copy_no)
 

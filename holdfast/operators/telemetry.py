@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.literals import sql_double
 from holdfast.functions.times import MINUTE, ceil_seconds
-from holdfast.operators.ordering import sorted_values, value_at
+from holdfast.operators.quantiles import sorted_values, sql_value_at
 
 IS_ANSWERED = "status_code IS NOT NULL"
 IS_TIMED = "latency_ms > double('-inf') AND latency_ms < double('inf')"
@@ -16,6 +16,8 @@ IS_TIMED_PREDICT_CALL = f"url_path = '/predict' AND {IS_TIMED}"
 IS_PREDICTION = "churn_probability BETWEEN 0 AND 1"
 
 RATE_WINDOW_SECONDS = 5 * MINUTE
+COUNTER_LABELS = ("http_method", "url_path", "status_code")
+STATUS_CLASSES = (2, 4, 5)
 
 # The inclusive upper bounds of the histogram buckets that the dashboards show.
 LATENCY_BUCKETS_MS = (5, 10, 25, 50, 75, 100, 250, 500, 750, 1000, 2500, 5000, 7500, 10000)
@@ -63,6 +65,21 @@ def trailing_sums(
     )
 
 
+def trailing_status_shares(answered: DataFrame, step: int) -> DataFrame:
+    """Per tick, the number of calls and the share of each status class."""
+    classes = {f"calls_{digit}xx": count_status(digit) for digit in STATUS_CLASSES}
+    windows = trailing_sums(answered, "requested_at", step, request_count=F.count("*"), **classes)
+    shares = [f"calls_{digit}xx / request_count AS share_{digit}xx" for digit in STATUS_CLASSES]
+    return windows.selectExpr("tick", "request_count", *shares)
+
+
+def count_requests(answered: DataFrame) -> DataFrame:
+    """The calls of each method, path and status and the time of the last; batch or stream."""
+    return answered.groupBy(*COUNTER_LABELS).agg(
+        F.count("*").alias("request_count"), F.max("requested_at").alias("last_requested_at")
+    )
+
+
 def latency_buckets(calls: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group, how many calls took at most each bound; the last bucket has no bound."""
     buckets = [f"struct({ms}, count_if(latency_ms <= {ms}))" for ms in LATENCY_BUCKETS_MS]
@@ -119,18 +136,19 @@ def _sql_bucket_quantile(level: float) -> str:
     return f"CASE {' '.join(cases)} ELSE {LATENCY_BUCKETS_MS[-1]} END"
 
 
-def exact_latency_percentiles(
-    calls: DataFrame, by: Sequence[str], percentiles: Sequence[int]
-) -> DataFrame:
-    """Nearest-rank latency percentiles per group, named like ``p95_ms``."""
-    latencies = sorted_values(calls.withColumnRenamed("latency_ms", "value"), by)
-    return latencies.groupBy(*by).agg(
-        *[value_at(f"({p} * copies_total + 99) div 100").alias(f"p{p}_ms") for p in percentiles]
-    )
+def errors_and_tail_latency(answered: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group, the error shares and the exact nearest-rank p95 and p99 of prediction latency."""
+    timed = answered.withColumn("value", F.expr(f"if({IS_TIMED_PREDICT_CALL}, latency_ms, NULL)"))
+    counts = {"calls": F.count("*"), "errors_5xx": count_status(5), "errors_4xx": count_status(4)}
+    figures = [f"sum(errors_{kind}) / sum(calls) AS share_{kind}" for kind in ("5xx", "4xx")]
+    for percentile in (95, 99):
+        position = f"({percentile} * copies_total + 99) div 100"
+        figures.append(f"{sql_value_at(position)} AS p{percentile}_ms")
+    return sorted_values(timed, by, **counts).groupBy(*by).agg(*map(F.expr, figures))
 
 
 def estimate_latency_percentiles(calls: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Latency percentiles per group, from a mergeable sketch that is off by at most 0.01% in rank."""
+    """Latency percentiles per group, from a mergeable sketch whose ranks are within 0.01%."""
     levels = [percentile / 100 for percentile in LATENCY_TARGETS_MS]
     sketched = calls.groupBy(*by).agg(
         F.count("*").alias("request_count"),

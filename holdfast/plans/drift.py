@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from holdfast.execution import materialize
 from holdfast.functions.grades import PSI_DECIMALS
-from holdfast.functions.times import floor_seconds, utc_day
+from holdfast.functions.times import floor_seconds, utc_day, utc_midnight
 from holdfast.operators import alerts, drift
 from holdfast.operators.baseline import feature_distributions
 from holdfast.operators.cleaning import clean_customers
 from holdfast.operators.count_windows import BUFFER_KEY, closed_windows
 from holdfast.operators.evaluation import usable_scores
+from holdfast.operators.ordering import last_per_key
 from holdfast.operators.ranking import ranking_areas
 from holdfast.operators.requests import read_features
 from holdfast.operators.telemetry import trailing_sums
@@ -58,6 +59,16 @@ def request_drift_report(
     return report.drop("readings")
 
 
+def drift_counters(
+    spark: SparkSession, data_dir: str, baseline_dir: str | None = None
+) -> DataFrame:
+    """Total the drift checks and detections of each feature, to show which ones drift most."""
+    baseline = load_baseline(spark, baseline_dir or data_dir)
+    totals = _readings(spark, data_dir).agg(drift.feature_checks(baseline).alias("features"))
+    checked = totals.select(F.inline("features")).where("checks > 0")
+    return checked.withColumn("drift_share", F.expr("detections / checks"))
+
+
 def unseen_categories(
     spark: SparkSession, data_dir: str, baseline_dir: str | None = None
 ) -> DataFrame:
@@ -74,6 +85,18 @@ def psi_count_windows(
     return closed_windows(_readings(spark, data_dir, MEASURES), baseline)
 
 
+def latest_psi(spark: SparkSession, data_dir: str, baseline_dir: str | None = None) -> DataFrame:
+    """Show the stability index that each replica last reported for each measure."""
+    return last_per_key(psi_count_windows(spark, data_dir, baseline_dir), BUFFER_KEY, ["window_no"])
+
+
+def psi_daily(spark: SparkSession, data_dir: str, baseline_dir: str | None = None) -> DataFrame:
+    """Compute each measure's daily stability index, for example anew against a new baseline."""
+    baseline = load_baseline(spark, baseline_dir or data_dir)
+    readings = _readings(spark, data_dir, MEASURES)
+    return drift.stability_per_group(readings, baseline, ["request_date"])
+
+
 def ks_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether requests' measures are distributed like those of the clean customers."""
     training = clean_customers(read_table(spark, data_dir, "subscribers"))
@@ -109,15 +132,8 @@ def retrain_trigger(
             F.array_max(drift.measure_stability(baseline)["psi"]).alias("max_psi"),
         )
     )
-    scored_on = utc_day("scored_at")
-    counts_on = F.explode(F.sequence(scored_on, scored_on + (_QUALITY_WINDOW_DAYS - 1)))
-    recent_scores = (
-        usable_scores(read_table(spark, data_dir, "holdout_scores"))
-        .where(F.col("model_name") == model)
-        .withColumn("request_date", counts_on)
-        .join(F.broadcast(days.select("request_date")), "request_date", "semi")
-    )
-    areas = ranking_areas(recent_scores, ["request_date"]).select("request_date", "roc_auc")
+    scores = usable_scores(read_table(spark, data_dir, "holdout_scores"))
+    areas = _trailing_roc_areas(scores.where(F.col("model_name") == model), days)
     decision = f"""CASE
         WHEN max_psi > {PSI_SIGNIFICANT} OR roc_auc < {GATES.roc_auc_critical} THEN 'retrain'
         WHEN drifted_share > {_INVESTIGATE_ABOVE_SHARE} THEN 'investigate'
@@ -125,6 +141,19 @@ def retrain_trigger(
     return days.join(areas, "request_date", "left").withColumn("decision", F.expr(decision))
 
 
+def _trailing_roc_areas(scores: DataFrame, days: DataFrame) -> DataFrame:
+    """The ROC area of the week up to each date that ``days`` spans. Older scores are not read."""
+    first_day, last_day = days.agg(F.min("request_date"), F.max("request_date")).first()
+    first_day, last_day = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
+    reach, scored_on = _QUALITY_WINDOW_DAYS - 1, utc_day("scored_at")
+    recent = (
+        scores.where(F.col("scored_at") >= utc_midnight(first_day - reach))
+        .withColumn("request_date", F.explode(F.sequence(scored_on, scored_on + reach)))
+        .where(F.col("request_date").between(first_day, last_day))
+    )
+    return ranking_areas(recent, ["request_date"]).select("request_date", "roc_auc")
+
+
 def drift_alerts(spark: SparkSession, data_dir: str, baseline_dir: str | None = None) -> DataFrame:
     """List each time that the share of drifted feature checks would have raised its alert."""
     baseline = load_baseline(spark, baseline_dir or data_dir)

@@ -18,6 +18,7 @@ from holdfast.sources.tables import read_table
 from holdfast.sources.versions import publishing
 
 COMPARED_MODELS = (*(f"dummy_{name}" for name in DUMMY_STRATEGIES), "logistic", "mlp", "mlp_tuned")
+AUDITED_FEATURES = ("contract", "payment_method")
 
 _MODEL = ("model_name",)
 _MODEL_AND_SEGMENT = ("model_name", "segment_feature", "segment_value")
@@ -27,9 +28,9 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.usable_scores(read_table(spark, data_dir, "holdout_scores"))
 
 
-def _segment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def _segment_scores(spark: SparkSession, data_dir: str, features: Sequence[str]) -> DataFrame:
     customers = read_table(spark, data_dir, "subscribers")
-    return outcomes.per_segment(_scores(spark, data_dir), customers)
+    return outcomes.per_segment(_scores(spark, data_dir), customers, features)
 
 
 def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,9 +131,12 @@ def model_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.recommend(decisions.with_costs(binary_metrics(spark, data_dir)))
 
 
-def segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit each model for uneven treatment of contract types and payment methods."""
-    confusion = evaluation.confusion_matrix(_segment_scores(spark, data_dir), _MODEL_AND_SEGMENT)
+def segment_metrics(
+    spark: SparkSession, data_dir: str, features: Sequence[str] = AUDITED_FEATURES
+) -> DataFrame:
+    """Audit each model for uneven treatment of customer groups, such as contract types."""
+    scores = _segment_scores(spark, data_dir, features)
+    confusion = evaluation.confusion_matrix(scores, _MODEL_AND_SEGMENT)
     return evaluation.with_rates(confusion).selectExpr(
         *_MODEL_AND_SEGMENT,
         "row_count",
@@ -144,9 +148,19 @@ def segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def segment_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose a threshold per contract type and payment method, and compare it with the default."""
-    sweep = decisions.sweep_thresholds(_segment_scores(spark, data_dir), _MODEL_AND_SEGMENT)
+def segment_threshold_sweep(
+    spark: SparkSession, data_dir: str, features: Sequence[str] = AUDITED_FEATURES
+) -> DataFrame:
+    """Show what each threshold would do to each customer group, before one is chosen for all."""
+    scores = _segment_scores(spark, data_dir, features)
+    return decisions.sweep_thresholds(scores, _MODEL_AND_SEGMENT)
+
+
+def segment_thresholds(
+    spark: SparkSession, data_dir: str, features: Sequence[str] = AUDITED_FEATURES
+) -> DataFrame:
+    """Choose the cheapest threshold for each customer group, and compare it with the default."""
+    sweep = segment_threshold_sweep(spark, data_dir, features)
     return sweep.groupBy(*_MODEL_AND_SEGMENT).agg(
         F.expr("min_by(threshold, struct(total_cost, threshold_no)) AS threshold"),
         F.min("total_cost").alias("total_cost"),
@@ -159,6 +173,5 @@ def weekly_model_health(spark: SparkSession, data_dir: str) -> DataFrame:
     week = [*_MODEL, "week_start"]
     scores = _scores(spark, data_dir).withColumn("week_start", utc_week("scored_at"))
     figures = evaluation.quality_metrics(scores, week, predicts_churn(inclusive=True))
-    calibration = evaluation.calibration_errors(scores, week).drop("row_count")
-    weeks = figures.select(*week, "row_count", "roc_auc", "f1_score").join(calibration, week)
-    return weeks.withColumn("severity", model_severity())
+    shown = ("row_count", "roc_auc", "f1_score", "squared_error AS brier_score", "ece")
+    return figures.selectExpr(*week, *shown).withColumn("severity", model_severity())

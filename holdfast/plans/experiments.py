@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.errors import DataError
 from holdfast.execution import materialize
-from holdfast.learning.settings import NetworkSettings
+from holdfast.learning.dummy import DummyModel
+from holdfast.learning.settings import NETWORK
 from holdfast.operators import run_replays, run_reports, runs
-from holdfast.sources.registry import find_run, read_registry
+from holdfast.sources import files
+from holdfast.sources.models import save_model
+from holdfast.sources.registry import find_run, read_registry, recover_model
 from holdfast.sources.run_exports import export_columns, read_run_export, write_run_export
 from holdfast.sources.sinks import write_table
 from holdfast.sources.tables import read_table
@@ -85,15 +88,25 @@ def recover_latest_runs(
     experiment: str | None = None,
     strategy: str | None = None,
     run_id: str | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Find the runs whose models a recovery restores: each experiment's and strategy's newest.
 
-    Given an ``experiment``, with or without a ``strategy``, or a ``run_id``, only that one.
+    An ``experiment``, with or without a ``strategy``, or a ``run_id`` selects one run. Its model
+    is then restored to ``output``, if that is given.
     """
     all_runs = read_table(spark, data_dir, "experiment_runs")
-    if (experiment, strategy, run_id) == (None, None, None):
+    if not any((experiment, strategy, run_id, output)):
         return runs.newest_runs(all_runs)
-    return find_run(all_runs, experiment, strategy, run_id)
+    found = find_run(all_runs, experiment, strategy, run_id)
+    if output:
+        model = recover_model(spark, data_dir, run_id=found.first().run_id)
+        with publishing(spark, output, "recovered_model") as folder:
+            if isinstance(model, DummyModel):
+                files.write_json(spark, f"{folder}/dummy_model.json", vars(model))
+            else:
+                save_model(spark, model, folder)
+    return found
 
 
 def run_details(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
@@ -106,6 +119,16 @@ def run_details(spark: SparkSession, data_dir: str, run_id: str | None = None) -
     return details.select(*entry, "experiment_name", "run_status", "param_value", "metric_value")
 
 
+def experiment_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the experiments with their run counts and the model families that they count for."""
+    return run_reports.describe_experiments(read_table(spark, data_dir, "experiment_runs"))
+
+
+def learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average each experiment's logged learning curves, epoch by epoch, over its finished runs."""
+    return run_reports.mean_learning_curves(*_runs_and_metrics(spark, data_dir))
+
+
 def best_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick each experiment's best finished run by F1, and each model family's by test ROC area."""
     return run_reports.pick_best(*_runs_and_metrics(spark, data_dir))
@@ -119,11 +142,11 @@ def overfit_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
 def early_stop_replay(
     spark: SparkSession,
     data_dir: str,
-    patience: int = NetworkSettings.patience,
-    min_delta: float = NetworkSettings.min_delta,
+    patience: int = NETWORK.patience,
+    min_delta: float = NETWORK.min_delta,
 ) -> DataFrame:
     """Replay early stopping over every logged validation loss, to see what it would have saved."""
-    curves = runs.step_values(read_table(spark, data_dir, "run_metrics"), "val_loss")
+    curves = runs.step_values(read_table(spark, data_dir, "run_metrics"), ["val_loss"])
     return run_replays.replay_early_stopping(curves, patience, min_delta)
 
 

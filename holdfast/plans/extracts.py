@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.times import utc_month
-from holdfast.operators.extracts import audit_files, current_customers, parse_lines
+from holdfast.operators.extracts import (
+    REJECTION_COLUMNS,
+    audit_files,
+    current_customers,
+    parse_lines,
+)
 from holdfast.schema import CUSTOMER_COLUMNS
 from holdfast.sources.deliveries import ExtractStore, read_csv_folder
 from holdfast.sources.sinks import write_table
@@ -54,8 +59,7 @@ def merge_extracts(
     )
     staged = write_table(parsed, output_location(spark, None, "deliveries"), partition_by=["month"])
     with Versions(spark, f"{location}/set_aside").publish() as folder:
-        rejected = staged.where("month IS NULL")
-        rejected.select("file_name", "line_no", "reason", "line_text").write.parquet(folder)
+        staged.where("month IS NULL").select(*REJECTION_COLUMNS).write.parquet(folder)
 
     table, customers = Versions(spark, f"{location}/customers"), current_customers(staged.limit(0))
     if stored := table.folder():
@@ -67,6 +71,14 @@ def merge_extracts(
     return customers.select(*CUSTOMER_COLUMNS, "extract_date", "file_name")
 
 
+def rejected_extract_lines(
+    spark: SparkSession, data_dir: str, csv_folder: str | None = None
+) -> DataFrame:
+    """List the lines that cannot be loaded and why, for the offices to correct and send again."""
+    rejected = parse_lines(_lines(spark, data_dir, csv_folder)).where("reason IS NOT NULL")
+    return rejected.select(*REJECTION_COLUMNS)
+
+
 def extract_file_audit(
     spark: SparkSession, data_dir: str, csv_folder: str | None = None
 ) -> DataFrame:

@@ -82,7 +82,10 @@ def retrain_and_promote(
 
 
 def roll_back(spark: SparkSession, output: str) -> str:
-    """Make the model before the current one current again, and return its new folder."""
+    """Undo the last change of the current model under a retraining job's ``output``.
+
+    The model and baseline from before it are published again; the result is their new folder.
+    """
     current = Versions(spark, f"{output}/current")
     for _, previous in islice(current.newest_first(), 1, 2):
         return _make_current(current, previous)

@@ -26,6 +26,11 @@ def clean_subscribers(
         return write_table(cleaning.clean_customers(raw), f"{folder}/clean")
 
 
+def quarantined_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the customers whom cleaning would quarantine, with every rule that each breaks."""
+    return cleaning.quarantined_customers(read_table(spark, data_dir, "subscribers"))
+
+
 def schema_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing and disallowed values of each column; fail if the columns are wrong."""
     return quality.count_schema_violations(read_as_stored(spark, data_dir, "subscribers"))

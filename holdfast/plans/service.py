@@ -6,6 +6,7 @@ Every report counts a call once however often it was delivered, and at the time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.execution import materialize
 from holdfast.functions.grades import predicts_churn
 from holdfast.functions.times import MINUTE, utc_day, utc_hour
 from holdfast.operators import alerts, telemetry
@@ -46,6 +47,22 @@ def _calls(spark: SparkSession, data_dir: str, condition: str, *columns: str) ->
     return telemetry.distinct_calls(log, columns, condition)
 
 
+def _by_window_end(windows: DataFrame) -> DataFrame:
+    return windows.selectExpr("timestamp_seconds(tick) AS window_end", "* EXCEPT (tick)")
+
+
+def request_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the calls by method, path and status, to backfill or audit the live counters."""
+    columns = ("requested_at", *telemetry.COUNTER_LABELS)
+    return telemetry.count_requests(_calls(spark, data_dir, IS_ANSWERED, *columns))
+
+
+def status_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart the five-minute shares of successes and errors over the stored log."""
+    calls = _calls(spark, data_dir, IS_ANSWERED, "requested_at", "status_code")
+    return _by_window_end(telemetry.trailing_status_shares(calls, MINUTE))
+
+
 def latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the cumulative latency histogram of each endpoint."""
     endpoint = ("http_method", "url_path")
@@ -70,8 +87,8 @@ def request_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         timed_calls=F.expr(f"count_if({IS_TIMED})"),
         total_ms=F.expr(f"sum(latency_ms) FILTER (WHERE {IS_TIMED})"),
     )
-    return windows.selectExpr(
-        "timestamp_seconds(tick) AS window_end",
+    return _by_window_end(windows).selectExpr(
+        "window_end",
         "url_path",
         "request_count",
         f"request_count / {telemetry.RATE_WINDOW_SECONDS} AS requests_per_second",
@@ -82,8 +99,7 @@ def request_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def latency_bucket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart the p50, p95 and p99 of prediction latency as dashboards read them from buckets."""
     calls = _calls(spark, data_dir, IS_TIMED_PREDICT_CALL, "requested_at", "latency_ms")
-    windows = telemetry.trailing_latency_quantiles(calls, MINUTE)
-    return windows.selectExpr("timestamp_seconds(tick) AS window_end", "* EXCEPT (tick)")
+    return _by_window_end(telemetry.trailing_latency_quantiles(calls, MINUTE))
 
 
 def latency_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,15 +148,12 @@ def incident_severity(
     spark: SparkSession, data_dir: str, baseline_dir: str | None = None
 ) -> DataFrame:
     """Class each hour from P1 to P4, or OK, by its errors, latency and drift."""
-    answered = _calls(spark, data_dir, IS_ANSWERED, "hour_start", "status_code")
-    errors = answered.groupBy("hour_start").agg(status_share(5), status_share(4))
-    condition = f"{IS_ANSWERED} AND {IS_TIMED_PREDICT_CALL}"
-    timed = _calls(spark, data_dir, condition, "hour_start", "latency_ms")
-    latency = telemetry.exact_latency_percentiles(timed, ["hour_start"], (95, 99))
+    columns = ("hour_start", "url_path", "status_code", "latency_ms")
+    answered = _calls(spark, data_dir, IS_ANSWERED, *columns)
     windows = psi_count_windows(spark, data_dir, baseline_dir)
     shifts = windows.groupBy(utc_hour("closed_at").alias("hour_start"))
     return (
-        errors.join(latency, "hour_start", "left")
+        telemetry.errors_and_tail_latency(answered, ["hour_start"])
         .join(shifts.agg(F.max("psi").alias("max_psi")), "hour_start", "left")
         .withColumn("incident_class", F.expr(_INCIDENT_CLASS))
     )
@@ -148,17 +161,8 @@ def incident_severity(
 
 def error_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each time that server or client errors would have raised an alert."""
-    windows = telemetry.trailing_sums(
-        _calls(spark, data_dir, IS_ANSWERED, "requested_at", "status_code"),
-        "requested_at",
-        alerts.TICK_SECONDS,
-        calls=F.count("*"),
-        client_errors=telemetry.count_status(4),
-        server_errors=telemetry.count_status(5),
-    )
-    shares = windows.selectExpr(
-        "tick", "client_errors / calls AS share_4xx", "server_errors / calls AS share_5xx"
-    )
+    calls = _calls(spark, data_dir, IS_ANSWERED, "requested_at", "status_code")
+    shares = telemetry.trailing_status_shares(calls, alerts.TICK_SECONDS)
     return alerts.firings(shares, alerts.ERROR_RULES)
 
 
@@ -172,7 +176,7 @@ def latency_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def served_prediction_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the live model day by day, on the predictions whose outcome is now known."""
     served = _calls(spark, data_dir, IS_PREDICTION, "log_date", "customer_id", "churn_probability")
-    scores = with_outcome(served, read_table(spark, data_dir, "subscribers"))
+    scores = with_outcome(materialize(served), read_table(spark, data_dir, "subscribers"))
     scores = scores.withColumnRenamed("churn_probability", "proba_churn")
     return quality_metrics(scores, ["log_date"]).selectExpr(
         "log_date",

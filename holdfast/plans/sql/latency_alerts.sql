@@ -1,6 +1,7 @@
 -- uses: bucket_quantiles
 WITH rules (q, alert_name, bound, severity) AS (
-    VALUES (0.95e0, 'HighLatencyP95', 500, 'warning'), (0.99e0, 'HighLatencyP99', 2000, 'critical')),
+    VALUES (0.95e0, 'HighLatencyP95', 500, 'warning'),
+           (0.99e0, 'HighLatencyP99', 2000, 'critical')),
 true_ticks AS (
     SELECT *, tick - 15 * row_number() OVER (PARTITION BY alert_name ORDER BY tick) AS streak
     FROM bucket_quantiles JOIN rules USING (q) WHERE quantile_ms > bound)

@@ -16,5 +16,6 @@ areas AS (
 SELECT *, CASE WHEN max_psi > 0.25 OR roc_auc < 0.72 THEN 'retrain'
                WHEN drifted_share > 0.15 THEN 'investigate' ELSE 'keep' END AS decision
 FROM days
-LEFT JOIN (SELECT request_date, max(psi) AS max_psi FROM daily_psi GROUP BY ALL) USING (request_date)
+LEFT JOIN (SELECT request_date, max(psi) AS max_psi FROM daily_psi GROUP BY ALL)
+    USING (request_date)
 LEFT JOIN areas USING (request_date)

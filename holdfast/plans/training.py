@@ -1,66 +1,40 @@
-"""Training, tuning and comparing churn models on the customer table.
+"""Training churn models on the customer table.
 
-A job that trains one model saves it so that its ``output`` can be given to the scoring jobs as
-``model_dir``. Runs are recorded in ``registry_dir``, by default ``output/registry``.
+A job saves its model so that its ``output`` can be given to the scoring jobs as ``model_dir``.
+Runs are recorded under ``experiment`` in ``registry_dir``, by default ``output/registry``.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.execution import concurrently, materialize, small_table
+from holdfast.execution import materialize, small_table, together
 from holdfast.functions.grades import predicts_churn, risk_band
 from holdfast.learning import assessment
 from holdfast.learning.assessment import EACH_FOLD, NO_FOLD
 from holdfast.learning.dummy import fit_dummies, score_dummies
 from holdfast.learning.logistic import MAX_ITERATIONS, coefficient_table, fit_logistic
-from holdfast.learning.model import probabilities
 from holdfast.learning.neural import Candidate, train_networks
-from holdfast.learning.settings import NetworkSettings, draw_trials
-from holdfast.operators import comparison, decisions
+from holdfast.learning.settings import NETWORK, NetworkSettings
 from holdfast.operators.cleaning import labelled_customers, trusted_customers
+from holdfast.operators.decisions import sweep_thresholds
 from holdfast.operators.encoding import fit_one_hot, fit_scaling
-from holdfast.operators.evaluation import (
-    OUTCOMES,
-    QUALITY_COLUMNS,
-    calibration_errors,
-    quality_metrics,
-)
-from holdfast.operators.runs import finished, with_final_values, with_param
 from holdfast.operators.splitting import class_sizes, require_both_classes, split_for_training
-from holdfast.plans.tracking import dataset_version, training_job
-from holdfast.policy import DUMMY_STRATEGIES, FOLDS, SEED
+from holdfast.plans.tracking import training_job
+from holdfast.policy import DUMMY_STRATEGIES, SEED
 from holdfast.sources import files
 from holdfast.sources.models import save_model
-from holdfast.sources.registry import Run, has_registry, read_registry
+from holdfast.sources.registry import Run
 from holdfast.sources.sinks import write_csv, write_report
 from holdfast.sources.tables import read_as_stored
-from holdfast.sources.versions import Versions, output_location, publishing
+from holdfast.sources.versions import Versions, output_location
 
 DUMMY_EXPERIMENT = "churn-dummy-baseline"
 LOGISTIC_EXPERIMENT = "churn-logistic-regression"
 MLP_EXPERIMENT = "churn-mlp"
-TUNING_EXPERIMENT = "churn-mlp-tuning"
-
-_TRIAL_SETTINGS = {
-    "hidden_dims": "string",
-    "dropout_rate": "double",
-    "learning_rate": "double",
-    "weight_decay": "double",
-    "batch_size": "int",
-    "patience": "int",
-    "use_batch_norm": "boolean",
-}
-
-
-def _subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_as_stored(spark, data_dir, "subscribers")
 
-
-def _test_figures(scores: DataFrame) -> DataFrame:
-    figures = quality_metrics(scores, ["model_name"], F.col("churn_prediction"))
-    return figures.selectExpr("model_name", "row_count AS test_rows", *OUTCOMES, *QUALITY_COLUMNS)
+_LEARNING_CURVE = """
+    epoch_no int, train_loss double, val_loss double, val_f1 double, val_auc double,
+    learning_rate double, is_best boolean"""
 
 
 def train_dummy_baselines(
@@ -68,18 +42,19 @@ def train_dummy_baselines(
     data_dir: str,
     output: str | None = None,
     registry_dir: str | None = None,
+    experiment: str = DUMMY_EXPERIMENT,
     seed: int = SEED,
 ) -> DataFrame:
     """Fit and evaluate the three baselines that ignore the features."""
     runs = {
-        f"dummy_{strategy}": Run(DUMMY_EXPERIMENT, f"dummy_{strategy}", {"model_type": "dummy"})
+        f"dummy_{strategy}": Run(experiment, f"dummy_{strategy}", {"model_type": "dummy"})
         for strategy in DUMMY_STRATEGIES
     }
     with training_job(spark, list(runs.values()), output, registry_dir) as job:
-        raw = _subscribers(spark, data_dir)
+        raw = read_as_stored(spark, data_dir, "subscribers")
         split = job.split(raw, labelled_customers(raw), seed)
         models = fit_dummies(split, seed)
-        figures = materialize(_test_figures(score_dummies(models, split.test)))
+        figures = materialize(assessment.figures_per_model(score_dummies(models, split.test)))
         for model in models:
             runs[model.name].params.update(strategy=model.strategy, churn_rate=model.churn_rate)
         for row in figures.collect():
@@ -97,24 +72,24 @@ def train_logistic(
     data_dir: str,
     output: str | None = None,
     registry_dir: str | None = None,
+    experiment: str = LOGISTIC_EXPERIMENT,
     seed: int = SEED,
 ) -> DataFrame:
     """Cross-validate and train the class-balanced logistic model, and score its test customers."""
-    params = {"model_type": "logistic", "max_iter": MAX_ITERATIONS, "cv_folds": FOLDS}
-    run = Run(LOGISTIC_EXPERIMENT, "logistic", params)
+    run = Run(experiment, "logistic", {"model_type": "logistic", "max_iter": MAX_ITERATIONS})
     with training_job(spark, [run], output, registry_dir) as job:
-        raw = _subscribers(spark, data_dir)
+        raw = read_as_stored(spark, data_dir, "subscribers")
         split = job.split(raw, labelled_customers(raw), seed)
         *fold_models, model = assessment.fit_logistic_models(split, EACH_FOLD + NO_FOLD, seed)
-        scores = materialize(assessment.scored(model, split.test))
-        run.log(assessment.fold_metrics(fold_models, split.train))
-        run.log(assessment.held_out_metrics(scores))
-
-        job.keep_model(run, model)
-        by_rank = F.asc_nulls_last("importance_rank")
-        write_report(coefficient_table(spark, model), f"{job.folder}/coefficients", by_rank)
+        scores = job.assess(run, split, model, fold_models)
+        coefficients, by_rank = coefficient_table(spark, model), F.asc_nulls_last("importance_rank")
+        together(
+            spark,
+            lambda: job.keep_model(run, model),
+            lambda: write_report(coefficients, f"{job.folder}/coefficients", by_rank),
+        )
         job.write_cards(run)
-    return scores.drop("row_no").withColumn("churn_prediction", predicts_churn())
+    return scores.withColumn("churn_prediction", predicts_churn())
 
 
 def train_mlp(
@@ -122,196 +97,48 @@ def train_mlp(
     data_dir: str,
     output: str | None = None,
     registry_dir: str | None = None,
-    seed: int = SEED,
+    experiment: str = MLP_EXPERIMENT,
+    settings: NetworkSettings = NETWORK,
 ) -> DataFrame:
     """Cross-validate and train the neural model, and band its test customers by risk."""
-    run = Run(MLP_EXPERIMENT, "mlp", {"model_type": "mlp", "cv_folds": FOLDS})
+    run = Run(experiment, "mlp", {"model_type": "mlp"})
     with training_job(spark, [run], output, registry_dir) as job:
-        raw = _subscribers(spark, data_dir)
-        split = job.split(raw, trusted_customers(raw), seed)
-        settings = NetworkSettings(seed=seed)
+        raw = read_as_stored(spark, data_dir, "subscribers")
+        split = job.split(raw, trusted_customers(raw), settings.seed)
         *folds, network = assessment.fit_networks(split, EACH_FOLD + NO_FOLD, settings)
-        scores = materialize(assessment.scored(network.model, split.test))
-        run.log(assessment.fold_metrics([fold.model for fold in folds], split.train))
-        run.log(assessment.held_out_metrics(scores))
-
-        job.keep_network(run, network)
-        banded = scores.drop("row_no").withColumn("risk_band", risk_band("proba_churn"))
-        write_csv(banded, f"{job.folder}/risk_bands")
-        sweep = decisions.sweep_thresholds(scores, [])
-        write_report(sweep, f"{job.folder}/threshold_sweep", "threshold_no")
-        job.write_cards(run)
-    return banded
-
-
-def tune_mlp(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    registry_dir: str | None = None,
-    trials: int = 20,
-    seed: int = SEED,
-) -> DataFrame:
-    """Search the neural model's settings for the best average precision on held-out customers.
-
-    All trials train at once, sharing every pass over the data.
-    """
-    study = Run(TUNING_EXPERIMENT, "study", {"model_type": "mlp", "n_trials": trials})
-    children = [
-        Run(TUNING_EXPERIMENT, f"trial_{number}", {"model_type": "mlp"}, study.run_id)
-        for number in range(trials)
-    ]
-    with training_job(spark, [study, *children], output, registry_dir) as job:
-        raw = _subscribers(spark, data_dir)
-        split = job.split(raw, trusted_customers(raw), seed)
-        encoder = fit_scaling(fit_one_hot(split.train), split.train)
-        networks = [Candidate(encoder, settings) for settings in draw_trials(trials, seed)]
-        train_networks(split.train, split.train_rows, networks)
-
-        answers = F.posexplode(probabilities([network.model for network in networks]))
-        scores = split.test.select("true_churn", answers.alias("trial_no", "proba_churn"))
-        figures = sorted(quality_metrics(scores, ["trial_no"]).collect())
-        best = max(range(trials), key=lambda number: figures[number].pr_auc)
-
-        def keep(number: int) -> tuple:
-            run, network, found = children[number], networks[number], figures[number]
-            run.log(assessment.named_quality(found, "test_"))
-            job.keep_network(run, network, f"{job.folder}/trial_models/{number}")
-            tried = [run.params[name] for name in _TRIAL_SETTINGS]
-            outcome = (len(network.history), found.pr_auc, number == best)
-            return number, found.row_count, *tried, *outcome
-
-        settings = ", ".join(f"{name} {kind}" for name, kind in _TRIAL_SETTINGS.items())
-        table = small_table(
+        scores = job.assess(run, split, network.model, [fold.model for fold in folds])
+        banded = scores.withColumn("risk_band", risk_band("proba_churn"))
+        sweep = sweep_thresholds(scores, [])
+        together(
             spark,
-            concurrently(spark, keep, range(trials)),
-            f"trial_no int, holdout_rows bigint, {settings}, "
-            "epochs_run int, pr_auc double, is_best boolean",
+            lambda: job.keep_network(run, network),
+            lambda: write_csv(banded, f"{job.folder}/risk_bands"),
+            lambda: write_report(sweep, f"{job.folder}/threshold_sweep", "threshold_no"),
         )
-        study.log({"best_pr_auc": figures[best].pr_auc, "best_trial": best})
-        job.keep_model(study, networks[best].model)
-        write_report(table, f"{job.folder}/trials", "trial_no")
-        job.write_cards(children[best])
-    return table
-
-
-def compare_models(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    skip_mlp: bool = False,
-    seed: int = SEED,
-) -> DataFrame:
-    """Train the baselines, a plain logistic model and the network on one split; compare them."""
-    split = split_for_training(trusted_customers(_subscribers(spark, data_dir)), seed=seed)
-    encoder = fit_scaling(fit_one_hot(split.rows), split.train)
-    dummies, trained = fit_dummies(split, seed), {"logistic": fit_logistic(split.train, encoder)}
-    if not skip_mlp:
-        network = Candidate(encoder, NetworkSettings(seed=seed))
-        train_networks(split.train, split.train_rows, [network])
-        trained["mlp"] = network.model
-
-    answers = [
-        assessment.scored(model, split.test).selectExpr(
-            "true_churn", f"'{name}' AS model_name", "proba_churn"
-        )
-        for name, model in trained.items()
-    ]
-    scores = materialize(reduce(DataFrame.unionByName, answers))
-    scores = scores.withColumn("churn_prediction", predicts_churn())
-    figures = _test_figures(scores.unionByName(score_dummies(dummies, split.test)))
-    figures = materialize(decisions.with_costs(figures))
-    with publishing(spark, output, "model_comparison") as folder:
-        _write_comparison(figures, scores, [*(dummy.name for dummy in dummies), *trained], folder)
-    return figures.select("model_name", "test_rows", *OUTCOMES, *QUALITY_COLUMNS, "total_cost")
-
-
-def _write_comparison(figures: DataFrame, scores: DataFrame, names: list[str], folder: str) -> None:
-    model = ["model_name"]
-    sweeps = materialize(decisions.sweep_thresholds(scores, model))
-    write_csv(comparison.side_by_side(figures, names), f"{folder}/comparison")
-    write_report(sweeps, f"{folder}/threshold_sweeps", *model, "threshold_no")
-    write_report(decisions.cheapest_thresholds(sweeps, model), f"{folder}/best_thresholds", *model)
-    report = comparison.recommend(figures).first().asDict()
-    calibration = [row.asDict() for row in sorted(calibration_errors(scores, model).collect())]
-    files.write_json(
-        figures.sparkSession, f"{folder}/report.json", report | {"calibration": calibration}
-    )
-
-
-def train_all_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run every training job in order and then the comparison; return the runs that they recorded.
-
-    The first stage that fails stops the job. Started again on the same data and ``output``, it
-    skips the stages that have finished.
-    """
-    stages = {
-        DUMMY_EXPERIMENT: train_dummy_baselines,
-        MLP_EXPERIMENT: train_mlp,
-        LOGISTIC_EXPERIMENT: train_logistic,
-    }
-    location = output_location(spark, output, "training")
-    registry_dir, version = f"{location}/registry", dataset_version(_subscribers(spark, data_dir))
-
-    def finished_runs() -> DataFrame:
-        registry = read_registry(spark, registry_dir)
-        runs = with_param(finished(registry.runs), registry.params, "dataset_version")
-        return runs.where(f"dataset_version = '{version}' AND experiment_name IN {tuple(stages)}")
-
-    done = set()
-    if has_registry(spark, registry_dir):
-        done = {name for (name,) in finished_runs().select("experiment_name").distinct().collect()}
-    for experiment, train in stages.items():
-        if experiment not in done:
-            train(spark, data_dir, f"{location}/{experiment}", registry_dir)
-    report = f"{location}/comparison/{version}"
-    if not Versions(spark, report).folder():
-        compare_models(spark, data_dir, report)
-
-    recorded = ["roc_auc", "f1_score", "test_roc_auc", "test_f1_score"]
-    metrics = read_registry(spark, registry_dir).metrics
-    return with_final_values(finished_runs(), metrics, recorded).selectExpr(
-        "run_name AS model_name",
-        f"int(array_position(array{tuple(stages)}, experiment_name)) AS stage_no",
-        "run_status",
-        "run_id",
-        "dataset_version",
-        "coalesce(test_roc_auc, roc_auc) AS roc_auc",
-        "coalesce(test_f1_score, f1_score) AS f1_score",
-    )
+        job.write_cards(run)
+    return banded
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the plain logistic model on all trusted customers, and rank its inputs by weight."""
-    customers = trusted_customers(_subscribers(spark, data_dir))
+    customers = trusted_customers(read_as_stored(spark, data_dir, "subscribers"))
     require_both_classes(class_sizes(customers))
     encoder = fit_scaling(fit_one_hot(customers), customers)
     return coefficient_table(spark, fit_logistic(customers, encoder))
 
 
-def cross_validate_models(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Estimate how well and how steadily the logistic and neural models do on unseen customers."""
-    split = split_for_training(trusted_customers(_subscribers(spark, data_dir)), 0, seed)
-    networks = assessment.fit_networks(split, EACH_FOLD, NetworkSettings(seed=seed))
-    fold_models = {
-        "logistic": assessment.fit_logistic_models(split, EACH_FOLD, seed),
-        "mlp": [network.model for network in networks],
-    }
-    results = [
-        assessment.cross_validate(models, split.train).selectExpr(f"'{name}' AS model_name", "*")
-        for name, models in fold_models.items()
-    ]
-    return reduce(DataFrame.unionByName, results)
-
-
 def mlp_training_history(
-    spark: SparkSession, data_dir: str, output: str | None = None, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: NetworkSettings = NETWORK,
 ) -> DataFrame:
     """Train the network on all trusted customers and return its learning curve.
 
     Each new low of the validation loss publishes the weights, so a stopped job keeps its best.
     """
-    split = split_for_training(trusted_customers(_subscribers(spark, data_dir)), 0, seed)
+    customers = trusted_customers(read_as_stored(spark, data_dir, "subscribers"))
+    split = split_for_training(customers, 0, settings.seed)
     checkpoints = Versions(spark, output_location(spark, output, "mlp_weights"))
 
     def publish(network: Candidate) -> None:
@@ -319,12 +146,7 @@ def mlp_training_history(
             save_model(spark, network.model, folder)
             files.write_json(spark, f"{folder}/epoch.json", network.best_epoch._asdict())
 
-    encoder = fit_scaling(fit_one_hot(split.train), split.train)
-    network = Candidate(encoder, NetworkSettings(seed=seed))
+    network = Candidate(fit_scaling(fit_one_hot(split.train), split.train), settings)
     train_networks(split.train, split.train_rows, [network], on_best=publish)
-    return small_table(
-        spark,
-        [(*epoch, epoch is network.best_epoch) for epoch in network.history],
-        "epoch_no int, train_loss double, val_loss double, val_f1 double, val_auc double, "
-        "learning_rate double, is_best boolean",
-    )
+    epochs = [(*epoch, epoch is network.best_epoch) for epoch in network.history]
+    return small_table(spark, epochs, _LEARNING_CURVE)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.execution import materialize, small_table
-from holdfast.operators.extracts import parse_lines
+from holdfast.operators.extracts import REJECTION_COLUMNS, parse_lines
 from holdfast.operators.joins import look_up
 from holdfast.operators.ordering import numbered
 from holdfast.schema import CUSTOMER_COLUMNS
@@ -78,8 +78,7 @@ class ExtractStore:
 
     def quarantine(self) -> DataFrame:
         """The lines that were set aside, and why."""
-        rejected = self._stored().where("verdict = 'quarantined'")
-        return rejected.select("file_name", "line_no", "reason", "line_text")
+        return self._stored().where("verdict = 'quarantined'").select(*REJECTION_COLUMNS)
 
     def _stored(self) -> DataFrame:
         spark = self.versions.spark

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Row, SparkSession
 
 from holdfast.errors import DataError, MissingInputError
-from holdfast.execution import collect_bounded
+from holdfast.execution import collect_bounded, together
 from holdfast.learning.model import BATCH_NORM_FIELDS, ChurnModel, Layer
 from holdfast.operators.encoding import MAX_CATEGORIES, Encoder, ModelInput
 from holdfast.schema import FEATURES, TEXT_FEATURES
@@ -36,7 +36,6 @@ def save_encoder(spark: SparkSession, encoder: Encoder, folder: str) -> None:
 
 def save_model(spark: SparkSession, model: ChurnModel, folder: str) -> None:
     """Write a model into a new folder, from which :func:`load_model` restores it exactly."""
-    save_encoder(spark, model.encoder, folder)
     units = [
         (
             f"layer{layer_no}_unit{unit_no}",
@@ -49,7 +48,11 @@ def save_model(spark: SparkSession, model: ChurnModel, folder: str) -> None:
         for layer_no, layer in enumerate(model.layers, start=1)
         for unit_no, norm in enumerate(layer.batch_norm.T)
     ]
-    append_records(spark, folder, "model_units", units)
+    together(
+        spark,
+        lambda: save_encoder(spark, model.encoder, folder),
+        lambda: append_records(spark, folder, "model_units", units),
+    )
 
 
 def load_encoder(spark: SparkSession, location: str) -> Encoder:

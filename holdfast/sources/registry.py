@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.errors import DataError, MissingInputError
-from holdfast.execution import small_table
+from holdfast.execution import concurrently, small_table
 from holdfast.learning.dummy import DummyModel
 from holdfast.learning.model import ChurnModel
 from holdfast.operators.runs import RunTables, newest_runs
@@ -80,8 +80,12 @@ def recording(spark: SparkSession, registry_dir: str, runs: Sequence[Run]) -> It
         status = "FINISHED"
     finally:
         records = _records(runs, status)
-        for name in reversed(_TABLES):
-            append_records(spark, registry_dir, name, records[name])
+
+        def store(table: str) -> None:
+            append_records(spark, registry_dir, table, records[table])
+
+        concurrently(spark, store, ["run_params", "run_metrics"])
+        store("experiment_runs")
 
 
 def has_registry(spark: SparkSession, registry_dir: str) -> bool:

@@ -1,11 +1,13 @@
-"""The Parquet tables of a data folder and their declared schemas."""
+"""The tables of a data folder and their declared schemas."""
 
 import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.execution import small_table
+from holdfast.functions.numbers import NUMBER_PARSERS
 from holdfast.schema import CUSTOMER_TYPES
 from holdfast.sources import files
 
@@ -63,15 +65,39 @@ def _existing_path(spark: SparkSession, data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table by its declared schema."""
+    if csv_path := _customer_csv(spark, data_dir, name):
+        return read_customer_csv(spark, csv_path)
     path = _existing_path(spark, data_dir, name)
     return _dealt_out(spark.read.schema(SCHEMAS[name]).parquet(path), name, path)
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with the columns and types that its files really have, for jobs that check them."""
+    if csv_path := _customer_csv(spark, data_dir, name):
+        return read_customer_csv(spark, csv_path)
     return spark.read.parquet(_existing_path(spark, data_dir, name))
 
 
+def _customer_csv(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """The path of ``subscribers.csv``, if that stands in for the Parquet table."""
+    if name != "subscribers" or files.exists(spark, table_path(data_dir, name)):
+        return None
+    path = f"{data_dir}/{name}.csv"
+    return path if files.exists(spark, path) else None
+
+
+def read_customer_csv(spark: SparkSession, path: str) -> DataFrame:
+    """One CSV export of the customer table, typed; a number that cannot be read is null.
+
+    Titles match whatever their case and underscores, so ``TotalCharges`` is ``total_charges``.
+    """
+    known = {name.replace("_", ""): name for name in CUSTOMER_TYPES}
+    rows = spark.read.csv(files.require(spark, path, "the customer CSV"), header=True, escape='"')
+    rows = rows.toDF(*[known.get(title.replace("_", "").lower(), title) for title in rows.columns])
+    numbers = [name for name in rows.columns if CUSTOMER_TYPES.get(name) in NUMBER_PARSERS]
+    return rows.withColumns({n: NUMBER_PARSERS[CUSTOMER_TYPES[n]](F.col(n)) for n in numbers})
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream of its files, by its declared schema."""
     path = _existing_path(spark, data_dir, name)

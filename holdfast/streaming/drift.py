@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.grades import drift_status
 from holdfast.functions.times import utc_day
 from holdfast.operators.baseline import Baseline
 from holdfast.operators.count_windows import BUFFER_KEY, continue_windows
@@ -71,7 +70,6 @@ def psi_daily_stream(
     readings = read_features(stream_table(spark, data_dir, "scoring_requests"), MEASURES)
     dated = readings.withColumn("request_date", utc_day("received_at"))
     days = stability_per_group(dated, baseline, ["request_date"])
-    days = days.withColumn("drift_status", drift_status())
     location = output_location(spark, output, "daily_psi")
     return keep_up_to_date(days, ["request_date", "feature"], location, interval)
 

@@ -7,7 +7,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.operators.telemetry import IS_ANSWERED, status_share
+from holdfast.operators.telemetry import (
+    COUNTER_LABELS,
+    IS_ANSWERED,
+    STATUS_CLASSES,
+    count_requests,
+    status_share,
+)
 from holdfast.sources.tables import stream_table
 from holdfast.sources.versions import output_location
 from holdfast.streaming.runner import keep_up_to_date
@@ -42,14 +48,9 @@ def request_counters_stream(
     max_delay: str | None = None,
 ) -> DataFrame:
     """Keep running totals of calls by method, path and status."""
-    series = ("http_method", "url_path", "status_code")
-    counters = (
-        _answered_calls(spark, data_dir, series, max_delay)
-        .groupBy(*series)
-        .agg(F.count("*").alias("request_count"), F.max("requested_at").alias("last_requested_at"))
-    )
+    counters = count_requests(_answered_calls(spark, data_dir, COUNTER_LABELS, max_delay))
     location = output_location(spark, output, "request_counters")
-    return keep_up_to_date(counters, series, location, interval)
+    return keep_up_to_date(counters, COUNTER_LABELS, location, interval)
 
 
 def status_ratios_stream(
@@ -62,7 +63,7 @@ def status_ratios_stream(
     """Keep the five-minute shares of successes, client errors and server errors."""
     shares = (
         per_trailing_window(_answered_calls(spark, data_dir, ["status_code"], max_delay))
-        .agg(F.count("*").alias("request_count"), *map(status_share, (2, 4, 5)))
+        .agg(F.count("*").alias("request_count"), *map(status_share, STATUS_CLASSES))
         .selectExpr("window.end AS window_end", "* EXCEPT (window)")
     )
     location = output_location(spark, output, "status_ratios")

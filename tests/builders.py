@@ -88,7 +88,7 @@ def csv_line(columns=CUSTOMER_COLUMNS, **changes):
 
 
 def extract(file_name, lines, month=1, delivered=None):
-    """The lines of one file that describes a month of 2025 and, by default, came the month after."""
+    """The lines of a file about a month of 2025, by default delivered the month after."""
     return [
         {
             "line_id": next(_ids),

@@ -25,6 +25,16 @@ def test_options_take_the_types_of_the_parameters():
     assert (options.thresholds, options.false_positive_cost) == ([0.2, 0.4], 7)
 
 
+def test_network_settings_are_given_as_json():
+    options = cli.build_parser().parse_args(["train_mlp", "in", "--settings", '{"patience": 9}'])
+    assert (options.settings.patience, options.settings.batch_size) == (9, 64)
+
+
+def test_a_whole_report_can_be_saved(spark, run, small_dir, output):
+    assert run("schema_violations", small_dir, "--show", "1", "--save", output) == 0
+    assert spark.read.parquet(output).count() == 39
+
+
 def test_the_exit_code_of_a_validation_is_its_grade(run, sample_dir, data):
     assert run("validate_model", sample_dir) == 0
     assert run("validate_model", sample_dir, "--f1-warning", "0.99") == 1

@@ -1,4 +1,4 @@
-"""Baselines, drift reports and count windows, the last against a replay of one request at a time."""
+"""Baselines, drift reports and count windows, the last against a request-by-request replay."""
 
 import json
 import math
@@ -35,7 +35,8 @@ def test_a_published_baseline_reads_back_in_the_stored_shape(spark, data, small_
     assert table.dtypes == read_table(spark, small_dir, "drift_baseline").dtypes
     found = by_key(table, "feature")
     assert tuple(found["tenure"].bins[0]) == (-0.072, 7.2, 1, 0.3333)
-    assert list(map(tuple, found["gender"].categories)) == [("Female", 2, 0.6667), ("Male", 1, 0.3333)]
+    genders = list(map(tuple, found["gender"].categories))
+    assert genders == [("Female", 2, 0.6667), ("Male", 1, 0.3333)]
     assert load_baseline(spark, output).ranges["tenure"] == (0, 72)
 
 
@@ -125,9 +126,8 @@ def replay(requests, bins):
                     psi += (share - proportion) * math.log(share / proportion)
                 closed[replica, feature] += 1
                 window = {"replica_name": replica, "feature": feature, "psi": psi}
-                windows.append(
-                    window | {"window_no": closed[replica, feature], "closed_at": sent["received_at"]}
-                )
+                window.update(window_no=closed[replica, feature], closed_at=sent["received_at"])
+                windows.append(window)
                 buffer.clear()
     return windows
 

@@ -86,7 +86,8 @@ def test_scores_on_every_edge_match_the_sql_definition(spark, data, tiny_limits,
     rows = scores([0, 1, 1, 0, 0] * 24, edges * 3, customer_id="twice")
     rows += scores([1, 1, 0, -1, None], [math.nan, 55.0, -0.1, 0.5, 0.5])
     rows += scores([0, 0], [-0.0, 0.7], "stayers only") + scores([1], [0.2], "churners only")
-    twice = [customer(customer_id="twice", contract=name) for name in ("Two year", None, "One year")]
+    contracts = ("Two year", None, "One year")
+    twice = [customer(customer_id="twice", contract=name) for name in contracts]
     data.add("holdout_scores", rows).add("subscribers", [*twice, customer(customer_id=None)])
     assert_matches_sql(spark, job, data.path)
 

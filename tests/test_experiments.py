@@ -81,7 +81,8 @@ def test_any_text_survives_the_export(spark, registry, output):
 def test_a_report_on_the_export_equals_one_on_the_registry(spark, sample_dir, output):
     experiments.export_runs(spark, sample_dir, output)
     from_export = experiments.experiment_report(spark, "", export=output)
-    assert_same_rows(records(from_export), records(experiments.experiment_report(spark, sample_dir)))
+    from_registry = experiments.experiment_report(spark, sample_dir)
+    assert_same_rows(records(from_export), records(from_registry))
 
 
 def test_without_finished_runs_nothing_is_exported_or_reported(spark, data, output, caplog):

@@ -42,7 +42,9 @@ def deliveries(spark, data):
     return data.add("extract_lines", lines)
 
 
-@pytest.mark.parametrize("job", [ingest_extracts, merge_extracts, extract_file_audit])
+@pytest.mark.parametrize(
+    "job", [ingest_extracts, merge_extracts, extract_file_audit, extracts.rejected_extract_lines]
+)
 def test_damaged_deliveries_match_the_sql_definition(spark, deliveries, tiny_limits, job):
     assert_matches_sql(spark, job, deliveries.path)
 
@@ -120,7 +122,7 @@ def test_the_newest_extract_wins_in_any_order_of_merging(spark, data, tmp_path,
     assert set(found) == {"left", "stays"}
     assert (found["stays"].file_name, found["stays"].gender) == ("feb-corrected", None)
     set_aside = spark.read.parquet(str(published(spark, tmp_path / "at-once" / "set_aside")))
-    assert [(row.file_name, row.reason) for row in set_aside.collect()] == [("feb", "no_customer_id")]
+    assert set_aside.select("file_name", "reason").collect() == [("feb", "no_customer_id")]
 
     for turn, delivery in enumerate([history[2], history[0] + history[3], history[1] + history[2]]):
         arrived = DataFolder(tmp_path / f"turn-{turn}").add("extract_lines", delivery)

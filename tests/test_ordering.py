@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from holdfast.execution import small_table
 from holdfast.operators import ordering
 from holdfast.operators.joins import look_up
+from holdfast.operators.quantiles import exact_quantiles
 from holdfast.session import temporary_settings
 from tests.comparing import by_key
 
@@ -57,7 +58,7 @@ def test_running_counts_add_up_over_distinct_values(any_size, table, entries):
 
 def test_quantiles_are_exact(any_size, table, entries):
     levels = {"least": 0.0, "third": 1 / 3, "upper": 0.9, "most": 1.0}
-    for key, *found in ordering.exact_quantiles(table, ["key"], levels).collect():
+    for key, *found in exact_quantiles(table, ["key"], levels).collect():
         values = [value for group, value, _ in entries if group == key]
         assert found == pytest.approx(np.quantile(values, list(levels.values())), rel=1e-12)
 
@@ -80,7 +81,10 @@ def test_the_first_and_last_row_of_each_key(table, entries):
 def test_a_look_up_spreads_hot_and_null_keys_and_keeps_every_row(spark, table, entries):
     labels = {"hot": 1, "a": 2, "unused": 3}
     dimension = small_table(spark, [*labels.items(), (None, 4)], "key string, label int")
-    shuffle_join = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    shuffle_join = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+    }
     with temporary_settings(spark, shuffle_join):
         joined = look_up(table, dimension, "key", spread_by="name")
         assert largest_share(joined.where("label IS DISTINCT FROM 0")) < 0.2

@@ -9,7 +9,7 @@ from holdfast.errors import DataError
 from holdfast.operators.cleaning import clean_customers
 from holdfast.operators.quality import fingerprint
 from holdfast.plans import quality
-from tests.builders import arrow_table, customer, frame
+from tests.builders import HEADER, arrow_table, csv_line, customer, frame
 from tests.comparing import assert_matches_sql, assert_same_rows, by_key, published, records
 
 
@@ -33,6 +33,7 @@ def dirty(spark, data):
     "job",
     [
         quality.clean_subscribers,
+        quality.quarantined_subscribers,
         quality.schema_violations,
         quality.domain_violations,
         quality.cleaning_summary,
@@ -59,7 +60,7 @@ def test_rows_are_kept_dropped_or_quarantined_with_every_reason(spark, dirty, ou
 
 
 def test_strict_cleaning_lists_each_broken_rule_with_its_count(spark, dirty):
-    with pytest.raises(DataError, match=r"tenure_range \(1\), monthly_negative \(1\).*churn_yes_no"):
+    with pytest.raises(DataError, match=r"tenure_range \(1\), monthly_negative \(1\).*churn_yes"):
         quality.clean_subscribers(spark, dirty.path, strict=True)
 
 
@@ -108,3 +109,12 @@ def test_the_fingerprint_ignores_layout_and_nothing_else(spark):
         version(a | {"tenure": 11}, b | {"tenure": 10}),
     ]
     assert len(set(variants)) == len(variants)
+
+
+def test_a_csv_export_can_stand_in_for_the_table(spark, data):
+    titles = HEADER.title().replace("_", "")
+    lines = [titles, csv_line(tenure=7), csv_line(total_charges=" "), csv_line(tenure="unknown")]
+    (data.root / "subscribers.csv").write_text("\r\n".join(lines))
+    clean = quality.clean_subscribers(spark, data.path).select("tenure", "total_charges", "churn")
+    assert set(clean.collect()) == {(7, 300.0, "No"), (None, 300.0, "No")}
+    assert quality.schema_violations(spark, data.path).where("NOT passed").count() == 1

@@ -79,7 +79,7 @@ def test_totals_are_filled_and_unscorable_rows_refused(spark, with_model, output
 
 def test_a_score_does_not_depend_on_the_batch_that_it_came_in(spark, small_dir):
     def probabilities():
-        return sorted(row.churn_probability for row in score_subscribers(spark, small_dir).collect())
+        return sorted(score_subscribers(spark, small_dir).select("churn_probability").collect())
 
     with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         in_small_batches = probabilities()

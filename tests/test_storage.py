@@ -19,7 +19,7 @@ def publish(versions, text, number=None):
 
 
 def notes(versions):
-    return [(number, Path(folder, "note").read_text()) for number, folder in versions.newest_first()]
+    return [(number, Path(path, "note").read_text()) for number, path in versions.newest_first()]
 
 
 def test_a_new_version_replaces_the_old_one_without_removing_it(spark, output):

@@ -20,7 +20,9 @@ from tests.comparing import assert_matches_sql
         (status_ratios_stream, "access_log"),
     ],
 )
-def test_late_rows_and_a_crash_change_nothing(spark, data, small_dir, output, monkeypatch, job, table):
+def test_late_rows_and_a_crash_change_nothing(
+    spark, data, small_dir, output, monkeypatch, job, table
+):
     monkeypatch.setattr(runner, "BATCHES_PER_SNAPSHOT", 2)
     rows, upsert = stored_rows(small_dir, table), runner.ResultTable.upsert
     delivered_again = rows[::7] if table == "access_log" else []

@@ -11,7 +11,8 @@ from holdfast.learning.assessment import scored
 from holdfast.operators.cleaning import labelled_customers, trusted_customers
 from holdfast.operators.evaluation import quality_metrics
 from holdfast.operators.splitting import split_for_training
-from holdfast.plans import experiments, training
+from holdfast.plans import experiments, selection, training
+from holdfast.plans.training_suite import train_all_models
 from holdfast.sources.models import load_model
 from holdfast.sources.registry import read_registry, recover_model
 from holdfast.sources.tables import read_table
@@ -104,7 +105,7 @@ def test_the_learning_curve_obeys_epoch_control(spark, sample_dir, output):
 
 
 def test_tuning_records_a_study_with_its_trials(spark, sample_dir, output):
-    trials = training.tune_mlp(spark, sample_dir, output, trials=4).collect()
+    trials = selection.tune_mlp(spark, sample_dir, output, trials=4).collect()
     (best,) = [trial for trial in trials if trial.is_best]
     assert best.pr_auc == max(trial.pr_auc for trial in trials) >= 0.55
 
@@ -118,7 +119,7 @@ def test_tuning_records_a_study_with_its_trials(spark, sample_dir, output):
 
 
 def test_both_models_beat_every_baseline_on_the_same_rows(spark, sample_dir, output):
-    found = by_key(training.compare_models(spark, sample_dir, output), "model_name")
+    found = by_key(selection.compare_models(spark, sample_dir, output), "model_name")
     assert len({(row.test_rows, row.tp + row.fn) for row in found.values()}) == 1
     for model in (found.pop("logistic"), found.pop("mlp")):
         assert model.roc_auc >= 0.78
@@ -134,7 +135,7 @@ def test_both_models_beat_every_baseline_on_the_same_rows(spark, sample_dir, out
 
 
 def test_cross_validation_reports_five_folds_of_both_models(spark, sample_dir):
-    found = by_key(training.cross_validate_models(spark, sample_dir), "model_name", "metric_name")
+    found = by_key(selection.cross_validate_models(spark, sample_dir), "model_name", "metric_name")
     rows = trusted_customers(read_table(spark, sample_dir, "subscribers")).count()
     assert len(found) == 14
     for row in found.values():
@@ -150,17 +151,19 @@ def test_a_restart_continues_after_the_stage_that_failed(spark, small_dir, outpu
 
     with monkeypatch.context() as failing, pytest.raises(ZeroDivisionError):
         failing.setattr(training.assessment, "fit_networks", lambda *_: 1 / 0)
-        training.train_all_models(spark, small_dir, output)
+        train_all_models(spark, small_dir, output)
     stopped = [("dummy", "FINISHED")] * 3 + [("mlp", "FAILED")]
     assert statuses() == stopped
 
     for _ in range(2):
-        found = by_key(training.train_all_models(spark, small_dir, output), "model_name")
+        found = by_key(train_all_models(spark, small_dir, output), "model_name")
     assert statuses() == sorted([*stopped, ("mlp", "FINISHED"), ("logistic", "FINISHED")])
     assert [found[name].stage_no for name in ("dummy_uniform", "mlp", "logistic")] == [1, 2, 3]
     (version,) = {row.dataset_version for row in found.values()}
     assert (published(spark, f"{output}/comparison/{version}") / "report.json").exists()
-    assert len(recover_model(spark, f"{output}/registry", training.MLP_EXPERIMENT).layers) == 4
+    registry, restored = f"{output}/registry", f"{output}/restored"
+    experiments.recover_latest_runs(spark, registry, training.MLP_EXPERIMENT, output=restored)
+    assert len(load_model(spark, restored).layers) == 4
 
 
 def test_one_class_fails_and_leaves_no_model(spark, data, output):
