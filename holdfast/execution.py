@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from holdfast import files
 from holdfast.errors import DataError, HoldfastError
 
 Item = TypeVar("Item")
@@ -44,6 +45,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, for wide tables that later steps read in part."""
+    spark = rows.sparkSession
+    path = f"{files.new_scratch_folder(spark, shared_folder(spark))}/rows"
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add or replace costly columns so that each is evaluated once per row.
 

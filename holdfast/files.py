@@ -1,6 +1,7 @@
 """Small files and folder listings on any file system that Spark can reach."""
 
 import json
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -42,6 +43,15 @@ def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(located, matcher))
 
 
+def new_scratch_folder(spark: SparkSession, parent: str) -> str:
+    """Make a folder with a name of its own under ``parent``, to go when the application ends."""
+    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+    system, located = _locate(spark, folder)
+    system.mkdirs(located)
+    system.deleteOnExit(located)
+    return folder
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a new UTF-8 file. An existing one is never replaced."""
     system, located = _locate(spark, path)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from holdfast.functions.draws import draw_below, draw_fraction
 from holdfast.operators.encoding import Encoder
 from holdfast.operators.neighbors import NEIGHBORS, nearest_neighbors
-from holdfast.operators.ordering import numbered
 from holdfast.operators.splitting import class_sizes
 from holdfast.policy import SEED
 
@@ -29,10 +28,12 @@ def similar_minority_customers(
     sizes = class_sizes(customers)
     label = minority_class(sizes)
     minority = customers.where(F.col("churn") == label)
-    ids = minority.select("row_no", "customer_id")
+    ids = minority.select("row_no", "customer_id").hint("merge")
     return (
         nearest_neighbors(_points(minority, encoder), encoder, sizes[label], k)
         .join(ids, "row_no")
+        .selectExpr("customer_id", "posexplode(nearest) AS (place, neighbor)")
+        .selectExpr("customer_id", "place + 1 AS neighbor_rank", "neighbor.*")
         .join(ids.toDF("neighbor_no", "neighbor_id"), "neighbor_no")
         .select("customer_id", "neighbor_rank", "neighbor_id", "distance")
     )
@@ -42,8 +43,8 @@ def oversample(customers: DataFrame, encoder: Encoder, seed: int = SEED) -> Data
     """Every customer as a point, plus minority points made up until the classes are equal.
 
     A synthetic point lies at a random ``gap`` between a minority point, its base, and one of that
-    point's nearest neighbours. Bases take turns in the order of their unique ``row_no``, which is
-    random, so each is used equally often, give or take one.
+    point's nearest neighbours. Every base is used equally often, give or take one, and the extra
+    turns are spread evenly over similar customers. Rows need a unique ``row_no``.
     """
     points = _points(customers, encoder)
     real = points.selectExpr(
@@ -61,17 +62,21 @@ def oversample(customers: DataFrame, encoder: Encoder, seed: int = SEED) -> Data
         return real
 
     minority = points.where(F.col("churn") == label).drop("churn")
-    in_turn = numbered(minority.select("row_no"), [], ["row_no"]).drop("group_rows")
-    draws = customers.sparkSession.range(lacking).select(
-        F.expr(f"id % {bases} + 1 AS position"),
-        (draw_below(min(NEIGHBORS, bases - 1), seed, "neighbor", "id") + 1).alias("neighbor_rank"),
-        draw_fraction(seed, "gap", "id").alias("gap"),
+    # Encoded points are far larger than Spark estimates from their files, so none is broadcast.
+    lookup = minority.hint("merge")
+    made_before, made_through = (
+        f"CAST({count} AS decimal(19, 0)) * {lacking} div {bases}"
+        for count in ("position - 1", "position")
     )
+    chosen = F.get("nearest", draw_below(min(NEIGHBORS, bases - 1), seed, "neighbor", "draw_no"))
     synthetic = (
-        draws.join(in_turn, "position")
-        .join(nearest_neighbors(minority, encoder, bases), ["row_no", "neighbor_rank"])
-        .join(minority.toDF("row_no", "base_id", "base"), "row_no")
-        .join(minority.toDF("neighbor_no", "neighbor_id", "neighbor"), "neighbor_no")
+        nearest_neighbors(minority, encoder, bases)
+        .where(f"{made_through} > {made_before}")
+        .join(lookup.toDF("row_no", "base_id", "base"), "row_no")
+        .withColumn("draw_no", F.expr(f"explode(sequence({made_before} + 1, {made_through}))"))
+        .withColumn("neighbor_no", chosen["neighbor_no"])
+        .withColumn("gap", draw_fraction(seed, "gap", "draw_no"))
+        .join(lookup.toDF("neighbor_no", "neighbor_id", "neighbor"), "neighbor_no")
         .selectExpr(
             "true AS is_synthetic",
             f"'{label}' AS churn",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from holdfast.execution import materialize
 from holdfast.functions.literals import sql_text
-from holdfast.operators.encoding import Encoder, ModelInput, find_categories
+from holdfast.operators.encoding import Encoder, ModelInput, count_categories
 from holdfast.operators.reshaping import one_row_each, record
 from holdfast.operators.segments import SEGMENT_COLUMNS, with_senior_as_text
 from holdfast.schema import CATEGORICAL_FEATURES, MEASURES
@@ -34,7 +34,7 @@ def correlate(segmented: DataFrame) -> DataFrame:
     and makes those of a constant exactly zero. The encoder bounds the number of variables.
     """
     rows = with_senior_as_text(segmented)
-    categories = find_categories(rows, [*CATEGORICAL_FEATURES, *SEGMENT_COLUMNS])
+    categories = count_categories(rows, [*CATEGORICAL_FEATURES, *SEGMENT_COLUMNS])
     inputs = [ModelInput(name) for name in (*MEASURES, "service_count", TARGET)]
     inputs += [ModelInput(name, value) for name, values in categories.items() for value in values]
     encoder = Encoder(tuple(sorted(inputs, key=lambda entry: entry.name)))

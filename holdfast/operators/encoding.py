@@ -11,18 +11,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from holdfast.execution import collect_bounded
+from holdfast.execution import collect_bounded, together
 from holdfast.functions.literals import sql_double, sql_text
 from holdfast.functions.rules import non_empty_texts
 from holdfast.operators.quantiles import MEDIAN, exact_quantiles
 from holdfast.operators.reshaping import feature_values
 from holdfast.schema import NUMERIC_FEATURES, TEXT_FEATURES
 
+ALL_ROWS = "true"
 MISSING_CATEGORY = "missing"
 
 # More distinct values than this mean that a column holds free text, not categories.
@@ -99,42 +98,73 @@ class Encoder:
         return non_empty_texts(f"CASE {' '.join(found)} ELSE '' END" for found in cases.values())
 
 
-def find_categories(rows: DataFrame, features: Sequence[str]) -> dict[str, list[str]]:
-    """The distinct non-null values of each text column, in code point order."""
-    distinct = feature_values(rows, features, "string").distinct()
-    categories = {feature: [] for feature in features}
-    for feature, value in sorted(collect_bounded(distinct, MAX_CATEGORIES, "categories to encode")):
-        categories[feature].append(value)
+def count_categories(
+    rows: DataFrame, features: Sequence[str], subsets: Sequence[str] = (ALL_ROWS,)
+) -> dict[str, dict[str, list[int]]]:
+    """Each text column's non-null values in code point order, with their rows in each subset."""
+    flags = [f"in_{number}" for number in range(len(subsets))]
+    flagged = rows.withColumns(dict(zip(flags, map(F.expr, subsets), strict=True)))
+    values = feature_values(flagged, features, "string", flags)
+    counted = values.groupBy("feature", "value").agg(*map(F.count_if, flags))
+    categories = {feature: {} for feature in features}
+    for feature, value, *counts in sorted(collect_bounded(counted, MAX_CATEGORIES, "categories")):
+        categories[feature][value] = counts
     return categories
 
 
-def fit_one_hot(customers: DataFrame) -> Encoder:
-    """The numeric features as they are, then an indicator for each category but every first."""
-    numeric = [ModelInput(feature) for feature in NUMERIC_FEATURES]
-    indicators = [
-        ModelInput(feature, category)
-        for feature, categories in find_categories(customers, TEXT_FEATURES).items()
-        for category in categories[1:]
+def _count_indicators(customers: DataFrame, subsets: Sequence[str]) -> dict[ModelInput, list[int]]:
+    """An indicator for each category but every feature's first, and its ones in each subset."""
+    return {
+        ModelInput(feature, category): counts
+        for feature, categories in count_categories(customers, TEXT_FEATURES, subsets).items()
+        for category, counts in list(categories.items())[1:]
+    }
+
+
+def _scale_numbers(
+    rows: DataFrame, inputs: Sequence[ModelInput], subsets: Sequence[str]
+) -> list[tuple[int, list[ModelInput]]]:
+    """For each subset, its size and the numeric ``inputs`` standardised over it."""
+
+    def moments(entry: ModelInput, subset: str) -> str:
+        x = f"if({subset}, {entry.sql(scaled=False)}, NULL)"
+        # The mean of a constant is that constant exactly, however the sum was rounded.
+        return f"struct(if(stddev_pop({x}) > 0, avg({x}), min({x})), stddev_pop({x}))"
+
+    def standardized(entry: ModelInput, found: Row) -> ModelInput:
+        return replace(entry, mean=found[0] or 0.0, scale=found[1] or 1.0)
+
+    summaries = [
+        f"struct(count_if({subset}), {', '.join(moments(entry, subset) for entry in inputs)})"
+        for subset in subsets
     ]
-    return Encoder((*numeric, *indicators))
-
-
-def fit_scaling(encoder: Encoder, rows: DataFrame) -> Encoder:
-    """Give every input mean 0 and population deviation 1 over ``rows``, or 0 if it is constant."""
-    vector = array_to_vector(encoder.features(scaled=False))
-    moments = Summarizer.metrics("count", "mean", "variance").summary(vector).alias("moments")
-    # The summarizer fails on no rows. Grouping by a constant gives no result instead.
-    found = rows.groupBy(F.lit(True)).agg(moments).select("moments.*").first()
-    if found is None:
-        return encoder
-    count, means, variances = found
-    deviations = [math.sqrt(variance * (count - 1) / count) for variance in variances]
-    return Encoder(
-        tuple(
-            replace(entry, mean=float(mean), scale=deviation or 1.0)
-            for entry, mean, deviation in zip(encoder.inputs, means, deviations, strict=True)
-        )
+    found = rows.selectExpr(*summaries).first()
+    return [(size, list(map(standardized, inputs, columns))) for size, *columns in found]
+
+
+def fit_one_hot(customers: DataFrame) -> Encoder:
+    """The numeric features as they are, followed by the indicators."""
+    return Encoder((*map(ModelInput, NUMERIC_FEATURES), *_count_indicators(customers, [ALL_ROWS])))
+
+
+def fit_standardizing(customers: DataFrame, subsets: Sequence[str] = (ALL_ROWS,)) -> list[Encoder]:
+    """For each subset, an encoder whose every input has mean 0 and population deviation 1 over it.
+
+    Subsets are SQL conditions, such as the training rows of each fold, and are all fitted in the
+    same pass. The encoders share the categories of all ``customers``. A constant keeps scale 1.
+    """
+    indicators, numbers = together(
+        customers.sparkSession,
+        lambda: _count_indicators(customers, subsets),
+        lambda: _scale_numbers(customers, list(map(ModelInput, NUMERIC_FEATURES)), subsets),
     )
+    encoders = []
+    for number, (size, inputs) in enumerate(numbers):
+        for entry, ones in indicators.items():
+            share = ones[number] / max(size, 1)
+            inputs.append(replace(entry, mean=share, scale=math.sqrt(share * (1 - share)) or 1.0))
+        encoders.append(Encoder(tuple(inputs)))
+    return encoders
 
 
 def fit_imputing(customers: DataFrame) -> Encoder:
@@ -142,12 +172,18 @@ def fit_imputing(customers: DataFrame) -> Encoder:
 
     A null text counts as the category ``missing``.
     """
-    values = feature_values(customers, NUMERIC_FEATURES, "double")
-    medians = dict(exact_quantiles(values, ["feature"], MEDIAN).collect())
-    numeric = Encoder(tuple(ModelInput(n, fill=medians.get(n, 0.0)) for n in NUMERIC_FEATURES))
-    one_hot = fit_one_hot(customers.fillna(MISSING_CATEGORY, list(TEXT_FEATURES)))
-    indicators = [
-        replace(entry, fill=float(entry.category == MISSING_CATEGORY))
-        for entry in one_hot.indicators.inputs
-    ]
-    return Encoder((*fit_scaling(numeric, customers).inputs, *indicators))
+
+    def fit_numbers() -> list[ModelInput]:
+        values = feature_values(customers, NUMERIC_FEATURES, "double")
+        medians = dict(exact_quantiles(values, ["feature"], MEDIAN).collect())
+        filled = [ModelInput(name, fill=medians.get(name, 0.0)) for name in NUMERIC_FEATURES]
+        ((_, scaled),) = _scale_numbers(customers, filled, [ALL_ROWS])
+        return scaled
+
+    def fit_indicators() -> list[ModelInput]:
+        filled = customers.fillna(MISSING_CATEGORY, list(TEXT_FEATURES))
+        found = _count_indicators(filled, [ALL_ROWS])
+        return [replace(entry, fill=float(entry.category == MISSING_CATEGORY)) for entry in found]
+
+    numbers, indicators = together(customers.sparkSession, fit_numbers, fit_indicators)
+    return Encoder((*numbers, *indicators))

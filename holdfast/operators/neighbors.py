@@ -34,14 +34,19 @@ _CURVE_BITS = 20
 # The curve spans this many deviations of each measure; values beyond share its outermost cells.
 _CURVE_SPAN = 32.0
 
+_CANDIDATES = """
+    sort_no bigint, position bigint, row_no bigint,
+    neighbor_no array<bigint>, distance array<double>"""
+
 
 def nearest_neighbors(
     points: DataFrame, encoder: Encoder, point_count: int, k: int = NEIGHBORS
 ) -> DataFrame:
-    """Up to ``k`` rows per point: ``row_no``, ``neighbor_rank``, ``neighbor_no`` and ``distance``.
+    """Per ``row_no``, the ``nearest`` ``k`` others as an array of ``distance`` and ``neighbor_no``.
 
-    ``points`` has a unique ``row_no`` and the ``features`` that ``encoder`` gives. Distances are
-    exact, and so is the search itself when all points fit in one block.
+    ``points`` has a unique ``row_no`` and the ``features`` that ``encoder`` gives. The result also
+    numbers them from 1 along the first sort, as ``position``. Distances are exact, and so is the
+    search when all points fit in one block; beyond that it finds about 98% of the true neighbours.
     """
     blocks = max(1, math.ceil(point_count / BLOCK_ROWS))
     sorts = [_category_weights(encoder, sort_no) for sort_no in range(SORTS if blocks > 1 else 1)]
@@ -58,14 +63,15 @@ def nearest_neighbors(
     found = "flatten(collect_list(arrays_zip(distance, neighbor_no)))"
     return (
         numbered(keyed, ["sort_no"], ["profile", "curve", "row_no"])
-        .select("sort_no", block_no.alias("block_no"), "row_no", "features")
+        .select("sort_no", block_no.alias("block_no"), "position", "row_no", "features")
         .repartition(shuffle_width(points.sparkSession), "sort_no", "block_no")
         .groupBy("sort_no", "block_no")
-        .applyInArrow(search, "row_no bigint, neighbor_no array<bigint>, distance array<double>")
+        .applyInArrow(search, _CANDIDATES)
         .groupBy("row_no")
-        .agg(F.expr(f"slice(sort_array(array_distinct({found})), 1, {k}) AS nearest"))
-        .selectExpr("row_no", "posexplode(nearest) AS (place, neighbor)")
-        .selectExpr("row_no", "place + 1 AS neighbor_rank", "neighbor.*")
+        .agg(
+            F.min_by("position", "sort_no").alias("position"),
+            F.expr(f"slice(sort_array(array_distinct({found})), 1, {k}) AS nearest"),
+        )
     )
 
 
@@ -122,12 +128,10 @@ def _search_block(block: pa.Table, k: int) -> pa.Table:
     tiles = np.array_split(np.arange(len(points)), math.ceil(len(points) / _TILE_ROWS))
     nearest = np.vstack([_nearest(offsets, tile, min(k, len(points) - 1)) for tile in tiles])
     distances = np.sqrt(np.square(points[nearest] - points[:, None]).sum(axis=2))
-    return pa.table(
-        {
-            "row_no": row_nos,
-            "neighbor_no": as_vectors(row_nos[nearest]),
-            "distance": as_vectors(distances),
-        }
+    return (
+        block.select(["sort_no", "position", "row_no"])
+        .append_column("neighbor_no", as_vectors(row_nos[nearest]))
+        .append_column("distance", as_vectors(distances))
     )
 
 

@@ -9,11 +9,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.errors import DataError
-from holdfast.execution import materialize
+from holdfast.execution import stage
 from holdfast.functions.draws import sql_row_hash
 from holdfast.operators.cleaning import churn_flag
 from holdfast.operators.ordering import numbered
@@ -22,6 +22,7 @@ from holdfast.schema import CUSTOMER_COLUMNS
 from holdfast.session import shuffle_width
 
 CLASSES = ("No", "Yes")
+IS_TRAINING_ROW = "split_name = 'train'"
 COPIES_PER_CHUNK = 10_000
 
 
@@ -100,9 +101,9 @@ def deal_rows(
     )
 
 
-def fold_number(folds: int = FOLDS) -> Column:
+def sql_fold_number(folds: int = FOLDS) -> str:
     """The stratified fold of a row that :func:`deal_rows` numbered."""
-    return F.expr(f"int(row_no % {folds})")
+    return f"int(row_no % {folds})"
 
 
 @dataclass(frozen=True)
@@ -115,7 +116,7 @@ class Split:
 
     @property
     def train(self) -> DataFrame:
-        return self.rows.where("split_name = 'train'")
+        return self.rows.where(IS_TRAINING_ROW)
 
     @property
     def test(self) -> DataFrame:
@@ -140,4 +141,4 @@ def split_for_training(
     train_sizes = {label: sizes[label] - test_sizes[label] for label in CLASSES}
     require_both_classes(train_sizes)
     dealt = deal_rows(labelled, sizes, test_fraction, seed).drop("class_rows", "class_test_rows")
-    return Split(materialize(dealt.withColumn("true_churn", churn_flag())), train_sizes, test_sizes)
+    return Split(stage(dealt.withColumn("true_churn", churn_flag())), train_sizes, test_sizes)

@@ -4,12 +4,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast import files
 from holdfast.errors import DataError
 from holdfast.execution import materialize
 from holdfast.learning.dummy import DummyModel
 from holdfast.learning.settings import NETWORK
 from holdfast.operators import run_replays, run_reports, runs
-from holdfast.sources import files
 from holdfast.sources.models import save_model
 from holdfast.sources.registry import find_run, read_registry, recover_model
 from holdfast.sources.run_exports import export_columns, read_run_export, write_run_export

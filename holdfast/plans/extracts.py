@@ -6,6 +6,7 @@ These jobs read the ``extract_lines`` table or, given a ``csv_folder``, the file
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.execution import stage
 from holdfast.functions.times import utc_month
 from holdfast.operators.extracts import (
     REJECTION_COLUMNS,
@@ -57,7 +58,7 @@ def merge_extracts(
         .withColumn("line_text", F.expr("if(reason IS NULL, NULL, line_text)"))
         .withColumn("month", F.when(F.isnull("reason"), utc_month("delivered_at")))
     )
-    staged = write_table(parsed, output_location(spark, None, "deliveries"), partition_by=["month"])
+    staged = stage(parsed, partition_by=["month"])
     with Versions(spark, f"{location}/set_aside").publish() as folder:
         staged.where("month IS NULL").select(*REJECTION_COLUMNS).write.parquet(folder)
 

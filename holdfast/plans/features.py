@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.execution import materialize
+from holdfast.execution import stage
 from holdfast.operators import balancing, splitting
 from holdfast.operators.cleaning import (
     churn_flag,
@@ -14,7 +14,7 @@ from holdfast.operators.cleaning import (
     trusted_customers,
     typed_customers,
 )
-from holdfast.operators.encoding import fit_imputing, fit_one_hot, fit_scaling
+from holdfast.operators.encoding import fit_imputing, fit_one_hot, fit_standardizing
 from holdfast.policy import FOLDS, SEED, TEST_FRACTION
 from holdfast.schema import CUSTOMER_COLUMNS, NUMERIC_FEATURES
 from holdfast.sources.models import load_encoder, save_encoder
@@ -43,7 +43,7 @@ def stratified_folds(
     spark: SparkSession, data_dir: str, folds: int = FOLDS, seed: int = SEED
 ) -> DataFrame:
     """Deal labelled customers into folds that are even in size, overall and within each class."""
-    fold_no = splitting.fold_number(folds).alias("fold_no")
+    fold_no = F.expr(splitting.sql_fold_number(folds)).alias("fold_no")
     return _dealt(spark, data_dir, 0, seed, _ID_AND_LABEL).select(*_ID_AND_LABEL, fold_no)
 
 
@@ -95,7 +95,7 @@ def prepare_features(
     """Publish split, encoded and standardised feature vectors; only training rows set the scale."""
     customers = trusted_customers(read_as_stored(spark, data_dir, "subscribers"))
     split = splitting.split_for_training(customers, test_fraction, seed)
-    encoder = fit_scaling(fit_one_hot(split.rows), split.train)
+    (encoder,) = fit_standardizing(split.rows, [splitting.IS_TRAINING_ROW])
     prepared = split.rows.select(
         "customer_id",
         F.col("true_churn").alias("churn_flag"),
@@ -109,11 +109,11 @@ def prepare_features(
 
 def minority_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the five most similar customers of each customer of the smaller class."""
-    customers = materialize(_dealt(spark, data_dir, 0, SEED, CUSTOMER_COLUMNS))
+    customers = stage(_dealt(spark, data_dir, 0, SEED, CUSTOMER_COLUMNS))
     return balancing.similar_minority_customers(customers, fit_imputing(customers))
 
 
 def smote_balance(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Balance the classes with synthetic rows between near neighbours of the smaller one."""
-    customers = materialize(_dealt(spark, data_dir, 0, seed, CUSTOMER_COLUMNS))
+    customers = stage(_dealt(spark, data_dir, 0, seed, CUSTOMER_COLUMNS))
     return balancing.oversample(customers, fit_imputing(customers), seed)

@@ -9,8 +9,9 @@ from itertools import islice
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast import files
 from holdfast.errors import MissingInputError
-from holdfast.execution import materialize, small_table
+from holdfast.execution import materialize, small_table, stage
 from holdfast.functions.grades import predicts_churn
 from holdfast.learning import assessment
 from holdfast.learning.model import ChurnModel
@@ -23,7 +24,6 @@ from holdfast.operators.extracts import current_customers, parse_lines
 from holdfast.plans.tracking import training_job
 from holdfast.policy import PSI_MODERATE, SEED
 from holdfast.schema import CUSTOMER_COLUMNS
-from holdfast.sources import files
 from holdfast.sources.baselines import publish_baseline
 from holdfast.sources.models import load_model, save_model
 from holdfast.sources.registry import Run
@@ -104,10 +104,10 @@ def _make_current(current: Versions, source: str) -> str:
 
 def _recent_customers(lines: DataFrame, months: int) -> DataFrame:
     """The newest line of each customer in the calendar months up to the newest sound line."""
-    sound = materialize(parse_lines(lines).where("verdict = 'sound'").drop("line_text"))
+    sound = stage(parse_lines(lines).where("verdict = 'sound'").drop("line_text"))
     first_day = sound.agg(F.add_months(F.trunc(F.max("extract_date"), "month"), 1 - months))
     recent = sound.where(F.col("extract_date") >= first_day.scalar())
-    return materialize(current_customers(recent).select(*CUSTOMER_COLUMNS))
+    return stage(current_customers(recent).select(*CUSTOMER_COLUMNS))
 
 
 def _test_figures(models: list[ChurnModel], test: DataFrame) -> list[Row]:

@@ -6,6 +6,7 @@ The model is read from ``data_dir`` unless ``model_dir`` names a saved or promot
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast import files
 from holdfast.errors import HoldfastError
 from holdfast.execution import materialize, small_table
 from holdfast.functions.grades import model_severity, predicts_churn
@@ -14,7 +15,6 @@ from holdfast.operators.cleaning import churn_flag, require_columns, trusted_cus
 from holdfast.operators.evaluation import QUALITY_COLUMNS, QUALITY_NAMES, quality_metrics
 from holdfast.policy import GATES, Gates
 from holdfast.schema import FEATURES
-from holdfast.sources import files
 from holdfast.sources.models import load_model
 from holdfast.sources.sinks import write_table
 from holdfast.sources.tables import read_as_stored, read_table

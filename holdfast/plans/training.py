@@ -7,6 +7,7 @@ Runs are recorded under ``experiment`` in ``registry_dir``, by default ``output/
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast import files
 from holdfast.execution import materialize, small_table, together
 from holdfast.functions.grades import predicts_churn, risk_band
 from holdfast.learning import assessment
@@ -17,11 +18,10 @@ from holdfast.learning.neural import Candidate, train_networks
 from holdfast.learning.settings import NETWORK, NetworkSettings
 from holdfast.operators.cleaning import labelled_customers, trusted_customers
 from holdfast.operators.decisions import sweep_thresholds
-from holdfast.operators.encoding import fit_one_hot, fit_scaling
+from holdfast.operators.encoding import fit_standardizing
 from holdfast.operators.splitting import class_sizes, require_both_classes, split_for_training
 from holdfast.plans.tracking import training_job
 from holdfast.policy import DUMMY_STRATEGIES, SEED
-from holdfast.sources import files
 from holdfast.sources.models import save_model
 from holdfast.sources.registry import Run
 from holdfast.sources.sinks import write_csv, write_report
@@ -123,7 +123,7 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the plain logistic model on all trusted customers, and rank its inputs by weight."""
     customers = trusted_customers(read_as_stored(spark, data_dir, "subscribers"))
     require_both_classes(class_sizes(customers))
-    encoder = fit_scaling(fit_one_hot(customers), customers)
+    (encoder,) = fit_standardizing(customers)
     return coefficient_table(spark, fit_logistic(customers, encoder))
 
 
@@ -146,7 +146,8 @@ def mlp_training_history(
             save_model(spark, network.model, folder)
             files.write_json(spark, f"{folder}/epoch.json", network.best_epoch._asdict())
 
-    network = Candidate(fit_scaling(fit_one_hot(split.train), split.train), settings)
+    (encoder,) = fit_standardizing(split.train)
+    network = Candidate(encoder, settings)
     train_networks(split.train, split.train_rows, [network], on_best=publish)
     epochs = [(*epoch, epoch is network.best_epoch) for epoch in network.history]
     return small_table(spark, epochs, _LEARNING_CURVE)

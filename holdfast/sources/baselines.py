@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast import files
 from holdfast.errors import DataError, MissingInputError
 from holdfast.execution import collect_bounded
 from holdfast.functions.numbers import finite
 from holdfast.functions.statistics import Bin
 from holdfast.operators.baseline import STATISTICS, Baseline
 from holdfast.schema import FEATURES, MEASURES
-from holdfast.sources import files
 from holdfast.sources.tables import SCHEMAS, read_table, table_path
 from holdfast.sources.versions import current_folder
 

@@ -5,12 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast import files
 from holdfast.execution import materialize, small_table
 from holdfast.operators.extracts import REJECTION_COLUMNS, parse_lines
 from holdfast.operators.joins import look_up
 from holdfast.operators.ordering import numbered
 from holdfast.schema import CUSTOMER_COLUMNS
-from holdfast.sources import files
 from holdfast.sources.tables import SCHEMAS
 from holdfast.sources.versions import Versions
 

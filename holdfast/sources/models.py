@@ -8,12 +8,12 @@ from operator import attrgetter
 import numpy as np
 from pyspark.sql import Row, SparkSession
 
+from holdfast import files
 from holdfast.errors import DataError, MissingInputError
 from holdfast.execution import collect_bounded, together
 from holdfast.learning.model import BATCH_NORM_FIELDS, ChurnModel, Layer
 from holdfast.operators.encoding import MAX_CATEGORIES, Encoder, ModelInput
 from holdfast.schema import FEATURES, TEXT_FEATURES
-from holdfast.sources import files
 from holdfast.sources.tables import append_records, read_table
 from holdfast.sources.versions import current_folder
 

@@ -9,12 +9,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast import files
 from holdfast.errors import DataError, MissingInputError
 from holdfast.execution import concurrently, small_table
 from holdfast.learning.dummy import DummyModel
 from holdfast.learning.model import ChurnModel
 from holdfast.operators.runs import RunTables, newest_runs
-from holdfast.sources import files
 from holdfast.sources.models import load_model
 from holdfast.sources.tables import SCHEMAS, append_records, read_table, table_path
 

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast import files
 from holdfast.errors import DataError
 from holdfast.execution import collect_bounded, materialize
 from holdfast.functions.literals import sql_text
 from holdfast.operators.runs import RunTables
 from holdfast.session import temporary_settings
-from holdfast.sources import files
 from holdfast.sources.sinks import CSV_DIALECT, write_csv
 
 _RUN_COLUMNS = ("run_id", "experiment_name", "run_name", "start_time")

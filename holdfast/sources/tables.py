@@ -6,10 +6,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast import files
 from holdfast.execution import small_table
 from holdfast.functions.numbers import NUMBER_PARSERS
 from holdfast.schema import CUSTOMER_TYPES
-from holdfast.sources import files
 
 SCHEMAS = {
     "subscribers": ", ".join(f"{name} {kind}" for name, kind in CUSTOMER_TYPES.items()),

@@ -12,8 +12,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from holdfast import files
 from holdfast.execution import shared_folder
-from holdfast.sources import files
 
 _PREFIX = "version="
 _DIGITS = 10

@@ -5,12 +5,12 @@ from datetime import date
 
 import pytest
 
+from holdfast import files
 from holdfast.errors import MissingInputError
 from holdfast.plans import extracts
 from holdfast.plans.extracts import extract_file_audit, ingest_extracts, merge_extracts
 from holdfast.schema import CUSTOMER_COLUMNS
 from holdfast.session import temporary_settings
-from holdfast.sources import files
 from holdfast.sources.deliveries import ExtractStore
 from holdfast.sources.versions import Versions
 from tests.builders import HEADER, DataFolder, csv_line, extract

@@ -18,7 +18,7 @@ from holdfast.learning.neural import Candidate, train_networks
 from holdfast.learning.passes import PackedRows
 from holdfast.learning.settings import NetworkSettings, draw_trials
 from holdfast.operators.cleaning import churn_flag, trusted_customers
-from holdfast.operators.encoding import Encoder, ModelInput, fit_one_hot, fit_scaling
+from holdfast.operators.encoding import Encoder, ModelInput, fit_standardizing
 from holdfast.operators.splitting import split_for_training
 from holdfast.plans.training import logistic_coefficients
 from holdfast.schema import NUMERIC_FEATURES, TEXT_FEATURES
@@ -110,7 +110,7 @@ def test_a_pass_adds_up_through_several_levels(spark, tiny_limits):
 
 def test_a_network_trains_alike_alone_in_company_and_in_any_layout(customers):
     split = split_for_training(customers)
-    encoder = fit_scaling(fit_one_hot(split.train), split.train)
+    (encoder,) = fit_standardizing(split.train)
     settings = NetworkSettings(hidden_dims=(8,), max_epochs=4)
     alone, accompanied = Candidate(encoder, settings), Candidate(encoder, settings)
     company = Candidate(encoder, replace(settings, max_epochs=2), skipped_fold=0)
@@ -143,8 +143,7 @@ def test_coefficients_leave_no_gradient(spark, sample_dir):
 
 
 def test_newton_agrees_with_spark_ml(customers):
-    inputs = (ModelInput("tenure"), ModelInput("contract", "Two year"), ModelInput("total_charges"))
-    encoder = fit_scaling(Encoder(inputs), customers)
+    encoder = Encoder(fit_standardizing(customers)[0].inputs[:6])
     points = customers.select(array_to_vector(encoder.features()), churn_flag())
     solver = LogisticRegression(regParam=1 / customers.count(), standardization=False, tol=1e-10)
     expected = solver.fit(points.toDF("features", "label"))

@@ -5,10 +5,10 @@ from unittest.mock import Mock
 
 import pytest
 
+from holdfast import files
 from holdfast.errors import DataError, HoldfastError, MissingInputError
 from holdfast.execution import collect_bounded, shared_folder
 from holdfast.session import temporary_settings
-from holdfast.sources import files
 from holdfast.sources.tables import read_table
 from holdfast.sources.versions import Versions, output_location
 
