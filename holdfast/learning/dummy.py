@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from holdfast.errors import DataError
 from holdfast.functions.draws import draw_fraction
-from holdfast.operators.reshaping import one_row_each, record
+from holdfast.functions.nested import one_row_each, record
 from holdfast.operators.splitting import Split
 from holdfast.policy import DUMMY_STRATEGIES, SEED
 

@@ -6,8 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdfast.functions.nested import one_row_each, record
 from holdfast.functions.times import DAY, MINUTE, ceil_seconds
-from holdfast.operators.reshaping import one_row_each, record
 from holdfast.policy import LATENCY_OBJECTIVE_MS, PSI_MODERATE, PSI_SIGNIFICANT
 
 TICK_SECONDS = 15

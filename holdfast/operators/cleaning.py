@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from holdfast.errors import DataError
 from holdfast.execution import with_computed_once
+from holdfast.functions.nested import names_where
 from holdfast.functions.numbers import finite, parse_number
-from holdfast.functions.rules import breaks_any, broken_rules, domain_rules
+from holdfast.functions.rules import breaks_any, domain_rules
 from holdfast.schema import CUSTOMER_COLUMNS, MEASURES
 
 CLEANING_NEEDS = (*MEASURES, "churn")
@@ -58,7 +59,7 @@ def clean_customers(raw: DataFrame) -> DataFrame:
 def quarantined_customers(raw: DataFrame) -> DataFrame:
     """The billed rows that break a domain rule, with every such rule in ``reasons``."""
     rules = domain_rules(raw.columns)
-    return billed_customers(raw).where(breaks_any(rules)).withColumn("reasons", broken_rules(rules))
+    return billed_customers(raw).where(breaks_any(rules)).withColumn("reasons", names_where(rules))
 
 
 def labelled_customers(raw: DataFrame) -> DataFrame:

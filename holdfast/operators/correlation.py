@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from holdfast.execution import materialize
 from holdfast.functions.literals import sql_text
+from holdfast.functions.nested import one_row_each, record
 from holdfast.operators.encoding import Encoder, ModelInput, count_categories
-from holdfast.operators.reshaping import one_row_each, record
 from holdfast.operators.segments import SEGMENT_COLUMNS, with_senior_as_text
 from holdfast.schema import CATEGORICAL_FEATURES, MEASURES
 from holdfast.vectors import as_matrix, as_vectors

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.literals import sql_double
+from holdfast.functions.nested import record
 from holdfast.functions.numbers import bin_number, ratio
 from holdfast.operators.evaluation import RATES, with_rates
 from holdfast.operators.ordering import first_per_key
-from holdfast.operators.reshaping import record
 from holdfast.policy import COSTS, RISK_BAND_LIMITS, RISK_BANDS, SWEEP_THRESHOLDS, Costs
 
 COST_COLUMNS = ("cost_false_negatives", "cost_false_positives", "total_cost")

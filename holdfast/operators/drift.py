@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from holdfast.execution import materialize, small_table
 from holdfast.functions.grades import drift_status
+from holdfast.functions.nested import names_where, record
 from holdfast.functions.numbers import bin_number, equal_width_edges
-from holdfast.functions.rules import broken_rules
 from holdfast.functions.statistics import (
     chi_square_tail,
     kolmogorov_tail,
@@ -22,7 +22,7 @@ from holdfast.operators.baseline import BASELINE_BINS, Baseline
 from holdfast.operators.ordering import running_counts
 from holdfast.operators.profiling import summarize_columns
 from holdfast.operators.quantiles import MEDIAN, summarize_values
-from holdfast.operators.reshaping import feature_values, record
+from holdfast.operators.reshaping import feature_values
 from holdfast.schema import MEASURES
 
 SIGNIFICANCE = 0.05
@@ -42,7 +42,7 @@ def with_drift_counts(readings: DataFrame, baseline: Baseline) -> DataFrame:
 
 def report_drift(readings: DataFrame, baseline: Baseline) -> DataFrame:
     """Per request: its drift counts, its drifted features and, if it has any, its ``readings``."""
-    drifted = broken_rules({name: baseline.sql_has_drifted(name) for name in baseline.features})
+    drifted = names_where({name: baseline.sql_has_drifted(name) for name in baseline.features})
     return (
         with_drift_counts(readings, baseline)
         .withColumn("drifted_features", drifted)

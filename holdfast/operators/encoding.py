@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from holdfast.execution import collect_bounded, together
 from holdfast.functions.literals import sql_double, sql_text
-from holdfast.functions.rules import non_empty_texts
+from holdfast.functions.nested import non_empty_texts
 from holdfast.operators.quantiles import MEDIAN, exact_quantiles
 from holdfast.operators.reshaping import feature_values
 from holdfast.schema import NUMERIC_FEATURES, TEXT_FEATURES

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.grades import predicts_churn
 from holdfast.functions.literals import sql_double
+from holdfast.functions.nested import one_row_each, record
 from holdfast.functions.numbers import bin_number, ratio
 from holdfast.operators.ranking import average_precision, has_both_classes, roc_area, score_steps
-from holdfast.operators.reshaping import one_row_each, record
 
 OUTCOMES = ("tn", "fp", "fn", "tp")
 RATES = ("accuracy", "precision_score", "recall_score", "f1_score")

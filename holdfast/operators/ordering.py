@@ -44,7 +44,8 @@ def accumulate(
     rows = materialize(rows.withColumn(_RANGE, F.lit(0)))
     if cuts := _cut_points(rows.select(*order)):
         ranged = _with_range_numbers(rows, order, cuts)
-        ranged = ranged.unionByName(_carried(ranged, by, amounts, combine), True)
+        carries = _carried(ranged, by, amounts, combine)
+        ranged = ranged.unionByName(carries, allowMissingColumns=True)
         ranged = ranged.repartitionById(len(cuts) + 1, _RANGE)
         inside = Window.partitionBy(*by, _RANGE).orderBy(F.desc(_IS_CARRY), *order)
         so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -86,14 +87,15 @@ def _carried(
     ranged: DataFrame, by: Sequence[str], amounts: Sequence[str], combine: Callable[[str], Column]
 ) -> DataFrame:
     """One extra row to open each range of a group, standing in for all ranges before it."""
-    group = Window.partitionBy(*by).orderBy(_RANGE)
+    totals = [combine(name).alias(name) for name in amounts]
+    per_range = ranged.groupBy(*by, _RANGE).agg(*totals, (F.count("*") > 0).alias(_IS_CARRY))
+    group = Window.partitionBy(*by, _IS_CARRY).orderBy(_RANGE)
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    per_range = ranged.groupBy(*by, _RANGE).agg(*[combine(name).alias(name) for name in amounts])
     return per_range.select(
         *by,
         _RANGE,
-        F.lit(True).alias(_IS_CARRY),
+        _IS_CARRY,
         *[combine(name).over(earlier).alias(name) for name in amounts],
         *[combine(name).over(whole).alias(f"{name}_total") for name in amounts],
     )

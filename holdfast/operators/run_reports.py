@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.nested import one_row_each, record
 from holdfast.operators.evaluation import QUALITY_NAMES
 from holdfast.operators.ordering import first_per_key
 from holdfast.operators.quantiles import MEDIAN, summarize_values
-from holdfast.operators.reshaping import one_row_each, record
 from holdfast.operators.runs import (
     CURVE_METRICS,
     FAMILIES,

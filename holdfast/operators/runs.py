@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from holdfast.errors import MissingInputError
 from holdfast.functions.literals import sql_is_one_of
+from holdfast.functions.nested import names_where, record
 from holdfast.functions.numbers import finite
 from holdfast.functions.times import utc_text
 from holdfast.operators.evaluation import OUTCOMES, QUALITY_NAMES
 from holdfast.operators.ordering import first_per_key
-from holdfast.operators.reshaping import record
 from holdfast.policy import COSTS, DUMMY_STRATEGIES, RISK_BAND_LIMITS, RISK_BANDS
 
 FAMILIES = ("dummy", "mlp", "logistic")
@@ -149,7 +149,6 @@ def card_entries(registry: RunTables) -> DataFrame:
     """The figures on each finished run's card. A plain metric wins over its ``test_`` twin."""
     belongs = {name: sql_is_one_of("entry_name", names) for name, names in CARD_ENTRIES.items()}
     belongs["top_k"] = " OR ".join(f"startswith(entry_name, '{p}')" for p in _TOP_K_PREFIXES)
-    sections = ", ".join(f"if({test}, '{name}', NULL)" for name, test in belongs.items())
     entry_name = F.expr("if(startswith(metric_name, 'test_'), substr(metric_name, 6), metric_name)")
     wanted = registry.metrics.withColumn("entry_name", entry_name).where(
         " OR ".join(belongs.values())
@@ -159,8 +158,7 @@ def card_entries(registry: RunTables) -> DataFrame:
         .groupBy("run_id", entry_name.alias("entry_name"))
         .agg(F.min_by("metric_value", F.length("metric_name")).alias("entry_value"))
         .join(_versioned_runs(registry), "run_id")
-        .withColumn("card_section", F.expr(f"explode(array({sections}))"))
-        .where("card_section IS NOT NULL")
+        .withColumn("card_section", F.explode(names_where(belongs)))
         .select("run_id", "card_section", "entry_name", "entry_value", "dataset_version")
     )
 

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from holdfast.execution import with_computed_once
 from holdfast.functions.grades import predicts_churn, risk_band
+from holdfast.functions.nested import names_where
 from holdfast.functions.numbers import finite, parse_number
-from holdfast.functions.rules import breaks_any, broken_rules, domain_rules
+from holdfast.functions.rules import breaks_any, domain_rules
 from holdfast.operators.ordering import numbered
 from holdfast.operators.requests import check_requests
 from holdfast.schema import FEATURES
@@ -33,7 +34,7 @@ def _with_usable_total(raw: DataFrame) -> DataFrame:
 def refused_customers(raw: DataFrame) -> DataFrame:
     """The rows that cannot be scored, with every cause in ``reasons``."""
     refused = _with_usable_total(raw).where(breaks_any(_REFUSALS))
-    return refused.withColumn("reasons", broken_rules(_REFUSALS))
+    return refused.withColumn("reasons", names_where(_REFUSALS))
 
 
 def score_customers(raw: DataFrame, probability: Column) -> DataFrame:
@@ -70,7 +71,7 @@ def answer_requests(requests: DataFrame, probability: Column) -> DataFrame:
             "customer_id",
             F.col("total_charges").alias("total_used"),
             F.when(is_scored, probability).alias("churn_probability"),
-            F.when(is_invalid, problems).when(~is_scored, broken_rules(_REFUSALS)).alias("reasons"),
+            F.when(is_invalid, problems).when(~is_scored, names_where(_REFUSALS)).alias("reasons"),
             F.when(~is_scored, F.col("request_body")).alias("request_body"),
         )
         .withColumn("churn_prediction", predicts_churn("churn_probability"))

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.execution import materialize
+from holdfast.functions.nested import one_row_each, record
 from holdfast.functions.numbers import bin_number
 from holdfast.operators.cleaning import churn_flag
 from holdfast.operators.quantiles import exact_quantiles
-from holdfast.operators.reshaping import feature_values, one_row_each, record
+from holdfast.operators.reshaping import feature_values
 from holdfast.schema import ADD_ONS, CATEGORICAL_FEATURES
 
 # The segments of each segmentation, from lowest to highest.

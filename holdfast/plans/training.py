@@ -14,7 +14,7 @@ from holdfast.learning import assessment
 from holdfast.learning.assessment import EACH_FOLD, NO_FOLD
 from holdfast.learning.dummy import fit_dummies, score_dummies
 from holdfast.learning.logistic import MAX_ITERATIONS, coefficient_table, fit_logistic
-from holdfast.learning.neural import Candidate, train_networks
+from holdfast.learning.neural import Candidate, TrainedNetwork, train_networks
 from holdfast.learning.settings import NETWORK, NetworkSettings
 from holdfast.operators.cleaning import labelled_customers, trusted_customers
 from holdfast.operators.decisions import sweep_thresholds
@@ -141,13 +141,13 @@ def mlp_training_history(
     split = split_for_training(customers, 0, settings.seed)
     checkpoints = Versions(spark, output_location(spark, output, "mlp_weights"))
 
-    def publish(network: Candidate) -> None:
+    def publish(network: TrainedNetwork) -> None:
         with checkpoints.publish() as folder:
             save_model(spark, network.model, folder)
             files.write_json(spark, f"{folder}/epoch.json", network.best_epoch._asdict())
 
     (encoder,) = fit_standardizing(split.train)
-    network = Candidate(encoder, settings)
-    train_networks(split.train, split.train_rows, [network], on_best=publish)
+    candidates = [Candidate(encoder, settings)]
+    (network,) = train_networks(split.train, split.train_rows, candidates, on_best=publish)
     epochs = [(*epoch, epoch is network.best_epoch) for epoch in network.history]
     return small_table(spark, epochs, _LEARNING_CURVE)

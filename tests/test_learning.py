@@ -112,11 +112,12 @@ def test_a_network_trains_alike_alone_in_company_and_in_any_layout(customers):
     split = split_for_training(customers)
     (encoder,) = fit_standardizing(split.train)
     settings = NetworkSettings(hidden_dims=(8,), max_epochs=4)
-    alone, accompanied = Candidate(encoder, settings), Candidate(encoder, settings)
-    company = Candidate(encoder, replace(settings, max_epochs=2), skipped_fold=0)
+    same = Candidate(encoder, settings)
+    other = Candidate(encoder, replace(settings, max_epochs=2), skipped_fold=0)
 
-    train_networks(split.train, split.train_rows, [alone])
-    train_networks(split.train.repartition(5), split.train_rows, [company, accompanied])
+    (alone,) = train_networks(split.train, split.train_rows, [same])
+    rearranged = split.train.repartition(5)
+    company, accompanied = train_networks(rearranged, split.train_rows, [other, same])
     assert [epoch.epoch_no for epoch in alone.history] == [1, 2, 3, 4]
     assert alone.history == accompanied.history
     assert company.history != alone.history[:2]
