@@ -57,6 +57,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(arguments))
     job, shown, saved_to = options.pop("job"), options.pop("show"), options.pop("save")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("holdfast").setLevel(logging.INFO)
     try:
         result = job(build_session(), **options)
     except HoldfastError as error:

@@ -28,6 +28,12 @@ def require(spark: SparkSession, path: str, what: str) -> str:
     return path
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its file system and full folder, which any other application can follow."""
+    system, located = _locate(spark, path)
+    return system.makeQualified(located).toString()
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files under a folder."""
     system, located = _locate(spark, path)

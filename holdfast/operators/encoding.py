@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from holdfast.errors import DataError
 from holdfast.execution import collect_bounded, together
 from holdfast.functions.literals import sql_double, sql_text
 from holdfast.functions.nested import non_empty_texts
@@ -132,7 +133,10 @@ def _scale_numbers(
         return f"struct(if(stddev_pop({x}) > 0, avg({x}), min({x})), stddev_pop({x}))"
 
     def standardized(entry: ModelInput, found: Row) -> ModelInput:
-        return replace(entry, mean=found[0] or 0.0, scale=found[1] or 1.0)
+        mean, scale = found[0] or 0.0, found[1] or 1.0
+        if not math.isfinite(mean + scale):
+            raise DataError(f"The values of {entry.feature} are too large to standardise.")
+        return replace(entry, mean=mean, scale=scale)
 
     summaries = [
         f"struct(count_if({subset}), {', '.join(moments(entry, subset) for entry in inputs)})"

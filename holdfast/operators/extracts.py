@@ -16,7 +16,7 @@ from holdfast.execution import with_computed_once
 from holdfast.functions.csv_text import csv_fields
 from holdfast.functions.numbers import NUMBER_PARSERS
 from holdfast.operators.joins import look_up
-from holdfast.operators.ordering import last_per_key
+from holdfast.operators.ordering import first_per_key, last_per_key
 from holdfast.schema import CUSTOMER_COLUMNS, CUSTOMER_TYPES
 
 REJECTION_COLUMNS = ("file_name", "line_no", "reason", "line_text")
@@ -32,17 +32,17 @@ def file_headers(lines: DataFrame) -> DataFrame:
     expected, names = F.lit(list(CUSTOMER_COLUMNS)), F.col("names")
     absent = F.size(F.array_except(expected, names))
     extra = F.size(F.filter(names, lambda name: ~F.array_contains(expected, name)))
-    first_lines = lines.where("line_no = 1").groupBy("file_name")
-    return (
-        first_lines.agg(F.min_by("line_text", "line_id").alias("header"))
-        .withColumn("names", F.coalesce(csv_fields(F.col("header")), F.array()))
-        .select(
-            "file_name",
-            ((absent == 0) & (F.size(names) == len(CUSTOMER_COLUMNS))).alias("header_ok"),
-            absent.alias("absent_columns"),
-            extra.alias("extra_columns"),
-            F.transform(expected, lambda n: F.array_position(names, n).cast("int")).alias("places"),
-        )
+    first_lines = lines.where("line_no = 1").select("file_name", "line_id", "line_text")
+    headers = with_computed_once(
+        first_per_key(first_lines, ["file_name"], ["line_id"]),
+        names=F.coalesce(csv_fields(F.col("line_text")), F.array()),
+    )
+    return headers.select(
+        "file_name",
+        ((absent == 0) & (F.size(names) == len(CUSTOMER_COLUMNS))).alias("header_ok"),
+        absent.alias("absent_columns"),
+        extra.alias("extra_columns"),
+        F.transform(expected, lambda n: F.array_position(names, n).cast("int")).alias("places"),
     )
 
 

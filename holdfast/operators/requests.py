@@ -51,6 +51,7 @@ def check_requests(requests: DataFrame) -> DataFrame:
     """
     body, known = F.col("request_body"), F.lit(list(_FIELD_TYPES))
     parsed = with_computed_once(requests, body=json_fields(body, _FIELD_TYPES, "variant"))
+    # Only bodies that need a closer look get their ``keys`` listed.
     parsed = with_computed_once(parsed, keys=F.when(~_is_plainly_valid(), F.json_object_keys(body)))
 
     verdicts = F.arrays_zip(

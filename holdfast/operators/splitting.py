@@ -78,7 +78,8 @@ def deal_rows(
     """The ``keep`` columns, ``class_rows``, ``class_test_rows``, ``split_name`` and ``row_no``.
 
     Rows are numbered from 0, training rows first and class by class, at random within a class.
-    Dealing them out by ``row_no`` therefore keeps both sizes and class shares even.
+    Dealing them out by ``row_no`` therefore keeps both sizes and class shares even. The kept
+    columns must include ``customer_id`` and ``churn``; which others are kept changes no draw.
     """
     quotas = held_out_sizes(sizes, test_fraction)
     content = sql_row_hash(labelled.columns, seed)

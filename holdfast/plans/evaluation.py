@@ -77,10 +77,13 @@ def threshold_sweep(
     """Show how quality and cost change with the threshold, and publish that as CSV per model."""
     costs = Costs(false_negative_cost, false_positive_cost)
     sweep = decisions.sweep_thresholds(_scores(spark, data_dir), _MODEL, thresholds, costs)
-    sweep = materialize(sweep.repartition(*_MODEL).sortWithinPartitions(*_MODEL, "threshold_no"))
+    # A model's name can be any text, so its folder gets a form of it that file systems accept.
+    filed = sweep.withColumn("model", F.regexp_replace("model_name", r"\W", "_").substr(1, 100))
+    filed = filed.repartition("model").sortWithinPartitions("model", *_MODEL, "threshold_no")
+    filed = materialize(filed)
     with publishing(spark, output, "threshold_sweep") as folder:
-        write_csv(sweep, f"{folder}/sweeps", partition_by=_MODEL)
-    return sweep
+        write_csv(filed, f"{folder}/sweeps", partition_by=["model"])
+    return filed.drop("model")
 
 
 def optimal_threshold(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ published number, so a rerun replaces the earlier output, a stopped job leaves i
 nothing is ever overwritten or deleted.
 """
 
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
@@ -19,6 +20,8 @@ _PREFIX = "version="
 _DIGITS = 10
 _MARKER = "_PUBLISHED"
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Versions:
@@ -52,6 +55,7 @@ class Versions:
         folder = f"{self.root}/{_PREFIX}{number:0{_DIGITS}d}-{uuid.uuid4().hex[:8]}"
         yield folder
         files.write_text(self.spark, f"{folder}/{_MARKER}", "")
+        logger.info("Published %s", folder)
 
 
 def current_folder(spark: SparkSession, location: str) -> str:

@@ -36,15 +36,10 @@ def drift_rates_stream(
     """Keep five-minute counts and rates of drifted values for every feature."""
     baseline = load_baseline(spark, baseline_dir or data_dir)
     readings = read_features(stream_table(spark, data_dir, "scoring_requests"))
-    windows = (
+    rates = (
         per_trailing_window(with_event_time(readings, "received_at", max_delay))
         .agg(feature_checks(baseline).alias("features"))
-        .selectExpr("window.end AS window_end", "features")
-    )
-    location = output_location(spark, output, "drift_rates")
-    return (
-        keep_up_to_date(windows, ["window_end"], location, interval)
-        .select("window_end", F.inline("features"))
+        .selectExpr("window.end AS window_end", "inline(features)")
         .where("checks > 0")
         .selectExpr(
             "*",
@@ -53,6 +48,8 @@ def drift_rates_stream(
             "detections > 0 AS has_drift",
         )
     )
+    location = output_location(spark, output, "drift_rates")
+    return keep_up_to_date(rates, ["window_end", "feature"], location, interval)
 
 
 def psi_daily_stream(

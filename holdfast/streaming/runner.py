@@ -6,32 +6,32 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import LongType, StructField, StructType
 
+from holdfast.execution import small_table
 from holdfast.operators.ordering import last_per_key
 from holdfast.session import shuffle_width, temporary_settings
 from holdfast.sources.versions import Versions
 
 BATCHES_PER_SNAPSHOT = 32
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_DISK_BACKED = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+# State lives in RocksDB, where it may outgrow memory. Batches upload only their changes, and
+# counting the stored rows is left off because it costs a read for every write.
+_STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def run_stream(
     spark: SparkSession, writer: DataStreamWriter, location: str, interval: str | None
 ) -> None:
-    """Run a stream with its checkpoint under ``location``.
-
-    Unless the session chose otherwise, state lives in RocksDB, where it may outgrow memory.
-    """
+    """Run a stream with its checkpoint under ``location``. The session's own settings win."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    settings = {
-        "spark.sql.shuffle.partitions": str(shuffle_width(spark)),
-        _STATE_STORE: spark.conf.get(_STATE_STORE, _DISK_BACKED),
-        _CHANGELOG: spark.conf.get(_CHANGELOG, "true"),
-    }
+    settings = {key: spark.conf.get(key, value) for key, value in _STATE_STORE_DEFAULTS.items()}
+    settings["spark.sql.shuffle.partitions"] = str(shuffle_width(spark))
     with temporary_settings(spark, settings):
         query = writer.trigger(**trigger).start(checkpointLocation=f"{location}/checkpoint")
     query.awaitTermination()
@@ -39,42 +39,54 @@ def run_stream(
 
 @dataclass(frozen=True)
 class ResultTable:
-    """A table with one row per ``key``, to which a stream applies each batch's changed rows.
+    """The table, with one row per ``key``, that a stream keeps up to date under its ``output``.
 
-    A batch publishes only its changes, and now and then the whole table, so that neither writing
-    nor reading gets slower as batches add up. A replayed batch replaces its first attempt.
+    A batch publishes only its changed rows, and now and then the whole table, so a reader needs
+    no version older than the last whole one. A replayed batch replaces its first attempt.
     """
 
-    versions: Versions
-    schema: StructType
+    spark: SparkSession
+    output: str
     key: Sequence[str]
 
     def upsert(self, changes: DataFrame, batch_no: int) -> None:
+        """Apply one batch's new and changed rows."""
         rows = changes.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
         if batch_no and batch_no % BATCHES_PER_SNAPSHOT == 0:
-            rows = last_per_key(rows.unionByName(self._since_snapshot()), self.key, ["batch_no"])
-        with self.versions.publish(batch_no) as folder:
+            stored = self.spark.read.parquet(*self._since_snapshot())
+            rows = last_per_key(rows.unionByName(stored), self.key, ["batch_no"])
+        with self._versions.publish(batch_no) as folder:
             rows.write.parquet(folder)
 
-    def read(self) -> DataFrame:
-        return last_per_key(self._since_snapshot(), self.key, ["batch_no"]).drop("batch_no")
+    def read(self) -> DataFrame | None:
+        """The current rows, which can be read while the stream runs; None before any batch."""
+        if not (folders := self._since_snapshot()):
+            return None
+        rows = self.spark.read.parquet(*folders)
+        if len(folders) > 1:
+            rows = last_per_key(rows, self.key, ["batch_no"])
+        return rows.drop("batch_no")
+
+    @property
+    def _versions(self) -> Versions:
+        return Versions(self.spark, f"{self.output}/result")
 
-    def _since_snapshot(self) -> DataFrame:
+    def _since_snapshot(self) -> list[str]:
         folders = []
-        for batch_no, folder in self.versions.newest_first():
+        for batch_no, folder in self._versions.newest_first():
             folders.append(folder)
             if batch_no % BATCHES_PER_SNAPSHOT == 0:
                 break
-        stored = StructType([*self.schema, StructField("batch_no", LongType())])
-        return self.versions.spark.read.schema(stored).parquet(*folders)
+        return folders
 
 
 def keep_up_to_date(
     aggregate: DataFrame, key: Sequence[str], location: str, interval: str | None
 ) -> DataFrame:
-    """Run a streaming aggregate into the table ``location/result``, and return that table."""
+    """Run a streaming aggregate into a :class:`ResultTable`, and return that table."""
     spark = aggregate.sparkSession
-    table = ResultTable(Versions(spark, f"{location}/result"), aggregate.schema, key)
+    table = ResultTable(spark, location, key)
     writer = aggregate.writeStream.outputMode("update").foreachBatch(table.upsert)
     run_stream(spark, writer, location, interval)
-    return table.read()
+    rows = table.read()
+    return small_table(spark, [], aggregate.schema.toDDL()) if rows is None else rows

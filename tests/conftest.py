@@ -14,12 +14,12 @@ from tests.builders import DataFolder
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone far from UTC, since no result may depend on the session's zone."""
+    """A session that retries tasks, in a zone far from UTC: no result may depend on either."""
     os.environ["TZ"] = "UTC"
     time.tzset()
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",

@@ -36,7 +36,7 @@ def test_costs_are_parameters(spark, worked):
 
 def test_a_sweep_takes_thresholds_in_any_order_and_writes_them(spark, worked, output):
     evaluation.threshold_sweep(spark, worked.path, output, [0.7, 0.3, 0.95], 10, 1)
-    rows = read_csv(published(spark, output) / "sweeps" / "model_name=mlp")
+    rows = read_csv(published(spark, output) / "sweeps" / "model=mlp")
     found = [(row["threshold"], row["total_cost"]) for row in rows]
     assert found == [("0.7", "11"), ("0.3", "2"), ("0.95", "30")]
 

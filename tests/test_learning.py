@@ -6,10 +6,12 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 
 from holdfast.errors import DataError
+from holdfast.learning import neural
 from holdfast.learning.backprop import Network
 from holdfast.learning.epochs import EpochControl
 from holdfast.learning.logistic import fit_logistic
@@ -123,6 +125,23 @@ def test_a_network_trains_alike_alone_in_company_and_in_any_layout(customers):
     assert company.history != alone.history[:2]
 
 
+def test_training_is_the_same_when_every_task_fails_once(customers, monkeypatch):
+    split, work = split_for_training(customers), neural._work
+    (encoder,) = fit_standardizing(split.train)
+    candidates = [Candidate(encoder, NetworkSettings(hidden_dims=(8,), max_epochs=2))]
+    (undisturbed,) = train_networks(split.train, split.train_rows, candidates)
+
+    def work_and_get_lost(*arguments):
+        results = work(*arguments)
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError
+        return results
+
+    monkeypatch.setattr(neural, "_work", work_and_get_lost)
+    (retried,) = train_networks(split.train, split.train_rows, candidates)
+    assert retried.history == undisturbed.history
+
+
 def test_coefficients_leave_no_gradient(spark, sample_dir):
     rows = trusted_customers(read_table(spark, sample_dir, "subscribers")).toPandas()
     columns = {name: rows[name].to_numpy(float) for name in NUMERIC_FEATURES}
