@@ -42,6 +42,16 @@ def stability_index(column: str, bins: Sequence[Bin]) -> Column:
     return F.expr(f"if(count({column}) > 0, {' + '.join(terms)}, NULL)")
 
 
+def sql_array_stability_index(values: str, bins: Sequence[Bin]) -> str:
+    """The same index for a non-empty array of values."""
+    if not bins:
+        return "0D"
+    listed = ", ".join(f"array({', '.join(map(sql_double, entry))})" for entry in bins)
+    inside = f"size(filter({values}, value -> value >= bin[0] AND value <= bin[1]))"
+    shares = f"transform(array({listed}), bin -> array({inside} / size({values}), bin[2]))"
+    return f"aggregate({shares}, 0D, (psi, it) -> psi + {sql_stability_term('it[0]', 'it[1]')})"
+
+
 def kolmogorov_tail(z: Column) -> Column:
     """The chance that a scaled Kolmogorov-Smirnov distance exceeds ``z``, for large samples."""
     series = F.aggregate(

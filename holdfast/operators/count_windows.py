@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from holdfast.execution import materialize
 from holdfast.functions.grades import drift_status
-from holdfast.functions.statistics import stability_index
+from holdfast.functions.statistics import sql_array_stability_index
 from holdfast.operators.baseline import Baseline
 from holdfast.operators.ordering import numbered
 from holdfast.operators.reshaping import feature_values
@@ -148,15 +148,13 @@ def _starting_levels(steps: DataFrame, advance: str, last_step: int) -> DataFram
 
 def _scored(windows: DataFrame, baseline: Baseline) -> DataFrame:
     """The stability index of each closed window, over its last 200 readings."""
-    kept = f"explode(slice(readings, -{WINDOW_VALUES}, {WINDOW_VALUES})) AS value"
-    indexes = [
-        F.when(F.col("feature") == name, stability_index("value", baseline.bins.get(name, ())))
+    indexes = " ".join(
+        f"WHEN '{name}' THEN {sql_array_stability_index('readings', baseline.bins.get(name, ()))}"
         for name in MEASURES
-    ]
+    )
     return (
         windows.where(f"size(readings) >= {WINDOW_VALUES}")
-        .selectExpr(*BUFFER_KEY, "window_no", "closed_at", kept)
-        .groupBy(*BUFFER_KEY, "window_no", "closed_at")
-        .agg(F.coalesce(*indexes).alias("psi"))
+        .withColumn("readings", F.slice("readings", -WINDOW_VALUES, WINDOW_VALUES))
+        .selectExpr(*BUFFER_KEY, "window_no", "closed_at", f"CASE feature {indexes} END AS psi")
         .withColumn("drift_status", drift_status())
     )

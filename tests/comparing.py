@@ -3,7 +3,9 @@
 import csv
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -13,6 +15,15 @@ from holdfast.sources.versions import Versions
 from holdfast.sql_definitions import sql_for
 
 
+def run_side_by_side(spark, run, items):
+    """Call ``run(session, item)`` for several items at once, since small jobs mostly wait.
+
+    Each item's outcome is a finished future, so that a failure surfaces in the test that asks.
+    """
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {item: pool.submit(run, spark.newSession(), item) for item in items}
+
+
 def records(table):
     """A DataFrame's rows as dictionaries."""
     return table.toArrow().to_pylist()
@@ -75,6 +86,12 @@ def assert_matches_sql(spark, job, data_dir, **options):
     assert_same_rows(records(job(spark, data_dir, **options)), sql_result(job, data_dir))
 
 
+def assert_all_match_sql(spark, jobs, data_dir):
+    outcomes = run_side_by_side(spark, partial(assert_matches_sql, data_dir=data_dir), jobs)
+    errors = {job.__name__: outcome.exception() for job, outcome in outcomes.items()}
+    assert errors == dict.fromkeys(errors)
+
+
 def published(spark, location) -> Path:
     return Path(Versions(spark, str(location)).folder())
 

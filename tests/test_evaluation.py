@@ -11,7 +11,7 @@ from holdfast.operators.ranking import ranking_areas
 from holdfast.plans import evaluation
 from holdfast.sources.tables import read_table
 from tests.builders import customer, scores
-from tests.comparing import assert_matches_sql, by_key, published, read_csv
+from tests.comparing import assert_all_match_sql, by_key, published, read_csv
 
 
 @pytest.fixture
@@ -64,9 +64,15 @@ def test_the_network_must_win_on_ranking_and_cost(spark, data, neural, advice):
     assert evaluation.model_recommendation(spark, data.path).first().recommendation == advice
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
+def test_scores_on_every_edge_match_the_sql_definitions(spark, data, tiny_limits):
+    edges = [step / 20 for step in range(21)] + [0.05 + step * 0.05 for step in range(19)]
+    rows = scores([0, 1, 1, 0, 0] * 24, edges * 3, customer_id="twice")
+    rows += scores([1, 1, 0, -1, None], [math.nan, 55.0, -0.1, 0.5, 0.5])
+    rows += scores([0, 0], [-0.0, 0.7], "stayers only") + scores([1], [0.2], "churners only")
+    contracts = ("Two year", None, "One year")
+    twice = [customer(customer_id="twice", contract=name) for name in contracts]
+    data.add("holdout_scores", rows).add("subscribers", [*twice, customer(customer_id=None)])
+    jobs = [
         evaluation.binary_metrics,
         evaluation.classification_report,
         evaluation.calibration_error,
@@ -79,17 +85,8 @@ def test_the_network_must_win_on_ranking_and_cost(spark, data, neural, advice):
         evaluation.segment_metrics,
         evaluation.segment_thresholds,
         evaluation.weekly_model_health,
-    ],
-)
-def test_scores_on_every_edge_match_the_sql_definition(spark, data, tiny_limits, job):
-    edges = [step / 20 for step in range(21)] + [0.05 + step * 0.05 for step in range(19)]
-    rows = scores([0, 1, 1, 0, 0] * 24, edges * 3, customer_id="twice")
-    rows += scores([1, 1, 0, -1, None], [math.nan, 55.0, -0.1, 0.5, 0.5])
-    rows += scores([0, 0], [-0.0, 0.7], "stayers only") + scores([1], [0.2], "churners only")
-    contracts = ("Two year", None, "One year")
-    twice = [customer(customer_id="twice", contract=name) for name in contracts]
-    data.add("holdout_scores", rows).add("subscribers", [*twice, customer(customer_id=None)])
-    assert_matches_sql(spark, job, data.path)
+    ]
+    assert_all_match_sql(spark, jobs, data.path)
 
 
 def assert_estimates_are_close(spark, data_dir):

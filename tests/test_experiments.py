@@ -12,6 +12,7 @@ from holdfast.plans import experiments
 from holdfast.sources.run_exports import read_run_export
 from tests.builders import metric, param, run
 from tests.comparing import (
+    assert_all_match_sql,
     assert_matches_sql,
     assert_same_rows,
     published,
@@ -52,20 +53,19 @@ def registry(spark, data):
     return data.add("experiment_runs", runs).add("run_params", params).add("run_metrics", metrics)
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
+def test_odd_runs_match_the_sql_definitions(spark, registry):
+    jobs = [
         experiments.export_runs,
         experiments.experiment_report,
         experiments.recover_latest_runs,
         experiments.run_details,
+        experiments.experiment_overview,
+        experiments.learning_curves,
         experiments.best_runs,
         experiments.overfit_diagnosis,
         experiments.model_card_metrics,
-    ],
-)
-def test_odd_runs_match_the_sql_definition(spark, registry, job):
-    assert_matches_sql(spark, job, registry.path)
+    ]
+    assert_all_match_sql(spark, jobs, registry.path)
 
 
 def test_any_text_survives_the_export(spark, registry, output):

@@ -7,7 +7,14 @@ from holdfast.operators.cleaning import complete_customers
 from holdfast.plans import exploration
 from holdfast.sources.tables import read_table
 from tests.builders import customer
-from tests.comparing import assert_matches_sql, assert_same_rows, by_key, published, records
+from tests.comparing import (
+    assert_all_match_sql,
+    assert_same_rows,
+    by_key,
+    published,
+    records,
+    run_side_by_side,
+)
 
 REPORTS = [
     exploration.describe_numeric,
@@ -23,26 +30,25 @@ REPORTS = [
 ]
 
 
-@pytest.mark.parametrize("job", REPORTS)
-def test_constant_columns_and_segment_limits_match_the_sql_definition(spark, data, job):
+def test_constant_columns_and_segment_limits_match_the_sql_definitions(spark, data):
     rows = [
         customer(tenure=months, monthly_charges=charge, total_charges="0.1", churn=label)
         for months in (-1, 0, 12, 13, 24, 48, 49)
         for charge, label in ((20.0, "No"), (20.0 + months, "Yes"), (50.0, "Pending"))
     ]
     data.add("subscribers", [*rows, customer(total_charges="0.1", senior_citizen=2, tenure=900)])
-    assert_matches_sql(spark, job, data.path)
+    assert_all_match_sql(spark, REPORTS, data.path)
 
 
-@pytest.mark.parametrize("job", [*REPORTS[1:], exploration.density_by_churn])
-def test_without_complete_customers_there_is_nothing_to_report(spark, data, job):
-    result = job(spark, data.add("subscribers", [customer(gender=None)]).path)
-    if job is exploration.distribution_shape:
-        assert {tuple(row)[1:] for row in result.collect()} == {(0, None, None, None)}
-    elif job is exploration.correlation_matrix:
-        assert [row.correlation for row in result.collect()] == [None] * 10
-    else:
-        assert result.isEmpty()
+def test_without_complete_customers_there_is_nothing_to_report(spark, data):
+    data.add("subscribers", [customer(gender=None)])
+    jobs = [*REPORTS[1:], exploration.density_by_churn]
+    found = run_side_by_side(spark, lambda session, job: job(session, data.path).collect(), jobs)
+    shapes = found.pop(exploration.distribution_shape).result()
+    assert {tuple(row)[1:] for row in shapes} == {(0, None, None, None)}
+    pairs = found.pop(exploration.correlation_matrix).result()
+    assert [row.correlation for row in pairs] == [None] * 10
+    assert not any(outcome.result() for outcome in found.values())
 
 
 def assert_densities_are_close(spark, data_dir, curves):

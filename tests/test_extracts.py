@@ -14,7 +14,7 @@ from holdfast.session import temporary_settings
 from holdfast.sources.deliveries import ExtractStore
 from holdfast.sources.versions import Versions
 from tests.builders import HEADER, DataFolder, csv_line, extract
-from tests.comparing import assert_matches_sql, assert_same_rows, by_key, published, records
+from tests.comparing import assert_all_match_sql, assert_same_rows, by_key, published, records
 
 
 @pytest.fixture
@@ -42,11 +42,9 @@ def deliveries(spark, data):
     return data.add("extract_lines", lines)
 
 
-@pytest.mark.parametrize(
-    "job", [ingest_extracts, merge_extracts, extract_file_audit, extracts.rejected_extract_lines]
-)
-def test_damaged_deliveries_match_the_sql_definition(spark, deliveries, tiny_limits, job):
-    assert_matches_sql(spark, job, deliveries.path)
+def test_damaged_deliveries_match_the_sql_definitions(spark, deliveries, tiny_limits):
+    jobs = [ingest_extracts, merge_extracts, extract_file_audit, extracts.rejected_extract_lines]
+    assert_all_match_sql(spark, jobs, deliveries.path)
 
 
 def test_each_line_is_loaded_or_quarantined_with_a_reason(spark, deliveries, output):

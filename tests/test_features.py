@@ -12,7 +12,7 @@ from holdfast.operators import encoding, neighbors
 from holdfast.operators.splitting import held_out_sizes
 from holdfast.plans import features
 from holdfast.sources.models import load_encoder
-from tests.builders import customer, stored_rows
+from tests.builders import DataFolder, customer, stored_rows
 from tests.comparing import assert_matches_sql, assert_same_rows, published, records
 
 
@@ -130,16 +130,24 @@ class Minority:
         return (self.distances[seekers, found] <= fifth[seekers] + 1e-9).mean()
 
 
-@pytest.fixture
-def uniquely_named(spark, sample_dir, data):
+@pytest.fixture(scope="module")
+def uniquely_named(spark, sample_dir, tmp_path_factory):
+    data = DataFolder(tmp_path_factory.mktemp("named") / "data")
     rows = stored_rows(sample_dir, "subscribers")
     return data.add("subscribers", [row | {"customer_id": str(n)} for n, row in enumerate(rows)])
 
 
+@pytest.fixture(scope="module")
+def balanced(spark, uniquely_named):
+    return features.smote_balance(spark, uniquely_named.path).toPandas()
+
+
 @pytest.mark.parametrize("block_rows", [neighbors.BLOCK_ROWS, 256])
-def test_neighbours_are_nearly_all_the_true_ones(spark, uniquely_named, monkeypatch, block_rows):
+def test_neighbours_are_nearly_all_the_true_ones(
+    spark, uniquely_named, balanced, monkeypatch, block_rows
+):
     monkeypatch.setattr(neighbors, "BLOCK_ROWS", block_rows)
-    minority = Minority(features.smote_balance(spark, uniquely_named.path).toPandas())
+    minority = Minority(balanced)
     found = features.minority_neighbors(spark, uniquely_named.path).toPandas()
     found = found.sort_values(["customer_id", "neighbor_rank"])
     seekers, partners = minority.places(found.customer_id), minority.places(found.neighbor_id)
@@ -151,8 +159,7 @@ def test_neighbours_are_nearly_all_the_true_ones(spark, uniquely_named, monkeypa
     assert minority.share_among_five_nearest(seekers, partners) >= 0.9
 
 
-def test_synthetic_rows_lie_between_near_neighbours(spark, uniquely_named):
-    balanced = features.smote_balance(spark, uniquely_named.path).toPandas()
+def test_synthetic_rows_lie_between_near_neighbours(balanced):
     minority, made = Minority(balanced), balanced[balanced.is_synthetic]
     bases, partners = minority.places(made.base_id), minority.places(made.neighbor_id)
     start, end, gaps = minority.points[bases], minority.points[partners], made.gap.to_numpy()

@@ -10,7 +10,7 @@ from holdfast.operators.cleaning import clean_customers
 from holdfast.operators.quality import fingerprint
 from holdfast.plans import quality
 from tests.builders import HEADER, arrow_table, csv_line, customer, frame
-from tests.comparing import assert_matches_sql, assert_same_rows, by_key, published, records
+from tests.comparing import assert_all_match_sql, assert_same_rows, by_key, published, records
 
 
 @pytest.fixture
@@ -29,9 +29,8 @@ def dirty(spark, data):
     return data.add("subscribers", rows)
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
+def test_dirty_rows_match_the_sql_definitions(spark, dirty):
+    jobs = [
         quality.clean_subscribers,
         quality.quarantined_subscribers,
         quality.schema_violations,
@@ -39,10 +38,8 @@ def dirty(spark, data):
         quality.cleaning_summary,
         quality.missing_profile,
         quality.target_balance,
-    ],
-)
-def test_dirty_rows_match_the_sql_definition(spark, dirty, job):
-    assert_matches_sql(spark, job, dirty.path)
+    ]
+    assert_all_match_sql(spark, jobs, dirty.path)
 
 
 def test_rows_are_kept_dropped_or_quarantined_with_every_reason(spark, dirty, output):

@@ -4,17 +4,25 @@ import math
 from datetime import timedelta
 
 import numpy as np
-import pytest
 
 from holdfast.functions.times import DAY
 from holdfast.plans import service
 from tests.builders import START, call, customer, scores
-from tests.comparing import assert_matches_sql, by_key, published, records
+from tests.comparing import assert_all_match_sql, by_key, published, records
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
+def test_odd_calls_match_the_sql_definitions(spark, data, small_dir, tiny_limits):
+    latencies = [-3.0, 0.0, 5.0, 500.0, 10000.0, 1e6, 1e6, math.nan, math.inf, None]
+    log = [call(60 * n, latency_ms=ms, request_id=f"r{-n}") for n, ms in enumerate(latencies)]
+    log += [call(7.5 * n, status_code=code) for n, code in enumerate(["500", "5000", "4xx", None])]
+    log += [call(customer_id="both", churn_probability=p) for p in (0.0, 0.15, 1.0, 55.0, math.nan)]
+    log += [call(DAY, url_path="/health", status_code=None), call(2 * DAY, churn_probability=0.5)]
+    labels = [customer(customer_id="both", churn=label) for label in ("No", "Yes")]
+    data.add("access_log", log + log[::2]).add("subscribers", labels).add("scoring_requests", [])
+    data.add("holdout_scores", scores([0], [0.1])).copy(small_dir, "drift_baseline")
+    jobs = [
+        service.request_counters,
+        service.status_ratios,
         service.latency_histogram,
         service.probability_histogram,
         service.request_rates,
@@ -26,18 +34,8 @@ from tests.comparing import assert_matches_sql, by_key, published, records
         service.latency_alerts,
         service.served_prediction_quality,
         service.positive_rate_shift,
-    ],
-)
-def test_odd_calls_match_the_sql_definition(spark, data, small_dir, tiny_limits, job):
-    latencies = [-3.0, 0.0, 5.0, 500.0, 10000.0, 1e6, 1e6, math.nan, math.inf, None]
-    log = [call(60 * n, latency_ms=ms, request_id=f"r{-n}") for n, ms in enumerate(latencies)]
-    log += [call(7.5 * n, status_code=code) for n, code in enumerate(["500", "5000", "4xx", None])]
-    log += [call(customer_id="both", churn_probability=p) for p in (0.0, 0.15, 1.0, 55.0, math.nan)]
-    log += [call(DAY, url_path="/health", status_code=None), call(2 * DAY, churn_probability=0.5)]
-    labels = [customer(customer_id="both", churn=label) for label in ("No", "Yes")]
-    data.add("access_log", log + log[::2]).add("subscribers", labels).add("scoring_requests", [])
-    data.add("holdout_scores", scores([0], [0.1])).copy(small_dir, "drift_baseline")
-    assert_matches_sql(spark, job, data.path)
+    ]
+    assert_all_match_sql(spark, jobs, data.path)
 
 
 def test_an_alert_fires_only_if_it_lasts_its_hold_even_across_midnight(spark, data):

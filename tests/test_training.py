@@ -24,6 +24,7 @@ from tests.comparing import (
     read_csv,
     read_json_lines,
     records,
+    run_side_by_side,
 )
 
 CARD_SECTIONS = {
@@ -36,8 +37,34 @@ CARD_SECTIONS = {
 }
 
 
-def test_baselines_have_the_figures_of_chance(spark, sample_dir, output):
-    found = by_key(training.train_dummy_baselines(spark, sample_dir, output), "strategy")
+@pytest.fixture(scope="module")
+def trained(spark, sample_dir, tmp_path_factory):
+    """Gives a job's result on the sample tables, and the output location that it wrote."""
+    root = tmp_path_factory.mktemp("trained")
+    jobs = [
+        selection.cross_validate_models,
+        selection.tune_mlp,
+        selection.compare_models,
+        training.train_logistic,
+        training.train_mlp,
+        training.mlp_training_history,
+        training.train_dummy_baselines,
+    ]
+
+    def run(session, job):
+        if job is selection.cross_validate_models:
+            return job(session, sample_dir), None
+        output = str(root / job.__name__)
+        options = {"trials": 4} if job is selection.tune_mlp else {}
+        return job(session, sample_dir, output, **options), output
+
+    outcomes = run_side_by_side(spark, run, jobs)
+    return lambda job: outcomes[job].result()
+
+
+def test_baselines_have_the_figures_of_chance(spark, sample_dir, trained):
+    result, output = trained(training.train_dummy_baselines)
+    found = by_key(result, "strategy")
     labelled = labelled_customers(read_table(spark, sample_dir, "subscribers"))
     assert {row.test_rows for row in found.values()} == {math.ceil(labelled.count() / 5)}
     even, drawn, constant = found["uniform"], found["stratified"], found["most_frequent"]
@@ -64,9 +91,10 @@ def test_baselines_have_the_figures_of_chance(spark, sample_dir, output):
     ids=["logistic", "mlp"],
 )
 def test_a_trained_model_is_good_and_can_be_recovered(
-    spark, sample_dir, output, job, population, least_f1, reports
+    spark, sample_dir, trained, job, population, least_f1, reports
 ):
-    scores = job(spark, sample_dir, output).select("customer_id", "true_churn", "proba_churn")
+    result, output = trained(job)
+    scores = result.select("customer_id", "true_churn", "proba_churn")
     figures = quality_metrics(scores, []).first()
     assert figures.roc_auc >= 0.78
     assert figures.f1_score >= least_f1
@@ -85,8 +113,9 @@ def test_a_trained_model_is_good_and_can_be_recovered(
     assert_same_rows(records(again), records(scores))
 
 
-def test_the_learning_curve_obeys_epoch_control(spark, sample_dir, output):
-    curve = training.mlp_training_history(spark, sample_dir, output).toPandas()
+def test_the_learning_curve_obeys_epoch_control(spark, trained):
+    result, output = trained(training.mlp_training_history)
+    curve = result.toPandas()
     assert curve.epoch_no.tolist() == list(range(1, len(curve) + 1))
     mark, improved_at = math.inf, 0
     for epoch in curve.itertuples():
@@ -104,8 +133,9 @@ def test_the_learning_curve_obeys_epoch_control(spark, sample_dir, output):
     assert [len(layer.bias) for layer in load_model(spark, output).layers] == [128, 64, 32, 1]
 
 
-def test_tuning_records_a_study_with_its_trials(spark, sample_dir, output):
-    trials = selection.tune_mlp(spark, sample_dir, output, trials=4).collect()
+def test_tuning_records_a_study_with_its_trials(spark, trained):
+    result, output = trained(selection.tune_mlp)
+    trials = result.collect()
     (best,) = [trial for trial in trials if trial.is_best]
     assert best.pr_auc == max(trial.pr_auc for trial in trials) >= 0.55
 
@@ -118,8 +148,9 @@ def test_tuning_records_a_study_with_its_trials(spark, sample_dir, output):
     assert ",".join(str(len(layer.bias)) for layer in model.layers[:-1]) == trials[2].hidden_dims
 
 
-def test_both_models_beat_every_baseline_on_the_same_rows(spark, sample_dir, output):
-    found = by_key(selection.compare_models(spark, sample_dir, output), "model_name")
+def test_both_models_beat_every_baseline_on_the_same_rows(spark, trained):
+    result, output = trained(selection.compare_models)
+    found = by_key(result, "model_name")
     assert len({(row.test_rows, row.tp + row.fn) for row in found.values()}) == 1
     for model in (found.pop("logistic"), found.pop("mlp")):
         assert model.roc_auc >= 0.78
@@ -134,8 +165,9 @@ def test_both_models_beat_every_baseline_on_the_same_rows(spark, sample_dir, out
     assert [len(read_csv(folder / name)) for name in tables] == [15, 38, 2]
 
 
-def test_cross_validation_reports_five_folds_of_both_models(spark, sample_dir):
-    found = by_key(selection.cross_validate_models(spark, sample_dir), "model_name", "metric_name")
+def test_cross_validation_reports_five_folds_of_both_models(spark, sample_dir, trained):
+    result, _ = trained(selection.cross_validate_models)
+    found = by_key(result, "model_name", "metric_name")
     rows = trusted_customers(read_table(spark, sample_dir, "subscribers")).count()
     assert len(found) == 14
     for row in found.values():
