@@ -15,18 +15,12 @@ from holdfast.operators.extracts import (
     parse_lines,
 )
 from holdfast.schema import CUSTOMER_COLUMNS
-from holdfast.sources.deliveries import ExtractStore, read_csv_folder
+from holdfast.sources.deliveries import ExtractStore, read_deliveries
 from holdfast.sources.sinks import write_table
-from holdfast.sources.tables import read_table
+from holdfast.sources.tables import table_path
 from holdfast.sources.versions import Versions, output_location
 
 
-def _lines(spark: SparkSession, data_dir: str, csv_folder: str | None) -> DataFrame:
-    if csv_folder is not None:
-        return read_csv_folder(spark, csv_folder)
-    return read_table(spark, data_dir, "extract_lines")
-
-
 def ingest_extracts(
     spark: SparkSession, data_dir: str, output: str | None = None, csv_folder: str | None = None
 ) -> DataFrame:
@@ -36,7 +30,7 @@ def ingest_extracts(
     time. It returns all sound lines loaded so far.
     """
     store = ExtractStore(Versions(spark, output_location(spark, output, "extracts")))
-    store.load(_lines(spark, data_dir, csv_folder))
+    store.load(read_deliveries(spark, data_dir, csv_folder))
     return store.customers()
 
 
@@ -45,14 +39,14 @@ def merge_extracts(
 ) -> DataFrame:
     """Keep one current row per customer, merging in the deliveries one month at a time.
 
-    Every merge publishes the whole table anew under ``output/customers``. The newest extract wins
-    whenever it arrives, so merges may be repeated or reordered. Lines that cannot be merged go
-    to ``output/set_aside``.
+    Every merge publishes the whole table anew under ``output/customers``, which scoring and
+    training take as their data folder. The newest extract wins whenever it arrives, so merges may
+    be repeated or reordered. Lines that cannot be merged go to ``output/set_aside``.
     """
     location = output_location(spark, output, "customers")
     reason = "if(verdict = 'sound' AND customer_id IS NULL, 'no_customer_id', reason)"
     parsed = (
-        parse_lines(_lines(spark, data_dir, csv_folder))
+        parse_lines(read_deliveries(spark, data_dir, csv_folder))
         .where("verdict IN ('sound', 'quarantined')")
         .withColumn("reason", F.expr(reason))
         .withColumn("line_text", F.expr("if(reason IS NULL, NULL, line_text)"))
@@ -64,11 +58,12 @@ def merge_extracts(
 
     table, customers = Versions(spark, f"{location}/customers"), current_customers(staged.limit(0))
     if stored := table.folder():
-        customers = spark.read.schema(customers.schema).parquet(stored)
+        customers = spark.read.schema(customers.schema).parquet(table_path(stored, "subscribers"))
     for (month,) in sorted(staged.select("month").dropna().distinct().collect()):
         delivered = staged.where(F.col("month") == month).select(*customers.columns)
+        merged = current_customers(customers.unionByName(delivered))
         with table.publish() as folder:
-            customers = write_table(current_customers(customers.unionByName(delivered)), folder)
+            customers = write_table(merged, table_path(folder, "subscribers"))
     return customers.select(*CUSTOMER_COLUMNS, "extract_date", "file_name")
 
 
@@ -76,7 +71,7 @@ def rejected_extract_lines(
     spark: SparkSession, data_dir: str, csv_folder: str | None = None
 ) -> DataFrame:
     """List the lines that cannot be loaded and why, for the offices to correct and send again."""
-    rejected = parse_lines(_lines(spark, data_dir, csv_folder)).where("reason IS NOT NULL")
+    rejected = parse_lines(read_deliveries(spark, data_dir, csv_folder)).where("reason IS NOT NULL")
     return rejected.select(*REJECTION_COLUMNS)
 
 
@@ -84,4 +79,4 @@ def extract_file_audit(
     spark: SparkSession, data_dir: str, csv_folder: str | None = None
 ) -> DataFrame:
     """Audit each delivered file: its header, its good and bad lines, and its checksum."""
-    return audit_files(_lines(spark, data_dir, csv_folder))
+    return audit_files(read_deliveries(spark, data_dir, csv_folder))

@@ -25,6 +25,7 @@ from holdfast.plans.tracking import training_job
 from holdfast.policy import PSI_MODERATE, SEED
 from holdfast.schema import CUSTOMER_COLUMNS
 from holdfast.sources.baselines import publish_baseline
+from holdfast.sources.deliveries import read_deliveries
 from holdfast.sources.models import load_model, save_model
 from holdfast.sources.registry import Run
 from holdfast.sources.tables import read_table, table_path
@@ -42,6 +43,7 @@ def retrain_and_promote(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
+    csv_folder: str | None = None,
     months: int = RECENT_MONTHS,
     seed: int = SEED,
 ) -> DataFrame:
@@ -55,7 +57,7 @@ def retrain_and_promote(
     run = Run(RETRAINING_EXPERIMENT, "mlp", {"model_type": "mlp", "months": months})
     with training_job(spark, [run], f"{location}/candidates", f"{location}/registry") as job:
         stored_model = load_model(spark, current.folder() or data_dir)
-        recent = _recent_customers(read_table(spark, data_dir, "extract_lines"), months)
+        recent = _recent_customers(read_deliveries(spark, data_dir, csv_folder), months)
         split = job.split(recent, trusted_customers(recent), seed)
         (network,) = assessment.fit_networks(split, assessment.NO_FOLD, NetworkSettings(seed=seed))
 

@@ -11,7 +11,7 @@ from holdfast.operators.extracts import REJECTION_COLUMNS, parse_lines
 from holdfast.operators.joins import look_up
 from holdfast.operators.ordering import numbered
 from holdfast.schema import CUSTOMER_COLUMNS
-from holdfast.sources.tables import SCHEMAS
+from holdfast.sources.tables import SCHEMAS, read_table
 from holdfast.sources.versions import Versions
 
 _STORED = f"""
@@ -19,6 +19,13 @@ _STORED = f"""
     verdict string, extract_date date"""
 
 
+def read_deliveries(spark: SparkSession, data_dir: str, csv_folder: str | None) -> DataFrame:
+    """The delivered lines: those of ``csv_folder`` if one is given, else ``extract_lines``."""
+    if csv_folder is None:
+        return read_table(spark, data_dir, "extract_lines")
+    return read_csv_folder(spark, csv_folder)
+
+
 def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all ``*.csv`` files under a folder, in the shape of ``extract_lines``.
 

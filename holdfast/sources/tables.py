@@ -10,6 +10,7 @@ from holdfast import files
 from holdfast.execution import small_table
 from holdfast.functions.numbers import NUMBER_PARSERS
 from holdfast.schema import CUSTOMER_TYPES
+from holdfast.sources.versions import current_folder
 
 SCHEMAS = {
     "subscribers": ", ".join(f"{name} {kind}" for name, kind in CUSTOMER_TYPES.items()),
@@ -60,6 +61,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def _existing_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A table's path in a folder or, if that is a job's output, in its newest version."""
+    if not files.exists(spark, table_path(data_dir, name)):
+        data_dir = current_folder(spark, data_dir)
     return files.require(spark, table_path(data_dir, name), f"the table {name}")
 
 

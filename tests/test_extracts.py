@@ -9,9 +9,11 @@ from holdfast import files
 from holdfast.errors import MissingInputError
 from holdfast.plans import extracts
 from holdfast.plans.extracts import extract_file_audit, ingest_extracts, merge_extracts
+from holdfast.plans.scoring import score_subscribers
 from holdfast.schema import CUSTOMER_COLUMNS
 from holdfast.session import temporary_settings
 from holdfast.sources.deliveries import ExtractStore
+from holdfast.sources.tables import read_as_stored
 from holdfast.sources.versions import Versions
 from tests.builders import HEADER, DataFolder, csv_line, extract
 from tests.comparing import assert_all_match_sql, assert_same_rows, by_key, published, records
@@ -128,6 +130,12 @@ def test_the_newest_extract_wins_in_any_order_of_merging(spark, data, tmp_path,
     assert_same_rows(records(piecemeal), records(at_once))
 
 
+def test_the_merged_table_can_be_scored(spark, data, small_dir, output, history):
+    merge_extracts(spark, data.add("extract_lines", history[0]).path, output)
+    scores = score_subscribers(spark, f"{output}/customers", model_dir=small_dir)
+    assert set(by_key(scores, "customer_id")) == {"left", "stays"}
+
+
 def test_a_stopped_merge_leaves_the_previous_table(spark, data, output, history, monkeypatch):
     before = records(merge_extracts(spark, data.add("extract_lines", history[0]).path, output))
     write_table = extracts.write_table
@@ -141,5 +149,5 @@ def test_a_stopped_merge_leaves_the_previous_table(spark, data, output, history,
     monkeypatch.setattr(extracts, "write_table", stop_after_writing)
     with pytest.raises(InterruptedError):
         merge_extracts(spark, data.add("extract_lines", history[1]).path, output)
-    stored = spark.read.parquet(str(published(spark, f"{output}/customers")))
+    stored = read_as_stored(spark, f"{output}/customers", "subscribers")
     assert_same_rows(records(stored.drop("delivered_at", "line_id")), before)
