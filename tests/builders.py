@@ -42,7 +42,9 @@ class DataFolder:
     def add_arrow(self, name, table):
         folder = self.root / f"{name}.parquet"
         folder.mkdir(exist_ok=True)
-        pq.write_table(table, folder / f"part-{next(_ids):08d}.parquet")
+        # Written aside first, so that a running stream never sees half a file.
+        pq.write_table(table, self.root / "arriving")
+        (self.root / "arriving").rename(folder / f"part-{next(_ids):08d}.parquet")
         return self
 
     def copy(self, source, *names):

@@ -1,9 +1,13 @@
 """Streams give the batch answer whatever the batches, delays, repeats and restarts."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from holdfast.functions.times import DAY
+from holdfast.operators.telemetry import COUNTER_LABELS
 from holdfast.streaming import runner
 from holdfast.streaming.drift import drift_rates_stream, psi_daily_stream
 from holdfast.streaming.service import request_counters_stream, status_ratios_stream
@@ -44,3 +48,22 @@ def test_a_maximum_delay_ignores_later_rows(spark, data, output):
         data.add("access_log", arrived)
         counters = request_counters_stream(spark, data.path, output, max_delay="1 day")
     assert counters.first().request_count == 3
+
+
+def test_a_running_stream_can_be_read_as_files_arrive(spark, data, output):
+    data.add("access_log", [call()])
+    table = runner.ResultTable(spark, output, COUNTER_LABELS)
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        job = pool.submit(request_counters_stream, spark, data.path, output, interval="1 second")
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for expected in (1, 2):
+                query.processAllAvailable()
+                assert table.read().first().request_count == expected
+                data.add("access_log", [call()])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert job.result().first().request_count == 3

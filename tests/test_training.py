@@ -105,7 +105,8 @@ def test_a_trained_model_is_good_and_can_be_recovered(
     assert card["sections"]["primary_metrics"]["roc_auc"] == pytest.approx(figures.roc_auc)
     assert all(read_csv(folder / name) for name in reports)
     entries = by_key(experiments.run_details(spark, registry, card["run_id"]), "entry_name")
-    assert entries["cv_roc_auc_mean"].metric_value >= 0.78
+    fold_areas = [entries[f"cv_roc_auc_fold_{fold}"].metric_value for fold in range(5)]
+    assert pytest.approx(np.mean(fold_areas)) == entries["cv_roc_auc_mean"].metric_value >= 0.78
     assert entries["dataset_version"].param_value == card["dataset_version"]
 
     test = split_for_training(population(read_table(spark, sample_dir, "subscribers"))).test
