@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.execution import small_table
@@ -40,6 +40,15 @@ class Baseline:
         """The features that can be checked, in code point order."""
         return sorted([*self.ranges, *self.categories])
 
+    def category_table(self, spark: SparkSession) -> DataFrame:
+        """How many rows ``trained`` on each value. Its size is checked when a baseline loads."""
+        counts = [
+            (feature, value, count)
+            for feature, values in self.categories.items()
+            for value, count in values.items()
+        ]
+        return small_table(spark, counts, "feature string, value string, trained bigint")
+
     def sql_has_drifted(self, feature: str) -> str:
         """Whether a feature's column holds a value unlike any in training; never null."""
         if feature in self.categories:

@@ -13,9 +13,10 @@ depends on everything before it, yet no replica is walked through in one task:
 4. The level at which a step starts names its window.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.execution import materialize
@@ -23,7 +24,7 @@ from holdfast.functions.grades import drift_status
 from holdfast.functions.statistics import sql_array_stability_index
 from holdfast.operators.baseline import Baseline
 from holdfast.operators.ordering import numbered
-from holdfast.operators.reshaping import feature_values
+from holdfast.operators.reshaping import stacked
 from holdfast.schema import MEASURES
 from holdfast.session import shuffle_width
 
@@ -32,11 +33,11 @@ STEP_REQUESTS = 50
 STEPS_PER_STRETCH = 512
 
 BUFFER_KEY = ("replica_name", "feature")
+_STEP_KEY = [*BUFFER_KEY, "step_no"]
 
-# The level after a step whose ``move`` is a number of readings, or a stretch's table of gains.
-_NEXT_CLOSE = f"({{level}} div {WINDOW_VALUES} + 1) * {WINDOW_VALUES}"
-_ADD_READINGS = f"least({{level}} + step.move, {_NEXT_CLOSE})"
-_APPLY_TABLE = f"{{level}} + step.move[int({{level}} % {WINDOW_VALUES})]"
+# A resumed buffer opens with two extra steps: one raises its level by the windows that it has
+# closed, and the next puts back the readings that it held.
+_CLOSED_STEP, _HELD_STEP = -1, 0
 
 
 class Progress(NamedTuple):
@@ -99,51 +100,67 @@ def _fill_windows(steps: DataFrame, buffers: DataFrame | None = None) -> DataFra
         "element_at(requests, -1).received_at AS ended_at",
         *[f"array_compact(requests.{name}) AS {name}" for name in MEASURES],
     )
-    moves = feature_values(
-        complete, MEASURES, "array<double>", ["replica_name", "step_no", "ended_at"]
-    ).where("size(value) > 0")
+    arrivals = stacked(complete, MEASURES, "array<double>", ["replica_name", "step_no", "ended_at"])
+    arrivals = arrivals.where("size(value) > 0")
     if buffers is not None:
-        opening = buffers.selectExpr(*BUFFER_KEY, "0L AS step_no", "readings AS value")
-        moves = moves.unionByName(opening, allowMissingColumns=True)
+        held = buffers.selectExpr(*BUFFER_KEY, f"{_HELD_STEP} AS step_no", "readings AS value")
+        arrivals = arrivals.unionByName(held, allowMissingColumns=True)
+
+    moves = arrivals.selectExpr(*_STEP_KEY, "size(value) AS move")
+    if buffers is not None:
+        closed = (f"{_CLOSED_STEP} AS step_no", f"closed_windows * {WINDOW_VALUES} AS move")
+        moves = moves.unionByName(buffers.selectExpr(*BUFFER_KEY, *closed))
 
     last_step = steps.agg(F.max("step_no")).first()[0] or 0
-    sizes = moves.selectExpr(*BUFFER_KEY, "step_no", "size(value) AS move")
-    windows = (
-        moves.join(_starting_levels(sizes, _ADD_READINGS, last_step), [*BUFFER_KEY, "step_no"])
+    return (
+        arrivals.join(_starting_levels(moves, _add_readings, last_step), _STEP_KEY)
         .groupBy(*BUFFER_KEY, F.expr(f"level div {WINDOW_VALUES} + 1 AS window_no"))
         .agg(
             F.max_by("ended_at", "step_no").alias("closed_at"),
             F.expr("flatten(sort_array(collect_list(struct(step_no, value))).value) AS readings"),
         )
     )
-    if buffers is None:
-        return windows
-    resumed = windows.join(buffers.drop("readings"), list(BUFFER_KEY), "left")
-    window_no = F.expr("window_no + coalesce(closed_windows, 0)")
-    return resumed.withColumn("window_no", window_no).drop("closed_windows")
-
-
-def _starting_levels(steps: DataFrame, advance: str, last_step: int) -> DataFrame:
-    """The ``level`` before each step, where ``advance`` is SQL for the level after it."""
-    stretches = steps.groupBy(*BUFFER_KEY, F.expr(f"step_no div {STEPS_PER_STRETCH} AS stretch_no"))
-    stretches = stretches.agg(F.expr("sort_array(collect_list(struct(step_no, move))) AS steps"))
-    stretches = stretches.withColumnRenamed("stretch_no", "step_no")
+
+
+def _add_readings(level: Column, step: Column) -> Column:
+    """The level after a step whose ``move`` is a number of readings."""
+    raised, next_close = level + step["move"], level - level % WINDOW_VALUES + WINDOW_VALUES
+    return F.when(step["step_no"] == _CLOSED_STEP, raised).otherwise(F.least(raised, next_close))
+
+
+def _apply_table(level: Column, step: Column) -> Column:
+    """The level after a stretch, whose ``move`` lists its gain for each number of readings held."""
+    return level + F.get(step["move"], level % WINDOW_VALUES)
+
+
+def _starting_levels(
+    moves: DataFrame, advance: Callable[[Column, Column], Column], last_step: int
+) -> DataFrame:
+    """The ``level`` before each step, where ``advance`` gives the level after one."""
+    stretches = (
+        moves.groupBy(*BUFFER_KEY, F.expr(f"step_no div {STEPS_PER_STRETCH} AS stretch_no"))
+        .agg(F.expr("sort_array(collect_list(struct(step_no, move))) AS steps"))
+        .withColumnRenamed("stretch_no", "step_no")
+    )
     if last_step < STEPS_PER_STRETCH:
         stretches = stretches.withColumn("level", F.expr("0L"))
     else:
         # Stretches are few bytes but much work, so they are dealt out by number and not by size.
-        width = shuffle_width(steps.sparkSession)
-        stretches = materialize(stretches.repartition(width, *BUFFER_KEY, "step_no"))
-        table = f"""transform(sequence(0L, {WINDOW_VALUES - 1}L), held ->
-            aggregate(steps, held, (level, step) -> {advance.format(level="level")}) - held)"""
-        tabulated = stretches.selectExpr(*BUFFER_KEY, "step_no", f"{table} AS move")
-        levels = _starting_levels(tabulated, _APPLY_TABLE, last_step // STEPS_PER_STRETCH)
-        stretches = stretches.join(levels, [*BUFFER_KEY, "step_no"])
-    walk = f"""aggregate(slice(steps, 1, size(steps) - 1), array(level), (seen, step) ->
-        array_append(seen, {advance.format(level="element_at(seen, -1)")}))"""
-    return stretches.selectExpr(
-        *BUFFER_KEY, f"inline(arrays_zip(steps.step_no, {walk})) AS (step_no, level)"
+        width = shuffle_width(moves.sparkSession)
+        stretches = materialize(stretches.repartition(width, *_STEP_KEY))
+        any_held = F.expr(f"sequence(0L, {WINDOW_VALUES - 1}L)")
+        gains = F.transform(any_held, lambda held: F.aggregate("steps", held, advance) - held)
+        tables = stretches.select(*_STEP_KEY, gains.alias("move"))
+        levels = _starting_levels(tables, _apply_table, last_step // STEPS_PER_STRETCH)
+        stretches = stretches.join(levels, _STEP_KEY)
+
+    walked = F.aggregate(
+        F.expr("slice(steps, 1, size(steps) - 1)"),
+        F.array("level"),
+        lambda seen, step: F.array_append(seen, advance(F.element_at(seen, -1), step)),
     )
+    each_step = F.inline(F.arrays_zip("steps.step_no", walked)).alias("step_no", "level")
+    return stretches.select(*BUFFER_KEY, each_step)
 
 
 def _scored(windows: DataFrame, baseline: Baseline) -> DataFrame:

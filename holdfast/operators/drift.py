@@ -8,26 +8,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.execution import materialize, small_table
+from holdfast.execution import materialize
 from holdfast.functions.grades import drift_status
 from holdfast.functions.nested import names_where, record
 from holdfast.functions.numbers import bin_number, equal_width_edges
-from holdfast.functions.statistics import (
-    chi_square_tail,
-    kolmogorov_tail,
-    sql_stability_term,
-    stability_index,
-)
+from holdfast.functions.statistics import sql_stability_term, stability_index
 from holdfast.operators.baseline import BASELINE_BINS, Baseline
-from holdfast.operators.ordering import running_counts
 from holdfast.operators.profiling import summarize_columns
 from holdfast.operators.quantiles import MEDIAN, summarize_values
 from holdfast.operators.reshaping import feature_values
 from holdfast.schema import MEASURES
 
-SIGNIFICANCE = 0.05
-_LEAST_P_VALUE = 1e-9
-
 
 def with_drift_counts(readings: DataFrame, baseline: Baseline) -> DataFrame:
     """Add how many features of each request were checked, and how many of those drifted."""
@@ -79,17 +70,6 @@ def feature_checks(baseline: Baseline) -> Column:
     return F.expr(f"array({counts})")
 
 
-def _known_categories(readings: DataFrame, baseline: Baseline) -> DataFrame:
-    """The baseline's value counts, to broadcast. Their number is checked when they are loaded."""
-    counts = [
-        (feature, value, count, sum(values.values()))
-        for feature, values in baseline.categories.items()
-        for value, count in values.items()
-    ]
-    schema = "feature string, value string, trained bigint, trained_total bigint"
-    return F.broadcast(small_table(readings.sparkSession, counts, schema))
-
-
 def find_unseen_categories(readings: DataFrame, baseline: Baseline) -> DataFrame:
     """Each value that training never saw, with how often and when it was sent."""
     values = feature_values(readings, baseline.categories, "string", ["received_at"])
@@ -101,8 +81,9 @@ def find_unseen_categories(readings: DataFrame, baseline: Baseline) -> DataFrame
         )
     )
     per_feature = counts.groupBy("feature").agg(F.sum("request_count").alias("feature_count"))
+    known = baseline.category_table(readings.sparkSession)
     return (
-        counts.join(_known_categories(readings, baseline), ["feature", "value"], "anti")
+        counts.join(F.broadcast(known), ["feature", "value"], "anti")
         .join(F.broadcast(per_feature), "feature")
         .selectExpr(
             "feature",
@@ -164,79 +145,6 @@ def split_stability(train: DataFrame, test: DataFrame) -> float:
     return max(sides.withColumns(bins).selectExpr(*map(index, MEASURES)).first())
 
 
-def _with_significance(tests: DataFrame, p_value: Column) -> DataFrame:
-    floored = tests.withColumn("p_value", F.greatest(p_value, F.lit(_LEAST_P_VALUE)))
-    return floored.withColumn("has_drift", F.col("p_value") < SIGNIFICANCE)
-
-
-def kolmogorov_smirnov(training: DataFrame, readings: DataFrame) -> DataFrame:
-    """The exact two-sample distance between training rows and requests for each measure."""
-    both = training.select(*MEASURES, F.lit(True).alias("is_training")).unionByName(
-        readings.select(*MEASURES, F.lit(False).alias("is_training"))
-    )
-    steps = running_counts(
-        feature_values(both, MEASURES, "double", ["is_training"]),
-        ["feature"],
-        "value",
-        trained=F.expr("count_if(is_training)"),
-        sent=F.expr("count_if(NOT is_training)"),
-    )
-    gap = "abs(try_divide(trained_through, trained_total) - try_divide(sent_through, sent_total))"
-    distances = steps.groupBy("feature").agg(
-        F.sum("trained").alias("training_count"),
-        F.sum("sent").alias("request_count"),
-        F.expr(f"max({gap}) AS ks_statistic"),
-    )
-    size = "double(training_count) * request_count / (training_count + request_count)"
-    p_value = kolmogorov_tail(F.expr(f"ks_statistic * sqrt({size})"))
-    return _with_significance(distances.where("ks_statistic IS NOT NULL"), p_value)
-
-
-def chi_square(readings: DataFrame, baseline: Baseline, by: Sequence[str]) -> DataFrame:
-    """Pearson's test, per group and categorical feature, of its counts against the baseline's.
-
-    A category that only one side has adds a term proportional to its count. Such categories are
-    therefore pooled, and a flood of new values never has to be gathered in one place.
-    """
-    trained = Baseline(
-        categories={
-            feature: {value: count for value, count in counts.items() if count > 0}
-            for feature, counts in baseline.categories.items()
-        }
-    )
-    known = _known_categories(readings, trained)
-    per_feature = known.groupBy("feature", "trained_total").agg(F.count("*").alias("known_values"))
-    tables = (
-        feature_values(readings, trained.categories, "string", by)
-        .groupBy(*by, "feature", "value")
-        .agg(F.count("*").alias("sent"))
-        .join(known.drop("trained_total"), ["feature", "value"], "left")
-        .groupBy(*by, "feature")
-        .agg(
-            F.sum("sent").alias("value_count"),
-            F.expr("collect_list(struct(trained, sent)) FILTER (WHERE trained > 0) AS shared"),
-            F.expr("coalesce(sum(trained), 0) AS trained_shared"),
-            F.expr("count_if(trained IS NULL) AS unseen_values"),
-            F.expr("sum(if(trained IS NULL, sent, 0)) AS sent_unseen"),
-        )
-        .join(F.broadcast(per_feature), "feature")
-        .withColumn("odds", F.expr("value_count / trained_total"))
-    )
-    statistic = """
-        aggregate(shared, 0D, (total, cell) ->
-            total + pow(cell.trained * odds - cell.sent, 2) / (odds * (cell.trained + cell.sent)))
-        + (trained_total - trained_shared) * odds
-        + sent_unseen / odds"""
-    tests = tables.selectExpr(
-        *by,
-        "feature",
-        "value_count",
-        f"if(known_values + unseen_values > 1, {statistic}, 0D) AS chi2_statistic",
-        "int(known_values + unseen_values - 1) AS degrees_freedom",
-    )
-    return _with_significance(tests, chi_square_tail("chi2_statistic", "degrees_freedom"))
-
-
 def measure_statistics(readings: DataFrame, by: Sequence[str]) -> DataFrame:
     """Count, mean, exact median and sample deviation of each measure per group."""
     group = [*by, "feature"]

@@ -85,9 +85,10 @@ def quality_metrics(
     errors = "sum(churners * pow(1 - score, 2) + stayers * pow(score, 2))"
     mean_error = F.expr(f"try_divide({errors}, {known})")
     gap = _sql_calibration_gap("score", "churners - (churners + stayers) * score")
-    counts = {"row_count": "members", "tn": "stayers - fp", "fn": "churners - tp"}
+    cells = {"tn": "stayers - fp", "fp": "fp", "fn": "churners - tp", "tp": "tp"}
     totals = steps.groupBy(*by).agg(
-        *[F.expr(f"coalesce(sum({counts.get(n, n)}), 0) AS {n}") for n in ("row_count", *OUTCOMES)],
+        F.expr("coalesce(sum(members), 0) AS row_count"),
+        *[F.expr(f"coalesce(sum({count}), 0) AS {name}") for name, count in cells.items()],
         F.coalesce(roc_area(), F.lit(0.0)).alias("roc_auc"),
         F.coalesce(average_precision(), F.lit(0.0)).alias("pr_auc"),
         F.when(has_both_classes(), mean_error).otherwise(_UNINFORMED_BRIER).alias("brier_score"),

@@ -9,19 +9,19 @@ from functools import reduce
 from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.execution import materialize
-from holdfast.functions.literals import sql_double
+from holdfast.functions.nested import record
 from holdfast.operators.joins import look_up
 from holdfast.operators.ordering import accumulate, numbered
 
 PAGE_ROWS = 100_000
 
 _UNWALKED = """struct(
-    0L AS steps, double(NULL) AS mark, 0 AS stale, bigint(NULL) AS last_step,
-    double(NULL) AS best_loss, bigint(NULL) AS best_step)"""
+    0L AS steps, double('inf') AS mark, 0 AS stale, bigint(NULL) AS last_step,
+    double('inf') AS best_loss, bigint(NULL) AS best_step)"""
 
 
 def replay_early_stopping(curves: DataFrame, patience: int, min_delta: float) -> DataFrame:
@@ -30,17 +30,21 @@ def replay_early_stopping(curves: DataFrame, patience: int, min_delta: float) ->
     A step improves if it beats the last improving value, the mark, by more than ``min_delta``.
     Training stops at the ``patience``-th step in a row that does not.
     """
-    improves = f"""(step.metric_value IS NOT NULL AND
-        (so_far.mark IS NULL OR step.metric_value < so_far.mark - {sql_double(min_delta)}))"""
-    is_best = "step.metric_value < coalesce(so_far.best_loss, double('inf'))"
-    walk_page = f"""aggregate(page, walk, (so_far, step) -> if(so_far.stale >= {patience}, so_far,
-        struct(
-            so_far.steps + 1 AS steps,
-            if({improves}, step.metric_value, so_far.mark) AS mark,
-            if({improves}, 0, so_far.stale + 1) AS stale,
-            step.step_no AS last_step,
-            if({is_best}, step.metric_value, so_far.best_loss) AS best_loss,
-            if({is_best}, step.step_no, so_far.best_step) AS best_step)))"""
+
+    def take(walk: Column, step: Column) -> Column:
+        loss, step_no = step["metric_value"], step["step_no"]
+        improves, is_best = loss < walk["mark"] - min_delta, loss < walk["best_loss"]
+        walked_on = record(
+            steps=walk["steps"] + 1,
+            mark=F.when(improves, loss).otherwise(walk["mark"]),
+            stale=F.when(improves, 0).otherwise(walk["stale"] + 1),
+            last_step=step_no,
+            best_loss=F.when(is_best, loss).otherwise(walk["best_loss"]),
+            best_step=F.when(is_best, step_no).otherwise(walk["best_step"]),
+        )
+        return F.when(walk["stale"] < patience, walked_on).otherwise(walk)
+
+    walk_page = F.aggregate("page", "walk", take).alias("walk")
     goes_on = f"walk.stale < {patience} AND walk.steps < group_rows"
 
     steps = numbered(curves, ["run_id"], ["step_no"])
@@ -55,7 +59,7 @@ def replay_early_stopping(curves: DataFrame, patience: int, min_delta: float) ->
             pages = pages.withColumn("walk", F.expr(_UNWALKED))
         else:
             pages = pages.join(unsettled, ["run_id", "group_rows"])
-        walked = materialize(pages.selectExpr("run_id", "group_rows", f"{walk_page} AS walk"))
+        walked = materialize(pages.select("run_id", "group_rows", walk_page))
         settled.append(walked.where(f"NOT ({goes_on})"))
         unsettled = walked.where(goes_on)
         if unsettled.isEmpty():
@@ -66,7 +70,7 @@ def replay_early_stopping(curves: DataFrame, patience: int, min_delta: float) ->
         f"if(walk.stale >= {patience}, walk.last_step, NULL) AS stop_step",
         "group_rows - walk.steps AS saved_steps",
         "walk.best_step",
-        "walk.best_loss AS best_val_loss",
+        "if(walk.best_step IS NULL, NULL, walk.best_loss) AS best_val_loss",
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from holdfast.execution import materialize
 from holdfast.functions.grades import PSI_DECIMALS
 from holdfast.functions.times import floor_seconds, utc_day, utc_midnight
-from holdfast.operators import alerts, drift
+from holdfast.operators import alerts, drift, significance
 from holdfast.operators.baseline import feature_distributions
 from holdfast.operators.cleaning import clean_customers
 from holdfast.operators.count_windows import BUFFER_KEY, closed_windows
@@ -100,13 +100,13 @@ def psi_daily(spark: SparkSession, data_dir: str, baseline_dir: str | None = Non
 def ks_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether requests' measures are distributed like those of the clean customers."""
     training = clean_customers(read_table(spark, data_dir, "subscribers"))
-    return drift.kolmogorov_smirnov(training, _readings(spark, data_dir, MEASURES))
+    return significance.kolmogorov_smirnov(training, _readings(spark, data_dir, MEASURES))
 
 
 def chi2_drift(spark: SparkSession, data_dir: str, baseline_dir: str | None = None) -> DataFrame:
     """Test each day whether requests' categories are distributed as in the baseline."""
     baseline = load_baseline(spark, baseline_dir or data_dir)
-    return drift.chi_square(_readings(spark, data_dir), baseline, ["request_date"])
+    return significance.chi_square(_readings(spark, data_dir), baseline, ["request_date"])
 
 
 def daily_feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
