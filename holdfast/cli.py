@@ -21,6 +21,18 @@ from holdfast.sources.sinks import write_table
 
 _SHOWN_ROWS = 20
 
+# What the parameters that many jobs share are for.
+_HELP = {
+    "data_dir": "the folder that holds the input tables",
+    "output": "where the job publishes its versions",
+    "csv_folder": "a folder of delivered CSV files to read instead of the extract_lines table",
+    "model_dir": "a saved or promoted model to use instead of the one in the data folder",
+    "baseline_dir": "a published drift baseline to use instead of the one in the data folder",
+    "registry_dir": "where runs are recorded, instead of under the output",
+    "interval": "keep running, and look for new files this often, such as '1 minute'",
+    "max_delay": "ignore rows later than this and release older state, such as '3 days'",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser whose result holds the ``job``, the rows to ``show`` and the job's arguments."""
@@ -33,7 +45,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--show", type=int, default=_SHOWN_ROWS, help="result rows to print")
         command.add_argument("--save", help="a new folder for the whole result, as Parquet")
         _, location, *parameters = inspect.signature(job).parameters.values()
-        command.add_argument(location.name)
+        command.add_argument(location.name, help=_HELP[location.name])
         for parameter in parameters:
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
     return parser
@@ -49,7 +61,9 @@ def _option(parameter: inspect.Parameter) -> dict:
         return option | {"type": lambda text: kind(**json.loads(text)), "help": fields}
     if get_origin(kind) is Sequence:
         return option | {"nargs": "+"}
-    return option if parameter.default is None else option | {"help": "default: %(default)s"}
+    if parameter.default is None:
+        return option | {"help": _HELP.get(parameter.name)}
+    return option | {"help": "default: %(default)s"}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

@@ -103,7 +103,10 @@ def latency_bucket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latency_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each replica's daily prediction latency percentiles and check the targets."""
+    """Estimate each replica's daily prediction latency percentiles and check the targets.
+
+    Each estimate is a real latency whose rank is within 0.1% of the exact one.
+    """
     replica_day = ("log_date", "replica_name")
     condition = f"http_method = 'POST' AND {IS_TIMED_PREDICT_CALL}"
     calls = _calls(spark, data_dir, condition, *replica_day, "latency_ms")

@@ -75,7 +75,10 @@ def train_logistic(
     experiment: str = LOGISTIC_EXPERIMENT,
     seed: int = SEED,
 ) -> DataFrame:
-    """Cross-validate and train the class-balanced logistic model, and score its test customers."""
+    """Cross-validate and train the class-balanced logistic model, and score its test customers.
+
+    Balancing catches more churners at the usual threshold, but its probabilities overstate churn.
+    """
     run = Run(experiment, "logistic", {"model_type": "logistic", "max_iter": MAX_ITERATIONS})
     with training_job(spark, [run], output, registry_dir) as job:
         raw = read_as_stored(spark, data_dir, "subscribers")
