@@ -2,8 +2,10 @@
 
 import operator
 import tempfile
-from collections.abc import Callable, Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -15,11 +17,14 @@ from pyspark.sql.types import StructType
 
 from holdfast import files
 from holdfast.errors import DataError, HoldfastError
+from holdfast.session import temporary_settings
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
+Stage = Callable[..., DataFrame]
 
 _CONCURRENT_JOBS = 6
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,9 +53,29 @@ def materialize(rows: DataFrame) -> DataFrame:
 def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like :func:`materialize`, but as Parquet, for wide tables that later steps read in part."""
     spark = rows.sparkSession
-    path = f"{files.new_scratch_folder(spark, shared_folder(spark))}/rows"
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stage_in(files.new_scratch_folder(spark, shared_folder(spark)), rows, partition_by)
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Stage]:
+    """Give a :func:`stage` function whose copies are released when the block ends.
+
+    The shuffle files behind a copy go as soon as it is written. What is to outlive the block must
+    be written or staged outside it first.
+    """
+
+    def stage_briefly(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        with temporary_settings(spark, _DROP_SHUFFLE_FILES):
+            return _stage_in(folder, rows, partition_by)
+
+    with files.scratch_folder(spark, shared_folder(spark)) as folder:
+        yield stage_briefly
+
+
+def _stage_in(folder: str, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    path = f"{folder}/rows-{uuid.uuid4().hex}"
+    rows.write.partitionBy(*partition_by).parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:

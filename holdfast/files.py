@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -58,12 +60,29 @@ def new_scratch_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a name of its own under ``parent``, to go when the block ends."""
+    folder = new_scratch_folder(spark, parent)
+    try:
+        yield folder
+    finally:
+        system, located = _locate(spark, folder)
+        system.delete(located, True)
+        system.cancelDeleteOnExit(located)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a new UTF-8 file. An existing one is never replaced."""
+    """Write a new UTF-8 file."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a new file. An existing one is never replaced."""
     system, located = _locate(spark, path)
     stream = system.create(located, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 

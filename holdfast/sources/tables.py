@@ -60,7 +60,7 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def _existing_path(spark: SparkSession, data_dir: str, name: str) -> str:
+def existing_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """A table's path in a folder or, if that is a job's output, in its newest version."""
     if not files.exists(spark, table_path(data_dir, name)):
         data_dir = current_folder(spark, data_dir)
@@ -71,7 +71,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table by its declared schema."""
     if csv_path := _customer_csv(spark, data_dir, name):
         return read_customer_csv(spark, csv_path)
-    path = _existing_path(spark, data_dir, name)
+    path = existing_path(spark, data_dir, name)
     return _dealt_out(spark.read.schema(SCHEMAS[name]).parquet(path), name, path)
 
 
@@ -79,7 +79,7 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with the columns and types that its files really have, for jobs that check them."""
     if csv_path := _customer_csv(spark, data_dir, name):
         return read_customer_csv(spark, csv_path)
-    return spark.read.parquet(_existing_path(spark, data_dir, name))
+    return spark.read.parquet(existing_path(spark, data_dir, name))
 
 
 def _customer_csv(spark: SparkSession, data_dir: str, name: str) -> str | None:
@@ -104,16 +104,18 @@ def read_customer_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream of its files, by its declared schema."""
-    path = _existing_path(spark, data_dir, name)
+    path = existing_path(spark, data_dir, name)
     # The file source refuses the path of a single file, but takes a pattern that matches it.
     pattern = re.sub(r"([*?\[\]{}\\])", r"\\\1", path[:-1]) + f"[{path[-1]}]"
     return _dealt_out(spark.readStream.schema(SCHEMAS[name]).parquet(pattern), name, path)
 
 
 def _dealt_out(rows: DataFrame, name: str, path: str) -> DataFrame:
+    return spread_small_table(rows, path) if name in _RAW_TEXT_TABLES else rows
+
+
+def spread_small_table(rows: DataFrame, path: str) -> DataFrame:
     """Spread raw text, which is slow to parse, over all task slots if its files will not split."""
-    if name not in _RAW_TEXT_TABLES:
-        return rows
     slots = rows.sparkSession.sparkContext.defaultParallelism
     size = files.size_in_bytes(rows.sparkSession, path)
     return rows.repartition(slots) if _TINY_BYTES < size < slots * _SPLIT_BYTES else rows

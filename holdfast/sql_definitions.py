@@ -4,15 +4,16 @@ A job's statement lies beside its code as ``sql/<job>.sql`` and reads the input
 A first line ``-- uses: a, b`` names views from ``plans/sql/views`` that it builds on.
 """
 
+import inspect
 from collections.abc import Callable
 from importlib import resources
-from importlib.resources.abc import Traversable
+from pathlib import Path
 
 _USES = "-- uses:"
 
 
-def _file_of(job: Callable) -> Traversable:
-    return resources.files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+def _file_of(job: Callable) -> Path:
+    return Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
 
 
 def has_sql(job: Callable) -> bool:
