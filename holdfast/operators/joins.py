@@ -1,29 +1,66 @@
 """Looking rows up when a few keys hold a large share of them."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.session import shuffle_width
 
+BROADCAST_BYTES = 64 * 1024 * 1024
+_ROW_OVERHEAD_BYTES = 256
+
 # Several salts per partition even out the partitions that salts happen to share.
 _SALTS_PER_PARTITION = 8
 _MAX_SALTS = 1024
 _MAX_HOT_KEYS = 4096
 
 
-def look_up(facts: DataFrame, dimension: DataFrame, key: str, spread_by: str) -> DataFrame:
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether every task can hold a copy of a stored table."""
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """A stored table, marked for broadcast only if it :func:`fits_broadcast`."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
+def attach(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    spread_by: Column | str,
+    frequent: Sequence | None = None,
+) -> DataFrame:
+    """Like :func:`look_up`, but ``facts`` stay where they are if the stored dimension is small."""
+    if fits_broadcast(dimension):
+        return facts.join(F.broadcast(dimension), key, "left")
+    return look_up(facts, dimension, key, spread_by, frequent)
+
+
+def look_up(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    spread_by: Column | str,
+    frequent: Sequence | None = None,
+) -> DataFrame:
     """Left-join ``dimension``, which has one row per ``key``, to ``facts``.
 
     Neither side need be small. Keys that would overfill a shuffle partition are found with a
     fixed-size sketch; their facts are salted by the column ``spread_by`` and their dimension rows
     copied once per salt. Adaptive execution cannot split such a join by itself when the
-    dimension comes straight from an aggregate, though it still broadcasts a small one.
+    dimension comes straight from an aggregate, though it still broadcasts a small one. A stream
+    cannot be sketched, so its caller names the ``frequent`` keys.
     """
     width = shuffle_width(facts.sparkSession)
     salts = min(_SALTS_PER_PARTITION * width, _MAX_SALTS)
     support = 1 / min(2 * width, _MAX_HOT_KEYS)
-    frequent = facts.where(F.isnotnull(key)).stat.freqItems([key], support).first()[0]
-    is_hot = F.col(key).isin(frequent)
+    if frequent is None:
+        frequent = facts.where(F.isnotnull(key)).stat.freqItems([key], support).first()[0]
+    is_hot = F.col(key).isin(list(frequent))
 
     salt = F.when(F.isnull(key) | is_hot, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
     copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))

@@ -1,9 +1,9 @@
 """Ranks, running totals and first or last rows for groups of any size.
 
-A window partitioned by a group sorts that whole group in one task. Here the sort order is first
-cut into ranges of similar size at sampled cut points. Windows then run inside each range, which
-starts from the total of the ranges before it. The cut points only spread the work: results do
-not depend on them.
+A window partitioned by a group sorts that whole group in one task. Here the groups are laid end
+to end, each in its order, and cut into ranges of similar size at sampled cut points. Windows then
+run inside each range, which starts from the total of the ranges before it. The cut points only
+spread the work, over one huge group as well as over many small ones: results do not depend on them.
 """
 
 import json
@@ -25,6 +25,7 @@ _MAX_RANGES = 20_000
 _SAMPLES_PER_RANGE = 100
 _MAX_SAMPLES = 400_000
 
+_GROUP = "_group"
 _RANGE = "_range"
 _IS_CARRY = "_is_carry"
 
@@ -42,8 +43,9 @@ def accumulate(
     ``order`` columns hold non-null numbers or text, rise, and are unique within a group.
     """
     rows = materialize(rows.withColumn(_RANGE, F.lit(0)))
-    if cuts := _cut_points(rows.select(*order)):
-        ranged = _with_range_numbers(rows, order, cuts)
+    keyed, key = rows.withColumn(_GROUP, F.xxhash64(F.lit(SEED), *by)), [_GROUP, *order]
+    if cuts := _cut_points(keyed.select(*key)):
+        ranged = _with_range_numbers(keyed, key, cuts).drop(_GROUP)
         carries = _carried(ranged, by, amounts, combine)
         ranged = ranged.unionByName(carries, allowMissingColumns=True)
         ranged = ranged.repartitionById(len(cuts) + 1, _RANGE)

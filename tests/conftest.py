@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from holdfast.learning import passes
-from holdfast.operators import count_windows, extracts, ordering, run_replays, splitting
+from holdfast.operators import count_windows, extracts, joins, ordering, run_replays, splitting
 from holdfast.session import build_session
 from tests.builders import DataFolder
 
@@ -65,3 +65,4 @@ def tiny_limits(monkeypatch):
     monkeypatch.setattr(extracts, "LINES_PER_CHUNK", 4)
     monkeypatch.setattr(splitting, "COPIES_PER_CHUNK", 3)
     monkeypatch.setattr(passes, "FAN_IN", 2)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)

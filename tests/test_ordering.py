@@ -72,6 +72,15 @@ def test_one_group_with_heavy_ties_is_shared_by_all_tasks(tiny_limits, table):
     assert largest_share(ranked.where("position > 0")) < 0.2
 
 
+@pytest.mark.parametrize("steps", [2, 4000], ids=["many short runs", "one long run"])
+def test_groups_that_share_their_order_values_are_spread_evenly(spark, tiny_limits, steps):
+    curves = spark.range(4000).selectExpr(f"id div {steps} AS run_no", f"id % {steps} AS step_no")
+    ranked = ordering.numbered(curves, ["run_no"], ["step_no"])
+    right = ranked.where(f"position = step_no + 1 AND group_rows = {steps}")
+    assert right.count() == 4000
+    assert largest_share(right) < 0.2
+
+
 def test_the_first_and_last_row_of_each_key(table, entries):
     hot = sorted(entry for entry in entries if entry[0] == "hot")
     for pick, expected in ((ordering.first_per_key, hot[0]), (ordering.last_per_key, hot[-1])):
