@@ -1,6 +1,6 @@
 """Strict reading of JSON objects."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
 }
+_STRING_OR_OTHER = r'"(?:[^"\\]++|\\.)*+"|[^"]++'
 
 
 def json_fields(text: Column, names: Iterable[str], as_type: str) -> Column:
@@ -31,5 +32,34 @@ def json_fields(text: Column, names: Iterable[str], as_type: str) -> Column:
         is_sealed = F.get(parsed["pair"], 1)["_seal"] == seal
         return F.when(parsed["damage"].isNull() & is_sealed, F.get(parsed["pair"], 0))
 
-    # Passing the result through a lambda lets it be used three times but parsed once.
-    return F.get(F.transform(F.array(F.from_json(wrapped, schema, _STRICT)), unwrapped), 0)
+    return _using(F.from_json(wrapped, schema, _STRICT), unwrapped)
+
+
+def typed_json_fields(text: Column, names: Collection[str]) -> Column:
+    """:func:`json_fields` as variants, even if an object inside a member repeats a key.
+
+    A variant cannot hold such an object. A text that has one is therefore read with every object
+    as a flat array of its keys and values, which keeps the type of all other members.
+    """
+
+    def flattened(part: Column) -> Column:
+        return F.when(part.startswith('"'), part).otherwise(F.translate(part, "{}:", "[],"))
+
+    def last_values(backwards: Column) -> Column:
+        def by_name(keys: Column) -> Column:
+            places = {name: F.array_position(keys, name).cast("int") for name in (*names, "_seal")}
+            return F.struct(*(F.get(backwards, at - 2).alias(name) for name, at in places.items()))
+
+        keys = F.transform(backwards, lambda item, at: F.when(at % 2 == 1, item.try_cast("string")))
+        return _using(keys, by_name)
+
+    parts = F.regexp_extract_all(text, F.lit(_STRING_OR_OTHER), 0)
+    flat = F.from_json(F.array_join(F.transform(parts, flattened), ""), "array<variant>")
+    is_object = json_fields(text, names, "string").isNotNull()
+    slowly = F.when(is_object, _using(F.reverse(flat), last_values))
+    return F.coalesce(json_fields(text, names, "variant"), slowly)
+
+
+def _using(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Pass a value through a lambda, so that it is computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.execution import with_computed_once
-from holdfast.functions.json_text import json_fields
+from holdfast.functions.json_text import json_fields, typed_json_fields
 from holdfast.functions.numbers import is_integer, parse_number
 from holdfast.functions.rules import sql_out_of_range
 from holdfast.schema import FEATURES, INTEGER_RANGES, MEASURES, TEXT_FEATURES
@@ -50,7 +50,7 @@ def check_requests(requests: DataFrame) -> DataFrame:
     A request without problems also has ``customer_id`` and the features as typed columns.
     """
     body, known = F.col("request_body"), F.lit(list(_FIELD_TYPES))
-    parsed = with_computed_once(requests, body=json_fields(body, _FIELD_TYPES, "variant"))
+    parsed = with_computed_once(requests, body=typed_json_fields(body, _FIELD_TYPES))
     # Only bodies that need a closer look get their ``keys`` listed.
     parsed = with_computed_once(parsed, keys=F.when(~_is_plainly_valid(), F.json_object_keys(body)))
 

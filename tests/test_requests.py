@@ -90,6 +90,18 @@ def test_problems_are_those_that_a_strict_parser_finds(spark, requests):
         assert [checked[n] for n in FIELDS] == pytest.approx([members.get(n) for n in FIELDS]), text
 
 
+def test_a_repeated_key_inside_a_value_spoils_only_that_value(spark):
+    repeating, valid = '{"a":1,"a":[{"b":2,"b":3}]}', body(customer_id='{"a:\\', total_charges=None)
+    texts = [valid.replace('"Female"', repeating), f'{{"gender":{repeating},{valid[1:]}']
+    texts += [f'{{"gender":{repeating},"tenure":"gender"}}', f'{{"gender":{repeating}}} junk']
+    odd_bodies = [body(**{name: value}) for name in ("gender", *MEASURES) for value in ODD_VALUES]
+    texts += [f'{{"tenure":{repeating},{text[1:]}' for text in odd_bodies]
+    checked = check_requests(frame(spark, "scoring_requests", map(request, texts)))
+    found = checked.orderBy("request_no").collect()
+    assert [dict(row.problems) for row in found] == list(map(expected_problems, texts))
+    assert (dict(found[0].problems), found[1].customer_id) == ({"gender": "wrong_type"}, '{"a:\\')
+
+
 @pytest.mark.parametrize("features", [FEATURES, MEASURES], ids=["all", "measures"])
 def test_readings_are_those_that_a_lenient_reader_finds(spark, requests, features):
     readings = read_features(frame(spark, "scoring_requests", requests), features)
