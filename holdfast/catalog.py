@@ -4,6 +4,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -11,16 +12,23 @@ from holdfast import plans, streaming
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of ``plans`` and ``streaming`` that takes ``(spark, data_dir)``."""
+    """The jobs of every module of ``plans`` and ``streaming``."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, member in vars(import_module(found.name)).items():
-                is_own = inspect.isfunction(member) and member.__module__ == found.name
-                if is_own and not name.startswith("_") and _takes_data_dir(member):
-                    jobs[name] = member
+            jobs |= jobs_in(import_module(found.name))
     return jobs
 
 
+def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """A module's own public functions that take ``(spark, data_dir)``."""
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__
+        if not name.startswith("_") and _takes_data_dir(member)
+    }
+
+
 def _takes_data_dir(function: Callable) -> bool:
     return list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]

@@ -8,7 +8,8 @@ import inspect
 import json
 import logging
 import sys
-from collections.abc import Sequence
+import traceback
+from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass
 from typing import get_args, get_origin
 
@@ -31,14 +32,15 @@ _HELP = {
     "registry_dir": "where runs are recorded, instead of under the output",
     "interval": "keep running, and look for new files this often, such as '1 minute'",
     "max_delay": "ignore rows later than this and release older state, such as '3 days'",
+    "max_batch_bytes": "take about this many bytes of new files in one batch at most",
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Callable] | None = None) -> argparse.ArgumentParser:
     """A parser whose result holds the ``job``, the rows to ``show`` and the job's arguments."""
     parser = argparse.ArgumentParser(prog="holdfast", description="Churn analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in (*all_jobs().values(), roll_back):
+    for job in jobs or (*all_jobs().values(), roll_back):
         text = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=text.partition("\n")[0], description=text)
         command.set_defaults(job=job)
@@ -66,21 +68,27 @@ def _option(parameter: inspect.Parameter) -> dict:
     return option | {"help": "default: %(default)s"}
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job. The exit code is 3 for unusable input, and a validation's grade from 0 to 3."""
-    options = vars(build_parser().parse_args(arguments))
-    job, shown, saved_to = options.pop("job"), options.pop("show"), options.pop("save")
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[Callable] | None = None) -> int:
+    """Run one job. The exit code is 3 for any failure, and a validation's grade from 0 to 3."""
+    options = vars(build_parser(jobs).parse_args(arguments))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("holdfast").setLevel(logging.INFO)
     try:
-        result = job(build_session(), **options)
+        return _run(**options)
     except HoldfastError as error:
         print(f"holdfast: {error}", file=sys.stderr)
-        return VALIDATION_EXIT_CODES["ERROR"]
+    except Exception:
+        # Python's own exit code for a crash is 1, which a scheduler would read as WARNING.
+        traceback.print_exc()
+    return VALIDATION_EXIT_CODES["ERROR"]
+
+
+def _run(job: Callable, show: int, save: str | None, **options: object) -> int:
+    result = job(build_session(), **options)
     if job is roll_back:
         print(result)
         return 0
-    if saved_to:
-        result = write_table(result, saved_to)
-    result.show(shown, truncate=40)
+    if save:
+        result = write_table(result, save)
+    result.show(show, truncate=40)
     return VALIDATION_EXIT_CODES[result.first().severity] if job is validate_model else 0

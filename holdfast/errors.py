@@ -1,5 +1,11 @@
 """Failures that a user can fix, as opposed to bugs."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
 
 class HoldfastError(Exception):
     """Base class of every error that this library raises on purpose."""
@@ -11,3 +17,13 @@ class MissingInputError(HoldfastError, FileNotFoundError):
 
 class DataError(HoldfastError, ValueError):
     """An input exists but cannot be used as it is."""
+
+
+@contextmanager
+def reading(what: str) -> Iterator[None]:
+    """Turn Spark's failures inside the block, such as on a cut file, into a :class:`DataError`."""
+    try:
+        yield
+    except (Py4JJavaError, PySparkException) as error:
+        cause = str(getattr(error, "java_exception", error)).partition("\n")[0]
+        raise DataError(f"Cannot read {what}: {cause}") from error

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast import files
-from holdfast.errors import HoldfastError
+from holdfast.errors import HoldfastError, reading
 from holdfast.execution import materialize, small_table
 from holdfast.functions.grades import model_severity, predicts_churn
+from holdfast.learning.model import ChurnModel
 from holdfast.operators import scoring
 from holdfast.operators.cleaning import churn_flag, require_columns, trusted_customers
 from holdfast.operators.evaluation import QUALITY_COLUMNS, QUALITY_NAMES, quality_metrics
@@ -35,9 +36,13 @@ def score_subscribers(
 ) -> DataFrame:
     """Score the whole customer base, publishing the scores by risk band and the refused rows."""
     model = load_model(spark, model_dir or data_dir)
-    raw = read_as_stored(spark, data_dir, "subscribers")
+    return publish_scores(read_as_stored(spark, data_dir, "subscribers"), model, output)
+
+
+def publish_scores(raw: DataFrame, model: ChurnModel, output: str | None) -> DataFrame:
+    """Publish a model's scores of raw customers by risk band, and the rows that it refuses."""
     require_columns(raw, ("customer_id", *FEATURES))
-    with publishing(spark, output, "scores") as folder:
+    with publishing(raw.sparkSession, output, "scores") as folder:
         scoring.refused_customers(raw).write.parquet(f"{folder}/refused")
         scores = scoring.score_customers(raw, model.probability())
         return write_table(scores, f"{folder}/scores", partition_by=["risk_band"])
@@ -68,7 +73,8 @@ def validate_model(
     """
     gates = Gates(roc_auc_warning, roc_auc_critical, f1_warning, f1_critical)
     try:
-        result = materialize(_graded(spark, data_dir, model_dir or data_dir, gates))
+        with reading("the labelled customers"):
+            result = materialize(_graded(spark, data_dir, model_dir or data_dir, gates))
         row = result.first()
         report = {
             "status": row.severity,

@@ -1,10 +1,13 @@
 """The command line: options from job signatures, and exit codes."""
 
+import json
+
 import pytest
 
 from holdfast import cli
 from holdfast.catalog import all_jobs
 from holdfast.plans.evaluation import threshold_sweep
+from tests.comparing import published
 
 
 @pytest.fixture
@@ -42,6 +45,19 @@ def test_the_exit_code_of_a_validation_is_its_grade(run, sample_dir, data):
     assert run("validate_model", sample_dir, "--model-dir", data.path) == 3
 
 
+def test_a_cut_model_file_is_graded_as_an_error(spark, run, small_dir, data, output):
+    units = data.copy(small_dir, "model_inputs", "model_units").root / "model_units.parquet"
+    units.write_bytes(units.read_bytes()[:500])
+    assert run("validate_model", small_dir, "--model-dir", data.path, "--output", output) == 3
+    report = json.loads((published(spark, output) / "validation.json").read_text())
+    assert report["status"] == "ERROR"
+    assert "Cannot read the model" in report["error"]
+
+
+def test_a_crash_is_not_mistaken_for_a_warning(run, small_dir, tmp_path):
+    assert run("target_balance", small_dir, "--save", str(tmp_path)) == 3
+
+
 def test_a_flag_reaches_its_job(run, small_dir, capsys):
     assert run("compare_models", small_dir, "--skip-mlp") == 0
     shown = capsys.readouterr().out
