@@ -1,5 +1,7 @@
 """Turning figures into the decisions and labels that people act on."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from holdfast.policy import (
     RISK_BAND_LIMITS,
     RISK_BANDS,
     Gates,
+    checked_band_limits,
 )
 
 PSI_DECIMALS = 4
@@ -22,11 +25,11 @@ def predicts_churn(probability: str = "proba_churn", *, inclusive: bool = False)
     return value >= DECISION_THRESHOLD if inclusive else value > DECISION_THRESHOLD
 
 
-def risk_band(probability: str, limits: tuple[float, float] = RISK_BAND_LIMITS) -> Column:
+def risk_band(probability: str, limits: Sequence[float] = RISK_BAND_LIMITS) -> Column:
     """Low, Medium or High."""
     value = F.col(probability)
-    low, medium, high = RISK_BANDS
-    return F.when(value < limits[0], low).when(value < limits[1], medium).otherwise(high)
+    (low, medium, high), (medium_from, high_from) = RISK_BANDS, checked_band_limits(limits)
+    return F.when(value < medium_from, low).when(value < high_from, medium).otherwise(high)
 
 
 def model_severity(gates: Gates = GATES) -> Column:
@@ -39,6 +42,17 @@ def model_severity(gates: Gates = GATES) -> Column:
     )
 
 
+def overfitting(auc_gap: str, loss_gap: str) -> Column:
+    """Minimal, mild or suspected, from how much better a model does on rows that it has seen."""
+    area, loss = F.col(auc_gap), F.col(loss_gap)
+    return (
+        F.when(area.isNull() | loss.isNull(), "insufficient")
+        .when((area < 0.01) & (loss < 0.05), "minimal")
+        .when((area > 0.02) | (loss > 0.1), "suspected")
+        .otherwise("mild")
+    )
+
+
 def drift_status(psi: str = "psi") -> Column:
     """Stable, moderate or significant, from the stability index as dashboards show it."""
     shown = F.round(psi, PSI_DECIMALS)

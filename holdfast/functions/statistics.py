@@ -12,6 +12,7 @@ from holdfast.functions.literals import sql_double
 
 # Shares are raised to this, so that an empty bin has a finite logarithm.
 _LEAST_SHARE = 1e-6
+_SERIES_DEVIATIONS = 12
 
 
 class Bin(NamedTuple):
@@ -74,10 +75,15 @@ def chi_square_tail(statistic: str, degrees_freedom: str) -> Column:
 
 
 def _chi_square_tail(statistic: float, degrees: int) -> float:
-    """The finite series for whole degrees of freedom (Abramowitz and Stegun 26.4.4, 26.4.5)."""
+    """The finite series for whole degrees of freedom (Abramowitz and Stegun 26.4.4, 26.4.5).
+
+    Its terms peak where the power is half the statistic, and only those near there can count.
+    """
     if degrees < 1 or statistic <= 0:
         return 1.0
     half = statistic / 2
-    powers = (twice / 2 for twice in range(degrees % 2, degrees, 2))
+    reach = _SERIES_DEVIATIONS * (math.sqrt(half) + 3)
+    first, end = max(int(half - reach), 0), min(int(half + reach), degrees // 2)
+    powers = (whole + degrees % 2 / 2 for whole in range(first, end))
     terms = (math.exp(power * math.log(half) - half - math.lgamma(power + 1)) for power in powers)
     return min(1.0, math.fsum(terms) + (math.erfc(math.sqrt(half)) if degrees % 2 else 0.0))

@@ -10,7 +10,14 @@ from holdfast.functions.nested import record
 from holdfast.functions.numbers import bin_number, ratio
 from holdfast.operators.evaluation import RATES, with_rates
 from holdfast.operators.ordering import first_per_key
-from holdfast.policy import COSTS, RISK_BAND_LIMITS, RISK_BANDS, SWEEP_THRESHOLDS, Costs
+from holdfast.policy import (
+    COSTS,
+    RISK_BAND_LIMITS,
+    RISK_BANDS,
+    SWEEP_THRESHOLDS,
+    Costs,
+    checked_band_limits,
+)
 
 COST_COLUMNS = ("cost_false_negatives", "cost_false_positives", "total_cost")
 
@@ -76,10 +83,10 @@ def cheapest_thresholds(sweep: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def describe_risk_bands(
-    scores: DataFrame, by: Sequence[str], limits: tuple[float, float] = RISK_BAND_LIMITS
+    scores: DataFrame, by: Sequence[str], limits: Sequence[float] = RISK_BAND_LIMITS
 ) -> DataFrame:
     """The size and churn of all three bands, and the share of churners that each captures."""
-    bands = []
+    limits, bands = checked_band_limits(limits), []
     for band_no, name in enumerate(RISK_BANDS):
         members = F.expr(f"count_if(band_no = {band_no})")
         churners = F.expr(f"count_if(band_no = {band_no} AND true_churn = 1)")

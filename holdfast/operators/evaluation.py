@@ -36,6 +36,8 @@ CALIBRATION_BINS = 10
 
 # The squared error of always answering 0.5, reported when only one class was seen.
 _UNINFORMED_BRIER = 0.25
+# An outcome that a model ruled out counts as this likely, so that the log loss stays finite.
+_LEAST_CHANCE = 1e-15
 
 
 def usable_scores(scores: DataFrame) -> DataFrame:
@@ -72,19 +74,24 @@ def with_rates(confusion: DataFrame) -> DataFrame:
 
 
 def quality_metrics(
-    scores: DataFrame, by: Sequence[str], predicted: Column | None = None
+    scores: DataFrame,
+    by: Sequence[str],
+    predicted: Column | None = None,
+    bins: int = CALIBRATION_BINS,
 ) -> DataFrame:
     """The confusion matrix and the seven quality figures, from a single pass over the scores.
 
     With one class only, ``roc_auc``, ``pr_auc`` and ``brier_score`` are 0, 0 and 0.25, while
-    ``squared_error`` and ``ece`` stay true. Rows with a null outcome count only in ``row_count``.
+    ``squared_error``, ``log_loss`` and ``ece`` stay true. Rows with a null outcome count only in
+    ``row_count``.
     """
     outcomes = outcome_counts(predicted)
     steps = score_steps(scores, by, members=F.count("*"), tp=outcomes["tp"], fp=outcomes["fp"])
     known = "sum(churners + stayers)"
     errors = "sum(churners * pow(1 - score, 2) + stayers * pow(score, 2))"
     mean_error = F.expr(f"try_divide({errors}, {known})")
-    gap = _sql_calibration_gap("score", "churners - (churners + stayers) * score")
+    gap = _sql_calibration_gap("score", "churners - (churners + stayers) * score", bins)
+    left, stayed = (f"ln(greatest({chance}, {_LEAST_CHANCE}))" for chance in ("score", "1 - score"))
     cells = {"tn": "stayers - fp", "fp": "fp", "fn": "churners - tp", "tp": "tp"}
     totals = steps.groupBy(*by).agg(
         F.expr("coalesce(sum(members), 0) AS row_count"),
@@ -93,6 +100,7 @@ def quality_metrics(
         F.coalesce(average_precision(), F.lit(0.0)).alias("pr_auc"),
         F.when(has_both_classes(), mean_error).otherwise(_UNINFORMED_BRIER).alias("brier_score"),
         mean_error.alias("squared_error"),
+        F.expr(f"try_divide(-sum(churners * {left} + stayers * {stayed}), {known}) AS log_loss"),
         F.expr(f"try_divide({gap}, {known}) AS ece"),
     )
     return with_rates(totals)

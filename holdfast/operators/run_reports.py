@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.grades import overfitting
 from holdfast.functions.nested import one_row_each, record
 from holdfast.operators.evaluation import QUALITY_NAMES
 from holdfast.operators.ordering import first_per_key
@@ -32,12 +33,6 @@ _FOLD_METRICS = tuple(
 # Cross-validated F1 has been logged under two names; the second stands in for the first.
 _STAND_INS = {"cv_f1_mean": "cv_f1_score_mean", "cv_f1_std": "cv_f1_score_std"}
 
-_DIAGNOSIS = """CASE
-    WHEN auc_gap_mean IS NULL OR loss_gap_mean IS NULL THEN 'insufficient'
-    WHEN auc_gap_mean < 0.01 AND loss_gap_mean < 0.05 THEN 'minimal'
-    WHEN auc_gap_mean > 0.02 OR loss_gap_mean > 0.1 THEN 'suspected'
-    ELSE 'mild' END"""
-
 
 def count_families(runs: DataFrame) -> DataFrame:
     """One row with the number of all runs, and of the finished runs of each family."""
@@ -154,5 +149,5 @@ def diagnose_overfitting(runs: DataFrame, metrics: DataFrame) -> DataFrame:
             F.expr("avg(val_auc - test_roc_auc) AS auc_gap_mean"),
             F.expr("stddev_pop(val_auc - test_roc_auc) AS auc_gap_std"),
         )
-        .withColumn("diagnosis", F.expr(_DIAGNOSIS))
+        .withColumn("diagnosis", overfitting("auc_gap_mean", "loss_gap_mean"))
     )

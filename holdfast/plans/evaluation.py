@@ -5,14 +5,22 @@ Scores without a real probability or a known outcome are left out; repeated ones
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.execution import materialize
 from holdfast.functions.grades import model_severity, predicts_churn
 from holdfast.functions.times import utc_day, utc_week
 from holdfast.operators import comparison, decisions, evaluation, outcomes, ranking
-from holdfast.policy import COSTS, DECISION_THRESHOLD, DUMMY_STRATEGIES, SWEEP_THRESHOLDS, Costs
+from holdfast.operators.evaluation import CALIBRATION_BINS
+from holdfast.policy import (
+    COSTS,
+    DECISION_THRESHOLD,
+    DUMMY_STRATEGIES,
+    RISK_BAND_LIMITS,
+    SWEEP_THRESHOLDS,
+    Costs,
+)
 from holdfast.sources.sinks import write_csv
 from holdfast.sources.tables import read_table
 from holdfast.sources.versions import publishing
@@ -44,14 +52,18 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.per_class_report(_scores(spark, data_dir), _MODEL)
 
 
-def calibration_error(spark: SparkSession, data_dir: str) -> DataFrame:
+def calibration_error(
+    spark: SparkSession, data_dir: str, bins: int = CALIBRATION_BINS
+) -> DataFrame:
     """Measure how far each model's probabilities lie from the churn that followed."""
-    return evaluation.calibration_errors(_scores(spark, data_dir), _MODEL)
+    return evaluation.calibration_errors(_scores(spark, data_dir), _MODEL, bins)
 
 
-def calibration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def calibration_curve(
+    spark: SparkSession, data_dir: str, bins: int = CALIBRATION_BINS
+) -> DataFrame:
     """Give the points of each model's reliability curve."""
-    return evaluation.reliability_curve(_scores(spark, data_dir), _MODEL)
+    return evaluation.reliability_curve(_scores(spark, data_dir), _MODEL, bins)
 
 
 def cost_analysis(
@@ -77,8 +89,7 @@ def threshold_sweep(
     """Show how quality and cost change with the threshold, and publish that as CSV per model."""
     costs = Costs(false_negative_cost, false_positive_cost)
     sweep = decisions.sweep_thresholds(_scores(spark, data_dir), _MODEL, thresholds, costs)
-    # A model's name can be any text, so its folder gets a form of it that file systems accept.
-    filed = sweep.withColumn("model", F.regexp_replace("model_name", r"\W", "_").substr(1, 100))
+    filed = sweep.withColumn("model", _folder_name(F.col("model_name")))
     filed = filed.repartition("model").sortWithinPartitions("model", *_MODEL, "threshold_no")
     filed = materialize(filed)
     with publishing(spark, output, "threshold_sweep") as folder:
@@ -86,9 +97,22 @@ def threshold_sweep(
     return filed.drop("model")
 
 
-def optimal_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+def _folder_name(name: Column) -> Column:
+    """A name as it is if every file system keeps it apart, else a short form of it and its hash."""
+    short = F.regexp_replace(name, r"\W", "_").substr(1, 100)
+    hashed = F.concat_ws("-", short, F.sha2(name, 256))
+    return F.when(name.rlike(r"\A[a-z0-9_]{1,100}\z"), name).otherwise(hashed)
+
+
+def optimal_threshold(
+    spark: SparkSession,
+    data_dir: str,
+    false_negative_cost: int = COSTS.false_negative,
+    false_positive_cost: int = COSTS.false_positive,
+) -> DataFrame:
     """Choose each model's cheapest decision threshold."""
-    sweep = decisions.sweep_thresholds(_scores(spark, data_dir), _MODEL)
+    costs = Costs(false_negative_cost, false_positive_cost)
+    sweep = decisions.sweep_thresholds(_scores(spark, data_dir), _MODEL, costs=costs)
     return decisions.cheapest_thresholds(sweep, _MODEL)
 
 
@@ -104,14 +128,21 @@ def ranking_metrics_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return areas.fillna(0.0, ["roc_auc", "pr_auc"])
 
 
-def precision_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
+def precision_at_k(
+    spark: SparkSession,
+    data_dir: str,
+    counts: Sequence[int] = ranking.TOP_COUNTS,
+    percentages: Sequence[int] = ranking.TOP_PERCENTAGES,
+) -> DataFrame:
     """Show how many churners a campaign reaches by contacting each model's top customers."""
-    return ranking.campaign_reach(_scores(spark, data_dir), _MODEL, tie_breaker="score_id")
+    return ranking.campaign_reach(_scores(spark, data_dir), _MODEL, "score_id", counts, percentages)
 
 
-def risk_band_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_band_metrics(
+    spark: SparkSession, data_dir: str, band_limits: Sequence[float] = RISK_BAND_LIMITS
+) -> DataFrame:
     """Show the size and churn of each model's risk bands, and the churners that they capture."""
-    return decisions.describe_risk_bands(_scores(spark, data_dir), _MODEL)
+    return decisions.describe_risk_bands(_scores(spark, data_dir), _MODEL, band_limits)
 
 
 def model_comparison_table(
@@ -152,18 +183,28 @@ def segment_metrics(
 
 
 def segment_threshold_sweep(
-    spark: SparkSession, data_dir: str, features: Sequence[str] = AUDITED_FEATURES
+    spark: SparkSession,
+    data_dir: str,
+    features: Sequence[str] = AUDITED_FEATURES,
+    false_negative_cost: int = COSTS.false_negative,
+    false_positive_cost: int = COSTS.false_positive,
 ) -> DataFrame:
     """Show what each threshold would do to each customer group, before one is chosen for all."""
     scores = _segment_scores(spark, data_dir, features)
-    return decisions.sweep_thresholds(scores, _MODEL_AND_SEGMENT)
+    costs = Costs(false_negative_cost, false_positive_cost)
+    return decisions.sweep_thresholds(scores, _MODEL_AND_SEGMENT, costs=costs)
 
 
 def segment_thresholds(
-    spark: SparkSession, data_dir: str, features: Sequence[str] = AUDITED_FEATURES
+    spark: SparkSession,
+    data_dir: str,
+    features: Sequence[str] = AUDITED_FEATURES,
+    false_negative_cost: int = COSTS.false_negative,
+    false_positive_cost: int = COSTS.false_positive,
 ) -> DataFrame:
     """Choose the cheapest threshold for each customer group, and compare it with the default."""
-    sweep = segment_threshold_sweep(spark, data_dir, features)
+    costs = false_negative_cost, false_positive_cost
+    sweep = segment_threshold_sweep(spark, data_dir, features, *costs)
     return sweep.groupBy(*_MODEL_AND_SEGMENT).agg(
         F.expr("min_by(threshold, struct(total_cost, threshold_no)) AS threshold"),
         F.min("total_cost").alias("total_cost"),

@@ -1,7 +1,10 @@
 """Business decisions that several jobs share: thresholds, prices and quality gates."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+from holdfast.errors import DataError
+
 SEED = 42
 TEST_FRACTION = 0.2
 FOLDS = 5
@@ -43,3 +46,10 @@ class Gates:
 
 COSTS = Costs()
 GATES = Gates()
+
+
+def checked_band_limits(limits: Sequence[float]) -> Sequence[float]:
+    """Return the probabilities from which a risk is Medium and High, or say what is wrong."""
+    if len(limits) != len(RISK_BAND_LIMITS) or list(limits) != sorted(limits):
+        raise DataError(f"Risk bands need two rising limits, not {list(limits)}.")
+    return limits
