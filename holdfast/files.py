@@ -2,14 +2,16 @@
 
 import json
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from holdfast.errors import MissingInputError
 
+_COPY_BUFFER_BYTES = 1024 * 1024
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that holds ``path``, and the path as that system names it."""
@@ -80,13 +82,22 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a new file. An existing one is never replaced."""
     system, located = _locate(spark, path)
-    stream = system.create(located, False)
-    try:
+    with closing(system.create(located, False)) as stream:
         stream.write(content)
-    finally:
-        stream.close()
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write one small JSON document to a new file."""
     write_text(spark, path, json.dumps(document, indent=2, ensure_ascii=False) + "\n")
+
+
+def concatenate(spark: SparkSession, path: str, head: str, parts: Iterable[str], tail: str) -> None:
+    """Write a new file that holds the files ``parts`` between two texts, streaming their bytes."""
+    system, located = _locate(spark, path)
+    copy = getattr(spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
+    with closing(system.create(located, False)) as target:
+        target.write(head.encode())
+        for part_system, part in (_locate(spark, part) for part in parts):
+            with closing(part_system.open(part)) as source:
+                copy(source, target, _COPY_BUFFER_BYTES)
+        target.write(tail.encode())

@@ -14,7 +14,7 @@ def sql_row_hash(columns: Iterable[str], seed: int) -> str:
     return f"xxhash64({seed}L, {values})"
 
 
-def draw_below(bound: int, seed: int, purpose: str, *key: str) -> Column:
+def draw_below(bound: Column | int, seed: int, purpose: str, *key: str) -> Column:
     """An integer from 0 to below ``bound``. Draws with different purposes are independent."""
     return F.pmod(F.xxhash64(F.lit(seed), F.lit(purpose), *key), F.lit(bound))
 

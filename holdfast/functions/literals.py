@@ -4,6 +4,7 @@ Such expressions are written as SQL text because Spark parses that in one call,
 API needs several calls into the JVM for every operator.
 """
 
+import json
 import math
 from collections.abc import Iterable
 
@@ -24,3 +25,8 @@ def sql_is_one_of(column: str, values: Iterable[str]) -> str:
     """Whether a text column holds one of ``values``, which may be none; null for null."""
     listed = ", ".join(sql_text(value) for value in values)
     return f"({column} IN ({listed}))" if listed else f"if({column} IS NULL, NULL, false)"
+
+
+def sql_doubles(values: Iterable[float]) -> str:
+    """An array of finite doubles as one literal, which stays cheap to plan however long it is."""
+    return f"from_json('{json.dumps(list(map(float, values)))}', 'array<double>')"

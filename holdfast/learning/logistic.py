@@ -1,83 +1,188 @@
 """L2-regularised logistic regression by Newton's method.
 
-Customer features are few and strongly collinear. Quasi-Newton solvers, Spark ML's included, need
-a few hundred passes over such data to settle the weights, where exact curvature needs about eight.
+Customer features are strongly collinear. Quasi-Newton solvers, Spark ML's included, need a few
+hundred passes over such data to settle the weights, where exact curvature needs about eight. Rows
+stay sparse, and exact curvature is kept for the numbers and the common categories. Any rarer
+categories get only their own curvature, and the last few steps correct for the rest, as in L-BFGS.
+Any number of models, such as those of the folds, share each pass.
 """
 
 import logging
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.execution import small_table
-from holdfast.learning.model import ChurnModel, Layer, sigmoid, summed_log_loss
+from holdfast.learning.model import ChurnModel, Layer, require_room_for, sigmoid, summed_log_loss
 from holdfast.learning.passes import PackedRows
-from holdfast.operators.balancing import oversample
+from holdfast.operators.balancing import as_real, oversample
 from holdfast.operators.cleaning import churn_flag
-from holdfast.operators.encoding import Encoder, fit_imputing
+from holdfast.operators.encoding import FittedEncoder, fit_imputing, sql_vector
+from holdfast.operators.vocabulary import ALL_ROWS
 from holdfast.policy import SEED
+from holdfast.schema import NUMERIC_FEATURES, TEXT_FEATURES
 
 MAX_ITERATIONS = 1000
 
 # The fit has converged once a full step would lower the loss by less than this share of it.
-_TOLERANCE = 1e-13
+_TOLERANCE = 1e-15
 _ROUNDING_NOISE = 1e-12
+_REMEMBERED_STEPS = 12
 
 logger = logging.getLogger(__name__)
 
 
 def fit_logistic(
-    customers: DataFrame, encoder: Encoder, max_iterations: int = MAX_ITERATIONS
+    customers: DataFrame, encoder: FittedEncoder, max_iterations: int = MAX_ITERATIONS
 ) -> ChurnModel:
     """Minimise the summed log loss plus half the squared weights; the intercept is free."""
-    points = customers.select("churn", encoder.features().alias("features"))
-    return _fit_points(points, encoder, max_iterations)
-
-
-def fit_balanced_logistic(customers: DataFrame, seed: int = SEED) -> ChurnModel:
-    """Fill, scale, encode and balance dealt rows, learning all of it from them, and then fit."""
-    encoder = fit_imputing(customers)
-    return _fit_points(oversample(customers, encoder, seed), encoder, MAX_ITERATIONS)
-
+    point = {"set_no": F.lit(0), "numbers": F.expr(sql_vector(encoder.numbers))}
+    points = as_real(encoder.vocabulary.with_codes(customers).withColumns(point))
+    (model,) = _fit_points(points, [encoder], max_iterations)
+    return model
+
+
+def fit_imputed_logistic(
+    customers: DataFrame,
+    subsets: Sequence[str] = (ALL_ROWS,),
+    neighbors: int | None = None,
+    seed: int = SEED,
+) -> list[ChurnModel]:
+    """For each subset: fill, scale and encode its rows, learning all of it from them, and fit.
+
+    Given a number of ``neighbors``, the classes are balanced first, for which rows must be dealt.
+    """
+    encoding = fit_imputing(customers, subsets)
+    encoders = encoding.encoders()
+    if neighbors is None:
+        points = as_real(encoding.points(customers, "customer_id", "churn"))
+    else:
+        points = oversample(customers, encoding, seed, neighbors)
+    return _fit_points(points, encoders, MAX_ITERATIONS)
 
-def _fit_points(points: DataFrame, encoder: Encoder, max_iterations: int) -> ChurnModel:
-    inputs = len(encoder.inputs)
-    with_one_and_label = F.concat("features", F.array(F.lit(1.0), churn_flag()))
-    packed = PackedRows(points.select(with_one_and_label))
 
-    penalty = np.append(np.ones(inputs), 0.0)
-    weights, step, lowest_loss = np.zeros(inputs + 1), np.zeros(inputs + 1), np.inf
+def _fit_points(
+    points: DataFrame, encoders: Sequence[FittedEncoder], max_iterations: int
+) -> list[ChurnModel]:
+    solvers = list(map(_Solver, encoders))
+    roles = F.array("set_no", churn_flag(), F.coalesce("gap", F.lit(0.0)))
+    packed = PackedRows(points.select(F.concat(roles, "numbers", "codes", "neighbor_codes")))
+    running = dict(enumerate(solvers))
     for _ in range(max_iterations):
-        loss, gradient, curvature = packed.total(partial(_loss_and_derivatives, weights))
-        loss += penalty @ weights**2 / 2
-        if loss > lowest_loss * (1 + _ROUNDING_NOISE):
-            step = step / 2
-            weights = weights + step
-            continue
-        gradient = gradient + penalty * weights
-        step = np.linalg.solve(curvature + np.diag(penalty), gradient)
-        weights, lowest_loss = weights - step, loss
-        if gradient @ step <= _TOLERANCE * loss:
+        trials = {set_no: solver.trial() for set_no, solver in running.items()}
+        for solver, sums in zip(running.values(), packed.total(partial(_sum_up, trials))):
+            solver.advance(sums)
+        if not (running := {no: solver for no, solver in running.items() if not solver.is_done}):
             break
     else:
         logger.warning("The logistic model did not converge in %d iterations.", max_iterations)
-    return ChurnModel(encoder, (Layer.plain(weights[:-1, None], weights[-1:]),))
-
-
-def _loss_and_derivatives(weights: np.ndarray, blocks: Iterator[np.ndarray]) -> list[np.ndarray]:
-    loss, gradient, curvature = 0.0, np.zeros_like(weights), np.zeros((len(weights),) * 2)
+    return [solver.model() for solver in solvers]
+
+
+class _Trial(NamedTuple):
+    """The ``weights`` to try, the weight of each code, and the weights with exact curvature."""
+
+    weights: np.ndarray
+    places: np.ndarray
+    exact: np.ndarray
+
+
+class _Solver:
+    """The progress of one model. The intercept is the last weight, and indicators are 0 or 1.
+
+    Standardising an indicator only changes the penalty on its weight and shifts the intercept.
+    """
+
+    def __init__(self, encoder: FittedEncoder):
+        require_room_for(encoder)
+        numbers, inputs = np.arange(len(NUMERIC_FEATURES)), len(encoder.inputs)
+        self._encoder, (self._means, self._scales) = encoder, map(np.copy, encoder.scaling)
+        self._means[numbers], self._scales[numbers] = 0, 1
+        self._penalty = np.append(self._scales**2, 0)
+        common = encoder.places[encoder.vocabulary.common_codes]
+        self._exact = np.concatenate([numbers, common[common >= 0], [inputs]])
+        self._history = deque(maxlen=0 if len(self._exact) > inputs else _REMEMBERED_STEPS)
+        self._weights, self._step = np.zeros((2, inputs + 1))
+        self._gradient, self._lowest_loss, self.is_done = None, np.inf, False
+
+    def trial(self) -> _Trial:
+        return _Trial(self._weights, self._encoder.places, self._exact)
+
+    def advance(self, sums: np.ndarray) -> None:
+        """Take the next step, or take back half of the last one if it raised the loss."""
+        size, exact = len(self._weights), self._exact
+        (loss,), gradient, diagonal, curvature = np.split(sums, [1, 1 + size, 1 + 2 * size])
+        loss += self._penalty @ self._weights**2 / 2
+        if loss > self._lowest_loss * (1 + _ROUNDING_NOISE):
+            self._step = self._step / 2
+            self._weights = self._weights + self._step
+            return
+        gradient += self._penalty * self._weights
+        if self._gradient is not None and self._step @ (change := self._gradient - gradient) > 0:
+            self._history.append((self._step, change))
+        curvature = curvature.reshape(len(exact), -1) + np.diag(self._penalty[exact])
+        self._step = self._direction(gradient, diagonal + self._penalty, curvature)
+        self._weights = self._weights - self._step
+        self._gradient, self._lowest_loss = gradient, loss
+        self.is_done = gradient @ self._step <= _TOLERANCE * loss
+
+    def _direction(
+        self, gradient: np.ndarray, diagonal: np.ndarray, curvature: np.ndarray
+    ) -> np.ndarray:
+        """The gradient divided by the known curvature, corrected by the remembered steps."""
+        rest, shares = gradient.copy(), []
+        for step, change in reversed(self._history):
+            shares.append(step @ rest / (step @ change))
+            rest -= shares[-1] * change
+        direction = rest / diagonal
+        direction[self._exact] = np.linalg.solve(curvature, rest[self._exact])
+        for (step, change), share in zip(self._history, reversed(shares), strict=True):
+            direction += step * (share - change @ direction / (step @ change))
+        return direction
+
+    def model(self) -> ChurnModel:
+        weights, intercept = self._weights[:-1], self._weights[-1:]
+        layer = Layer.plain((weights * self._scales)[:, None], intercept + weights @ self._means)
+        return ChurnModel(self._encoder, (layer,))
+
+
+def _sum_up(trials: Mapping[int, _Trial], blocks: Iterator[np.ndarray]) -> list[np.ndarray]:
+    """Per model, one vector: its loss, gradient, own curvatures and matrix of exact curvature."""
+    sums = [np.zeros(1 + 2 * len(it.weights) + len(it.exact) ** 2) for it in trials.values()]
     for block in blocks:
-        inputs, labels = block[:, :-1], block[:, -1]
-        log_odds = inputs @ weights
-        chances = sigmoid(log_odds)
-        weighted = inputs * np.sqrt(chances * (1 - chances))[:, None]
-        loss += summed_log_loss(log_odds, labels)
-        gradient += (chances - labels) @ inputs
-        curvature += weighted.T @ weighted
-    return [np.array(loss), gradient, curvature]
+        for total, (set_no, trial) in zip(sums, trials.items(), strict=True):
+            total += _derivatives(trial, block[block[:, 0] == set_no, 1:])
+    return sums
+
+
+def _derivatives(trial: _Trial, rows: np.ndarray) -> np.ndarray:
+    labels, gaps, numbers, codes = np.split(rows, [1, 2, 2 + len(NUMERIC_FEATURES)], axis=1)
+    size, exact = len(trial.weights), len(trial.exact)
+    # Each row is a short list of places and values. A code without a weight goes to a spare place.
+    always = np.tile([*range(len(NUMERIC_FEATURES)), size - 1], (len(rows), 1))
+    places = np.hstack([always, trial.places[codes.astype(np.intp)] % (size + 1)])
+    mixture = np.repeat(np.hstack([1 - gaps, gaps]), len(TEXT_FEATURES), axis=1)
+    values = np.hstack([numbers, np.ones_like(gaps), mixture])
+
+    log_odds = (np.append(trial.weights, 0)[places] * values).sum(axis=1, keepdims=True)
+    chances = sigmoid(log_odds)
+    weighted = values * np.sqrt(chances * (1 - chances))
+    gradient, diagonal = (
+        np.bincount(places.ravel(), terms.ravel(), size + 1)[:size]
+        for terms in (values * (chances - labels), weighted**2)
+    )
+    column_of = np.full(size + 1, exact)
+    column_of[trial.exact] = np.arange(exact)
+    cells = column_of[places] + np.arange(len(rows))[:, None] * (exact + 1)
+    matrix = np.bincount(cells.ravel(), weighted.ravel(), len(rows) * (exact + 1))
+    matrix = matrix.reshape(-1, exact + 1)[:, :exact]
+    loss = summed_log_loss(log_odds, labels)
+    return np.concatenate([[loss], gradient, diagonal, (matrix.T @ matrix).ravel()])
 
 
 def coefficient_table(spark: SparkSession, model: ChurnModel) -> DataFrame:

@@ -1,24 +1,38 @@
 """A fitted churn model, and scoring with it."""
 
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from holdfast.functions.literals import sql_double
-from holdfast.operators.encoding import Encoder
+from holdfast.operators.encoding import Encoder, require_model_fits, sql_vector
+from holdfast.operators.vocabulary import COMMON_PER_FEATURE
 from holdfast.vectors import as_matrix, as_vectors
 
 BATCH_NORM_EPSILON = 1e-5
 BATCH_NORM_FIELDS = ("running_mean", "running_var", "gain", "shift")
+WEIGHT_BYTES = 8
+# What a unit takes beside its weights: a bias and the batch normalisation.
+UNIT_BYTES = WEIGHT_BYTES * (1 + len(BATCH_NORM_FIELDS))
 
 _TILE_ROWS = 256
 
 
+def require_room_for(encoder: Encoder, hidden_dims: Sequence[int] = ()) -> None:
+    """Fail before training a model that would be too large to load again."""
+    sizes = pairwise((len(encoder.inputs), *hidden_dims, 1))
+    layers = sum(units * (fan_in * WEIGHT_BYTES + UNIT_BYTES) for fan_in, units in sizes)
+    require_model_fits(encoder.size_in_bytes + layers)
+
+
 class Layer(NamedTuple):
     """A layer of units, with one column per unit in each array.
 
@@ -44,13 +58,16 @@ class Layer(NamedTuple):
 
 
 def log_odds(layers: Sequence[tuple[np.ndarray, np.ndarray]], inputs: np.ndarray) -> np.ndarray:
-    """The output of :meth:`Layer.affine` layers with ReLU between them, for each row of inputs."""
+    """The output of :meth:`Layer.affine` layers with ReLU between them, for each row of inputs.
+
+    The first layer may have a bias of its own for each row.
+    """
     *hidden, (weights, bias) = layers
     for hidden_weights, hidden_bias in hidden:
         inputs = inputs @ hidden_weights
         inputs += hidden_bias
         np.maximum(inputs, 0, out=inputs)
-    return (inputs * weights.T).sum(axis=1) + bias
+    return (inputs * weights.T).sum(axis=1) + bias[..., 0]
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
@@ -72,7 +89,7 @@ class ChurnModel:
 
     def probability(self) -> Column:
         """The churn probability of a typed customer row."""
-        if len(self.layers) > 1:
+        if len(self.layers) > 1 or _looked_up(self.encoder):
             return probabilities([self])[0]
         weights, bias = self.layers[0].affine()
         terms = [
@@ -88,24 +105,59 @@ def _sql_sum(terms: Sequence[str]) -> str:
     return f"({_sql_sum(terms[:half])} + {_sql_sum(terms[half:])})" if half else terms[0]
 
 
+def _looked_up(encoder: Encoder) -> dict[str, dict[str, int]]:
+    """For each feature with many indicators, the places of those that are not computed in SQL."""
+    seen, places = Counter(), defaultdict(dict)
+    for place, entry in enumerate(encoder.inputs):
+        seen[entry.feature] += 1
+        if entry.is_indicator and not entry.fill and seen[entry.feature] > COMMON_PER_FEATURE:
+            places[entry.feature].setdefault(entry.category, place)
+    return places
+
+
+class _Scorer:
+    """A model as a task holds it.
+
+    A row has at most one of a feature's looked-up indicators, so the weights of that one are
+    fetched and added to the first layer's bias.
+    """
+
+    def __init__(self, model: ChurnModel, computed: list[int], looked_up: Mapping[str, Mapping]):
+        means, scales = model.encoder.scaling
+        (weights, self._bias), *self._later_layers = (layer.affine() for layer in model.layers)
+        self._means, self._scales, self._weights = (it[computed] for it in (means, scales, weights))
+        self._effects = []
+        for places in (list(listed.values()) for listed in looked_up.values()):
+            effects = weights[places] / scales[places, None]
+            self._bias = self._bias - means[places] @ effects
+            self._effects.append(np.pad(effects, ((0, 1), (0, 0))))
+
+    def __call__(self, computed: np.ndarray, entries: Sequence[np.ndarray]) -> np.ndarray:
+        bias = sum((it[found] for it, found in zip(self._effects, entries)), start=self._bias)
+        layers = [(self._weights, bias), *self._later_layers]
+        return log_odds(layers, (computed - self._means) / self._scales)
+
+
 def probabilities(models: Sequence[ChurnModel]) -> Column:
     """An array with each model's churn probability. The models differ only in scaling and layers.
 
     Rows are multiplied in tiles of one fixed shape. Linear algebra libraries sum in another order
     for other shapes, which would let a row's score depend on the batch that it came in.
     """
-    networks = [
-        (*model.encoder.scaling(), [layer.affine() for layer in model.layers]) for model in models
-    ]
+    inputs, looked_up = models[0].encoder.inputs, _looked_up(models[0].encoder)
+    elsewhere = {place for listed in looked_up.values() for place in listed.values()}
+    computed = [place for place in range(len(inputs)) if place not in elsewhere]
+    scorers = [_Scorer(model, computed, looked_up) for model in models]
+    categories = [pa.array(list(listed)) for listed in looked_up.values()]
 
     @F.arrow_udf("array<double>")
-    def score(features: pa.Array) -> pa.Array:
-        rows = np.pad(as_matrix(features), ((0, -len(features) % _TILE_ROWS), (0, 0)))
-        tiles = np.split(rows, len(rows) // _TILE_ROWS)
-        scores = [
-            np.concatenate([log_odds(layers, (tile - means) / scales) for tile in tiles])
-            for means, scales, layers in networks
-        ]
-        return as_vectors(sigmoid(np.column_stack(scores))[: len(features)])
-
-    return score(models[0].encoder.features(scaled=False))
+    def score(rows: pa.Array) -> pa.Array:
+        filled_up = np.resize(np.arange(len(rows)), len(rows) + -len(rows) % _TILE_ROWS)
+        vectors, *texts = rows.take(filled_up).flatten()
+        found = [pc.index_in(*pair).fill_null(-1).to_numpy() for pair in zip(texts, categories)]
+        tiles = zip(*(np.split(it, len(it) // _TILE_ROWS) for it in (as_matrix(vectors), *found)))
+        scores = [[scorer(tile, entries) for scorer in scorers] for tile, *entries in tiles]
+        return as_vectors(sigmoid(np.hstack(scores).T)[: len(rows)])
+
+    vector = F.expr(sql_vector([inputs[place] for place in computed], scaled=False))
+    return score(F.struct(vector, *(F.col(feature).cast("string") for feature in looked_up)))

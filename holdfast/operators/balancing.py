@@ -1,36 +1,46 @@
 """Evening out the churn classes with synthetic rows (SMOTE; Chawla and others, 2002)."""
 
-from collections.abc import Mapping
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.errors import DataError
 from holdfast.functions.draws import draw_below, draw_fraction
-from holdfast.operators.encoding import Encoder
+from holdfast.operators.encoding import Encoding
 from holdfast.operators.neighbors import NEIGHBORS, nearest_neighbors
-from holdfast.operators.splitting import class_sizes
+from holdfast.operators.vocabulary import Vocabulary
 from holdfast.policy import SEED
 
 
-def minority_class(sizes: Mapping[str, int]) -> str:
-    """The smaller class; the churners if both are equally large."""
-    return "Yes" if sizes["Yes"] <= sizes["No"] else "No"
+class _Minority(NamedTuple):
+    """The smaller class of a subset, the churners on a tie, and how many rows it is ``lacking``."""
 
+    label: str
+    size: int
+    lacking: int
 
-def _points(customers: DataFrame, encoder: Encoder) -> DataFrame:
-    return customers.select("row_no", "customer_id", "churn", encoder.features().alias("features"))
+
+def _minorities(customers: DataFrame, encoding: Encoding) -> list[_Minority]:
+    counts = [
+        f"array(count_if(({subset}) AND churn = 'Yes'), count_if(({subset}) AND churn = 'No'))"
+        for subset in encoding.subsets
+    ]
+    return [
+        _Minority("Yes" if left <= stayed else "No", min(left, stayed), abs(left - stayed))
+        for left, stayed in customers.selectExpr(*counts).first()
+    ]
 
 
 def similar_minority_customers(
-    customers: DataFrame, encoder: Encoder, k: int = NEIGHBORS
+    customers: DataFrame, encoding: Encoding, k: int = NEIGHBORS
 ) -> DataFrame:
     """The ``k`` nearest others of each minority customer. Rows need a unique ``row_no``."""
-    sizes = class_sizes(customers)
-    label = minority_class(sizes)
+    ((label, size, _),) = _minorities(customers, encoding)
     minority = customers.where(F.col("churn") == label)
     ids = minority.select("row_no", "customer_id").hint("merge")
     return (
-        nearest_neighbors(_points(minority, encoder), encoder, sizes[label], k)
+        nearest_neighbors(encoding.points(minority, "row_no"), encoding.vocabulary, size, k)
         .join(ids, "row_no")
         .selectExpr("customer_id", "posexplode(nearest) AS (place, neighbor)")
         .selectExpr("customer_id", "place + 1 AS neighbor_rank", "neighbor.*")
@@ -39,51 +49,77 @@ def similar_minority_customers(
     )
 
 
-def oversample(customers: DataFrame, encoder: Encoder, seed: int = SEED) -> DataFrame:
-    """Every customer as a point, plus minority points made up until the classes are equal.
-
-    A synthetic point lies at a random ``gap`` between a minority point, its base, and one of that
-    point's nearest neighbours. Every base is used equally often, give or take one, and the extra
-    turns are spread evenly over similar customers. Rows need a unique ``row_no``.
-    """
-    points = _points(customers, encoder)
-    real = points.selectExpr(
+def as_real(points: DataFrame) -> DataFrame:
+    """Points with ``customer_id`` and ``churn``, in the shape that :func:`oversample` gives."""
+    return points.selectExpr(
+        "set_no",
         "false AS is_synthetic",
         "churn",
         "customer_id AS base_id",
         "string(NULL) AS neighbor_id",
         "double(NULL) AS gap",
-        "features",
+        "numbers",
+        "codes",
+        "codes AS neighbor_codes",
     )
-    sizes = class_sizes(customers)
-    label = minority_class(sizes)
-    bases, lacking = sizes[label], max(sizes.values()) - sizes[label]
-    if bases < 2 or not lacking:
-        return real
-
-    minority = points.where(F.col("churn") == label).drop("churn")
-    # Encoded points are far larger than Spark estimates from their files, so none is broadcast.
-    lookup = minority.hint("merge")
+
+
+def oversample(
+    customers: DataFrame, encoding: Encoding, seed: int = SEED, k: int = NEIGHBORS
+) -> DataFrame:
+    """The points of each subset, plus minority points made up until its classes are equal.
+
+    A synthetic point lies at a random ``gap`` between a minority point, its base, and one of that
+    point's ``k`` nearest neighbours in the subset. Its indicators are the ``codes`` of the base and
+    the ``neighbor_codes``, mixed by the gap. Every base is used equally often, give or take one,
+    and the extra turns are spread evenly over similar customers. Rows need a unique ``row_no``.
+    """
+    if k < 1:
+        raise DataError("Balancing needs at least one neighbour.")
+    points = encoding.points(customers, "row_no", "customer_id", "churn")
+    minorities = _minorities(customers, encoding)
+    growing = {n: it.size for n, it in enumerate(minorities) if it.size > 1 and it.lacking}
+    if not growing:
+        return as_real(points)
+
+    label, size, lacking = (F.lit(list(values))[F.col("set_no")] for values in zip(*minorities))
+    minority = points.where(F.col("set_no").isin(*growing) & (F.col("churn") == label))
+    # Points are far larger than Spark estimates from the customers' files, so none is broadcast.
+    lookup = minority.select("set_no", "row_no", F.struct("*").alias("point")).hint("merge")
     made_before, made_through = (
-        f"CAST({count} AS decimal(19, 0)) * {lacking} div {bases}"
-        for count in ("position - 1", "position")
+        F.call_function("div", count.cast("decimal(19, 0)") * lacking, size)
+        for count in (F.col("position") - 1, F.col("position"))
     )
-    chosen = F.get("nearest", draw_below(min(NEIGHBORS, bases - 1), seed, "neighbor", "draw_no"))
+    chosen = F.get("nearest", draw_below(F.size("nearest"), seed, "neighbor", "draw_no"))
+    between = "(here, there) -> here + gap * (there - here)"
     synthetic = (
-        nearest_neighbors(minority, encoder, bases)
-        .where(f"{made_through} > {made_before}")
-        .join(lookup.toDF("row_no", "base_id", "base"), "row_no")
-        .withColumn("draw_no", F.expr(f"explode(sequence({made_before} + 1, {made_through}))"))
+        nearest_neighbors(minority, encoding.vocabulary, max(growing.values()), k)
+        .where(made_through > made_before)
+        .join(lookup.toDF("set_no", "row_no", "base"), ["set_no", "row_no"])
+        .withColumn("draw_no", F.explode(F.sequence(made_before + 1, made_through)))
         .withColumn("neighbor_no", chosen["neighbor_no"])
         .withColumn("gap", draw_fraction(seed, "gap", "draw_no"))
-        .join(lookup.toDF("neighbor_no", "neighbor_id", "neighbor"), "neighbor_no")
+        .join(lookup.toDF("set_no", "neighbor_no", "neighbor"), ["set_no", "neighbor_no"])
         .selectExpr(
+            "set_no",
             "true AS is_synthetic",
-            f"'{label}' AS churn",
-            "base_id",
-            "neighbor_id",
+            "base.churn",
+            "base.customer_id AS base_id",
+            "neighbor.customer_id AS neighbor_id",
             "gap",
-            "zip_with(base, neighbor, (here, there) -> here + gap * (there - here)) AS features",
+            f"zip_with(base.numbers, neighbor.numbers, {between}) AS numbers",
+            "base.codes",
+            "neighbor.codes AS neighbor_codes",
         )
     )
-    return real.unionByName(synthetic)
+    return as_real(points).unionByName(synthetic)
+
+
+def feature_vector(vocabulary: Vocabulary) -> Column:
+    """The whole vector of a point that :func:`oversample` gave for an encoding of all rows."""
+
+    def mixed(place: int, code: int | str) -> str:
+        here, there = (f"double({name}[{place}] = {code})" for name in ("codes", "neighbor_codes"))
+        return f"{here} + coalesce(gap, 0D) * ({there} - {here})"
+
+    return F.concat("numbers", vocabulary.indicators(mixed))

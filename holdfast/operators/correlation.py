@@ -1,20 +1,21 @@
 """Pearson correlations between measures, category indicators, segments and churn."""
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.execution import materialize
-from holdfast.functions.literals import sql_text
+from holdfast.execution import materialize, small_table
+from holdfast.functions.literals import sql_double
 from holdfast.functions.nested import one_row_each, record
-from holdfast.operators.encoding import Encoder, ModelInput, count_categories
+from holdfast.operators.ordering import numbered
 from holdfast.operators.segments import SEGMENT_COLUMNS, with_senior_as_text
+from holdfast.operators.vocabulary import NO_CODE, Vocabulary
 from holdfast.schema import CATEGORICAL_FEATURES, MEASURES
-from holdfast.vectors import as_matrix, as_vectors
+from holdfast.session import shuffle_width
+from holdfast.vectors import as_matrix
 
 TARGET = "churn_flag"
 TOP_CORRELATES = 10
@@ -23,56 +24,89 @@ COLLINEAR_ABOVE = 0.7
 # Identical columns correlate alike only up to rounding noise, so findings compare this many places.
 _COMPARED_DECIMALS = 6
 
-_PARTIAL_SUMS = "a bigint, n double, total double, products array<double>"
+# Variables are numbered: first a constant 1, whose products are plain sums, then these, and then
+# the categories by their codes.
+_NUMBERS = (*MEASURES, "service_count", TARGET)
+_FIRST_CATEGORY = 1 + len(_NUMBERS)
+# A batch multiplies this many of its most used variables as a matrix, and any others one by one.
+_DENSE_VARIABLES = 128
 
 
 def correlate(segmented: DataFrame) -> DataFrame:
     """The correlation of every two variables, null where one of them is constant.
 
-    Each task multiplies its rows into one matrix of products, and only those matrices are
-    shuffled and added. Values are measured from one arbitrary row, which keeps the sums accurate
-    and makes those of a constant exactly zero. The encoder bounds the number of variables.
+    Each task sums the products of the variables that meet in its rows, and only those sums are
+    shuffled and added. Two categories that never meet need no sum. Numbers are measured from one
+    arbitrary row, which keeps the sums accurate and makes those of a constant exactly zero.
     """
-    rows = with_senior_as_text(segmented)
-    categories = count_categories(rows, [*CATEGORICAL_FEATURES, *SEGMENT_COLUMNS])
-    inputs = [ModelInput(name) for name in (*MEASURES, "service_count", TARGET)]
-    inputs += [ModelInput(name, value) for name, values in categories.items() for value in values]
-    encoder = Encoder(tuple(sorted(inputs, key=lambda entry: entry.name)))
-    vectors = rows.select(encoder.features().alias("features"))
-    (origin,) = vectors.first() or [np.zeros(len(inputs))]
-
+    spark, rows = segmented.sparkSession, with_senior_as_text(segmented)
+    vocabulary = Vocabulary.count(rows, [*CATEGORICAL_FEATURES, *SEGMENT_COLUMNS])
+    origin = zip(_NUMBERS, rows.select(*_NUMBERS).first() or [0] * len(_NUMBERS), strict=True)
+    offsets = ", ".join(f"{name} - {sql_double(start)}" for name, start in origin)
     sums = materialize(
-        vectors.mapInArrow(partial(_sum_products, np.array(origin)), _PARTIAL_SUMS)
-        .selectExpr("a", "n", "total", "posexplode(products) AS (b, product)")
-        .where("a <= b")
+        vocabulary.with_codes(rows)
+        .selectExpr(f"array(1D, {offsets}) AS numbers", "codes")
+        .mapInArrow(_sum_products, "a bigint, b bigint, product double")
         .groupBy("a", "b")
-        .agg(*[F.expr(f"sum({name}) AS {name}") for name in ("n", "total", "product")])
+        .agg(F.sum("product").alias("product"))
+    )
+    (count,) = sums.where("b = 0").select("product").first() or [1.0]
+
+    categories = vocabulary.table.select(
+        F.col("code") + _FIRST_CATEGORY, F.concat_ws("_", "feature", "category")
     )
-    names = F.expr(f"array({', '.join(map(sql_text, encoder.names))})[int(a)]")
-    norm = F.expr("sqrt(greatest(product - try_divide(total * total, n), 0D))")
-    variables = F.broadcast(sums.where("a = b").select("a", names, "total", norm))
-    coefficient = "(product - total_a * total_b / n) / (norm_a * norm_b)"
-    correlation = f"if(norm_a * norm_b > 0, least(greatest({coefficient}, -1D), 1D), NULL)"
+    names = small_table(spark, enumerate(_NUMBERS, 1), "b bigint, name string").union(categories)
+    total, squares = "sum(if(a = 0, product, 0D))", "sum(if(a = b, product, 0D))"
+    spread = f"sqrt(greatest({squares} - {total} * ({total} / {sql_double(count)}), 0D))"
+    moments = sums.where("a IN (0, b)").groupBy("b").agg(F.expr(total), F.expr(spread))
+    variables = materialize(names.join(moments, "b", "left"))
+
+    last = len(_NUMBERS) + vocabulary.size
+    coefficient = f"(coalesce(product, 0D) - total_a * total_b / {sql_double(count)}) / norms"
     return (
-        sums.where("a < b")
-        .join(variables.toDF("a", "variable_a", "total_a", "norm_a"), "a")
-        .join(variables.toDF("b", "variable_b", "total_b", "norm_b"), "b")
-        .selectExpr("variable_a", "variable_b", f"{correlation} AS correlation")
+        variables.toDF("a", "name_a", "total_a", "norm_a")
+        .where(f"a < {last}")
+        .repartition(shuffle_width(spark))
+        .withColumn("b", F.expr(f"explode(sequence(a + 1, {last}))"))
+        .join(variables.toDF("b", "name_b", "total_b", "norm_b"), "b")
+        .join(sums, ["a", "b"], "left")
+        .withColumn("norms", F.expr("norm_a * norm_b"))
+        .selectExpr(
+            "least(name_a, name_b) AS variable_a",
+            "greatest(name_a, name_b) AS variable_b",
+            f"if(norms > 0, least(greatest({coefficient}, -1D), 1D), NULL) AS correlation",
+        )
     )
 
 
-def _sum_products(
-    origin: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    width = len(origin)
-    counts, totals, products = np.zeros(width), np.zeros(width), np.zeros((width, width))
+def _sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        offsets = as_matrix(batch["features"]) - origin
-        counts += len(offsets)
-        totals += offsets.sum(axis=0)
-        products += offsets.T @ offsets
-    sums = {"n": counts, "total": totals, "products": as_vectors(products)}
-    yield pa.record_batch({"a": np.arange(width), **sums})
+        numbers, codes = as_matrix(batch["numbers"]), as_matrix(batch["codes"])
+        numeric = np.broadcast_to(np.arange(_FIRST_CATEGORY), numbers.shape)
+        variables = np.hstack([numeric, codes + _FIRST_CATEGORY])
+        values = np.hstack([numbers, codes != NO_CODE])
+        for a, b, product in _products(variables, values):
+            is_needed = (a <= b) & (product != 0)
+            yield pa.record_batch({"a": a, "b": b, "product": product}).filter(is_needed)
+
+
+def _products(variables: np.ndarray, values: np.ndarray) -> Iterator[list[np.ndarray]]:
+    """Terms that add up to the products of all pairs, given each row's variables and values."""
+    coded = pa.array(variables.ravel()).dictionary_encode()
+    present, which = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+    most_used = np.argsort(-np.bincount(which), kind="stable")
+    columns = np.argsort(most_used)[which].reshape(variables.shape)
+    dense, is_dense = present[most_used[:_DENSE_VARIABLES]], columns < _DENSE_VARIABLES
+
+    cells = columns + np.arange(len(values))[:, None] * len(dense)
+    matrix = np.bincount(cells[is_dense], values[is_dense], len(values) * len(dense))
+    matrix = matrix.reshape(len(values), len(dense))
+    yield list(map(np.ravel, np.broadcast_arrays(dense[:, None], dense, matrix.T @ matrix)))
+
+    rows, places = np.nonzero(~is_dense)
+    rare, products = variables[rows, places, None], values[rows, places, None] * values[rows]
+    yield list(map(np.ravel, np.broadcast_arrays(rare, variables[rows], products)))
+    yield list(map(np.ravel, np.broadcast_arrays(variables[rows], rare, products * is_dense[rows])))
 
 
 def notable_correlations(correlations: DataFrame) -> DataFrame:
@@ -85,17 +119,14 @@ def notable_correlations(correlations: DataFrame) -> DataFrame:
         record(finding="top_negative", applies=with_target, weakness=shown),
         record(finding="collinear", applies=is_collinear, weakness=-shown),
     ]
-    strongest_first = Window.partitionBy("finding").orderBy("weakness", "variable_a", "variable_b")
+    listed = correlations.where("correlation IS NOT NULL").select(
+        one_row_each(findings),
+        F.expr(f"if(variable_a = '{TARGET}', variable_b, variable_a) AS variable_a"),
+        F.expr(f"if(variable_a = '{TARGET}', variable_a, variable_b) AS variable_b"),
+        "correlation",
+    )
     return (
-        correlations.where("correlation IS NOT NULL")
-        .select(
-            one_row_each(findings),
-            F.expr(f"if(variable_a = '{TARGET}', variable_b, variable_a) AS variable_a"),
-            F.expr(f"if(variable_a = '{TARGET}', variable_a, variable_b) AS variable_b"),
-            "correlation",
-        )
-        .where("applies")
-        .withColumn("rank_no", F.row_number().over(strongest_first))
-        .where(f"finding = 'collinear' OR rank_no <= {TOP_CORRELATES}")
-        .select("finding", "rank_no", "variable_a", "variable_b", "correlation")
+        numbered(listed.where("applies"), ["finding"], ["weakness", "variable_a", "variable_b"])
+        .where(f"finding = 'collinear' OR position <= {TOP_CORRELATES}")
+        .selectExpr("finding", "int(position) AS rank_no", *correlations.columns)
     )

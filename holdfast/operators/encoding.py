@@ -1,32 +1,46 @@
 """Turning customers into numeric model inputs: filling gaps, indicators and scaling.
 
-An :class:`Encoder` is fitted with a few aggregations and applied as plain column expressions.
+An :class:`Encoding` is fitted with a few aggregations and keeps its categories as a table. An
+:class:`Encoder` lists the same inputs in memory, as the part of a model that every task holds.
 Spark ML's stages are not used because they drop the last category instead of the first, scale by
 the sample deviation and only estimate medians.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
+from functools import cached_property
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from holdfast.errors import DataError
-from holdfast.execution import collect_bounded, together
-from holdfast.functions.literals import sql_double, sql_text
-from holdfast.functions.nested import non_empty_texts
+from holdfast.execution import small_table, together
+from holdfast.functions.literals import sql_double, sql_doubles, sql_text
 from holdfast.operators.quantiles import MEDIAN, exact_quantiles
 from holdfast.operators.reshaping import feature_values
+from holdfast.operators.vocabulary import ALL_ROWS, NO_CODE, Vocabulary
 from holdfast.schema import NUMERIC_FEATURES, TEXT_FEATURES
 
-ALL_ROWS = "true"
 MISSING_CATEGORY = "missing"
 
-# More distinct values than this mean that a column holds free text, not categories.
-MAX_CATEGORIES = 4096
+# Every task gets a copy of a model. This bounds its size before training and again on loading.
+MODEL_BYTES = 512 * 1024 * 1024
+# What an input takes beside the text of its category.
+INPUT_BYTES = 256
+
+INPUT_SCHEMA = """
+    input_name string, input_no bigint, feature string, category string, input_mean double,
+    input_scale double, input_fill double"""
+
+
+def require_model_fits(size: int) -> None:
+    """Fail if a model of ``size`` bytes is too large to send to the tasks."""
+    if size > MODEL_BYTES:
+        raise DataError(f"The model needs {size:,} bytes, and a task can hold {MODEL_BYTES:,}.")
 
 
 @dataclass(frozen=True)
@@ -66,6 +80,10 @@ class ModelInput:
             return x
         return f"({x} - {sql_double(self.mean)}) / {sql_double(self.scale)}"
 
+    def record(self, input_no: int) -> tuple:
+        """The input as a row of ``INPUT_SCHEMA``."""
+        return self.name, input_no, self.feature, self.category, self.mean, self.scale, self.fill
+
 
 @dataclass(frozen=True)
 class Encoder:
@@ -78,54 +96,134 @@ class Encoder:
         return [entry.name for entry in self.inputs]
 
     @property
-    def indicators(self) -> "Encoder":
-        """Only the category indicators."""
-        return Encoder(tuple(entry for entry in self.inputs if entry.is_indicator))
+    def size_in_bytes(self) -> int:
+        return sum(INPUT_BYTES + len((entry.category or "").encode()) for entry in self.inputs)
 
+    @cached_property
     def scaling(self) -> tuple[np.ndarray, np.ndarray]:
         """The inputs' means and scales."""
         return tuple(np.array([(entry.mean, entry.scale) for entry in self.inputs]).T.copy())
 
-    def features(self, *, scaled: bool = True) -> Column:
-        """The feature vector as an array of doubles."""
-        values = ", ".join(entry.sql(scaled=scaled) for entry in self.inputs)
-        return F.expr(f"array({values})" if values else "CAST(array() AS array<double>)")
-
-    def active_indicators(self) -> Column:
-        """The names of the indicators that are 1, in order."""
-        cases = defaultdict(list)
-        for entry in self.indicators.inputs:
-            cases[entry.feature].append(f"WHEN {entry.sql_is_set()} THEN {sql_text(entry.name)}")
-        return non_empty_texts(f"CASE {' '.join(found)} ELSE '' END" for found in cases.values())
-
-
-def count_categories(
-    rows: DataFrame, features: Sequence[str], subsets: Sequence[str] = (ALL_ROWS,)
-) -> dict[str, dict[str, list[int]]]:
-    """Each text column's non-null values in code point order, with their rows in each subset."""
-    flags = [f"in_{number}" for number in range(len(subsets))]
-    flagged = rows.withColumns(dict(zip(flags, map(F.expr, subsets), strict=True)))
-    values = feature_values(flagged, features, "string", flags)
-    counted = values.groupBy("feature", "value").agg(*map(F.count_if, flags))
-    categories = {feature: {} for feature in features}
-    for feature, value, *counts in sorted(collect_bounded(counted, MAX_CATEGORIES, "categories")):
-        categories[feature][value] = counts
-    return categories
-
-
-def _count_indicators(customers: DataFrame, subsets: Sequence[str]) -> dict[ModelInput, list[int]]:
-    """An indicator for each category but every feature's first, and its ones in each subset."""
-    return {
-        ModelInput(feature, category): counts
-        for feature, categories in count_categories(customers, TEXT_FEATURES, subsets).items()
-        for category, counts in list(categories.items())[1:]
-    }
+
+@dataclass(frozen=True)
+class FittedEncoder(Encoder):
+    """The numeric features and then indicators, with the vocabulary that codes rows for training.
+
+    ``places`` has the input of each code, and -1 for codes without one and for ``NO_CODE``.
+    """
+
+    vocabulary: Vocabulary = field(compare=False)
+    places: np.ndarray = field(compare=False)
+
+    @property
+    def numbers(self) -> tuple[ModelInput, ...]:
+        return self.inputs[: len(NUMERIC_FEATURES)]
+
+    def with_features(self, rows: DataFrame) -> DataFrame:
+        """Add the whole vector as ``features``; the encoder must have all indicators as inputs."""
+        means, scales = (F.expr(sql_doubles(values[self.places])) for values in self.scaling)
+        coded = self.vocabulary.with_codes(rows).withColumns({"means": means, "scales": scales})
+        indicators = self.vocabulary.indicators(
+            lambda at, code: f"(double(codes[{at}] = {code}) - means[{code}]) / scales[{code}]"
+        )
+        vector = F.concat(F.expr(sql_vector(self.numbers)), indicators)
+        return coded.select(*rows.columns, vector.alias("features"))
+
+
+def sql_vector(inputs: Sequence[ModelInput], *, scaled: bool = True) -> str:
+    """The values of a few inputs as an array of doubles."""
+    return f"array({', '.join(entry.sql(scaled=scaled) for entry in inputs)})"
+
+
+@dataclass(frozen=True)
+class Encoding:
+    """Scaled ``numbers`` and unscaled indicators, as learned from each of some ``subsets``.
+
+    A subset has an indicator for each category that occurs in it, but for every feature's first.
+    """
+
+    subsets: Sequence[str]
+    numbers: Sequence[Sequence[ModelInput]]
+    vocabulary: Vocabulary
+
+    @property
+    def indicator_count(self) -> int:
+        return sum(len(known.codes[1:]) for known in self.vocabulary.features.values())
+
+    def points(self, rows: DataFrame, *keep: str) -> DataFrame:
+        """Each row once per subset that has it, as ``set_no``, ``numbers`` and ``codes``.
+
+        A category without an indicator in that subset has ``NO_CODE``.
+        """
+        each, first_codes = [], self._first_codes()
+        for set_no, (subset, numbers) in enumerate(zip(self.subsets, self.numbers, strict=True)):
+            firsts = (first_codes.get((set_no, name), NO_CODE) for name in TEXT_FEATURES)
+            codes = (f"if(codes[{i}] = {n}, {NO_CODE}, codes[{i}])" for i, n in enumerate(firsts))
+            point = f"{sql_vector(numbers)} AS numbers, array({', '.join(codes)}) AS codes"
+            each.append(f"struct({subset} AS is_member, {set_no} AS set_no, {point})")
+        coded = self.vocabulary.with_codes(rows)
+        points = coded.selectExpr(*keep, f"inline(array({', '.join(each)}))")
+        return points.where("is_member").drop("is_member")
+
+    def inputs(self) -> DataFrame:
+        """The inputs of an encoding of all rows, as a table of ``INPUT_SCHEMA``."""
+        (numbers,), table = self.numbers, self.vocabulary.table
+        firsts = [known.codes.start for known in self.vocabulary.features.values() if known.codes]
+        dropped = F.array_size(F.filter(F.lit(firsts), lambda first: first < F.col("code")))
+        indicators = table.where(~F.col("code").isin(firsts)).select(
+            F.concat_ws("_", "feature", "category"),
+            (len(numbers) + F.col("code") - dropped).cast("bigint"),
+            "feature",
+            "category",
+            F.lit(0.0),
+            F.lit(1.0),
+            F.col("category").eqNullSafe(self.vocabulary.null_as).cast("double"),
+        )
+        records = (entry.record(input_no) for input_no, entry in enumerate(numbers))
+        return small_table(table.sparkSession, records, INPUT_SCHEMA).union(indicators)
+
+    def encoders(self) -> list[FittedEncoder]:
+        """Each subset's inputs in memory, for a model."""
+        categories, null_as = _collect(self.vocabulary), self.vocabulary.null_as
+        encoders = []
+        for set_no, numbers in enumerate(self.numbers):
+            indicators = {
+                row.code: ModelInput(row.feature, row.category, fill=float(row.category == null_as))
+                for row in _without_firsts([row for row in categories if row.uses[set_no]])
+            }
+            encoders.append(_fitted(numbers, indicators, self.vocabulary))
+        return encoders
+
+    def _first_codes(self) -> dict[tuple[int, str], int]:
+        counts = self.vocabulary.table.selectExpr("*", "posexplode(uses) AS (set_no, used)")
+        firsts = counts.where("used > 0").groupBy("set_no", "feature").min("code").collect()
+        return {(set_no, feature): code for set_no, feature, code in firsts}
+
+
+def _collect(vocabulary: Vocabulary) -> list[Row]:
+    """All categories in order of code, if a model could hold an input for each."""
+    if not all(known.are_few for known in vocabulary.features.values()):
+        size = F.sum(F.octet_length("category") + INPUT_BYTES)
+        require_model_fits(vocabulary.table.agg(size).first()[0])
+    return sorted(vocabulary.table.collect(), key=itemgetter("code"))
+
+
+def _without_firsts(categories: Sequence[Row]) -> list[Row]:
+    return [row for _, own in groupby(categories, itemgetter("feature")) for row in list(own)[1:]]
+
+
+def _fitted(
+    numbers: Sequence[ModelInput], indicators: dict[int, ModelInput], vocabulary: Vocabulary
+) -> FittedEncoder:
+    places = np.full(vocabulary.size + 1, -1)
+    places[list(indicators)] = len(numbers) + np.arange(len(indicators))
+    return FittedEncoder((*numbers, *indicators.values()), vocabulary, places)
 
 
 def _scale_numbers(
-    rows: DataFrame, inputs: Sequence[ModelInput], subsets: Sequence[str]
+    rows: DataFrame, subsets: Sequence[str], inputs: Sequence[Sequence[ModelInput]]
 ) -> list[tuple[int, list[ModelInput]]]:
-    """For each subset, its size and the numeric ``inputs`` standardised over it."""
+    """For each subset, its size and its own numeric ``inputs`` standardised over it."""
 
     def moments(entry: ModelInput, subset: str) -> str:
         x = f"if({subset}, {entry.sql(scaled=False)}, NULL)"
@@ -139,55 +237,76 @@ def _scale_numbers(
         return replace(entry, mean=mean, scale=scale)
 
     summaries = [
-        f"struct(count_if({subset}), {', '.join(moments(entry, subset) for entry in inputs)})"
-        for subset in subsets
+        f"struct(count_if({subset}), {', '.join(moments(entry, subset) for entry in own)})"
+        for subset, own in zip(subsets, inputs, strict=True)
     ]
-    found = rows.selectExpr(*summaries).first()
-    return [(size, list(map(standardized, inputs, columns))) for size, *columns in found]
+    found = zip(inputs, rows.selectExpr(*summaries).first(), strict=True)
+    return [(size, list(map(standardized, own, columns))) for own, (size, *columns) in found]
 
 
-def fit_one_hot(customers: DataFrame) -> Encoder:
+def fit_one_hot(customers: DataFrame) -> Encoding:
     """The numeric features as they are, followed by the indicators."""
-    return Encoder((*map(ModelInput, NUMERIC_FEATURES), *_count_indicators(customers, [ALL_ROWS])))
+    numbers = list(map(ModelInput, NUMERIC_FEATURES))
+    return Encoding([ALL_ROWS], [numbers], Vocabulary.count(customers, TEXT_FEATURES))
 
 
-def fit_standardizing(customers: DataFrame, subsets: Sequence[str] = (ALL_ROWS,)) -> list[Encoder]:
+def fit_standardizing(
+    customers: DataFrame, subsets: Sequence[str] = (ALL_ROWS,)
+) -> list[FittedEncoder]:
     """For each subset, an encoder whose every input has mean 0 and population deviation 1 over it.
 
     Subsets are SQL conditions, such as the training rows of each fold, and are all fitted in the
     same pass. The encoders share the categories of all ``customers``. A constant keeps scale 1.
     """
-    indicators, numbers = together(
+    plain = [list(map(ModelInput, NUMERIC_FEATURES))] * len(subsets)
+    vocabulary, scaled = together(
         customers.sparkSession,
-        lambda: _count_indicators(customers, subsets),
-        lambda: _scale_numbers(customers, list(map(ModelInput, NUMERIC_FEATURES)), subsets),
+        lambda: Vocabulary.count(customers, TEXT_FEATURES, subsets),
+        lambda: _scale_numbers(customers, subsets, plain),
     )
-    encoders = []
-    for number, (size, inputs) in enumerate(numbers):
-        for entry, ones in indicators.items():
-            share = ones[number] / max(size, 1)
-            inputs.append(replace(entry, mean=share, scale=math.sqrt(share * (1 - share)) or 1.0))
-        encoders.append(Encoder(tuple(inputs)))
+    categories, encoders = _without_firsts(_collect(vocabulary)), []
+    for set_no, (size, numbers) in enumerate(scaled):
+        indicators = {}
+        for row in categories:
+            share = row.uses[set_no] / max(size, 1)
+            scale = math.sqrt(share * (1 - share)) or 1.0
+            indicators[row.code] = ModelInput(row.feature, row.category, share, scale)
+        encoders.append(_fitted(numbers, indicators, vocabulary))
     return encoders
 
 
-def fit_imputing(customers: DataFrame) -> Encoder:
-    """An encoder for rows with gaps: median-filled, scaled numbers and unscaled indicators.
+def fit_imputing(customers: DataFrame, subsets: Sequence[str] = (ALL_ROWS,)) -> Encoding:
+    """An encoding for rows with gaps: median-filled, scaled numbers, and ``missing`` for null text.
 
-    A null text counts as the category ``missing``.
+    All subsets share each pass, and each learns from its own rows only.
     """
 
-    def fit_numbers() -> list[ModelInput]:
-        values = feature_values(customers, NUMERIC_FEATURES, "double")
-        medians = dict(exact_quantiles(values, ["feature"], MEDIAN).collect())
-        filled = [ModelInput(name, fill=medians.get(name, 0.0)) for name in NUMERIC_FEATURES]
-        ((_, scaled),) = _scale_numbers(customers, filled, [ALL_ROWS])
-        return scaled
-
-    def fit_indicators() -> list[ModelInput]:
-        filled = customers.fillna(MISSING_CATEGORY, list(TEXT_FEATURES))
-        found = _count_indicators(filled, [ALL_ROWS])
-        return [replace(entry, fill=float(entry.category == MISSING_CATEGORY)) for entry in found]
-
-    numbers, indicators = together(customers.sparkSession, fit_numbers, fit_indicators)
-    return Encoder((*numbers, *indicators))
+    def fit_numbers() -> list[list[ModelInput]]:
+        sets = F.expr(f"posexplode(array({', '.join(subsets)})) AS (set_no, is_member)")
+        members = customers.select(*NUMERIC_FEATURES, sets).where("is_member")
+        values = feature_values(members, NUMERIC_FEATURES, "double", ["set_no"])
+        found = exact_quantiles(values, ["set_no", "feature"], MEDIAN).collect()
+        medians = {(set_no, name): median for set_no, name, median in found}
+        filled = [
+            [ModelInput(name, fill=medians.get((set_no, name), 0.0)) for name in NUMERIC_FEATURES]
+            for set_no in range(len(subsets))
+        ]
+        return [scaled for _, scaled in _scale_numbers(customers, subsets, filled)]
+
+    def fit_categories() -> Vocabulary:
+        return Vocabulary.count(customers, TEXT_FEATURES, subsets, MISSING_CATEGORY)
+
+    return Encoding(subsets, *together(customers.sparkSession, fit_numbers, fit_categories))
+
+
+def apply_imputing(customers: DataFrame, inputs: DataFrame) -> DataFrame:
+    """Each customer's scaled numbers and ``active_indicators`` by a stored table of inputs."""
+    stored = inputs.where(f"category IS NULL AND feature IN {NUMERIC_FEATURES}").collect()
+    numbers = [ModelInput(*row[2:]) for row in sorted(stored, key=itemgetter("input_no"))]
+    listed = inputs.dropna(subset="category").selectExpr("feature", "category", "array(0) AS uses")
+    indicators = Vocabulary.of(listed, TEXT_FEATURES, MISSING_CATEGORY)
+    return indicators.with_codes(customers).select(
+        "customer_id",
+        *[F.expr(f"{entry.sql(scaled=True)} AS {entry.name}_scaled") for entry in numbers],
+        indicators.names(skip_first=False).alias("active_indicators"),
+    )

@@ -5,21 +5,24 @@ then along a Z-order curve through the measures. Each sort is cut into blocks of
 neighbours are sought only within a block. The sorts rotate the categories and shift the curve,
 so two customers that one sort separates are brought together by another. Blocks are cut by
 position, which makes them equally large however many customers are alike.
+
+A point travels as its four scaled numbers and one code per text feature, and becomes a vector only
+inside its block. A rare category hardly narrows down where the neighbours are, so the sorts ignore
+it, except for the last, which brings together the customers that share rare categories.
 """
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.operators.encoding import Encoder
 from holdfast.operators.ordering import numbered
-from holdfast.schema import MEASURES, TEXT_FEATURES
+from holdfast.operators.vocabulary import COMMON_PER_FEATURE, NO_CODE, Vocabulary
 from holdfast.session import shuffle_width
 from holdfast.vectors import as_matrix, as_vectors
 
@@ -29,45 +32,47 @@ SORTS = 3
 
 # Distances are taken for this many points at a time, which keeps them in the processor's cache.
 _TILE_ROWS = 64
-_BITS_PER_FEATURE = 3
 _CURVE_BITS = 20
 # The curve spans this many deviations of each measure; values beyond share its outermost cells.
 _CURVE_SPAN = 32.0
 
+_POINT = ("set_no", "row_no", "numbers", "codes")
 _CANDIDATES = """
-    sort_no bigint, position bigint, row_no bigint,
+    set_no int, sort_no bigint, position bigint, row_no bigint,
     neighbor_no array<bigint>, distance array<double>"""
 
 
 def nearest_neighbors(
-    points: DataFrame, encoder: Encoder, point_count: int, k: int = NEIGHBORS
+    points: DataFrame, vocabulary: Vocabulary, largest_set: int, k: int = NEIGHBORS
 ) -> DataFrame:
-    """Per ``row_no``, the ``nearest`` ``k`` others as an array of ``distance`` and ``neighbor_no``.
+    """Per point, the ``nearest`` ``k`` others of its set, as ``distance`` and ``neighbor_no``.
 
-    ``points`` has a unique ``row_no`` and the ``features`` that ``encoder`` gives. The result also
-    numbers them from 1 along the first sort, as ``position``. Distances are exact, and so is the
-    search when all points fit in one block; beyond that it finds about 98% of the true neighbours.
+    ``points`` are those of an encoding, with a ``row_no`` that is unique within each ``set_no``.
+    All sets are searched in the same passes. The result also numbers each set from 1 along the
+    first sort, as ``position``. Distances are exact, and so is the search when a set fits in one
+    block; beyond that it finds about 98% of the true neighbours.
     """
-    blocks = max(1, math.ceil(point_count / BLOCK_ROWS))
-    sorts = [_category_weights(encoder, sort_no) for sort_no in range(SORTS if blocks > 1 else 1)]
-    measures = [encoder.names.index(name) for name in MEASURES]
-    keyed = points.select("row_no", "features").mapInArrow(
-        partial(_with_sort_keys, sorts, measures),
-        "row_no bigint, features array<double>, sort_no bigint, profile bigint, curve bigint",
+    sorts = SORTS if largest_set > BLOCK_ROWS else 1
+    digits = [n + 1 for known in vocabulary.features.values() for n in range(len(known.common))]
+    points = points.select(*_POINT)
+    keyed = points.mapInArrow(
+        partial(_with_sort_keys, sorts, vocabulary.common_codes, digits),
+        f"{points.schema.toDDL()}, sort_no bigint, rarity bigint, profile bigint, curve bigint",
     )
 
     def search(block: pa.Table) -> pa.Table:
         return _search_block(block, k)
 
-    block_no = F.expr(f"floor((position - 1) / group_rows * {blocks})")
+    block = ("set_no", "sort_no", "block_no")
+    block_no = f"floor((position - 1) / group_rows * ceil(group_rows / {BLOCK_ROWS}))"
     found = "flatten(collect_list(arrays_zip(distance, neighbor_no)))"
     return (
-        numbered(keyed, ["sort_no"], ["profile", "curve", "row_no"])
-        .select("sort_no", block_no.alias("block_no"), "position", "row_no", "features")
-        .repartition(shuffle_width(points.sparkSession), "sort_no", "block_no")
-        .groupBy("sort_no", "block_no")
+        numbered(keyed, ["set_no", "sort_no"], ["rarity", "profile", "curve", "row_no"])
+        .selectExpr(*_POINT, "sort_no", f"{block_no} AS block_no", "position")
+        .repartition(shuffle_width(points.sparkSession), *block)
+        .groupBy(*block)
         .applyInArrow(search, _CANDIDATES)
-        .groupBy("row_no")
+        .groupBy("set_no", "row_no")
         .agg(
             F.min_by("position", "sort_no").alias("position"),
             F.expr(f"slice(sort_array(array_distinct({found})), 1, {k}) AS nearest"),
@@ -75,39 +80,31 @@ def nearest_neighbors(
     )
 
 
-def _category_weights(encoder: Encoder, sort_no: int) -> np.ndarray:
-    """Weights that turn a feature vector into one number with a digit per text feature.
+def _with_sort_keys(
+    sorts: int, common_codes: list[int], common_digits: list[int], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Add a ``profile`` with one digit per text feature, a place on the ``curve``, and ``rarity``.
 
     The senior flag is scaled, so it sets customers further apart than any category, and leads.
     """
-    turn = sort_no * len(TEXT_FEATURES) // SORTS
-    digits = [*TEXT_FEATURES[turn:], *TEXT_FEATURES[:turn], "senior_citizen"]
-    base, seen = 2**_BITS_PER_FEATURE, Counter()
-    weights = np.zeros(len(encoder.inputs), dtype=np.int64)
-    for place, entry in enumerate(encoder.inputs):
-        if entry.feature in digits:
-            digit = 1 + seen[entry.feature] % (base - 1)
-            weights[place] = digit * base ** digits.index(entry.feature)
-            seen[entry.feature] += 1
-    return weights
-
-
-def _with_sort_keys(
-    sorts: list[np.ndarray], measures: list[int], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        points = as_matrix(batch["features"])
-        for sort_no, weights in enumerate(sorts):
-            shift = np.random.default_rng(sort_no).uniform(0.25, 0.75, len(measures))
-            yield pa.record_batch(
-                {
-                    "row_no": batch["row_no"],
-                    "features": batch["features"],
-                    "sort_no": np.full(len(points), sort_no),
-                    "profile": (points > 0) @ weights,
-                    "curve": _z_order(points[:, measures] / _CURVE_SPAN + shift),
-                }
-            )
+        numbers, codes = as_matrix(batch["numbers"]), as_matrix(batch["codes"])
+        listed = pc.index_in(codes.ravel(), pa.array(common_codes, pa.int32())).fill_null(-1)
+        digits = np.append(common_digits, 0)[listed].reshape(codes.shape).astype(np.int64)
+        rare_codes = np.where(digits == 0, codes - NO_CODE, 0)
+        for sort_no in range(sorts):
+            draws = np.random.default_rng(sort_no)
+            shift = draws.uniform(0.25, 0.75, numbers.shape[1] - 1)
+            rarity = rare_codes @ draws.integers(1, 2**32, codes.shape[1])
+            turned = np.roll(digits, -(sort_no * digits.shape[1] // SORTS), axis=1)
+            profile = np.column_stack([turned, numbers[:, 0] > 0])
+            keys = {
+                "sort_no": np.full(len(batch), sort_no),
+                "rarity": rarity * (sort_no == SORTS - 1),
+                "profile": profile @ (COMMON_PER_FEATURE + 1) ** np.arange(profile.shape[1]),
+                "curve": _z_order(numbers[:, 1:] / _CURVE_SPAN + shift),
+            }
+            yield pa.record_batch({name: batch[name] for name in _POINT} | keys)
 
 
 def _z_order(coordinates: np.ndarray) -> np.ndarray:
@@ -122,25 +119,42 @@ def _z_order(coordinates: np.ndarray) -> np.ndarray:
 
 def _search_block(block: pa.Table, k: int) -> pa.Table:
     block = block.sort_by("row_no")
-    row_nos, points = block["row_no"].to_numpy(), as_matrix(block["features"])
-    # A block's customers are alike in most inputs, and those add nothing to any distance.
-    offsets = np.ascontiguousarray((points - points[0])[:, np.ptp(points, axis=0) > 0])
+    numbers, codes = as_matrix(block["numbers"]), as_matrix(block["codes"])
+    points, lengths = _as_points(numbers, codes)
     tiles = np.array_split(np.arange(len(points)), math.ceil(len(points) / _TILE_ROWS))
-    nearest = np.vstack([_nearest(offsets, tile, min(k, len(points) - 1)) for tile in tiles])
-    distances = np.sqrt(np.square(points[nearest] - points[:, None]).sum(axis=2))
+    nearest = np.vstack([_nearest(points, lengths, at, min(k, len(points) - 1)) for at in tiles])
+
+    own, theirs = codes[:, None], codes[nearest]
+    indicators = (own != theirs) * (np.int8(own != NO_CODE) + (theirs != NO_CODE))
+    squares = np.square(numbers[nearest] - numbers[:, None]).sum(axis=2) + indicators.sum(axis=2)
     return (
-        block.select(["sort_no", "position", "row_no"])
-        .append_column("neighbor_no", as_vectors(row_nos[nearest]))
-        .append_column("distance", as_vectors(distances))
+        block.select(["set_no", "sort_no", "position", "row_no"])
+        .append_column("neighbor_no", as_vectors(block["row_no"].to_numpy()[nearest]))
+        .append_column("distance", as_vectors(np.sqrt(squares)))
     )
 
 
-def _nearest(points: np.ndarray, seekers: np.ndarray, k: int) -> np.ndarray:
+def _as_points(numbers: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A block's vectors and their squared lengths, in as few dimensions as keep its distances.
+
+    An indicator that all of them have adds nothing, and one that a single one has only to a length.
+    """
+    present, which, uses = np.unique(codes, return_inverse=True, return_counts=True)
+    is_shared = (present != NO_CODE) & (uses > 1) & (uses < len(codes))
+    rows, places = np.nonzero(is_shared[which])
+    indicators = np.zeros((len(codes), is_shared.sum()))
+    indicators[rows, np.cumsum(is_shared)[which[rows, places]] - 1] = 1
+    points = np.hstack([numbers - numbers[0], indicators])
+    is_own = (present != NO_CODE) & (uses == 1)
+    return points, np.square(points).sum(axis=1) + is_own[which].sum(axis=1)
+
+
+def _nearest(points: np.ndarray, lengths: np.ndarray, seekers: np.ndarray, k: int) -> np.ndarray:
     """For each of some points, given by position, the positions of its ``k`` nearest others."""
     each = np.arange(len(seekers))
     # A seeker's own length adds the same to all its squared distances, so it is left out.
     remoteness = -2 * points[seekers] @ points.T
-    remoteness += np.einsum("ij,ij->i", points, points)
+    remoteness += lengths
     remoteness[each, seekers] = np.inf
     nearest = np.empty((len(seekers), k), dtype=np.int64)
     for rank in range(k):

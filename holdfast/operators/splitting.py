@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.errors import DataError
-from holdfast.execution import stage
+from holdfast.execution import Stage, stage
 from holdfast.functions.draws import sql_row_hash
 from holdfast.operators.cleaning import churn_flag
 from holdfast.operators.ordering import numbered
@@ -25,6 +25,8 @@ CLASSES = ("No", "Yes")
 IS_TRAINING_ROW = "split_name = 'train'"
 COPIES_PER_CHUNK = 10_000
 
+_DRAWS = ("draw", "second_draw")
+
 
 def class_sizes(labelled: DataFrame) -> dict[str, int]:
     """The number of rows of each class."""
@@ -68,6 +70,14 @@ def _with_copy_numbers(rows: DataFrame) -> DataFrame:
     return chunks.where("chunk = 0").unionByName(further).selectExpr(*rows.columns, copy_no)
 
 
+def _with_draws(labelled: DataFrame, seed: int, keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns, and two draws that put the rows of a class into a random order."""
+    content = sql_row_hash(labelled.columns, seed)
+    return _with_copy_numbers(labelled.selectExpr(*keep, f"{content} AS content")).selectExpr(
+        *keep, "xxhash64(content, copy_no) AS draw", "hash(customer_id, copy_no) AS second_draw"
+    )
+
+
 def deal_rows(
     labelled: DataFrame,
     sizes: Mapping[str, int],
@@ -82,10 +92,6 @@ def deal_rows(
     columns must include ``customer_id`` and ``churn``; which others are kept changes no draw.
     """
     quotas = held_out_sizes(sizes, test_fraction)
-    content = sql_row_hash(labelled.columns, seed)
-    drawn = _with_copy_numbers(labelled.selectExpr(*keep, f"{content} AS content")).selectExpr(
-        *keep, "xxhash64(content, copy_no) AS draw", "hash(customer_id, copy_no) AS second_draw"
-    )
     train_no, train_yes = (sizes[label] - quotas[label] for label in CLASSES)
 
     def per_class(no: int, yes: int) -> str:
@@ -93,7 +99,7 @@ def deal_rows(
 
     is_train = f"position <= {per_class(train_no, train_yes)}"
     offset = f"if({is_train}, {per_class(0, train_no)}, {per_class(train_yes, sizes['No'])})"
-    return numbered(drawn, ["churn"], ["draw", "second_draw"]).selectExpr(
+    return numbered(_with_draws(labelled, seed, keep), ["churn"], _DRAWS).selectExpr(
         *keep,
         f"{per_class(sizes['No'], sizes['Yes'])} AS class_rows",
         f"{per_class(quotas['No'], quotas['Yes'])} AS class_test_rows",
@@ -132,14 +138,41 @@ class Split:
         return sum(self.test_sizes.values())
 
 
-def split_for_training(
-    labelled: DataFrame, test_fraction: float = TEST_FRACTION, seed: int = SEED
-) -> Split:
-    """Split customers of both classes. With a ``test_fraction`` of 0 all are training rows."""
+def _split_sizes(labelled: DataFrame, test_fraction: float) -> list[dict[str, int]]:
+    """Each class's rows in all, for training and for the test."""
     sizes = class_sizes(labelled)
     require_both_classes(sizes)
     test_sizes = held_out_sizes(sizes, test_fraction)
     train_sizes = {label: sizes[label] - test_sizes[label] for label in CLASSES}
     require_both_classes(train_sizes)
+    return [sizes, train_sizes, test_sizes]
+
+
+def split_for_training(
+    labelled: DataFrame,
+    test_fraction: float = TEST_FRACTION,
+    seed: int = SEED,
+    store: Stage = stage,
+) -> Split:
+    """Split customers of both classes. With a ``test_fraction`` of 0 all are training rows."""
+    sizes, *sides = _split_sizes(labelled, test_fraction)
     dealt = deal_rows(labelled, sizes, test_fraction, seed).drop("class_rows", "class_test_rows")
-    return Split(stage(dealt.withColumn("true_churn", churn_flag())), train_sizes, test_sizes)
+    return Split(store(dealt.withColumn("true_churn", churn_flag())), *sides)
+
+
+def hold_out(labelled: DataFrame, test_fraction: float, seed: int, store: Stage = stage) -> Split:
+    """The same split as :func:`split_for_training`, for uses that need no ``row_no``.
+
+    Only the draws are ranked, to find the last training row of each class. The rows themselves are
+    then compared with that one.
+    """
+    _, train_sizes, test_sizes = _split_sizes(labelled, test_fraction)
+    drawn = store(_with_draws(labelled, seed, CUSTOMER_COLUMNS))
+    ranked = numbered(drawn.select("churn", *_DRAWS), ["churn"], _DRAWS)
+    lasts = ranked.where(f"position = if(churn = 'Yes', {train_sizes['Yes']}, {train_sizes['No']})")
+    is_train = " OR ".join(
+        f"churn = '{label}' AND (draw < {draw} OR draw = {draw} AND second_draw <= {second_draw})"
+        for label, draw, second_draw in lasts.select("churn", *_DRAWS).collect()
+    )
+    named = {"split_name": F.expr(f"if({is_train}, 'train', 'test')"), "true_churn": churn_flag()}
+    return Split(drawn.withColumns(named).drop(*_DRAWS), train_sizes, test_sizes)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.execution import stage
+from holdfast.execution import stage, staging
 from holdfast.operators import balancing, splitting
 from holdfast.operators.cleaning import (
     churn_flag,
@@ -14,10 +14,11 @@ from holdfast.operators.cleaning import (
     trusted_customers,
     typed_customers,
 )
-from holdfast.operators.encoding import fit_imputing, fit_one_hot, fit_standardizing
+from holdfast.operators.encoding import apply_imputing, fit_imputing, fit_one_hot, fit_standardizing
+from holdfast.operators.neighbors import NEIGHBORS
 from holdfast.policy import FOLDS, SEED, TEST_FRACTION
 from holdfast.schema import CUSTOMER_COLUMNS, NUMERIC_FEATURES
-from holdfast.sources.models import load_encoder, save_encoder
+from holdfast.sources.models import save_encoder, save_inputs
 from holdfast.sources.sinks import write_table
 from holdfast.sources.tables import read_as_stored, read_table
 from holdfast.sources.versions import publishing
@@ -54,17 +55,19 @@ def one_hot_encode(spark: SparkSession, data_dir: str, output: str | None = None
     ``feature_names.json`` lists them after the numeric features.
     """
     customers = clean_customers(read_table(spark, data_dir, "subscribers"))
-    encoder = fit_one_hot(customers)
-    encoded = customers.select(
+    encoding = fit_one_hot(customers)
+    vocabulary = encoding.vocabulary
+    flags = vocabulary.indicators(lambda place, code: f"codes[{place}] = {code}")
+    encoded = vocabulary.with_codes(customers).select(
         "customer_id",
         churn_flag().alias("churn_flag"),
         *[F.expr(f"double({name}) AS {name}") for name in NUMERIC_FEATURES],
-        F.lit(len(encoder.indicators.inputs)).alias("indicator_count"),
-        encoder.active_indicators().alias("active_indicators"),
-        encoder.indicators.features().cast("array<tinyint>").alias("indicators"),
+        F.lit(encoding.indicator_count).alias("indicator_count"),
+        vocabulary.names(skip_first=True).alias("active_indicators"),
+        flags.cast("array<tinyint>").alias("indicators"),
     )
     with publishing(spark, output, "one_hot") as folder:
-        save_encoder(spark, encoder, folder)
+        save_inputs(encoding.inputs(), folder)
         return write_table(encoded, f"{folder}/encoded").drop("indicators")
 
 
@@ -75,14 +78,8 @@ def impute_encode_scale(spark: SparkSession, data_dir: str, output: str | None =
     """
     raw = read_table(spark, data_dir, "subscribers")
     with publishing(spark, output, "encoder") as folder:
-        save_encoder(spark, fit_imputing(labelled_customers(raw)), folder)
-    encoder = load_encoder(spark, folder)
-    numeric = [entry for entry in encoder.inputs if not entry.is_indicator]
-    return typed_customers(raw).select(
-        "customer_id",
-        *[F.expr(f"{entry.sql(scaled=True)} AS {entry.name}_scaled") for entry in numeric],
-        encoder.active_indicators().alias("active_indicators"),
-    )
+        save_inputs(fit_imputing(labelled_customers(raw)).inputs(), folder)
+    return apply_imputing(typed_customers(raw), read_table(spark, folder, "model_inputs"))
 
 
 def prepare_features(
@@ -94,26 +91,28 @@ def prepare_features(
 ) -> DataFrame:
     """Publish split, encoded and standardised feature vectors; only training rows set the scale."""
     customers = trusted_customers(read_as_stored(spark, data_dir, "subscribers"))
-    split = splitting.split_for_training(customers, test_fraction, seed)
-    (encoder,) = fit_standardizing(split.rows, [splitting.IS_TRAINING_ROW])
-    prepared = split.rows.select(
-        "customer_id",
-        F.col("true_churn").alias("churn_flag"),
-        "split_name",
-        encoder.features().alias("features"),
-    )
-    with publishing(spark, output, "features") as folder:
+    with staging(spark) as store, publishing(spark, output, "features") as folder:
+        split = splitting.hold_out(customers, test_fraction, seed, store)
+        (encoder,) = fit_standardizing(split.rows, [splitting.IS_TRAINING_ROW])
+        prepared = encoder.with_features(split.rows).selectExpr(
+            "customer_id", "true_churn AS churn_flag", "split_name", "features"
+        )
         save_encoder(spark, encoder, folder)
         return write_table(prepared, f"{folder}/features", partition_by=["split_name"])
 
 
-def minority_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the five most similar customers of each customer of the smaller class."""
+def minority_neighbors(spark: SparkSession, data_dir: str, neighbors: int = NEIGHBORS) -> DataFrame:
+    """Find the most similar customers of each customer of the smaller class."""
     customers = stage(_dealt(spark, data_dir, 0, SEED, CUSTOMER_COLUMNS))
-    return balancing.similar_minority_customers(customers, fit_imputing(customers))
+    return balancing.similar_minority_customers(customers, fit_imputing(customers), neighbors)
 
 
-def smote_balance(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+def smote_balance(
+    spark: SparkSession, data_dir: str, seed: int = SEED, neighbors: int = NEIGHBORS
+) -> DataFrame:
     """Balance the classes with synthetic rows between near neighbours of the smaller one."""
     customers = stage(_dealt(spark, data_dir, 0, seed, CUSTOMER_COLUMNS))
-    return balancing.oversample(customers, fit_imputing(customers), seed)
+    encoding = fit_imputing(customers)
+    vector = balancing.feature_vector(encoding.vocabulary).alias("features")
+    points = balancing.oversample(customers, encoding, seed, neighbors)
+    return points.select("is_synthetic", "churn", "base_id", "neighbor_id", "gap", vector)

@@ -8,28 +8,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast import files
-from holdfast.execution import materialize, small_table, together
+from holdfast.execution import materialize, small_table, staging, together
 from holdfast.functions.grades import predicts_churn, risk_band
 from holdfast.learning import assessment
 from holdfast.learning.assessment import EACH_FOLD, NO_FOLD
 from holdfast.learning.dummy import fit_dummies, score_dummies
-from holdfast.learning.logistic import MAX_ITERATIONS, coefficient_table, fit_logistic
+from holdfast.learning.logistic import (
+    MAX_ITERATIONS,
+    coefficient_table,
+    fit_imputed_logistic,
+    fit_logistic,
+)
 from holdfast.learning.neural import Candidate, TrainedNetwork, train_networks
 from holdfast.learning.settings import NETWORK, NetworkSettings
 from holdfast.operators.cleaning import labelled_customers, trusted_customers
 from holdfast.operators.decisions import sweep_thresholds
 from holdfast.operators.encoding import fit_standardizing
+from holdfast.operators.neighbors import NEIGHBORS
 from holdfast.operators.splitting import class_sizes, require_both_classes, split_for_training
-from holdfast.plans.tracking import training_job
+from holdfast.plans.scoring import publish_scores
+from holdfast.plans.tracking import dataset_version, model_location, training_job
 from holdfast.policy import DUMMY_STRATEGIES, SEED
 from holdfast.sources.models import save_model
-from holdfast.sources.registry import Run
+from holdfast.sources.registry import Run, recover_model
 from holdfast.sources.sinks import write_csv, write_report
 from holdfast.sources.tables import read_as_stored
-from holdfast.sources.versions import Versions, output_location
+from holdfast.sources.versions import Versions
 
 DUMMY_EXPERIMENT = "churn-dummy-baseline"
 LOGISTIC_EXPERIMENT = "churn-logistic-regression"
+PLAIN_LOGISTIC_EXPERIMENT = "churn-logistic-plain"
 MLP_EXPERIMENT = "churn-mlp"
 
 _LEARNING_CURVE = """
@@ -74,16 +82,21 @@ def train_logistic(
     registry_dir: str | None = None,
     experiment: str = LOGISTIC_EXPERIMENT,
     seed: int = SEED,
+    plain: bool = False,
+    neighbors: int = NEIGHBORS,
 ) -> DataFrame:
     """Cross-validate and train the class-balanced logistic model, and score its test customers.
 
     Balancing catches more churners at the usual threshold, but its probabilities overstate churn.
+    A ``plain`` model is not balanced.
     """
-    run = Run(experiment, "logistic", {"model_type": "logistic", "max_iter": MAX_ITERATIONS})
+    run = _logistic_run(experiment, not plain, neighbors)
     with training_job(spark, [run], output, registry_dir) as job:
         raw = read_as_stored(spark, data_dir, "subscribers")
         split = job.split(raw, labelled_customers(raw), seed)
-        *fold_models, model = assessment.fit_logistic_models(split, EACH_FOLD + NO_FOLD, seed)
+        *fold_models, model = assessment.fit_logistic_models(
+            split, EACH_FOLD + NO_FOLD, seed, None if plain else neighbors
+        )
         scores = job.assess(run, split, model, fold_models)
         coefficients, by_rank = coefficient_table(spark, model), F.asc_nulls_last("importance_rank")
         together(
@@ -95,6 +108,43 @@ def train_logistic(
     return scores.withColumn("churn_prediction", predicts_churn())
 
 
+def publish_plain_logistic(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    registry_dir: str | None = None,
+    experiment: str = PLAIN_LOGISTIC_EXPERIMENT,
+    balance: bool = False,
+    neighbors: int = NEIGHBORS,
+) -> DataFrame:
+    """Fit the logistic model on all labelled customers, register it, and score everyone with it.
+
+    Without balancing, its probabilities can be taken at face value. The scores are published under
+    ``output/scores`` and come from the model as the registry gives it back.
+    """
+    run = _logistic_run(experiment, balance, neighbors)
+    location = model_location(spark, output, experiment)
+    registry_dir = registry_dir or f"{location}/registry"
+    with training_job(spark, [run], location, registry_dir) as job:
+        raw = read_as_stored(spark, data_dir, "subscribers")
+        run.params["dataset_version"] = dataset_version(raw)
+        if balance:
+            dealt = split_for_training(labelled_customers(raw), 0, store=job.stage).rows
+            (model,) = fit_imputed_logistic(dealt, neighbors=neighbors)
+        else:
+            customers = job.stage(labelled_customers(raw))
+            require_both_classes(class_sizes(customers))
+            (model,) = fit_imputed_logistic(customers)
+        job.keep_model(run, model)
+    recovered = recover_model(spark, registry_dir, run_id=run.run_id)
+    return publish_scores(raw, recovered, f"{location}/scores")
+
+
+def _logistic_run(experiment: str, balanced: bool, neighbors: int) -> Run:
+    params = {"model_type": "logistic", "max_iter": MAX_ITERATIONS, "balanced": balanced}
+    return Run(experiment, "logistic", params | {"neighbors": neighbors})
+
+
 def train_mlp(
     spark: SparkSession,
     data_dir: str,
@@ -141,16 +191,19 @@ def mlp_training_history(
     Each new low of the validation loss publishes the weights, so a stopped job keeps its best.
     """
     customers = trusted_customers(read_as_stored(spark, data_dir, "subscribers"))
-    split = split_for_training(customers, 0, settings.seed)
-    checkpoints = Versions(spark, output_location(spark, output, "mlp_weights"))
+    checkpoints = Versions(spark, model_location(spark, output, "mlp_weights"))
 
     def publish(network: TrainedNetwork) -> None:
+        figures = network.best_epoch._asdict() | {"workers": network.settings.workers}
+        known = {name: value for name, value in figures.items() if value is not None}
         with checkpoints.publish() as folder:
             save_model(spark, network.model, folder)
-            files.write_json(spark, f"{folder}/epoch.json", network.best_epoch._asdict())
+            files.write_json(spark, f"{folder}/epoch.json", known)
 
-    (encoder,) = fit_standardizing(split.train)
-    candidates = [Candidate(encoder, settings)]
-    (network,) = train_networks(split.train, split.train_rows, candidates, on_best=publish)
+    with staging(spark) as stage:
+        split = split_for_training(customers, 0, settings.seed, stage)
+        (encoder,) = fit_standardizing(split.train)
+        candidates = [Candidate(encoder, settings)]
+        (network,) = train_networks(split.train, split.train_rows, candidates, on_best=publish)
     epochs = [(*epoch, epoch is network.best_epoch) for epoch in network.history]
     return small_table(spark, epochs, _LEARNING_CURVE)

@@ -2,38 +2,44 @@
 
 import logging
 from collections.abc import Sequence
+from functools import reduce
 from itertools import groupby
 from operator import attrgetter
 
 import numpy as np
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast import files
-from holdfast.errors import DataError, MissingInputError
-from holdfast.execution import collect_bounded, together
-from holdfast.learning.model import BATCH_NORM_FIELDS, ChurnModel, Layer
-from holdfast.operators.encoding import MAX_CATEGORIES, Encoder, ModelInput
+from holdfast.errors import DataError, MissingInputError, reading
+from holdfast.execution import together
+from holdfast.learning.model import BATCH_NORM_FIELDS, UNIT_BYTES, WEIGHT_BYTES, ChurnModel, Layer
+from holdfast.operators.encoding import INPUT_BYTES, Encoder, ModelInput, require_model_fits
 from holdfast.schema import FEATURES, TEXT_FEATURES
-from holdfast.sources.tables import append_records, read_table
+from holdfast.sources.sinks import write_document, write_table
+from holdfast.sources.tables import append_records, read_table, table_path
 from holdfast.sources.versions import current_folder
 
-# Every task gets a copy of the model, so its size is checked when it is loaded.
-_MAX_INPUTS = MAX_CATEGORIES + len(FEATURES)
-_MAX_UNITS = 4096
+_NAMES = "feature_names.json"
 
 logger = logging.getLogger(__name__)
 
 
 def save_encoder(spark: SparkSession, encoder: Encoder, folder: str) -> None:
     """Write ``model_inputs``, and the ordered input names as ``feature_names.json``."""
-    inputs = [
-        (entry.name, number, entry.feature, entry.category, entry.mean, entry.scale, entry.fill)
-        for number, entry in enumerate(encoder.inputs)
-    ]
-    files.write_json(spark, f"{folder}/feature_names.json", encoder.names)
+    inputs = [entry.record(input_no) for input_no, entry in enumerate(encoder.inputs)]
+    files.write_json(spark, f"{folder}/{_NAMES}", encoder.names)
     append_records(spark, folder, "model_inputs", inputs)
 
 
+def save_inputs(inputs: DataFrame, folder: str) -> None:
+    """Write the same two files as :func:`save_encoder`, from a table of inputs of any size."""
+    stored = write_table(inputs, table_path(folder, "model_inputs"))
+    line = "concat(if(input_no = 0, '  ', ', '), to_json(CAST(input_name AS variant))) AS line"
+    lines = stored.selectExpr("input_no", line)
+    write_document(lines, ["input_no"], f"{folder}/{_NAMES}", head="[\n", tail="]\n")
+
+
 def save_model(spark: SparkSession, model: ChurnModel, folder: str) -> None:
     """Write a model into a new folder, from which :func:`load_model` restores it exactly."""
     units = [
@@ -57,18 +63,16 @@ def save_model(spark: SparkSession, model: ChurnModel, folder: str) -> None:
 
 def load_encoder(spark: SparkSession, location: str) -> Encoder:
     """The encoder in a folder, or in the newest version under it."""
-    rows = _stored_rows(spark, current_folder(spark, location), "model_inputs", _MAX_INPUTS)
-    return Encoder(tuple(map(_model_input, _in_order(rows, "input_no", "inputs"))))
+    (inputs,) = _stored_rows(spark, location, "model_inputs")
+    return _encoder(inputs)
 
 
 def load_model(spark: SparkSession, location: str) -> ChurnModel:
     """The model in a folder, or in the newest version under it, after checking that it fits."""
-    folder = current_folder(spark, location)
-    encoder = load_encoder(spark, folder)
-    by_layer = attrgetter("layer_no")
-    units = sorted(_stored_rows(spark, folder, "model_units", _MAX_UNITS), key=by_layer)
+    inputs, units = _stored_rows(spark, location, "model_inputs", "model_units")
+    encoder, by_layer = _encoder(inputs), attrgetter("layer_no")
     layers, width = [], len(encoder.inputs)
-    for layer_no, members in groupby(units, by_layer):
+    for layer_no, members in groupby(sorted(units, key=by_layer), by_layer):
         layers.append(_layer(layer_no, list(members), width))
         width = len(layers[-1].bias)
     if width != 1:
@@ -76,11 +80,26 @@ def load_model(spark: SparkSession, location: str) -> ChurnModel:
     return ChurnModel(encoder, tuple(layers))
 
 
-def _stored_rows(spark: SparkSession, folder: str, table: str, limit: int) -> list[Row]:
-    rows = collect_bounded(read_table(spark, folder, table), limit, f"rows in {table}")
-    if not rows:
-        raise MissingInputError(f"There is no model at {folder}: {table} is empty.")
-    return rows
+def _stored_rows(spark: SparkSession, location: str, *names: str) -> list[list[Row]]:
+    """All rows of some of a model's tables, once their size is known to be within bounds."""
+    folder = current_folder(spark, location)
+    tables = {name: read_table(spark, folder, name) for name in names}
+    row_bytes = {
+        "model_inputs": F.expr("coalesce(octet_length(category), 0)") + INPUT_BYTES,
+        "model_units": F.array_size("weights").cast("bigint") * WEIGHT_BYTES + UNIT_BYTES,
+    }
+    sizes = reduce(DataFrame.union, (tables[name].select(row_bytes[name]) for name in names))
+    with reading(f"the model at {folder}"):
+        require_model_fits(sizes.toDF("size").agg(F.sum("size")).first()[0] or 0)
+        found = together(spark, *(table.collect for table in tables.values()))
+    for name, rows in zip(names, found, strict=True):
+        if not rows:
+            raise MissingInputError(f"There is no model at {folder}: {name} is empty.")
+    return found
+
+
+def _encoder(inputs: Sequence[Row]) -> Encoder:
+    return Encoder(tuple(map(_model_input, _in_order(inputs, "input_no", "inputs"))))
 
 
 def _in_order(rows: Sequence[Row], position: str, what: str) -> list[Row]:

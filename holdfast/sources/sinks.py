@@ -4,6 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
+from holdfast import files
+from holdfast.execution import shared_folder
+
 # RFC 4180 quoting, with white space kept, so that any text survives being read back.
 CSV_DIALECT = {
     "quote": '"',
@@ -28,3 +31,16 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
 def write_report(summary: DataFrame, path: str, *order: Column | str) -> None:
     """Write a summary whose size does not depend on the data as one ordered CSV file."""
     write_csv(summary.repartition(1).sortWithinPartitions(*order), path)
+
+
+def write_document(lines: DataFrame, order: Sequence[str], path: str, head: str, tail: str) -> None:
+    """Write the column ``line`` as one ordered text file of any size.
+
+    The executors sort and write it in parts, which are then only joined end to end.
+    """
+    spark = lines.sparkSession
+    with files.scratch_folder(spark, shared_folder(spark)) as scratch:
+        folder = f"{scratch}/parts"
+        lines.orderBy(*order).select("line").write.text(folder)
+        names = sorted(files.list_names(spark, folder, "part-*"), key=len)
+        files.concatenate(spark, path, head, (f"{folder}/{name}" for name in names), tail)

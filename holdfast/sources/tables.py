@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from holdfast import files
 from holdfast.execution import small_table
 from holdfast.functions.numbers import NUMBER_PARSERS
+from holdfast.operators.encoding import INPUT_SCHEMA
 from holdfast.schema import CUSTOMER_TYPES
 from holdfast.sources.versions import current_folder
 
@@ -33,9 +34,7 @@ SCHEMAS = {
     "run_params": "run_id string, param_name string, param_value string",
     "run_metrics": """
         run_id string, metric_name string, step_no bigint, metric_value double, logged_ms bigint""",
-    "model_inputs": """
-        input_name string, input_no bigint, feature string, category string, input_mean double,
-        input_scale double, input_fill double""",
+    "model_inputs": INPUT_SCHEMA,
     "model_units": """
         unit_name string, layer_no bigint, unit_no bigint, weights array<double>, bias double,
         batch_norm struct<
@@ -102,12 +101,16 @@ def read_customer_csv(spark: SparkSession, path: str) -> DataFrame:
     return rows.withColumns({n: NUMBER_PARSERS[CUSTOMER_TYPES[n]](F.col(n)) for n in numbers})
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table as a stream of its files, by its declared schema."""
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int | None = None
+) -> DataFrame:
+    """A table as a stream of its files. A batch takes one at least, and more up to a size."""
     path = existing_path(spark, data_dir, name)
     # The file source refuses the path of a single file, but takes a pattern that matches it.
     pattern = re.sub(r"([*?\[\]{}\\])", r"\\\1", path[:-1]) + f"[{path[-1]}]"
-    return _dealt_out(spark.readStream.schema(SCHEMAS[name]).parquet(pattern), name, path)
+    limits = {"maxBytesPerTrigger": max_batch_bytes} if max_batch_bytes else {}
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**limits)
+    return _dealt_out(reader.parquet(pattern), name, path)
 
 
 def _dealt_out(rows: DataFrame, name: str, path: str) -> DataFrame:

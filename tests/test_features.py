@@ -8,10 +8,12 @@ import numpy as np
 import pytest
 
 from holdfast.errors import DataError
-from holdfast.operators import encoding, neighbors
-from holdfast.operators.splitting import held_out_sizes
+from holdfast.operators import neighbors
+from holdfast.operators.cleaning import labelled_customers
+from holdfast.operators.splitting import held_out_sizes, hold_out, split_for_training
 from holdfast.plans import features
 from holdfast.sources.models import load_encoder
+from holdfast.sources.tables import read_table
 from tests.builders import DataFolder, customer, stored_rows
 from tests.comparing import assert_matches_sql, assert_same_rows, published, records
 
@@ -82,11 +84,10 @@ def test_the_published_indicators_agree_with_their_names(spark, small_dir, outpu
         assert [name for name, flag in flags if flag] == row.active_indicators
 
 
-def test_free_text_is_refused_as_a_category(spark, data, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_CATEGORIES", 20)
-    data.add("subscribers", [customer(contract=f"note {number}") for number in range(10)])
-    with pytest.raises(DataError, match="categories"):
-        features.one_hot_encode(spark, data.path)
+def test_holding_out_by_a_cut_gives_the_rows_that_dealing_gives(spark, small_dir, tiny_limits):
+    labelled = labelled_customers(read_table(spark, small_dir, "subscribers"))
+    dealt = split_for_training(labelled, 0.3, 5).rows.drop("row_no")
+    assert_same_rows(records(hold_out(labelled, 0.3, 5).rows), records(dealt))
 
 
 def test_prepared_features_are_scaled_by_training_rows_only(spark, small_dir, output):
@@ -171,6 +172,12 @@ def test_synthetic_rows_lie_between_near_neighbours(balanced):
     assert minority.share_among_five_nearest(bases, partners) >= 0.9
 
 
+def test_the_number_of_neighbours_is_a_choice(spark, uniquely_named):
+    made = features.smote_balance(spark, uniquely_named.path, neighbors=1).where("is_synthetic")
+    pairs = made.select("base_id", "neighbor_id").collect()
+    assert len(dict(pairs)) == len(set(pairs)) < len(pairs)
+
+
 @pytest.mark.parametrize(("churners", "pairs", "synthetic"), [(0, 0, 0), (1, 0, 0), (3, 6, 4)])
 def test_a_tiny_minority_of_copies(spark, data, churners, pairs, synthetic):
     data.add("subscribers", [customer(churn="Yes")] * churners + [customer()] * 7)

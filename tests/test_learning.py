@@ -9,23 +9,25 @@ import pytest
 from pyspark import TaskContext
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from holdfast.errors import DataError
 from holdfast.learning import neural
+from holdfast.learning.assessment import scored
 from holdfast.learning.backprop import Network
 from holdfast.learning.epochs import EpochControl
-from holdfast.learning.logistic import fit_logistic
+from holdfast.learning.logistic import fit_imputed_logistic, fit_logistic
 from holdfast.learning.model import log_odds, sigmoid
-from holdfast.learning.neural import Candidate, train_networks
+from holdfast.learning.neural import Candidate, Epoch, sql_validates, train_networks
 from holdfast.learning.passes import PackedRows
 from holdfast.learning.settings import NetworkSettings, draw_trials
 from holdfast.operators.cleaning import churn_flag, trusted_customers
-from holdfast.operators.encoding import Encoder, ModelInput, fit_standardizing
+from holdfast.operators.encoding import fit_standardizing
 from holdfast.operators.splitting import split_for_training
 from holdfast.plans.training import logistic_coefficients
 from holdfast.schema import NUMERIC_FEATURES, TEXT_FEATURES
 from holdfast.sources.tables import read_table
-from tests.comparing import by_key
+from tests.comparing import by_key, run_side_by_side
 
 
 @pytest.fixture(scope="module")
@@ -92,6 +94,17 @@ def test_learning_rate_schedules():
     assert flat(schedule="constant") == [1] * 11
 
 
+def test_the_patience_before_a_cut_is_a_setting():
+    assert rates_until_stop([1.0] * 5, plateau_patience=1) == [1, 1, 1, 0.1, 0.1]
+
+
+def test_a_rising_figure_keeps_training_going_while_the_loss_is_flat():
+    control = EpochControl(NetworkSettings(stop_on="val_f1", patience=2))
+    for f1, is_last in [(0.1, False), (0.2, False), (0.3, False), (0.3, False), (0.2, True)]:
+        control.observe(1.0, Epoch(0, 1.0, 1.0, f1, None, 1.0).shortfall("val_f1"))
+        assert control.is_finished == is_last
+
+
 def test_an_unknown_optimizer_is_refused():
     with pytest.raises(DataError, match="optimizer"):
         NetworkSettings(optimizer="lion")
@@ -163,15 +176,63 @@ def test_coefficients_leave_no_gradient(spark, sample_dir):
 
 
 def test_newton_agrees_with_spark_ml(customers):
-    encoder = Encoder(fit_standardizing(customers)[0].inputs[:6])
-    points = customers.select(array_to_vector(encoder.features()), churn_flag())
-    solver = LogisticRegression(regParam=1 / customers.count(), standardization=False, tol=1e-10)
+    few = customers.withColumns({name: F.lit("") for name in TEXT_FEATURES[2:]})
+    (encoder,) = fit_standardizing(few)
+    points = encoder.with_features(few).select(array_to_vector(F.col("features")), churn_flag())
+    solver = LogisticRegression(regParam=1 / few.count(), standardization=False, tol=1e-10)
     expected = solver.fit(points.toDF("features", "label"))
-    (layer,) = fit_logistic(customers, encoder).layers
+    (layer,) = fit_logistic(few, encoder).layers
     assert layer.weights[:, 0] == pytest.approx(expected.coefficients.toArray(), abs=1e-4)
 
 
 def test_running_out_of_iterations_is_reported(customers, caplog):
     with caplog.at_level(logging.WARNING):
-        fit_logistic(customers, Encoder((ModelInput("tenure"),)), max_iterations=1)
+        fit_logistic(customers, *fit_standardizing(customers), max_iterations=1)
     assert "did not converge" in caplog.text
+
+
+def test_folds_share_their_passes_and_learn_nothing_from_each_other(spark, customers):
+    def fit_and_count_jobs(rows, subsets):
+        spark.sparkContext.setJobGroup(group := f"{len(subsets)} subsets", "")
+        models = fit_imputed_logistic(rows, subsets, neighbors=5)
+        return models[0], len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    dealt, outside = split_for_training(customers).train, [f"row_no % 5 != {n}" for n in range(5)]
+    for name, outlier in (("gender", "'A'"), ("monthly_charges", "1e6")):
+        dealt = dealt.withColumn(name, F.expr(f"if({outside[0]}, {name}, {outlier})"))
+    alone, jobs_for_one = fit_and_count_jobs(dealt.where(outside[0]), ["true"])
+    in_company, jobs_for_five = fit_and_count_jobs(dealt, outside)
+    assert in_company.encoder.names == alone.encoder.names
+    assert in_company.layers[0].weights == pytest.approx(alone.layers[0].weights, abs=1e-9)
+    assert 0 < jobs_for_five <= jobs_for_one + 3
+
+
+def test_the_validation_figures_are_those_of_counting_pairs(customers):
+    split = split_for_training(customers, 0)
+    settings = NetworkSettings((8,), max_epochs=4, stop_on="val_auc", validation_share=0.5)
+    candidates = [Candidate(*fit_standardizing(split.train), settings)]
+    (network,) = train_networks(split.train, split.train_rows, candidates)
+    rows = scored(network.model, split.train.where(sql_validates(0.5))).toPandas()
+    scores, left = rows.proba_churn.to_numpy(), rows.true_churn.to_numpy(bool)
+    signs, best = np.sign(scores[left][:, None] - scores[~left]), network.best_epoch
+
+    assert len(rows) == pytest.approx(split.train_rows / 2, abs=2)
+    assert best.val_auc == pytest.approx((signs.mean() + 1) / 2, rel=1e-12)
+    assert best.val_f1 == 2 * sum(left & (scores > 0.5)) / (sum(left) + sum(scores > 0.5))
+    assert best.val_auc == max(epoch.val_auc for epoch in network.history)
+
+
+def test_more_workers_reach_the_same_loss_in_not_many_more_epochs(spark, sample_dir):
+    split = split_for_training(trusted_customers(read_table(spark, sample_dir, "subscribers")), 0)
+    (encoder,) = fit_standardizing(split.train)
+
+    def train(_, workers):
+        candidates = [Candidate(encoder, NetworkSettings(workers=workers))]
+        return train_networks(split.train, split.train_rows, candidates)[0]
+
+    outcomes = run_side_by_side(spark, train, [1, 8, 32])
+    one, *many = (outcome.result() for outcome in outcomes.values())
+    assert [network.settings.workers for network in many] == [8, 32]
+    for network in many:
+        assert network.best_epoch.val_loss <= one.best_epoch.val_loss + 0.005
+        assert len(network.history) <= 2 * len(one.history)
