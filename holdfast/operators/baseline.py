@@ -2,15 +2,18 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.execution import small_table
 from holdfast.functions.literals import sql_double, sql_is_one_of
+from holdfast.functions.nested import names_where
 from holdfast.functions.numbers import equal_width_edges
 from holdfast.functions.statistics import Bin
 from holdfast.operators.cleaning import typed_customers
+from holdfast.operators.joins import attach
 from holdfast.operators.profiling import count_in_bins, summarize_columns
 from holdfast.operators.reshaping import feature_values
 from holdfast.schema import CATEGORICAL_FEATURES, MEASURES
@@ -25,37 +28,67 @@ STATISTICS = {
 
 # Bins exclude their lower edge, so the lowest is moved down by this share to take in the minimum.
 _EDGE_MARGIN = 0.001
+# A stream that joins a long list expects its most trained values to be the frequent ones.
+_SALTED_IN_STREAMS = 256
 
 
 @dataclass(frozen=True)
 class Baseline:
-    """What training saw: each measure's range and bins, and each other feature's value counts."""
+    """What training saw: each measure's range and bins, and each other feature's value counts.
+
+    The counts are in ``categories`` if they are few, and else a table in ``long_lists``.
+    """
 
     ranges: Mapping[str, tuple[float | None, float | None]] = field(default_factory=dict)
     bins: Mapping[str, Sequence[Bin]] = field(default_factory=dict)
     categories: Mapping[str, Mapping[str, int]] = field(default_factory=dict)
+    long_lists: Mapping[str, DataFrame] = field(default_factory=dict)
+
+    @property
+    def categorical_features(self) -> list[str]:
+        return [*self.categories, *self.long_lists]
 
     @property
     def features(self) -> list[str]:
         """The features that can be checked, in code point order."""
-        return sorted([*self.ranges, *self.categories])
+        return sorted([*self.ranges, *self.categorical_features])
 
     def category_table(self, spark: SparkSession) -> DataFrame:
-        """How many rows ``trained`` on each value. Its size is checked when a baseline loads."""
+        """How many rows ``trained`` on each value, marked for broadcast if all lists are short."""
         counts = [
             (feature, value, count)
             for feature, values in self.categories.items()
             for value, count in values.items()
         ]
-        return small_table(spark, counts, "feature string, value string, trained bigint")
+        short = small_table(spark, counts, "feature string, value string, trained bigint")
+        if not self.long_lists:
+            return F.broadcast(short)
+        return reduce(DataFrame.unionByName, self.long_lists.values(), short)
+
+    def marked(self, readings: DataFrame) -> DataFrame:
+        """Look up the features with long lists, as :meth:`sql_has_drifted` needs it first."""
+        for feature, counts in self.long_lists.items():
+            frequent = None
+            if readings.isStreaming:
+                most_trained = counts.orderBy(F.desc("trained")).take(_SALTED_IN_STREAMS)
+                frequent = [row.value for row in most_trained]
+            known = counts.selectExpr(f"value AS {feature}", f"true AS {feature}_is_known")
+            readings = attach(readings, known, feature, "request_no", frequent)
+        return readings
 
     def sql_has_drifted(self, feature: str) -> str:
-        """Whether a feature's column holds a value unlike any in training; never null."""
+        """Whether a feature of :meth:`marked` readings is unlike any in training; never null."""
+        if feature in self.long_lists:
+            return f"({feature} IS NOT NULL AND {feature}_is_known IS NULL)"
         if feature in self.categories:
             return f"({sql_is_one_of(feature, self.categories[feature])} IS FALSE)"
         low, high = map(sql_double, self.ranges[feature])
         return f"(({feature} < {low} OR {feature} > {high}) IS TRUE)"
 
+    def drifted_features(self) -> Column:
+        """The names of the features of :meth:`marked` readings that have drifted."""
+        return names_where({name: self.sql_has_drifted(name) for name in self.features})
+
 
 def feature_distributions(raw: DataFrame) -> DataFrame:
     """One row per bin of each measure and per value of each other feature, over uncleaned rows.

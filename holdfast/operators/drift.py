@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from holdfast.execution import materialize
 from holdfast.functions.grades import drift_status
-from holdfast.functions.nested import names_where, record
+from holdfast.functions.nested import record
 from holdfast.functions.numbers import bin_number, equal_width_edges
 from holdfast.functions.statistics import sql_stability_term, stability_index
 from holdfast.operators.baseline import BASELINE_BINS, Baseline
@@ -24,7 +24,7 @@ def with_drift_counts(readings: DataFrame, baseline: Baseline) -> DataFrame:
     """Add how many features of each request were checked, and how many of those drifted."""
     checked = [f"int({name} IS NOT NULL)" for name in baseline.features]
     drifted = [f"int({baseline.sql_has_drifted(name)})" for name in baseline.features]
-    return readings.selectExpr(
+    return baseline.marked(readings).selectExpr(
         "*",
         f"{' + '.join(['0', *checked])} AS checked_features",
         f"{' + '.join(['0', *drifted])} AS drift_score",
@@ -33,10 +33,9 @@ def with_drift_counts(readings: DataFrame, baseline: Baseline) -> DataFrame:
 
 def report_drift(readings: DataFrame, baseline: Baseline) -> DataFrame:
     """Per request: its drift counts, its drifted features and, if it has any, its ``readings``."""
-    drifted = names_where({name: baseline.sql_has_drifted(name) for name in baseline.features})
     return (
         with_drift_counts(readings, baseline)
-        .withColumn("drifted_features", drifted)
+        .withColumn("drifted_features", baseline.drifted_features())
         .selectExpr(
             "request_no",
             "checked_features",
@@ -61,7 +60,7 @@ def drifted_readings(report: DataFrame) -> DataFrame:
 
 
 def feature_checks(baseline: Baseline) -> Column:
-    """Aggregate: an array of each ``feature``, its ``checks`` and the drifted ``detections``."""
+    """Aggregate of marked readings: an array of each ``feature``, ``checks`` and ``detections``."""
     counts = ", ".join(
         f"struct('{name}' AS feature, count({name}) AS checks, "
         f"count_if({baseline.sql_has_drifted(name)}) AS detections)"
@@ -72,7 +71,7 @@ def feature_checks(baseline: Baseline) -> Column:
 
 def find_unseen_categories(readings: DataFrame, baseline: Baseline) -> DataFrame:
     """Each value that training never saw, with how often and when it was sent."""
-    values = feature_values(readings, baseline.categories, "string", ["received_at"])
+    values = feature_values(readings, baseline.categorical_features, "string", ["received_at"])
     counts = materialize(
         values.groupBy("feature", "value").agg(
             F.count("*").alias("request_count"),
@@ -83,7 +82,7 @@ def find_unseen_categories(readings: DataFrame, baseline: Baseline) -> DataFrame
     per_feature = counts.groupBy("feature").agg(F.sum("request_count").alias("feature_count"))
     known = baseline.category_table(readings.sparkSession)
     return (
-        counts.join(F.broadcast(known), ["feature", "value"], "anti")
+        counts.join(known, ["feature", "value"], "anti")
         .join(F.broadcast(per_feature), "feature")
         .selectExpr(
             "feature",

@@ -1,6 +1,6 @@
 """Reading the registry of training runs: final metrics, look-ups, exports and model cards."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -104,24 +104,31 @@ def run_entries(registry: RunTables) -> DataFrame:
     return params.unionByName(metrics, allowMissingColumns=True)
 
 
-def consolidate(runs: DataFrame, entries: DataFrame) -> DataFrame:
-    """One row per run, with its entries as the maps ``params`` and ``metrics``."""
-
-    def as_map(kind: str) -> Column:
-        pairs = f"collect_list(struct(entry_name, {kind}_value))"
-        return F.expr(f"map_from_entries({pairs} FILTER (WHERE entry_kind = '{kind}')) AS {kind}s")
-
-    maps = entries.groupBy("run_id").agg(as_map("param"), as_map("metric"))
-    return runs.join(maps, "run_id", "left").select(
+def described(runs: DataFrame) -> DataFrame:
+    """Each run's id, experiment, name and start as an export shows them."""
+    return runs.select(
         "run_id",
         "experiment_name",
         F.coalesce("run_name", F.lit(NOT_AVAILABLE)).alias("run_name"),
         F.coalesce(utc_text("start_ms"), F.lit(NOT_AVAILABLE)).alias("start_time"),
-        F.coalesce("params", F.create_map()).alias("params"),
-        F.coalesce("metrics", F.create_map()).alias("metrics"),
     )
 
 
+def headline_figures(
+    runs: DataFrame, entries: DataFrame, names: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """Add how many entries of each kind a run has, and a ``KIND_NAME`` column for some of them."""
+    counts = {f"{kind}_count": f"count_if(entry_kind = '{kind}')" for kind in names}
+    values = {
+        f"{kind}_{name}": f"max(if(entry_name = '{name}', {kind}_value, NULL))"
+        for kind in names
+        for name in names[kind]
+    }
+    columns = (F.expr(figure).alias(name) for name, figure in (counts | values).items())
+    figures = entries.groupBy("run_id").agg(*columns)
+    return runs.join(figures, "run_id", "left").fillna(0, list(counts))
+
+
 def newest_runs(runs: DataFrame) -> DataFrame:
     """The newest run of each experiment, and in dummy experiments also of each strategy."""
     strategies = [

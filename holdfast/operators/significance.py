@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.execution import materialize
 from holdfast.functions.statistics import chi_square_tail, kolmogorov_tail
 from holdfast.operators.baseline import Baseline
+from holdfast.operators.joins import broadcast_if_small
 from holdfast.operators.ordering import running_counts
 from holdfast.operators.reshaping import feature_values
 from holdfast.schema import MEASURES
@@ -46,39 +48,34 @@ def kolmogorov_smirnov(training: DataFrame, readings: DataFrame) -> DataFrame:
 def chi_square(readings: DataFrame, baseline: Baseline, by: Sequence[str]) -> DataFrame:
     """Pearson's test, per group and categorical feature, of its counts against the baseline's.
 
-    A category that only one side has adds a term proportional to its count. Such categories are
-    therefore pooled, and a flood of new values never has to be gathered in one place.
+    A category that a group never sent adds a term proportional to its count in training. Those are
+    therefore pooled, and no group is ever paired with the whole list of categories.
     """
-    known = baseline.category_table(readings.sparkSession).where("trained > 0")
+    group, known = [*by, "feature"], baseline.category_table(readings.sparkSession)
     per_feature = known.groupBy("feature").agg(
-        F.sum("trained").alias("trained_total"), F.count("*").alias("known_values")
+        F.sum("trained").alias("trained_total"), F.expr("count_if(trained > 0) AS known_values")
     )
-    tables = (
-        feature_values(readings, baseline.categories, "string", by)
-        .groupBy(*by, "feature", "value")
-        .agg(F.count("*").alias("sent"))
-        .join(F.broadcast(known), ["feature", "value"], "left")
-        .groupBy(*by, "feature")
-        .agg(
-            F.sum("sent").alias("value_count"),
-            F.expr("collect_list(struct(trained, sent)) FILTER (WHERE trained > 0) AS shared"),
-            F.expr("coalesce(sum(trained), 0) AS trained_shared"),
-            F.expr("count_if(trained IS NULL) AS unseen_values"),
-            F.expr("sum(if(trained IS NULL, sent, 0)) AS sent_unseen"),
-        )
-        .join(F.broadcast(per_feature), "feature")
+    values = feature_values(readings, baseline.categorical_features, "string", by)
+    cells = materialize(values.groupBy(*group, "value").agg(F.count("*").alias("sent")))
+    totals = materialize(
+        cells.groupBy(*group)
+        .agg(F.sum("sent").alias("value_count"))
+        .join(F.broadcast(per_feature.where("trained_total > 0")), "feature")
         .withColumn("odds", F.expr("value_count / trained_total"))
     )
+    cells = cells.join(known, ["feature", "value"], "left").fillna({"trained": 0})
     statistic = """
-        aggregate(shared, 0D, (total, cell) ->
-            total + pow(cell.trained * odds - cell.sent, 2) / (odds * (cell.trained + cell.sent)))
-        + (trained_total - trained_shared) * odds
-        + sent_unseen / odds"""
-    tests = tables.selectExpr(
-        *by,
-        "feature",
-        "value_count",
-        f"if(known_values + unseen_values > 1, {statistic}, 0D) AS chi2_statistic",
-        "int(known_values + unseen_values - 1) AS degrees_freedom",
+        sum(pow(trained * odds - sent, 2) / (odds * (trained + sent)))
+        + (trained_total - sum(trained)) * odds"""
+    degrees = "known_values + count_if(trained = 0) - 1"
+    tests = (
+        cells.join(broadcast_if_small(totals), group)
+        .groupBy(*group, "odds", "trained_total", "known_values")
+        .agg(
+            F.sum("sent").alias("value_count"),
+            F.expr(f"if({degrees} > 0, {statistic}, 0D) AS chi2_statistic"),
+            F.expr(f"int({degrees}) AS degrees_freedom"),
+        )
+        .drop("odds", "trained_total", "known_values")
     )
     return _with_significance(tests, chi_square_tail("chi2_statistic", "degrees_freedom"))

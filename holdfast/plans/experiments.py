@@ -12,7 +12,7 @@ from holdfast.learning.settings import NETWORK
 from holdfast.operators import run_replays, run_reports, runs
 from holdfast.sources.models import save_model
 from holdfast.sources.registry import find_run, read_registry, recover_model
-from holdfast.sources.run_exports import export_columns, read_run_export, write_run_export
+from holdfast.sources.run_exports import read_run_export, write_run_export
 from holdfast.sources.sinks import write_table
 from holdfast.sources.tables import read_table
 from holdfast.sources.versions import current_folder, publishing
@@ -45,20 +45,13 @@ def export_runs(spark: SparkSession, data_dir: str, output: str | None = None) -
     Nothing is published if no run has finished.
     """
     registry = read_registry(spark, data_dir)
-    finished = runs.finished(registry.runs)
+    finished = runs.described(runs.finished(registry.runs))
     entries = materialize(runs.run_entries(registry).join(finished, "run_id", "semi"))
-    columns = export_columns(entries)
-    consolidated = materialize(runs.consolidate(finished, entries))
-    if not consolidated.isEmpty():
+    if not finished.isEmpty():
         with publishing(spark, output, "run_export") as folder:
-            write_run_export(consolidated, columns, folder)
-    return consolidated.selectExpr(
-        "* EXCEPT (params, metrics)",
-        "bigint(size(params)) AS param_count",
-        "bigint(size(metrics)) AS metric_count",
-        *[f"try_element_at(params, '{name}') AS param_{name}" for name in _HEADLINE_PARAMS],
-        *[f"try_element_at(metrics, '{name}') AS metric_{name}" for name in _HEADLINE_METRICS],
-    )
+            write_run_export(finished, entries, folder)
+    headlines = {"param": _HEADLINE_PARAMS, "metric": _HEADLINE_METRICS}
+    return runs.headline_figures(finished, entries, headlines)
 
 
 def experiment_report(

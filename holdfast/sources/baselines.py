@@ -1,56 +1,69 @@
-"""Publishing and loading drift baselines."""
+"""Publishing and loading drift baselines with any number of categories."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast import files
 from holdfast.errors import DataError, MissingInputError
-from holdfast.execution import collect_bounded
+from holdfast.execution import materialize
 from holdfast.functions.numbers import finite
 from holdfast.functions.statistics import Bin
 from holdfast.operators.baseline import STATISTICS, Baseline
+from holdfast.operators.ordering import numbered
 from holdfast.schema import FEATURES, MEASURES
+from holdfast.sources.sinks import write_document
 from holdfast.sources.tables import SCHEMAS, read_table, table_path
 from holdfast.sources.versions import current_folder
 
 DOCUMENT_NAME = "drift_baseline.json"
 
-# Every task gets a copy of the baseline, so its size is checked when it is written and loaded.
-MAX_BUCKETS = 100_000
+# A feature with more categories than this continues on further rows of the stored table.
+CATEGORIES_PER_ROW = 10_000
+# A list up to this size becomes an expression in the tasks. Longer ones stay tables and are joined.
+SHORT_LIST_BYTES = 64 * 1024
 
 
 def publish_baseline(distributions: DataFrame, folder: str) -> None:
-    """Write feature distributions as one JSON document and, from that, as ``drift_baseline``."""
-    spark, path = distributions.sparkSession, f"{folder}/{DOCUMENT_NAME}"
-    if distributions.count() > MAX_BUCKETS:
-        raise DataError(f"A baseline cannot list more than {MAX_BUCKETS:,} categories.")
-    files.write_text(spark, path, _document(distributions).first()[0] + "\n")
-    read_baseline_document(spark, path).write.parquet(table_path(folder, "drift_baseline"))
-
-
-def _document(distributions: DataFrame) -> DataFrame:
+    """Write stored feature distributions as one JSON document and as ``drift_baseline``."""
+    is_measure = f"feature IN {MEASURES}"
     counted = "row_count, round(proportion, 4) AS proportion"
     edges = "round(lower_edge, 3) AS lower_edge, round(upper_edge, 3) AS upper_edge"
+    described = distributions.selectExpr(
+        f"struct(feature, if({is_measure}, 'numeric', 'categorical') AS feature_type, "
+        f"{', '.join(STATISTICS)}) AS header",
+        f"if({is_measure}, struct({edges}, {counted}), NULL) AS bin",
+        f"if({is_measure}, NULL, struct(bucket_name AS category, {counted})) AS category",
+        f"if({is_measure}, 0, -row_count) AS rarity",
+        "feature",
+        "bucket_name",
+    )
+    buckets = numbered(described, ["feature"], ["rarity", "bucket_name"])
+    sizes = dict(distributions.groupBy("feature").sum("row_count").collect())
+    _write_document(buckets, sizes, f"{folder}/{DOCUMENT_NAME}")
+
+    def listed(entry: str) -> str:
+        entries = f"sort_array(collect_list(struct(position, {entry}))).{entry}"
+        return f"if(count({entry}) > 0, {entries}, NULL)"
 
-    def listed(order: str, entry: str) -> str:
-        return f"sort_array(collect_list(struct({order}, struct({entry}) AS entry))).entry"
-
-    bins = listed("bucket_name", f"{edges}, {counted}")
-    categories = listed("-row_count", f"bucket_name AS category, {counted}")
-    is_measure = F.col("feature").isin(*MEASURES)
-    features = distributions.groupBy("feature", *STATISTICS).agg(
-        F.when(is_measure, "numeric").otherwise("categorical").alias("feature_type"),
-        F.when(is_measure, F.expr(bins)).alias("bins"),
-        F.when(~is_measure, F.expr(categories)).alias("categories"),
-        F.sum("row_count").alias("feature_rows"),
+    rows = buckets.groupBy("header", F.expr(f"(position - 1) div {CATEGORIES_PER_ROW}")).agg(
+        F.expr(f"{listed('bin')} AS bins"), F.expr(f"{listed('category')} AS categories")
     )
-    described = F.struct("feature", "feature_type", *STATISTICS, "bins", "categories")
+    table = rows.select("header.*", "bins", "categories")
+    table.write.parquet(table_path(folder, "drift_baseline"))
+
+
+def _write_document(buckets: DataFrame, sizes: dict[str, int], path: str) -> None:
+    """One line per bucket; a feature's first line also opens its entry, and its last closes it."""
+    opening = """concat(
+        '  ', rtrim('}', to_json(header)), if(bin IS NULL, ',"categories"', ',"bins"'), ':[\\n')"""
+    closing = f"if(feature = '{max(sizes, default='')}', '\\n  ]}}', '\\n  ]}},')"
+    line = f"""concat(
+        if(position = 1, {opening}, ''), '    ', coalesce(to_json(bin), to_json(category)),
+        if(position = group_rows, {closing}, ','))"""
     # Every row has a total, so the fullest feature tells the size of the table.
-    document = F.struct(
-        F.expr("coalesce(max(feature_rows), 0) AS total_rows"),
-        F.sort_array(F.collect_list(described)).alias("features"),
-    )
-    return features.agg(F.to_json(document, {"pretty": "true"}))
+    head = f'{{"total_rows":{max(sizes.values(), default=0)},"features":[\n'
+    lines = buckets.withColumn("line", F.expr(line))
+    write_document(lines, ["feature", "position"], path, head, tail="]}\n")
 
 
 def read_baseline_document(spark: SparkSession, path: str) -> DataFrame:
@@ -61,29 +74,41 @@ def read_baseline_document(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_baseline(spark: SparkSession, location: str) -> Baseline:
-    """The ``drift_baseline`` table of a folder, or of the newest version under it."""
-    folder = current_folder(spark, location)
-    stored = read_table(spark, folder, "drift_baseline").where(f"feature IN {FEATURES}")
-    bounded = stored.select(
-        "feature",
-        *[finite(F.col(name)).alias(name) for name in ("min_value", "max_value")],
-        *[F.slice(name, 1, MAX_BUCKETS + 1).alias(name) for name in ("bins", "categories")],
+    """The ``drift_baseline`` table of a folder or of its newest version, or a JSON document."""
+    if location.endswith(".json"):
+        stored = read_baseline_document(spark, location)
+    else:
+        stored = read_table(spark, current_folder(spark, location), "drift_baseline")
+    stored = stored.where(f"feature IN {FEATURES}")
+    is_short = f"octet_length(string(struct(bins, categories))) <= {SHORT_LIST_BYTES}"
+    features = stored.groupBy("feature").agg(
+        F.min(finite(F.col("min_value"))).alias("min_value"),
+        F.max(finite(F.col("max_value"))).alias("max_value"),
+        *[F.expr(f"first(if({is_short}, {it}, NULL)) AS {it}") for it in ("bins", "categories")],
+        F.expr(f"count(*) = 1 AND every({is_short}) AS is_short"),
     )
-    rows = collect_bounded(bounded, len(FEATURES), "features in the drift baseline")
-    if not rows:
-        raise MissingInputError(f"The drift baseline at {folder} describes no feature.")
-    if sum(len(row.bins or ()) + len(row.categories or ()) for row in rows) > MAX_BUCKETS:
-        raise DataError(f"The drift baseline lists more than {MAX_BUCKETS:,} categories and bins.")
+    if not (rows := features.collect()):
+        raise MissingInputError(f"The drift baseline at {location} describes no feature.")
 
-    ranges, bins, categories = {}, {}, {}
+    ranges, bins, categories, long_lists = {}, {}, {}, {}
     for row in rows:
         if row.feature in MEASURES:
+            if not row.is_short:
+                raise DataError(f"The bins of {row.feature} are not one short list.")
             ranges[row.feature] = (row.min_value, row.max_value)
             listed = filter(None, row.bins or ())
             bins[row.feature] = [Bin(it.lower_edge, it.upper_edge, it.proportion) for it in listed]
-            continue
-        counts = categories[row.feature] = {}
-        for value, count, _ in filter(None, row.categories or ()):
-            if value is not None:
-                counts[value] = counts.get(value, 0) + (count or 0)
-    return Baseline(ranges, bins, categories)
+        elif row.is_short:
+            counts = categories[row.feature] = {}
+            for value, count, _ in filter(None, row.categories or ()):
+                if value is not None:
+                    counts[value] = counts.get(value, 0) + (count or 0)
+        else:
+            long_lists[row.feature] = _counts(stored.where(F.col("feature") == row.feature))
+    return Baseline(ranges, bins, categories, long_lists)
+
+
+def _counts(stored: DataFrame) -> DataFrame:
+    listed = stored.select("feature", F.inline("categories")).dropna(subset="category")
+    values = listed.groupBy("feature", F.col("category").alias("value"))
+    return materialize(values.agg(F.expr("coalesce(sum(row_count), 0) AS trained")))

@@ -1,56 +1,93 @@
 """The registry as one wide CSV, with a ``param.NAME`` or ``metric.NAME`` column for every name."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast import files
 from holdfast.errors import DataError
-from holdfast.execution import collect_bounded, materialize
-from holdfast.functions.literals import sql_text
+from holdfast.execution import materialize, small_table
+from holdfast.operators.joins import attach
+from holdfast.operators.ordering import numbered
 from holdfast.operators.runs import RunTables
-from holdfast.session import temporary_settings
-from holdfast.sources.sinks import CSV_DIALECT, write_csv
+from holdfast.sources.sinks import CSV_DIALECT
 
 _RUN_COLUMNS = ("run_id", "experiment_name", "run_name", "start_time")
-_MAX_COLUMNS = 10_000
+# The CSV parser must be told how many columns to expect. An export lists them in this folder, and
+# one that has lost its list still has room for so many.
+_TITLES = "_titles"
+_SPARE_COLUMNS = 20_480
+# Spark keeps a row's place in its partition in this many low bits of its increasing id.
+_ROW_BITS = 33
 
 
-def export_columns(entries: DataFrame) -> list[tuple[str, str]]:
-    """The kind and name of each column that entries need. This also bounds the entries per run."""
-    names = entries.select("entry_kind", "entry_name").distinct()
-    found = collect_bounded(names, _MAX_COLUMNS, "parameter and metric names to export")
-    return sorted(map(tuple, found), key=lambda column: (column[0] != "param", column[1]))
+def write_run_export(runs: DataFrame, entries: DataFrame, path: str) -> None:
+    """Write described runs and their entries as a folder of CSV files, each with the header.
 
+    There may be any number of names, because they never become Spark columns: every cell is given
+    the commas that lead up to its place, and a run's cells are joined into its line.
+    """
+    titled = entries.withColumn("title", F.concat_ws(".", "entry_kind", "entry_name"))
+    names = titled.select(F.expr("int(entry_kind = 'metric') AS is_metric"), "title").distinct()
+    places = materialize(numbered(names, [], ["is_metric", "title"]).select("title", "position"))
 
-def write_run_export(runs: DataFrame, columns: list[tuple[str, str]], path: str) -> None:
-    """Write consolidated runs with their maps spread over ``columns``."""
-    values = [f"try_element_at({kind}s, {sql_text(name)})" for kind, name in columns]
-    titles = [f"{kind}.{name}" for kind, name in columns]
-    # Names that differ only in case are different columns.
-    with temporary_settings(runs.sparkSession, {"spark.sql.caseSensitive": "true"}):
-        write_csv(runs.selectExpr(*_RUN_COLUMNS, *values).toDF(*_RUN_COLUMNS, *titles), path)
+    def joined(cell: Column) -> Column:
+        cells = F.sort_array(F.collect_list(F.struct("position", cell.alias("cell"))))
+        return F.array_join(cells["cell"], "")
+
+    def commas(count: Column) -> Column:
+        return F.repeat(F.lit(","), count.cast("int"))
+
+    before = F.lag("position", 1, 0).over(Window.partitionBy("run_id").orderBy("position"))
+    value = _quoted(F.coalesce("param_value", F.col("metric_value").cast("string")))
+    filled = (
+        attach(titled, places, "title", spread_by="run_id")
+        .withColumn("cell", F.concat(commas(F.col("position") - before), value))
+        .groupBy("run_id")
+        .agg(joined(F.col("cell")).alias("cells"), F.max("position").alias("last"))
+    )
+    line = F.concat_ws(
+        "",
+        F.concat_ws(",", *(_quoted(F.col(name)) for name in _RUN_COLUMNS)),
+        "cells",
+        commas(places.count() - F.coalesce("last", F.lit(0))),
+    )
+    titles = joined(F.concat(F.lit(","), _quoted(F.col("title"))))
+    header = places.agg(F.concat(F.lit(",".join(_RUN_COLUMNS)), titles)).scalar()
+    opens_file = F.monotonically_increasing_id() % 2**_ROW_BITS == 0
+    lines = runs.join(filled, "run_id", "left")
+    lines.select(F.concat_ws("\n", F.when(opens_file, header), line)).write.text(path)
+    places.write.parquet(f"{path}/{_TITLES}/list")
+
+
+def _quoted(text: Column) -> Column:
+    """A CSV field. Empty text is quoted too, which tells it from an absent value."""
+    escaped = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike(r'\A\z|[",\r\n]'), escaped).otherwise(text)
 
 
 def read_run_export(spark: SparkSession, path: str) -> RunTables:
     """An export as registry tables, where every run is finished and each metric has one value."""
-    files.require(spark, path, "the exported runs")
+    listed = f"{files.require(spark, path, 'the exported runs')}/{_TITLES}/list"
+    expected = spark.read.parquet(listed).count() if files.exists(spark, listed) else 0
     # Unless null has a marker of its own, Spark also reads a quoted empty value as null.
-    options = CSV_DIALECT | {"multiLine": "true", "nullValue": "\0"}
-    titles = spark.read.options(**options).csv(path).first()
+    options = {"multiLine": True, "nullValue": "\0", "maxColumns": expected + _SPARE_COLUMNS}
+    titles = spark.read.options(**CSV_DIALECT, **options).csv(path).first()
     if titles is None or tuple(titles[: len(_RUN_COLUMNS)]) != _RUN_COLUMNS:
         raise DataError(f"{path} is empty or is not an export of runs.")
 
-    cells = {f"cell_{number}": title for number, title in enumerate(titles)}
-    schema = ", ".join(f"{cell} string" for cell in cells)
-    rows = materialize(spark.read.schema(schema).options(**options).csv(path, header=True))
-    pairs = ", ".join(f"{sql_text(title)}, {cell}" for cell, title in cells.items())
-    entries = rows.selectExpr("cell_0 AS run_id", f"explode(map({pairs})) AS (title, value)")
+    cells = [f"cell_{number}" for number in range(len(titles))]
+    reader = spark.read.schema(", ".join(f"{cell} string" for cell in cells))
+    table = reader.options(**CSV_DIALECT, **options).csv(path, header=True)
+    rows = materialize(table.select(F.array("*").alias("cells")))
+    values = rows.selectExpr("cells[0] AS run_id", "posexplode(cells) AS (place, value)").dropna()
+    places = small_table(spark, enumerate(titles), "place int, title string")
+    entries = attach(values, places, "place", spread_by="run_id")
 
     def of_kind(kind: str, *rest: str) -> DataFrame:
-        chosen = entries.where(f"value IS NOT NULL AND startswith(title, '{kind}.')")
+        chosen = entries.where(f"startswith(title, '{kind}.')")
         return chosen.selectExpr("run_id", f"substr(title, {len(kind) + 2}) AS {kind}_name", *rest)
 
-    runs = rows.select(*list(cells)[: len(_RUN_COLUMNS)]).toDF(*_RUN_COLUMNS)
+    runs = rows.selectExpr(*(f"cells[{at}] AS {name}" for at, name in enumerate(_RUN_COLUMNS)))
     metric = ("0L AS step_no", "try_cast(value AS double) AS metric_value", "0L AS logged_ms")
     return RunTables(
         runs.withColumn("run_status", F.lit("FINISHED")),

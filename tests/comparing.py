@@ -9,10 +9,12 @@ from functools import partial
 from pathlib import Path
 
 import duckdb
+import numpy as np
 
 from holdfast.sources.tables import SCHEMAS
 from holdfast.sources.versions import Versions
 from holdfast.sql_definitions import sql_for
+from tests.builders import stored_rows
 
 
 def run_side_by_side(spark, run, items):
@@ -98,7 +100,7 @@ def published(spark, location) -> Path:
 
 def read_csv(folder):
     rows = []
-    for path in sorted(Path(folder).glob("*.csv")):
+    for path in sorted(Path(folder).glob("part-*")):
         with path.open(newline="", encoding="utf-8") as lines:
             rows += csv.DictReader(lines)
     return rows
@@ -107,3 +109,24 @@ def read_csv(folder):
 def read_json_lines(folder):
     paths = sorted(Path(folder).glob("*.json"))
     return [json.loads(line) for path in paths for line in path.read_text().splitlines()]
+
+
+def forward(data_dir, customers):
+    """Each customer's probability, straight from the rows of the model tables."""
+    outputs = []
+    for entry in sorted(stored_rows(data_dir, "model_inputs"), key=lambda row: row["input_no"]):
+        values = [row[entry["feature"]] for row in customers]
+        if entry["category"] is not None:
+            values = [value == entry["category"] for value in values]
+        outputs.append((np.array(values, float) - entry["input_mean"]) / entry["input_scale"])
+    units = sorted(stored_rows(data_dir, "model_units"), key=lambda row: row["unit_no"])
+    for layer_no in sorted({unit["layer_no"] for unit in units}):
+        sums = []
+        for unit in (unit for unit in units if unit["layer_no"] == layer_no):
+            z = unit["bias"] + sum(w * x for w, x in zip(unit["weights"], outputs, strict=True))
+            if norm := unit["batch_norm"]:
+                z = (z - norm["running_mean"]) / math.sqrt(norm["running_var"] + 0.00001)
+                z = z * norm["gain"] + norm["shift"]
+            sums.append(z)
+        outputs = np.maximum(sums, 0)
+    return 1 / (1 + np.exp(-sums[0]))
