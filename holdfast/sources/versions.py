@@ -17,6 +17,7 @@ from holdfast import files
 from holdfast.execution import shared_folder
 
 _PREFIX = "version="
+_BATCH_PREFIX = "batch="
 _DIGITS = 10
 _MARKER = "_PUBLISHED"
 
@@ -30,34 +31,47 @@ class Versions:
     spark: SparkSession
     root: str
 
-    def newest_first(self, number: int | None = None) -> Iterator[tuple[int, str]]:
-        """The number and folder of each published version, or only of the one with ``number``."""
-        pattern = "*" if number is None else f"{number:0{_DIGITS}d}-*"
-        seen = None
-        for name in reversed(files.list_names(self.spark, self.root, _PREFIX + pattern)):
-            found, folder = int(name.removeprefix(_PREFIX)[:_DIGITS]), f"{self.root}/{name}"
-            if found != seen and files.exists(self.spark, f"{folder}/{_MARKER}"):
-                seen = found
-                yield found, folder
+    def newest_first(self) -> Iterator[tuple[int, str]]:
+        """The number and folder of each published version."""
+        for name in reversed(files.list_names(self.spark, self.root, f"{_PREFIX}*")):
+            if files.exists(self.spark, f"{self.root}/{name}/{_MARKER}"):
+                yield int(name.removeprefix(_PREFIX)[:_DIGITS]), f"{self.root}/{name}"
 
-    def folder(self, number: int | None = None) -> str | None:
-        """The folder of the newest version, or of the one with ``number``, if it is published."""
-        return next((folder for _, folder in self.newest_first(number)), None)
+    def folder(self) -> str | None:
+        """The folder of the newest version, if any is published."""
+        return next((folder for _, folder in self.newest_first()), None)
 
     @contextmanager
-    def publish(self, number: int | None = None) -> Iterator[str]:
-        """Give a new folder to write into, and publish it if the block succeeds.
-
-        Streams pass their batch as ``number``: a batch that is replayed then counts only once.
-        """
-        if number is None:
-            number = next((newest + 1 for newest, _ in self.newest_first()), 0)
+    def publish(self) -> Iterator[str]:
+        """Give a new folder to write into, and publish it if the block succeeds."""
+        number = next((newest + 1 for newest, _ in self.newest_first()), 0)
         folder = f"{self.root}/{_PREFIX}{number:0{_DIGITS}d}-{uuid.uuid4().hex[:8]}"
         yield folder
         files.write_text(self.spark, f"{folder}/{_MARKER}", "")
         logger.info("Published %s", folder)
 
 
+@dataclass(frozen=True)
+class Batches:
+    """What a stream has published, batch by batch.
+
+    Each batch has versions of its own, so it is found by its number without listing the others,
+    and a batch that is replayed replaces its first attempt.
+    """
+
+    spark: SparkSession
+    root: str
+
+    def __getitem__(self, batch_no: int) -> Versions:
+        return Versions(self.spark, f"{self.root}/{_BATCH_PREFIX}{batch_no:0{_DIGITS}d}")
+
+    def newest(self) -> int | None:
+        """The number of the last published batch, if there is one."""
+        names = reversed(files.list_names(self.spark, self.root, f"{_BATCH_PREFIX}*"))
+        numbers = (int(name.removeprefix(_BATCH_PREFIX)) for name in names)
+        return next((number for number in numbers if self[number].folder()), None)
+
+
 def current_folder(spark: SparkSession, location: str) -> str:
     """The newest version under ``location``, or the location itself if it has no versions."""
     return Versions(spark, location).folder() or location

@@ -1,10 +1,12 @@
 """Watching prediction requests for drift as they arrive."""
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.execution import materialize
 from holdfast.functions.times import utc_day
 from holdfast.operators.baseline import Baseline
 from holdfast.operators.count_windows import BUFFER_KEY, continue_windows
@@ -14,9 +16,8 @@ from holdfast.operators.requests import read_features
 from holdfast.operators.telemetry import RATE_WINDOW_SECONDS
 from holdfast.schema import MEASURES
 from holdfast.sources.baselines import load_baseline
-from holdfast.sources.sinks import write_table
 from holdfast.sources.tables import stream_table
-from holdfast.sources.versions import Versions, output_location
+from holdfast.sources.versions import Batches, output_location
 from holdfast.streaming.runner import keep_up_to_date, run_stream
 from holdfast.streaming.windows import per_trailing_window, with_event_time
 
@@ -32,10 +33,12 @@ def drift_rates_stream(
     baseline_dir: str | None = None,
     interval: str | None = None,
     max_delay: str | None = None,
+    max_batch_bytes: int | None = None,
 ) -> DataFrame:
     """Keep five-minute counts and rates of drifted values for every feature."""
     baseline = load_baseline(spark, baseline_dir or data_dir)
-    readings = read_features(stream_table(spark, data_dir, "scoring_requests"))
+    requests = stream_table(spark, data_dir, "scoring_requests", max_batch_bytes)
+    readings = baseline.marked(read_features(requests))
     rates = (
         per_trailing_window(with_event_time(readings, "received_at", max_delay))
         .agg(feature_checks(baseline).alias("features"))
@@ -58,13 +61,15 @@ def psi_daily_stream(
     output: str | None = None,
     baseline_dir: str | None = None,
     interval: str | None = None,
+    max_batch_bytes: int | None = None,
 ) -> DataFrame:
     """Keep each measure's daily stability index over all replicas.
 
     The state is one row of bin counts per day, so late requests need no cut-off.
     """
     baseline = load_baseline(spark, baseline_dir or data_dir)
-    readings = read_features(stream_table(spark, data_dir, "scoring_requests"), MEASURES)
+    requests = stream_table(spark, data_dir, "scoring_requests", max_batch_bytes)
+    readings = read_features(requests, MEASURES)
     dated = readings.withColumn("request_date", utc_day("received_at"))
     days = stability_per_group(dated, baseline, ["request_date"])
     location = output_location(spark, output, "daily_psi")
@@ -77,37 +82,64 @@ def psi_count_windows_stream(
     output: str | None = None,
     baseline_dir: str | None = None,
     interval: str | None = None,
+    max_batch_bytes: int | None = None,
 ) -> DataFrame:
     """Run each replica's 200-value drift monitor on requests in the order in which they arrive.
 
-    Every batch publishes a version of ``output/monitor`` with the ``windows`` that it closed, the
-    ``latest`` window of each replica and measure, and the open buffers. Keeping that state in
-    tables, instead of per key in a state store, lets many tasks share a busy replica.
+    Every batch publishes, under ``output/monitor``, closed ``windows``, the ``latest`` window of
+    each replica and measure, and the open buffers. Keeping that state in tables, instead of per key
+    in a state store, lets many tasks share a busy replica.
     """
     baseline = load_baseline(spark, baseline_dir or data_dir)
-    readings = read_features(stream_table(spark, data_dir, "scoring_requests"), MEASURES)
+    requests = stream_table(spark, data_dir, "scoring_requests", max_batch_bytes)
+    readings = read_features(requests, MEASURES)
     location = output_location(spark, output, "psi_windows")
-    monitor = Versions(spark, f"{location}/monitor")
+    monitor = Batches(spark, f"{location}/monitor")
     writer = readings.writeStream.foreachBatch(partial(_advance, monitor, baseline))
     run_stream(spark, writer, location, interval)
-    closed = [f"{folder}/windows" for _, folder in monitor.newest_first()]
-    return spark.read.schema(_WINDOWS).parquet(*closed)
+    return read_closed_windows(spark, location)
 
 
-def _advance(monitor: Versions, baseline: Baseline, batch: DataFrame, batch_no: int) -> None:
-    readings = batch.withColumn("arrival", F.lit(batch_no).cast("bigint"))
-    buffers = latest = None
+def read_closed_windows(spark: SparkSession, output: str, latest: bool = False) -> DataFrame:
+    """The windows that a monitor has closed, or only each buffer's ``latest``; also as it runs."""
+    monitor = Batches(spark, f"{output}/monitor")
+    if (newest := monitor.newest()) is None:
+        return _stored(monitor, [], "windows")
+    if latest:
+        return _stored(monitor, [newest], "latest")
+    return _stored(monitor, covering_batches(newest), "windows")
+
+
+def covering_batches(last: int) -> list[int]:
+    """The few batches whose ``windows`` together are those of all batches up to ``last``.
+
+    Windows are compacted the way a binary counter carries: every second batch also holds those of
+    the one before, every fourth those of the three before, and so on. A year of batches, one a
+    minute, is read from 19 folders at most, and no window is written more than 20 times.
+    """
+    count = last + 1
+    return [(count >> bit << bit) - 1 for bit in range(count.bit_length()) if count >> bit & 1]
+
+
+def _stored(monitor: Batches, batch_nos: Iterable[int], table: str) -> DataFrame:
+    folders = (f"{monitor[batch_no].folder()}/{table}" for batch_no in batch_nos)
+    return monitor.spark.read.schema(_WINDOWS).parquet(*folders)
+
+
+def _advance(monitor: Batches, baseline: Baseline, batch: DataFrame, batch_no: int) -> None:
+    readings, buffers = batch.withColumn("arrival", F.lit(batch_no).cast("bigint")), None
     if batch_no:
-        previous = monitor.folder(batch_no - 1)
-        waiting, buffers, latest = (
-            batch.sparkSession.read.parquet(f"{previous}/{name}")
-            for name in ("waiting", "buffers", "latest")
+        previous = monitor[batch_no - 1].folder()
+        waiting, buffers = (
+            batch.sparkSession.read.parquet(f"{previous}/{name}") for name in ("waiting", "buffers")
         )
         readings = waiting.unionByName(readings.select(*waiting.columns))
     progress = continue_windows(readings, baseline, buffers)
-    with monitor.publish(batch_no) as folder:
-        closed = write_table(progress.windows, f"{folder}/windows")
-        known = closed if latest is None else latest.unionByName(closed)
+    closed = materialize(progress.windows)
+    absorbed = set(covering_batches(batch_no - 1)) - set(covering_batches(batch_no))
+    known = closed.unionByName(_stored(monitor, [batch_no - 1] if batch_no else [], "latest"))
+    with monitor[batch_no].publish() as folder:
+        closed.unionByName(_stored(monitor, absorbed, "windows")).write.parquet(f"{folder}/windows")
         last_per_key(known, BUFFER_KEY, ["window_no"]).write.parquet(f"{folder}/latest")
         progress.waiting.write.parquet(f"{folder}/waiting")
         progress.buffers.write.parquet(f"{folder}/buffers")

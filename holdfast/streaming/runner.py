@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from holdfast.execution import small_table
 from holdfast.operators.ordering import last_per_key
 from holdfast.session import shuffle_width, temporary_settings
-from holdfast.sources.versions import Versions
+from holdfast.sources.versions import Batches
 
 BATCHES_PER_SNAPSHOT = 32
 
@@ -42,7 +42,7 @@ class ResultTable:
     """The table, with one row per ``key``, that a stream keeps up to date under its ``output``.
 
     A batch publishes only its changed rows, and now and then the whole table, so a reader needs
-    no version older than the last whole one. A replayed batch replaces its first attempt.
+    no batch older than the last whole one. A replayed batch replaces its first attempt.
     """
 
     spark: SparkSession
@@ -53,31 +53,28 @@ class ResultTable:
         """Apply one batch's new and changed rows."""
         rows = changes.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
         if batch_no and batch_no % BATCHES_PER_SNAPSHOT == 0:
-            stored = self.spark.read.parquet(*self._since_snapshot())
+            stored = self.spark.read.parquet(*self._since_snapshot(batch_no - 1))
             rows = last_per_key(rows.unionByName(stored), self.key, ["batch_no"])
-        with self._versions.publish(batch_no) as folder:
+        with self._batches[batch_no].publish() as folder:
             rows.write.parquet(folder)
 
     def read(self) -> DataFrame | None:
         """The current rows, which can be read while the stream runs; None before any batch."""
-        if not (folders := self._since_snapshot()):
+        if (newest := self._batches.newest()) is None:
             return None
+        folders = self._since_snapshot(newest)
         rows = self.spark.read.parquet(*folders)
         if len(folders) > 1:
             rows = last_per_key(rows, self.key, ["batch_no"])
         return rows.drop("batch_no")
 
     @property
-    def _versions(self) -> Versions:
-        return Versions(self.spark, f"{self.output}/result")
-
-    def _since_snapshot(self) -> list[str]:
-        folders = []
-        for batch_no, folder in self._versions.newest_first():
-            folders.append(folder)
-            if batch_no % BATCHES_PER_SNAPSHOT == 0:
-                break
-        return folders
+    def _batches(self) -> Batches:
+        return Batches(self.spark, f"{self.output}/result")
+
+    def _since_snapshot(self, batch_no: int) -> list[str]:
+        numbers = range(batch_no - batch_no % BATCHES_PER_SNAPSHOT, batch_no + 1)
+        return [self._batches[number].folder() for number in numbers]
 
 
 def keep_up_to_date(

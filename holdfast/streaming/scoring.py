@@ -15,6 +15,7 @@ def score_requests_stream(
     output: str | None = None,
     model_dir: str | None = None,
     interval: str | None = None,
+    max_batch_bytes: int | None = None,
 ) -> DataFrame:
     """Validate, complete and score each request, appending the answers to ``output/answers``.
 
@@ -22,7 +23,8 @@ def score_requests_stream(
     with each body and its reasons, so a request is answered and quarantined in a single commit.
     """
     probability = load_model(spark, model_dir or data_dir).probability()
-    answers = answer_requests(stream_table(spark, data_dir, "scoring_requests"), probability)
+    requests = stream_table(spark, data_dir, "scoring_requests", max_batch_bytes)
+    answers = answer_requests(requests, probability)
     location = output_location(spark, output, "answers")
     writer = answers.writeStream.format("parquet").partitionBy("outcome")
     run_stream(spark, writer.option("path", f"{location}/answers"), location, interval)

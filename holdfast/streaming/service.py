@@ -20,14 +20,11 @@ from holdfast.streaming.runner import keep_up_to_date
 from holdfast.streaming.windows import per_trailing_window, with_event_time
 
 
-def _answered_calls(
-    spark: SparkSession, data_dir: str, columns: Sequence[str], max_delay: str | None
-) -> DataFrame:
+def _answered_calls(log: DataFrame, columns: Sequence[str], max_delay: str | None) -> DataFrame:
     """Each answered call once. Seen ids are kept for ``max_delay`` or, without one, for good.
 
     Stateful deduplication has no map-side step, so a flood of copies is thinned out before it.
     """
-    log = stream_table(spark, data_dir, "access_log")
     answered = log.where(IS_ANSWERED).select("log_id", "requested_at", *columns)
     thinned = answered.mapInArrow(_without_nearby_copies, answered.schema)
     timed = with_event_time(thinned, "requested_at", max_delay)
@@ -46,9 +43,11 @@ def request_counters_stream(
     output: str | None = None,
     interval: str | None = None,
     max_delay: str | None = None,
+    max_batch_bytes: int | None = None,
 ) -> DataFrame:
     """Keep running totals of calls by method, path and status."""
-    counters = count_requests(_answered_calls(spark, data_dir, COUNTER_LABELS, max_delay))
+    log = stream_table(spark, data_dir, "access_log", max_batch_bytes)
+    counters = count_requests(_answered_calls(log, COUNTER_LABELS, max_delay))
     location = output_location(spark, output, "request_counters")
     return keep_up_to_date(counters, COUNTER_LABELS, location, interval)
 
@@ -59,10 +58,12 @@ def status_ratios_stream(
     output: str | None = None,
     interval: str | None = None,
     max_delay: str | None = None,
+    max_batch_bytes: int | None = None,
 ) -> DataFrame:
     """Keep the five-minute shares of successes, client errors and server errors."""
+    log = stream_table(spark, data_dir, "access_log", max_batch_bytes)
     shares = (
-        per_trailing_window(_answered_calls(spark, data_dir, ["status_code"], max_delay))
+        per_trailing_window(_answered_calls(log, ["status_code"], max_delay))
         .agg(F.count("*").alias("request_count"), *map(status_share, STATUS_CLASSES))
         .selectExpr("window.end AS window_end", "* EXCEPT (window)")
     )

@@ -14,7 +14,7 @@ from holdfast.plans import drift
 from holdfast.schema import MEASURES
 from holdfast.sources.baselines import DOCUMENT_NAME, load_baseline, read_baseline_document
 from holdfast.sources.tables import read_table
-from holdfast.streaming.drift import psi_count_windows_stream
+from holdfast.streaming.drift import covering_batches, psi_count_windows_stream, read_closed_windows
 from tests.builders import body, customer, request
 from tests.comparing import assert_matches_sql, assert_same_rows, by_key, published, records
 
@@ -148,7 +148,17 @@ def test_open_windows_survive_restarts(spark, with_baseline, patchy_traffic, out
         found = psi_count_windows_stream(spark, with_baseline.path, output)
     expected = replay(patchy_traffic, load_baseline(spark, with_baseline.path).bins)
     assert_same_rows(records(found.drop("drift_status")), expected)
+    assert len({path.rpartition("/")[0] for path in found.inputFiles()}) == 1
 
-    latest = spark.read.parquet(str(published(spark, f"{output}/monitor") / "latest"))
+    latest = read_closed_windows(spark, output, latest=True)
     newest = {(window["replica_name"], window["feature"]): window for window in expected}
     assert_same_rows(records(latest.drop("drift_status")), list(newest.values()))
+
+
+def test_compacted_batches_hold_every_window_once_in_few_folders():
+    held = {}
+    for batch_no in range(3000):
+        absorbed = set(covering_batches(batch_no - 1)) - set(covering_batches(batch_no))
+        held[batch_no] = 1 + sum(held[earlier] for earlier in absorbed)
+        assert sum(held[number] for number in covering_batches(batch_no)) == batch_no + 1
+        assert len(covering_batches(batch_no)) <= 11

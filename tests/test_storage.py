@@ -7,14 +7,15 @@ import pytest
 
 from holdfast import files
 from holdfast.errors import DataError, HoldfastError, MissingInputError
-from holdfast.execution import collect_bounded, shared_folder
+from holdfast.execution import collect_bounded, shared_folder, staging
+from holdfast.plans.tracking import model_location
 from holdfast.session import temporary_settings
 from holdfast.sources.tables import read_table
-from holdfast.sources.versions import Versions, output_location
+from holdfast.sources.versions import Batches, Versions, output_location
 
 
-def publish(versions, text, number=None):
-    with versions.publish(number) as folder:
+def publish(versions, text):
+    with versions.publish() as folder:
         files.write_text(versions.spark, f"{folder}/note", text)
 
 
@@ -41,11 +42,27 @@ def test_a_stopped_job_publishes_nothing(spark, output):
     assert notes(versions) == [(1, "retried"), (0, "whole")]
 
 
-def test_a_replayed_batch_counts_once(spark, output):
-    versions = Versions(spark, output)
-    for _ in range(2):
-        publish(versions, "batch", number=7)
-    assert notes(versions) == [(7, "batch")]
+def test_a_replayed_batch_counts_once_and_a_stopped_one_not_at_all(spark, output):
+    batches = Batches(spark, output)
+    for attempt in ("first", "replayed"):
+        publish(batches[7], attempt)
+    with pytest.raises(InterruptedError), batches[8].publish() as folder:
+        files.write_text(spark, f"{folder}/note", "half")
+        raise InterruptedError
+    assert (batches.newest(), Path(batches[7].folder(), "note").read_text()) == (7, "replayed")
+
+
+def test_staged_copies_go_when_their_block_ends(spark):
+    with pytest.raises(InterruptedError), staging(spark) as stage:
+        paths = stage(spark.range(3)).inputFiles()
+        assert files.exists(spark, paths[0])
+        raise InterruptedError
+    assert not files.exists(spark, paths[0])
+
+
+def test_models_in_scratch_space_are_warned_of(spark, output, caplog):
+    assert (model_location(spark, output, "job"), caplog.text) == (output, "")
+    assert model_location(spark, None, "job") in caplog.text
 
 
 def test_a_missing_table_is_named(spark, data):

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from holdfast.functions.times import DAY
 from holdfast.operators.telemetry import COUNTER_LABELS
+from holdfast.sources.versions import Batches
 from holdfast.streaming import runner
 from holdfast.streaming.drift import drift_rates_stream, psi_daily_stream
 from holdfast.streaming.service import request_counters_stream, status_ratios_stream
@@ -50,6 +51,12 @@ def test_a_maximum_delay_ignores_later_rows(spark, data, output):
     assert counters.first().request_count == 3
 
 
+def test_a_size_limit_cuts_a_backlog_into_batches(spark, data, output):
+    data.add("access_log", [call()]).add("access_log", [call()])
+    counters = request_counters_stream(spark, data.path, output, max_batch_bytes=1)
+    assert (counters.first().request_count, Batches(spark, f"{output}/result").newest()) == (2, 1)
+
+
 def test_a_running_stream_can_be_read_as_files_arrive(spark, data, output):
     data.add("access_log", [call()])
     table = runner.ResultTable(spark, output, COUNTER_LABELS)
