@@ -4,7 +4,7 @@ The input has one row per line of a file, in the shape of the ``extract_lines``
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
 
@@ -12,10 +12,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.execution import with_computed_once
+from holdfast.execution import materialize, with_computed_once
 from holdfast.functions.csv_text import csv_fields
 from holdfast.functions.numbers import NUMBER_PARSERS
-from holdfast.operators.joins import look_up
+from holdfast.operators.joins import attach
 from holdfast.operators.ordering import first_per_key, last_per_key
 from holdfast.schema import CUSTOMER_COLUMNS, CUSTOMER_TYPES
 
@@ -37,23 +37,26 @@ def file_headers(lines: DataFrame) -> DataFrame:
         first_per_key(first_lines, ["file_name"], ["line_id"]),
         names=F.coalesce(csv_fields(F.col("line_text")), F.array()),
     )
-    return headers.select(
+    described = headers.select(
         "file_name",
         ((absent == 0) & (F.size(names) == len(CUSTOMER_COLUMNS))).alias("header_ok"),
         absent.alias("absent_columns"),
         extra.alias("extra_columns"),
         F.transform(expected, lambda n: F.array_position(names, n).cast("int")).alias("places"),
     )
+    return materialize(described)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Every line with a ``verdict``: header, empty, sound or quarantined.
 
     Sound lines have the customer columns, matched by header name and typed. Quarantined ones have
-    a ``reason``; a file whose header is not sound is quarantined whole.
+    a ``reason``; a file without a sound header or without a date is quarantined whole. The lines
+    are parsed where they are read, unless there are too many files to broadcast their headers.
     """
-    headers = file_headers(lines).where("header_ok").select("file_name", "places")
-    joined = look_up(lines, headers, "file_name", spread_by="line_no")
+    headers = file_headers(lines) if headers is None else headers
+    sound_headers = headers.where("header_ok").select("file_name", "places")
+    joined = attach(lines, sound_headers, "file_name", spread_by="line_no")
     split = with_computed_once(joined, fields=csv_fields(F.col("line_text")))
     texts = split.selectExpr(
         *lines.columns,
@@ -72,6 +75,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     reason = f"""CASE
         WHEN line_no <= 1 OR line_text = '' THEN NULL
         WHEN NOT header_ok THEN 'bad_header'
+        WHEN extract_date IS NULL THEN 'no_extract_date'
         WHEN field_count IS NULL THEN 'bad_quoting'
         WHEN field_count != {len(CUSTOMER_COLUMNS)} THEN 'bad_field_count'
         {bad_numbers} END"""
@@ -88,17 +92,37 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def current_customers(sound_lines: DataFrame) -> DataFrame:
-    """Each customer's newest line: a correction beats its original, a late file no newer one."""
-    identified = sound_lines.where("customer_id IS NOT NULL")
+def identified_lines(lines: DataFrame) -> DataFrame:
+    """The parsed data lines. Those with a ``reason`` keep their text, and a lacking id is one."""
+    reason = "if(verdict = 'sound' AND customer_id IS NULL, 'no_customer_id', reason)"
+    return (
+        parse_lines(lines)
+        .where("verdict IN ('sound', 'quarantined')")
+        .withColumn("reason", F.expr(reason))
+        .withColumn("line_text", F.expr("if(reason IS NULL, NULL, line_text)"))
+    )
+
+
+def newest_lines(
+    sound_lines: DataFrame, key: Sequence[str] = ("customer_id",), earlier: DataFrame | None = None
+) -> DataFrame:
+    """Each key's newest line: a correction beats its original, a late file no newer one.
+
+    The lines are merged into an ``earlier`` result, and beat it if a file was changed in place.
+    """
     recency = ["extract_date", "delivered_at", "line_id", "file_name"]
-    return last_per_key(identified.select(*CUSTOMER_COLUMNS, *recency), ["customer_id"], recency)
+    columns = dict.fromkeys([*CUSTOMER_COLUMNS, *key, *recency])
+    rows = sound_lines.where("customer_id IS NOT NULL").selectExpr(*columns, "true AS is_new")
+    if earlier is not None:
+        rows = rows.unionByName(earlier.withColumn("is_new", F.lit(False)))
+    return last_per_key(rows, key, [*recency, "is_new"]).drop("is_new")
 
 
 def audit_files(lines: DataFrame) -> DataFrame:
     """Per file: what is wrong with its header, how its lines fared, and its checksum."""
+    headers = file_headers(lines)
     counts = (
-        parse_lines(lines)
+        parse_lines(lines, headers)
         .groupBy("file_name")
         .agg(
             F.expr("count_if(verdict != 'header') AS data_lines"),
@@ -108,8 +132,7 @@ def audit_files(lines: DataFrame) -> DataFrame:
         )
     )
     headless = {"header_ok": False, "absent_columns": len(CUSTOMER_COLUMNS), "extra_columns": 0}
-    headers = file_headers(lines).drop("places")
-    audited = headers.join(counts, "file_name", "right").fillna(headless)
+    audited = headers.drop("places").join(counts, "file_name", "right").fillna(headless)
     return audited.join(file_checksums(lines), "file_name")
 
 

@@ -6,20 +6,25 @@ These jobs read the ``extract_lines`` table or, given a ``csv_folder``, the file
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.execution import stage
+from holdfast.execution import staging
 from holdfast.functions.times import utc_month
 from holdfast.operators.extracts import (
     REJECTION_COLUMNS,
     audit_files,
-    current_customers,
+    identified_lines,
+    newest_lines,
     parse_lines,
 )
 from holdfast.schema import CUSTOMER_COLUMNS
-from holdfast.sources.deliveries import ExtractStore, read_deliveries
+from holdfast.sources.deliveries import ExtractStore, News, read_deliveries
 from holdfast.sources.sinks import write_table
-from holdfast.sources.tables import table_path
+from holdfast.sources.tables import SCHEMAS, table_path
 from holdfast.sources.versions import Versions, output_location
 
+_MERGED = f"""
+    {SCHEMAS["subscribers"]}, extract_date date, delivered_at timestamp, line_id bigint,
+    file_name string"""
+
 
 def ingest_extracts(
     spark: SparkSession, data_dir: str, output: str | None = None, csv_folder: str | None = None
@@ -27,7 +32,8 @@ def ingest_extracts(
     """Load delivered files into a typed table, setting bad files and lines aside with a reason.
 
     Files that ``output`` already holds are skipped, so the job can be rerun or resumed at any
-    time. It returns all sound lines loaded so far.
+    time. A file that has grown or changed replaces its earlier lines. The job returns all sound
+    lines loaded so far.
     """
     store = ExtractStore(Versions(spark, output_location(spark, output, "extracts")))
     store.load(read_deliveries(spark, data_dir, csv_folder))
@@ -39,34 +45,43 @@ def merge_extracts(
 ) -> DataFrame:
     """Keep one current row per customer, merging in the deliveries one month at a time.
 
-    Every merge publishes the whole table anew under ``output/customers``, which scoring and
-    training take as their data folder. The newest extract wins whenever it arrives, so merges may
-    be repeated or reordered. Lines that cannot be merged go to ``output/set_aside``.
+    Only files that are new or changed are parsed, and a run without any writes nothing. Each merge
+    publishes the whole table under ``output/customers``, which scoring and training take as their
+    data folder, together with the lines that it ``set_aside``. The newest extract wins whenever it
+    arrives, so merges may be repeated or reordered.
     """
-    location = output_location(spark, output, "customers")
-    reason = "if(verdict = 'sound' AND customer_id IS NULL, 'no_customer_id', reason)"
-    parsed = (
-        parse_lines(read_deliveries(spark, data_dir, csv_folder))
-        .where("verdict IN ('sound', 'quarantined')")
-        .withColumn("reason", F.expr(reason))
-        .withColumn("line_text", F.expr("if(reason IS NULL, NULL, line_text)"))
-        .withColumn("month", F.when(F.isnull("reason"), utc_month("delivered_at")))
-    )
-    staged = stage(parsed, partition_by=["month"])
-    with Versions(spark, f"{location}/set_aside").publish() as folder:
-        staged.where("month IS NULL").select(*REJECTION_COLUMNS).write.parquet(folder)
-
-    table, customers = Versions(spark, f"{location}/customers"), current_customers(staged.limit(0))
-    if stored := table.folder():
-        customers = spark.read.schema(customers.schema).parquet(table_path(stored, "subscribers"))
-    for (month,) in sorted(staged.select("month").dropna().distinct().collect()):
-        delivered = staged.where(F.col("month") == month).select(*customers.columns)
-        merged = current_customers(customers.unionByName(delivered))
-        with table.publish() as folder:
-            customers = write_table(merged, table_path(folder, "subscribers"))
+    table = Versions(spark, f"{output_location(spark, output, 'customers')}/customers")
+    stored = [table_path(folder, "subscribers") for folder in [table.folder()] if folder]
+    customers = spark.read.schema(_MERGED).parquet(*stored)
+    news = News.since(table.folder(), read_deliveries(spark, data_dir, csv_folder))
+    if not news.new_files.isEmpty():
+        customers = _merge_by_month(table, customers, news)
     return customers.select(*CUSTOMER_COLUMNS, "extract_date", "file_name")
 
 
+def _merge_by_month(table: Versions, customers: DataFrame, news: News) -> DataFrame:
+    delivery_month = utc_month("delivered_at")
+    with staging(table.spark) as stage:
+        new_lines = news.new_lines(delivery_month.alias("month"))
+        parsed = stage(identified_lines(new_lines), partition_by=["month"])
+        for (month,) in sorted(news.new_files.select(delivery_month).distinct().collect()):
+            lines = parsed.where(F.col("month") == month)
+            merged = newest_lines(lines.where("reason IS NULL"), earlier=customers)
+            set_aside = lines.where("reason IS NOT NULL").select(*REJECTION_COLUMNS)
+            with table.publish() as folder:
+                customers = write_table(merged, table_path(folder, "subscribers"))
+                set_aside.write.parquet(f"{folder}/set_aside")
+                news.record(folder, delivery_month <= month)
+    return customers
+
+
+def read_set_aside(spark: SparkSession, location: str) -> DataFrame:
+    """The lines that all merges into a customer table, or updates of a risk history, set aside."""
+    folders = (f"{folder}/set_aside" for _, folder in Versions(spark, location).newest_first())
+    schema = "file_name string, line_no bigint, reason string, line_text string"
+    return spark.read.schema(schema).parquet(*folders)
+
+
 def rejected_extract_lines(
     spark: SparkSession, data_dir: str, csv_folder: str | None = None
 ) -> DataFrame:

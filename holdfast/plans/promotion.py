@@ -4,32 +4,35 @@
 baseline. It can be given to other jobs as ``model_dir`` and ``baseline_dir``.
 """
 
+from datetime import date
 from itertools import islice
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast import files
-from holdfast.errors import MissingInputError
-from holdfast.execution import materialize, small_table, stage
-from holdfast.functions.grades import predicts_churn
+from holdfast.errors import DataError, MissingInputError
+from holdfast.execution import Stage, materialize, small_table
+from holdfast.functions.grades import overfitting, predicts_churn
 from holdfast.learning import assessment
 from holdfast.learning.model import ChurnModel
-from holdfast.learning.settings import NetworkSettings
+from holdfast.learning.settings import NETWORK, NetworkSettings
 from holdfast.operators.baseline import feature_distributions
 from holdfast.operators.cleaning import trusted_customers
 from holdfast.operators.drift import split_stability
-from holdfast.operators.evaluation import quality_metrics
-from holdfast.operators.extracts import current_customers, parse_lines
-from holdfast.plans.tracking import training_job
-from holdfast.policy import PSI_MODERATE, SEED
+from holdfast.operators.evaluation import OUTCOMES, quality_metrics
+from holdfast.operators.extracts import newest_lines, parse_lines
+from holdfast.operators.splitting import Split
+from holdfast.plans.tracking import model_location, training_job
+from holdfast.policy import PSI_MODERATE
 from holdfast.schema import CUSTOMER_COLUMNS
 from holdfast.sources.baselines import publish_baseline
-from holdfast.sources.deliveries import read_deliveries
+from holdfast.sources.deliveries import extract_months, read_deliveries
 from holdfast.sources.models import load_model, save_model
 from holdfast.sources.registry import Run
 from holdfast.sources.tables import read_table, table_path
-from holdfast.sources.versions import Versions, output_location
+from holdfast.sources.versions import Versions
 
 RETRAINING_EXPERIMENT = "churn-mlp-retraining"
 RECENT_MONTHS = 3
@@ -37,6 +40,14 @@ RECENT_MONTHS = 3
 _DECISION = """
     labelled_rows bigint, test_rows bigint, new_roc_auc double, stored_roc_auc double,
     new_f1 double, stored_f1 double, split_psi double, promoted boolean"""
+_SPLIT_FIGURES = """
+    split_name string, row_count bigint, tn bigint, fp bigint, fn bigint, tp bigint,
+    f1_score double, roc_auc double, log_loss double, auc_gap double, loss_gap double"""
+
+
+class _Retraining(NamedTuple):
+    decision: DataFrame
+    overfit_check: DataFrame
 
 
 def retrain_and_promote(
@@ -45,42 +56,73 @@ def retrain_and_promote(
     output: str | None = None,
     csv_folder: str | None = None,
     months: int = RECENT_MONTHS,
-    seed: int = SEED,
+    settings: NetworkSettings = NETWORK,
 ) -> DataFrame:
     """Retrain on the latest months of extracts, and promote the new model if it is no worse.
 
     It has to match the current model's ROC area and F1 on test rows that resemble its training
     rows. Until a first promotion, the current model is the one in ``data_dir``.
     """
-    location = output_location(spark, output, "retraining")
+    return _retrain(spark, data_dir, output, csv_folder, months, settings).decision
+
+
+def retrain_overfit_check(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    csv_folder: str | None = None,
+    months: int = RECENT_MONTHS,
+    settings: NetworkSettings = NETWORK,
+) -> DataFrame:
+    """Retrain and decide as ``retrain_and_promote`` does, and show whether the model overfits.
+
+    The gaps between its training and test figures and their diagnosis are recorded with every
+    decision, but have no say in it.
+    """
+    return _retrain(spark, data_dir, output, csv_folder, months, settings).overfit_check
+
+
+def _retrain(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None,
+    csv_folder: str | None,
+    months: int,
+    settings: NetworkSettings,
+) -> _Retraining:
+    location = model_location(spark, output, "retraining")
     current = Versions(spark, f"{location}/current")
     run = Run(RETRAINING_EXPERIMENT, "mlp", {"model_type": "mlp", "months": months})
     with training_job(spark, [run], f"{location}/candidates", f"{location}/registry") as job:
         stored_model = load_model(spark, current.folder() or data_dir)
-        recent = _recent_customers(read_deliveries(spark, data_dir, csv_folder), months)
-        split = job.split(recent, trusted_customers(recent), seed)
-        (network,) = assessment.fit_networks(split, assessment.NO_FOLD, NetworkSettings(seed=seed))
+        recent = _recent_customers(spark, data_dir, csv_folder, months, job.stage)
+        split = job.split(recent, trusted_customers(recent), settings.seed)
+        (network,) = assessment.fit_networks(split, assessment.NO_FOLD, settings)
 
-        new, stored = _test_figures([network.model, stored_model], split.test)
+        stored, new, trained = _figures(split, network.model, stored_model)
         psi = split_stability(split.train, split.test)
         is_no_worse = new.roc_auc >= stored.roc_auc and new.f1_score >= stored.f1_score
         promoted = is_no_worse and psi < PSI_MODERATE
         sizes = (split.train_rows + split.test_rows, split.test_rows)
         gates = (new.roc_auc, stored.roc_auc, new.f1_score, stored.f1_score, psi)
         decision = small_table(spark, [(*sizes, *gates, promoted)], _DECISION)
-
-        run.params["promoted"] = promoted
-        run.log(assessment.named_quality(new, "test_") | {"split_psi": psi})
-        run.log(assessment.named_quality(stored, "stored_"))
+        check = _overfit_check(spark, trained, new)
+        finding = check.select("auc_gap", "loss_gap", "diagnosis").first().asDict()
+
+        run.params.update(promoted=promoted, diagnosis=finding["diagnosis"])
+        run.log({"split_psi": psi, "auc_gap": finding["auc_gap"], "loss_gap": finding["loss_gap"]})
+        for row in (stored, new, trained):
+            prefix = f"{row.split_name}_"
+            run.log(assessment.named_quality(row, prefix) | {f"{prefix}log_loss": row.log_loss})
         job.keep_network(run, network)
-        files.write_json(spark, f"{job.folder}/decision.json", decision.first().asDict())
+        files.write_json(spark, f"{job.folder}/decision.json", decision.first().asDict() | finding)
         if promoted:
             if not current.folder():
                 _make_current(current, data_dir)
             with current.publish() as folder:
                 save_model(spark, network.model, folder)
                 publish_baseline(materialize(feature_distributions(recent)), folder)
-    return decision
+    return _Retraining(decision, check)
 
 
 def roll_back(spark: SparkSession, output: str) -> str:
@@ -104,15 +146,32 @@ def _make_current(current: Versions, source: str) -> str:
     return folder
 
 
-def _recent_customers(lines: DataFrame, months: int) -> DataFrame:
-    """The newest line of each customer in the calendar months up to the newest sound line."""
-    sound = stage(parse_lines(lines).where("verdict = 'sound'").drop("line_text"))
-    first_day = sound.agg(F.add_months(F.trunc(F.max("extract_date"), "month"), 1 - months))
-    recent = sound.where(F.col("extract_date") >= first_day.scalar())
-    return stage(current_customers(recent).select(*CUSTOMER_COLUMNS))
-
+def _recent_customers(
+    spark: SparkSession, data_dir: str, csv_folder: str | None, months: int, stage: Stage
+) -> DataFrame:
+    """The newest line of each customer in the calendar months up to the newest sound line.
 
-def _test_figures(models: list[ChurnModel], test: DataFrame) -> list[Row]:
-    answers = F.posexplode(F.array(*[model.probability() for model in models]))
-    scores = test.select("true_churn", answers.alias("model_no", "proba_churn"))
-    return sorted(quality_metrics(scores, ["model_no"], predicts_churn(inclusive=True)).collect())
+    The newest month nearly always has a sound line, so older extracts are not read at all.
+    """
+    for newest in extract_months(spark, data_dir, csv_folder):
+        years, month = divmod(max(newest.year * 12 + newest.month - months, 12), 12)
+        lines = read_deliveries(spark, data_dir, csv_folder, since=date(years, month + 1, 1))
+        sound = stage(parse_lines(lines).where("verdict = 'sound'").drop("line_text"))
+        if not sound.where(F.col("extract_date") >= newest).isEmpty():
+            return stage(newest_lines(sound).select(*CUSTOMER_COLUMNS))
+    raise DataError("There are no sound lines in the extracts.")
+
+
+def _figures(split: Split, new: ChurnModel, stored: ChurnModel) -> list[Row]:
+    """The quality of the stored model on the test rows, and of the new one on test and training."""
+    scores = split.rows.select("split_name", "true_churn", new.probability().alias("proba_churn"))
+    scores = scores.union(split.test.select(F.lit("stored"), "true_churn", stored.probability()))
+    return sorted(quality_metrics(scores, ["split_name"], predicts_churn(inclusive=True)).collect())
+
+
+def _overfit_check(spark: SparkSession, train: Row, test: Row) -> DataFrame:
+    gaps = train.roc_auc - test.roc_auc, test.log_loss - train.log_loss
+    shown = ("split_name", "row_count", *OUTCOMES, "f1_score", "roc_auc", "log_loss")
+    rows = [(*(row[name] for name in shown), *gaps) for row in (train, test)]
+    figures = small_table(spark, rows, _SPLIT_FIGURES)
+    return figures.withColumn("diagnosis", overfitting("auc_gap", "loss_gap"))

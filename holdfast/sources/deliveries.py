@@ -1,82 +1,157 @@
-"""Delivered CSV files: reading a folder of them, and the store that they are loaded into."""
+"""Delivered CSV files: reading them, telling which are new, and the store they are loaded into."""
 
 from dataclasses import dataclass
+from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast import files
 from holdfast.execution import materialize, small_table
 from holdfast.operators.extracts import REJECTION_COLUMNS, parse_lines
-from holdfast.operators.joins import look_up
-from holdfast.operators.ordering import numbered
+from holdfast.operators.joins import attach
+from holdfast.operators.ordering import last_per_key, numbered
 from holdfast.schema import CUSTOMER_COLUMNS
 from holdfast.sources.tables import SCHEMAS, read_table
 from holdfast.sources.versions import Versions
 
 _STORED = f"""
     file_name string, line_no bigint, {SCHEMAS["subscribers"]}, reason string, line_text string,
-    verdict string, extract_date date"""
+    load_no bigint, verdict string, extract_date date"""
 
+# The underscore keeps readers of the folder around it from taking the ledger for data.
+_LEDGER = "_ledger"
+_FILE_CONTENT = ["file_name", "line_count", "digest"]
+_LEDGER_SCHEMA = "file_name string, line_count bigint, digest decimal(38, 0)"
 
-def read_deliveries(spark: SparkSession, data_dir: str, csv_folder: str | None) -> DataFrame:
-    """The delivered lines: those of ``csv_folder`` if one is given, else ``extract_lines``."""
+
+def read_deliveries(
+    spark: SparkSession, data_dir: str, csv_folder: str | None, since: date | None = None
+) -> DataFrame:
+    """The delivered lines: those of ``csv_folder`` if one is given, else ``extract_lines``.
+
+    Given a date, the data lines of extracts before ``since`` are not even read.
+    """
+    if csv_folder is not None:
+        return read_csv_folder(spark, csv_folder, since)
+    lines = read_table(spark, data_dir, "extract_lines")
+    return lines.where(f"extract_date >= DATE '{since}' OR line_no = 1") if since else lines
+
+
+def extract_months(spark: SparkSession, data_dir: str, csv_folder: str | None) -> list[date]:
+    """The first day of each month that a delivery describes, newest first. No line is read."""
     if csv_folder is None:
-        return read_table(spark, data_dir, "extract_lines")
-    return read_csv_folder(spark, csv_folder)
+        dates = read_table(spark, data_dir, "extract_lines").select("extract_date")
+    else:
+        dates = _csv_files(spark, csv_folder, "binaryFile").select(_date_in_path())
+    months = dates.select(F.trunc("extract_date", "month")).dropna().distinct().collect()
+    return sorted((month for (month,) in months), reverse=True)
 
 
-def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_csv_folder(spark: SparkSession, folder: str, since: date | None = None) -> DataFrame:
     """The lines of all ``*.csv`` files under a folder, in the shape of ``extract_lines``.
 
-    A file describes the last ``YYYY-MM-DD`` date in its path and was delivered when it was last
-    modified. Large files are read in parallel splits and their lines numbered afterwards.
+    A file describes the last ``YYYY-MM-DD`` date in its path, without which its lines are
+    quarantined, and was delivered when it was last modified. Large files are read in parallel
+    splits and their lines numbered afterwards.
     """
-    text = spark.read.text(
-        files.require(spark, folder, "the folder of CSV extracts"),
-        pathGlobFilter="*.csv",
-        recursiveFileLookup=True,
-    )
-    lines = text.selectExpr(
-        "_metadata.file_path AS file_name",
-        "_metadata.file_modification_time AS delivered_at",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS read_order",
-        "value AS line_text",
+    text = _csv_files(spark, folder, "text")
+    lines = (text.where(_date_in_path() >= since) if since else text).select(
+        F.expr("_metadata.file_path AS file_name"),
+        _date_in_path(),
+        F.expr("_metadata.file_modification_time AS delivered_at"),
+        F.expr("_metadata.file_block_start AS split_start"),
+        F.monotonically_increasing_id().alias("read_order"),
+        F.col("value").alias("line_text"),
     )
-    described = F.regexp_extract("file_name", r".*(\d{4}-\d{2}-\d{2})", 1).try_cast("date")
-    return numbered(lines, ["file_name"], ["split_start", "read_order"]).select(
-        F.col("position").alias("line_id"),
+    return numbered(lines, ["file_name"], ["split_start", "read_order"]).selectExpr(
+        "position AS line_id",
         "file_name",
-        described.alias("extract_date"),
+        "extract_date",
         "delivered_at",
-        F.col("position").alias("line_no"),
+        "position AS line_no",
         "line_text",
     )
 
 
+def _csv_files(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    path = files.require(spark, folder, "the folder of CSV extracts")
+    return spark.read.load(path, kind, pathGlobFilter="*.csv", recursiveFileLookup=True)
+
+
+def _date_in_path() -> Column:
+    written = F.regexp_extract("_metadata.file_path", r".*(\d{4}-\d{2}-\d{2})", 1)
+    return written.try_cast("date").alias("extract_date")
+
+
+class News(NamedTuple):
+    """Delivered ``lines``, the ``ledger`` of files taken in before, and the other files.
+
+    A file is known by its name, line count and a digest of its lines, so one that has grown or was
+    corrected is among the ``new_files`` again. Those also have their first ``delivered_at``.
+    """
+
+    lines: DataFrame
+    ledger: DataFrame
+    new_files: DataFrame
+
+    @classmethod
+    def since(cls, folder: str | None, lines: DataFrame) -> "News":
+        """Compare the lines with the ledger in a published folder, in one pass and unparsed."""
+        spark = lines.sparkSession
+        ledger = small_table(spark, [], _LEDGER_SCHEMA)
+        if folder:
+            ledger = spark.read.schema(_LEDGER_SCHEMA).parquet(f"{folder}/{_LEDGER}/files")
+        line_hash = F.xxhash64("line_no", "extract_date", "line_text").cast("decimal(38, 0)")
+        delivered = lines.groupBy("file_name").agg(
+            F.count("*").alias("line_count"),
+            F.sum(line_hash).alias("digest"),
+            F.min("delivered_at").alias("delivered_at"),
+        )
+        return cls(lines, ledger, materialize(delivered.join(ledger, _FILE_CONTENT, "anti")))
+
+    def new_lines(self, *file_columns: Column) -> DataFrame:
+        """The lines of the new files, with any further columns computed from their file's row."""
+        wanted = self.new_files.select("file_name", "line_count", *file_columns)
+        marked = attach(self.lines, wanted, "file_name", spread_by="line_no")
+        return marked.where("line_count IS NOT NULL").drop("line_count")
+
+    def record(self, folder: str, which: Column | str = "true") -> None:
+        """Write the ledger that holds once the new files, or some of them, are taken in."""
+        taken = self.new_files.where(which).select(_FILE_CONTENT)
+        unchanged = self.ledger.join(taken, "file_name", "anti")
+        unchanged.unionByName(taken).write.parquet(f"{folder}/{_LEDGER}/files")
+
+
 @dataclass(frozen=True)
 class ExtractStore:
     """Loaded lines, partitioned by verdict and extract date.
 
-    Each load is one published version, so it counts whole or not at all, and the stored headers
-    and rejects tell which files are in without reading the customer rows.
+    Each load is one published version, so it counts whole or not at all. A file that has changed
+    is loaded again, and readers then see only its newest load.
     """
 
     versions: Versions
 
     def load(self, lines: DataFrame) -> None:
-        """Add the files that are not in the store yet."""
-        if self.versions.folder():
-            loaded = self._stored().where("verdict != 'sound'").groupBy("file_name").count()
-            marked = look_up(lines, loaded, "file_name", spread_by="line_no")
-            lines = materialize(marked.where("count IS NULL").drop("count"))
-            if lines.isEmpty():
-                return
+        """Add the files that the store does not hold as they are now."""
+        last_load, last_folder = next(self.versions.newest_first(), (-1, None))
+        news = News.since(last_folder, lines)
+        if news.new_files.isEmpty():
+            return
+        load_no = F.lit(last_load + 1).cast("bigint")
         kept_text = F.expr("if(verdict = 'sound', NULL, line_text)")
-        parsed = parse_lines(lines).withColumn("line_text", kept_text)
+        parsed = parse_lines(news.new_lines() if last_folder else lines)
+        parsed = parsed.withColumns({"line_text": kept_text, "load_no": load_no})
         with self.versions.publish() as folder:
             parsed.write.partitionBy("verdict", "extract_date").parquet(folder)
+            news.record(folder)
+            if last_folder:
+                again = news.new_files.join(news.ledger, "file_name", "semi")
+                reloaded = self._reloaded(last_folder).union(again.select("file_name", load_no))
+                newest = last_per_key(reloaded, ["file_name"], ["newest_load"])
+                newest.write.parquet(f"{folder}/{_LEDGER}/reloaded")
 
     def customers(self) -> DataFrame:
         """The typed rows of all sound lines."""
@@ -87,9 +162,19 @@ class ExtractStore:
         """The lines that were set aside, and why."""
         return self._stored().where("verdict = 'quarantined'").select(*REJECTION_COLUMNS)
 
+    def _reloaded(self, folder: str) -> DataFrame:
+        """The files that were loaded more than once up to a version, with their ``newest_load``."""
+        spark, path = self.versions.spark, f"{folder}/{_LEDGER}/reloaded"
+        paths = [path] if files.exists(spark, path) else []
+        return spark.read.schema("file_name string, newest_load bigint").parquet(*paths)
+
     def _stored(self) -> DataFrame:
         spark = self.versions.spark
         loads = [folder for _, folder in self.versions.newest_first()]
         if not loads:
             return small_table(spark, [], _STORED)
-        return spark.read.schema(_STORED).option("basePath", self.versions.root).parquet(*loads)
+        rows = spark.read.schema(_STORED).option("basePath", self.versions.root).parquet(*loads)
+        if len(loads) == 1:
+            return rows
+        marked = attach(rows, self._reloaded(loads[0]), "file_name", spread_by="line_no")
+        return marked.where("newest_load IS NULL OR load_no = newest_load")

@@ -2,6 +2,7 @@
 
 import hashlib
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -16,7 +17,7 @@ from holdfast.sources.deliveries import ExtractStore
 from holdfast.sources.tables import read_as_stored
 from holdfast.sources.versions import Versions
 from tests.builders import HEADER, DataFolder, csv_line, extract
-from tests.comparing import assert_all_match_sql, assert_same_rows, by_key, published, records
+from tests.comparing import assert_all_match_sql, assert_same_rows, by_key, records
 
 
 @pytest.fixture
@@ -96,6 +97,22 @@ def test_a_folder_of_files_is_numbered_across_splits(spark, tmp_path, tiny_limit
     assert audit.content_md5 == hashlib.md5(text.encode()).hexdigest()
 
 
+def test_grown_corrected_and_undated_files_lose_no_line(spark, tmp_path, output):
+    def deliver(name, *tenures):
+        lines = [HEADER, *(csv_line(customer_id=str(n), tenure=t) for n, t in enumerate(tenures))]
+        (tmp_path / name).write_text("\n".join(lines))
+        loaded = ingest_extracts(spark, "", output, str(tmp_path))
+        quarantine = ExtractStore(Versions(spark, output)).quarantine()
+        found = loaded.select("line_no", "tenure"), quarantine.select("line_no", "reason")
+        return [sorted(map(tuple, rows.collect())) for rows in found]
+
+    undated = (2, "no_extract_date")
+    assert deliver("b_20250131.csv", 9) == [[], [undated]]
+    assert deliver("2025-01-31.csv", 1) == [[(2, 1)], [undated]]
+    assert deliver("2025-01-31.csv", 1, 2, "x") == [[(2, 1), (3, 2)], [undated, (4, "bad_tenure")]]
+    assert deliver("2025-01-31.csv", 1, 5, 3) == [[(2, 1), (3, 5), (4, 3)], [undated]]
+
+
 def test_a_missing_folder_is_a_clear_error(spark, tmp_path):
     with pytest.raises(MissingInputError, match="folder of CSV extracts"):
         ingest_extracts(spark, "", csv_folder=str(tmp_path / "nowhere"))
@@ -121,7 +138,7 @@ def test_the_newest_extract_wins_in_any_order_of_merging(spark, data, tmp_path,
     found = by_key(at_once, "customer_id")
     assert set(found) == {"left", "stays"}
     assert (found["stays"].file_name, found["stays"].gender) == ("feb-corrected", None)
-    set_aside = spark.read.parquet(str(published(spark, tmp_path / "at-once" / "set_aside")))
+    set_aside = extracts.read_set_aside(spark, str(tmp_path / "at-once" / "customers"))
     assert set_aside.select("file_name", "reason").collect() == [("feb", "no_customer_id")]
 
     for turn, delivery in enumerate([history[2], history[0] + history[3], history[1] + history[2]]):
@@ -130,6 +147,14 @@ def test_the_newest_extract_wins_in_any_order_of_merging(spark, data, tmp_path,
     assert_same_rows(records(piecemeal), records(at_once))
 
 
+def test_only_new_files_are_merged(spark, data, output, history):
+    def merge(*deliveries):
+        merge_extracts(spark, data.add("extract_lines", sum(deliveries, [])).path, output)
+        return len(list(Path(output).glob("*/version=*")))
+
+    assert [merge(*history[:2]), merge(), merge(history[2])] == [2, 2, 3]
+
+
 def test_the_merged_table_can_be_scored(spark, data, small_dir, output, history):
     merge_extracts(spark, data.add("extract_lines", history[0]).path, output)
     scores = score_subscribers(spark, f"{output}/customers", model_dir=small_dir)

@@ -1,12 +1,15 @@
 """The physical plans keep the properties that large inputs depend on."""
 
 import re
+from datetime import date
 
 import pytest
 
 from holdfast.operators.cleaning import clean_customers
 from holdfast.operators.extracts import parse_lines
 from holdfast.plans import drift, evaluation, experiments, features, service
+from holdfast.session import temporary_settings
+from holdfast.sources.deliveries import read_deliveries
 from holdfast.sources.tables import read_table
 
 
@@ -49,8 +52,14 @@ def test_text_is_parsed_once_however_many_filters_use_it(spark, small_dir, plan)
     assert plan(drift.drift_alerts(spark, small_dir)).count("from_json(") == 1
     assert plan(clean_customers(read_table(spark, small_dir, "subscribers"))).count("RLIKE") == 1
     lines = parse_lines(read_table(spark, small_dir, "extract_lines"))
-    # One split reads the headers, and one all lines.
-    assert plan(lines.where("verdict = 'sound'")).count("split(") == 2
+    assert plan(lines.where("verdict = 'sound'")).count("split(") == 1
+
+
+def test_recent_lines_are_filtered_in_the_scan_and_never_shuffled(spark, small_dir, plan):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        text = plan(parse_lines(read_deliveries(spark, small_dir, None, since=date(2025, 1, 1))))
+    assert "GreaterThanOrEqual(extract_date,2025-01-01)" in text
+    assert "Exchange" not in operators(text)
 
 
 def test_a_ranking_sorts_only_within_ranges(spark, small_dir, plan, tiny_limits):
@@ -58,6 +67,7 @@ def test_a_ranking_sorts_only_within_ranges(spark, small_dir, plan, tiny_limits)
     windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", text)
     assert windows
     assert all("_range" in window for window in windows)
+    assert re.search(r"direct_shuffle_partition_id\(_range#\d+\), 8\)", text)
 
 
 def test_balancing_neither_pairs_up_rows_nor_broadcasts_them(spark, small_dir, plan):

@@ -1,5 +1,6 @@
 """Monthly retraining: the promotion gate, publishing and rollback."""
 
+import json
 import math
 import random
 
@@ -10,11 +11,13 @@ from holdfast.errors import MissingInputError
 from holdfast.execution import small_table
 from holdfast.operators.drift import split_stability
 from holdfast.plans import promotion
-from holdfast.plans.promotion import retrain_and_promote, roll_back
+from holdfast.plans.experiments import run_details
+from holdfast.plans.promotion import retrain_and_promote, retrain_overfit_check, roll_back
 from holdfast.sources.baselines import load_baseline
 from holdfast.sources.models import load_model
 from holdfast.sources.versions import Versions
 from tests.builders import HEADER, csv_line, extract
+from tests.comparing import by_key, published
 
 
 @pytest.fixture
@@ -29,6 +32,7 @@ def changed_market(spark, data, small_dir):
     data.add("extract_lines", extract("too-old", [HEADER, line()], month=1))
     data.add("extract_lines", extract("oldest", [HEADER, line()], month=2))
     data.add("extract_lines", extract("newest", [HEADER, *[line() for _ in range(1999)]], month=4))
+    data.add("extract_lines", extract("nothing sound", [HEADER, "cut"], month=9))
     return data.copy(small_dir, "model_inputs", "model_units", "drift_baseline")
 
 
@@ -62,6 +66,19 @@ def test_an_unrepresentative_split_is_never_promoted(spark, small_dir, output):
         roll_back(spark, output)
 
 
+def test_overfitting_is_recorded_with_the_decision(spark, small_dir, output):
+    found = by_key(retrain_overfit_check(spark, small_dir, output), "split_name")
+    train, test = found["train"], found["test"]
+    assert test.row_count == math.ceil((train.row_count + test.row_count) / 5) == sum(test[2:6])
+    assert train[-3:-1] == (train.roc_auc - test.roc_auc, test.log_loss - train.log_loss)
+    assert (test.diagnosis == "suspected") == (test.auc_gap > 0.02 or test.loss_gap > 0.1)
+    decision = json.loads((published(spark, f"{output}/candidates") / "decision.json").read_text())
+    assert (decision["new_roc_auc"], decision["diagnosis"]) == (test.roc_auc, train.diagnosis)
+    entries = by_key(run_details(spark, f"{output}/registry"), "entry_name")
+    assert entries["train_log_loss"].metric_value == train.log_loss
+    assert {"diagnosis", "promoted", "workers", "validation_share"} <= entries.keys()
+
+
 def test_split_stability_is_the_largest_index_of_any_measure(spark):
     def rows(totals):
         schema = "tenure bigint, monthly_charges double, total_charges double"
