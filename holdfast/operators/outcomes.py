@@ -23,11 +23,12 @@ def per_segment(scores: DataFrame, customers: DataFrame, features: Sequence[str]
     return stacked.fillna({"segment_value": UNKNOWN_SEGMENT})
 
 
+def customer_outcomes(customers: DataFrame) -> DataFrame:
+    """Each labelled id with ``true_churn``: 1 if any of its rows says that the customer left."""
+    labelled = customers.where("churn IN ('Yes', 'No')").groupBy("customer_id")
+    return labelled.agg(F.expr("max(int(churn = 'Yes')) AS true_churn"))
+
+
 def with_outcome(predictions: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add ``true_churn`` to served predictions: 1 if any row says that the customer left."""
-    outcomes = (
-        customers.where("churn IN ('Yes', 'No')")
-        .groupBy("customer_id")
-        .agg(F.expr("max(int(churn = 'Yes')) AS true_churn"))
-    )
-    return look_up(predictions, outcomes, "customer_id", spread_by="log_id")
+    """Add the customer's ``true_churn`` to served predictions."""
+    return look_up(predictions, customer_outcomes(customers), "customer_id", spread_by="log_id")

@@ -1,5 +1,7 @@
 """Deciding which customers and requests can be scored, and whom to contact first."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from holdfast.functions.grades import predicts_churn, risk_band
 from holdfast.functions.nested import names_where
 from holdfast.functions.numbers import finite, parse_number
 from holdfast.functions.rules import breaks_any, domain_rules
+from holdfast.operators.baseline import Baseline
 from holdfast.operators.ordering import numbered
 from holdfast.operators.requests import check_requests
 from holdfast.schema import FEATURES
@@ -20,7 +23,7 @@ _REFUSALS = {
 _ESTIMATED_TOTAL = "if(tenure > 0, monthly_charges * tenure, 0D)"
 
 # Customers are ranked on this many places, so that rounding noise cannot reorder them.
-_RANKED_DECIMALS = 6
+RANKED_DECIMALS = 6
 
 
 def _with_usable_total(raw: DataFrame) -> DataFrame:
@@ -37,11 +40,14 @@ def refused_customers(raw: DataFrame) -> DataFrame:
     return refused.withColumn("reasons", names_where(_REFUSALS))
 
 
-def score_customers(raw: DataFrame, probability: Column) -> DataFrame:
+def score_customers(raw: DataFrame, probability: Column, keep: Sequence[str] = ()) -> DataFrame:
     """A model's ``probability``, prediction and risk band for every row that can be scored."""
     accepted = _with_usable_total(raw).where(~breaks_any(_REFUSALS))
     scores = accepted.select(
-        "customer_id", F.expr("total_charges AS total_used"), probability.alias("churn_probability")
+        "customer_id",
+        *keep,
+        F.expr("total_charges AS total_used"),
+        probability.alias("churn_probability"),
     )
     return scores.withColumns(
         {
@@ -78,13 +84,38 @@ def answer_requests(requests: DataFrame, probability: Column) -> DataFrame:
     )
 
 
+def score_with_drift(requests: DataFrame, probability: Column, baseline: Baseline) -> DataFrame:
+    """The requests that :func:`answer_requests` scores, with their ``drifted_features``.
+
+    Drift is judged on what was sent, so a total that had to be estimated has none.
+    """
+    valid = check_requests(requests).where("size(problems) = 0")
+    readings = baseline.marked(valid.withColumn("senior_citizen", F.expr("string(senior_citizen)")))
+    typed = {
+        "senior_citizen": F.expr("bigint(senior_citizen)"),
+        "total_charges": F.expr(f"coalesce(total_charges, {_ESTIMATED_TOTAL})"),
+    }
+    return (
+        readings.withColumn("drifted_features", baseline.drifted_features())
+        .withColumns(typed)
+        .where(~breaks_any(_REFUSALS))
+        .select(
+            "request_no",
+            "received_at",
+            "customer_id",
+            probability.alias("churn_probability"),
+            "drifted_features",
+        )
+    )
+
+
 def riskiest_customers(customers: DataFrame, probability: Column, percentage: int) -> DataFrame:
     """The given percentage of distinct customers who are most likely to leave, ranked from 1."""
     risks = (
         customers.select("customer_id", probability.alias("churn_probability"))
         .groupBy("customer_id")
         .agg(F.max("churn_probability").alias("churn_probability"))
-        .withColumn("descent", F.expr(f"0 - round(churn_probability, {_RANKED_DECIMALS})"))
+        .withColumn("descent", F.expr(f"0 - round(churn_probability, {RANKED_DECIMALS})"))
     )
     return (
         numbered(risks, [], ["descent", "customer_id"])

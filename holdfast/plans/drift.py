@@ -9,24 +9,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.execution import materialize
-from holdfast.functions.grades import PSI_DECIMALS
-from holdfast.functions.times import floor_seconds, utc_day, utc_midnight
+from holdfast.functions.grades import PSI_DECIMALS, predicts_churn
+from holdfast.functions.times import MINUTE, floor_seconds, utc_day, utc_midnight
 from holdfast.operators import alerts, drift, significance
 from holdfast.operators.baseline import feature_distributions
 from holdfast.operators.cleaning import clean_customers
 from holdfast.operators.count_windows import BUFFER_KEY, closed_windows
 from holdfast.operators.evaluation import usable_scores
-from holdfast.operators.ordering import last_per_key
+from holdfast.operators.ordering import accumulate, last_per_key
 from holdfast.operators.ranking import ranking_areas
 from holdfast.operators.requests import read_features
-from holdfast.operators.telemetry import trailing_sums
+from holdfast.operators.scoring import score_with_drift
+from holdfast.operators.telemetry import RATE_WINDOW_SECONDS, trailing_sums
 from holdfast.policy import GATES, PSI_SIGNIFICANT, SERVED_MODEL
 from holdfast.schema import FEATURES, MEASURES
 from holdfast.sources.baselines import load_baseline, publish_baseline
+from holdfast.sources.models import load_model
 from holdfast.sources.sinks import write_table
 from holdfast.sources.tables import read_table
 from holdfast.sources.versions import publishing
 
+# Shares of requests with a drifted value.
+_WARN_ABOVE_SHARE = 0.05
 _INVESTIGATE_ABOVE_SHARE = 0.15
 _QUALITY_WINDOW_DAYS = 7
 
@@ -64,11 +68,82 @@ def drift_counters(
 ) -> DataFrame:
     """Total the drift checks and detections of each feature, to show which ones drift most."""
     baseline = load_baseline(spark, baseline_dir or data_dir)
-    totals = _readings(spark, data_dir).agg(drift.feature_checks(baseline).alias("features"))
+    readings = baseline.marked(_readings(spark, data_dir))
+    totals = readings.agg(drift.feature_checks(baseline).alias("features"))
     checked = totals.select(F.inline("features")).where("checks > 0")
     return checked.withColumn("drift_share", F.expr("detections / checks"))
 
 
+def drift_share_series(
+    spark: SparkSession, data_dir: str, baseline_dir: str | None = None
+) -> DataFrame:
+    """Chart the five-minute share of drifted values, and grade the share of requests with any."""
+    baseline = load_baseline(spark, baseline_dir or data_dir)
+    windows = trailing_sums(
+        drift.with_drift_counts(_readings(spark, data_dir), baseline).where("checked_features > 0"),
+        "received_at",
+        MINUTE,
+        checks=F.sum("checked_features"),
+        detections=F.sum("drift_score"),
+        request_count=F.count("*"),
+        drifted_requests=F.expr("count_if(drift_score > 0)"),
+    )
+    # Every fifth window starts where the last one ended, so those count each reading once.
+    phased = windows.withColumn("phase", F.pmod("tick", F.lit(RATE_WINDOW_SECONDS)))
+    return accumulate(phased, ["phase"], ["tick"], ["detections"]).selectExpr(
+        "timestamp_seconds(tick) AS window_end",
+        "checks",
+        "detections",
+        "detections / checks AS drift_share",
+        "detections > 0 AS has_drift",
+        "coalesce(detections_before, 0) + detections AS total_detections",
+        "request_count",
+        "drifted_requests / request_count AS request_share",
+        f"""CASE WHEN request_share > {_INVESTIGATE_ABOVE_SHARE} THEN 'CRITICAL'
+            WHEN request_share > {_WARN_ABOVE_SHARE} THEN 'WARNING' ELSE 'OK' END AS severity""",
+    )
+
+
+def drift_prediction_impact(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    model_dir: str | None = None,
+    baseline_dir: str | None = None,
+) -> DataFrame:
+    """Compare each day's predictions from a feature's drifted values with those without drift.
+
+    Every affected prediction is published, so that it can be reviewed or made again.
+    """
+    baseline = load_baseline(spark, baseline_dir or data_dir)
+    probability = load_model(spark, model_dir or data_dir).probability()
+    requests = read_table(spark, data_dir, "scoring_requests")
+    scored = score_with_drift(requests, probability, baseline)
+    scored = materialize(scored.withColumn("request_date", utc_day("received_at")))
+    with publishing(spark, output, "drift_impact") as folder:
+        affected = write_table(scored.where("size(drifted_features) > 0"), f"{folder}/affected")
+
+    mean, rate = F.avg("churn_probability"), F.avg(predicts_churn("churn_probability").cast("int"))
+    unaffected = scored.where("size(drifted_features) = 0").groupBy("request_date")
+    per_day = unaffected.agg(
+        F.count("*").alias("unaffected_requests"),
+        mean.alias("unaffected_mean_probability"),
+        rate.alias("unaffected_positive_rate"),
+    )
+    return (
+        affected.withColumn("feature", F.explode("drifted_features"))
+        .groupBy("request_date", "feature")
+        .agg(
+            F.count("*").alias("affected_requests"),
+            F.count_distinct("customer_id").alias("affected_customers"),
+            mean.alias("mean_probability"),
+            rate.alias("positive_rate"),
+        )
+        .join(per_day, "request_date", "left")
+        .fillna({"unaffected_requests": 0})
+    )
+
+
 def unseen_categories(
     spark: SparkSession, data_dir: str, baseline_dir: str | None = None
 ) -> DataFrame:

@@ -11,7 +11,9 @@ from holdfast.functions.grades import predicts_churn
 from holdfast.functions.times import MINUTE, utc_day, utc_hour
 from holdfast.operators import alerts, telemetry
 from holdfast.operators.evaluation import quality_metrics, usable_scores
-from holdfast.operators.outcomes import with_outcome
+from holdfast.operators.joins import look_up
+from holdfast.operators.outcomes import customer_outcomes, with_outcome
+from holdfast.operators.scoring import score_customers
 from holdfast.operators.telemetry import (
     IS_ANSWERED,
     IS_PREDICTION,
@@ -21,6 +23,7 @@ from holdfast.operators.telemetry import (
 )
 from holdfast.plans.drift import psi_count_windows
 from holdfast.policy import LATENCY_OBJECTIVE_MS, PSI_MODERATE, PSI_SIGNIFICANT, SERVED_MODEL
+from holdfast.sources.models import load_model
 from holdfast.sources.tables import read_table
 from holdfast.sources.versions import publishing
 
@@ -193,6 +196,54 @@ def served_prediction_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def shadow_scoring(
+    spark: SparkSession, data_dir: str, output: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Replay the served predictions with another model, to see before a rollout what would change.
+
+    A customer's shadow probability is the highest of their rows. The calls that only one of the
+    two models flags are published with both probabilities.
+    """
+    probability = load_model(spark, model_dir or data_dir).probability()
+    customers = read_table(spark, data_dir, "subscribers")
+    shadow = score_customers(customers, probability).groupBy("customer_id")
+    shadow = shadow.agg(F.max("churn_probability").alias("shadow"))
+    served = _calls(spark, data_dir, IS_PREDICTION, "log_date", "customer_id", "churn_probability")
+    served = materialize(served.withColumnRenamed("churn_probability", "served"))
+    known = shadow.join(customer_outcomes(customers), "customer_id", "left")
+    calls = materialize(look_up(served, known, "customer_id", spread_by="log_id"))
+
+    by_served, by_shadow = predicts_churn("served"), predicts_churn("shadow")
+    with publishing(spark, output, "shadow_scoring") as folder:
+        named = {model: f"{model}_probability" for model in ("served", "shadow")}
+        differing = calls.where(by_served != by_shadow).withColumnsRenamed(named)
+        differing.write.parquet(f"{folder}/disagreements")
+
+    days = calls.groupBy("log_date").agg(
+        F.count("*").alias("predictions"),
+        F.count("shadow").alias("paired"),
+        F.count("true_churn").alias("labelled"),
+        F.count_if(by_served & ~by_shadow).alias("only_served"),
+        F.count_if(by_shadow & ~by_served).alias("only_shadow"),
+        F.expr("avg(abs(served - shadow)) AS mean_gap"),
+    )
+    answers = "explode(map('served', served, 'shadow', shadow)) AS (model, proba_churn)"
+    labelled = calls.dropna(subset="true_churn").selectExpr("log_date", "true_churn", answers)
+    figures = quality_metrics(labelled, ["log_date", "model"]).groupBy("log_date")
+    figures = figures.pivot("model", ["served", "shadow"]).agg(
+        F.first("roc_auc").alias("roc_auc"),
+        F.first("f1_score").alias("f1"),
+        F.expr("first(tn + fp > 0 AND fn + tp > 0) AS has_both"),
+    )
+    compared = ["served_roc_auc", "shadow_roc_auc", "served_f1", "shadow_f1"]
+    no_worse = "served_has_both AND shadow_roc_auc >= served_roc_auc AND shadow_f1 >= served_f1"
+    return (
+        days.join(figures, "log_date", "left")
+        .selectExpr(*days.columns, *compared, f"({no_worse}) IS TRUE AS shadow_no_worse")
+        .fillna(0.0, compared)
+    )
+
+
 def positive_rate_shift(spark: SparkSession, data_dir: str, model: str = SERVED_MODEL) -> DataFrame:
     """Compare each day's share of positive predictions with the model's share on held-out data."""
     held_out = usable_scores(read_table(spark, data_dir, "holdout_scores"))

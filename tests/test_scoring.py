@@ -7,39 +7,21 @@ import numpy as np
 import pytest
 
 from holdfast.errors import DataError, MissingInputError
+from holdfast.functions.times import DAY
 from holdfast.operators.cleaning import trusted_customers
+from holdfast.plans.drift import drift_prediction_impact
 from holdfast.plans.scoring import retention_targets, score_subscribers, validate_model
+from holdfast.plans.service import shadow_scoring
 from holdfast.session import temporary_settings
 from holdfast.sources.models import load_model, save_model
 from holdfast.sources.tables import read_table
 from holdfast.streaming.scoring import read_quarantine, score_requests_stream
-from tests.builders import arrow_table, body, customer, request, stored_rows
-from tests.comparing import by_key, published, records
+from tests.builders import arrow_table, body, call, customer, request, stored_rows
+from tests.comparing import by_key, forward, published, records
 
 MODEL_TABLES = ("model_inputs", "model_units")
 
 
-def forward(data_dir, customers):
-    """Each customer's probability, straight from the rows of the model tables."""
-    outputs = []
-    for entry in sorted(stored_rows(data_dir, "model_inputs"), key=lambda row: row["input_no"]):
-        values = [row[entry["feature"]] for row in customers]
-        if entry["category"] is not None:
-            values = [value == entry["category"] for value in values]
-        outputs.append((np.array(values, float) - entry["input_mean"]) / entry["input_scale"])
-    units = sorted(stored_rows(data_dir, "model_units"), key=lambda row: row["unit_no"])
-    for layer_no in sorted({unit["layer_no"] for unit in units}):
-        sums = []
-        for unit in (unit for unit in units if unit["layer_no"] == layer_no):
-            z = unit["bias"] + sum(w * x for w, x in zip(unit["weights"], outputs, strict=True))
-            if norm := unit["batch_norm"]:
-                z = (z - norm["running_mean"]) / math.sqrt(norm["running_var"] + 0.00001)
-                z = z * norm["gain"] + norm["shift"]
-            sums.append(z)
-        outputs = np.maximum(sums, 0)
-    return 1 / (1 + np.exp(-sums[0]))
-
-
 @pytest.fixture
 def with_model(spark, data, small_dir):
     return data.copy(small_dir, *MODEL_TABLES)
@@ -140,7 +122,7 @@ def test_validation_without_labels_reports_an_error(spark, with_model, output):
 
 def test_the_stream_answers_each_request_once_across_restarts(spark, with_model, output):
     sent = {
-        "stated": request(body(total_charges=450)),
+        "stated": request('{"gender":{"a":1,"a":2},' + body(total_charges=450)[1:]),
         "estimated": request(body(["total_charges"], contract="Forever")),
         "refused": request(body(monthly_charges=-1.0, total_charges=None)),
         "invalid": request(body(tenure="10")),
@@ -158,3 +140,46 @@ def test_the_stream_answers_each_request_once_across_restarts(spark, with_model,
     quarantine = by_key(read_quarantine(spark, output), "outcome")
     assert quarantine["invalid"].reasons == ["tenure: wrong_type"]
     assert quarantine["refused"].request_body == sent["refused"]["request_body"]
+
+
+def test_predictions_from_drifted_values_beside_the_others(spark, with_model, small_dir, output):
+    odd = {"contract": "Forever", "customer_id": "twice"}
+    sent = [request(body(**odd)), request(body(**odd, gender="?")), request(body(**odd), DAY)]
+    # The estimated total is beyond the baseline, the next request refused, and the last invalid.
+    costly = {"tenure": 72, "monthly_charges": 1e4, "total_charges": None}
+    sent += [request(body()), request(body(**costly), DAY)]
+    sent += [request(body(tenure=5, monthly_charges=-1.0)), request(body(**odd, tenure="10"))]
+    with_model.copy(small_dir, "drift_baseline").add("scoring_requests", sent)
+    changes = [odd, odd | {"gender": "?"}, {}]
+    one, other, usual = forward(small_dir, [customer(**values) for values in changes])
+
+    found = drift_prediction_impact(spark, with_model.path, output)
+    ordered = found.orderBy("request_date", "feature")
+    figures = ordered.drop("request_date", "positive_rate", "unaffected_positive_rate").collect()
+    assert [tuple(row) for row in figures[:3]] == [
+        pytest.approx(("contract", 2, 1, (one + other) / 2, 1, usual)),
+        pytest.approx(("gender", 1, 1, other, 1, usual)),
+        pytest.approx(("contract", 1, 1, one, 0, None)),
+    ]
+    assert [row.feature for row in figures[3:]] == ["monthly_charges"]
+    assert spark.read.parquet(str(published(spark, output) / "affected")).count() == 4
+
+
+def test_a_shadow_model_against_the_served_answers(spark, with_model, small_dir, output):
+    risky = {"internet_service": "Fiber optic", "payment_method": "Electronic check", "tenure": 1}
+    safe = {"contract": "Two year"}
+    rows = [customer(customer_id="left", **values) for values in (risky, safe | {"churn": "Yes"})]
+    rows += [customer(customer_id="stayed", **safe), customer(customer_id="refused", tenure=None)]
+    high, low = forward(small_dir, rows[:2])
+    answers = [("left", 0.25), ("stayed", 0.75), ("refused", 0.9), (None, 0.9), ("left", math.nan)]
+    log = [call(customer_id=who, churn_probability=answer) for who, answer in answers]
+    log += [log[0], call(DAY, customer_id="stranger", churn_probability=0.5)]
+    with_model.add("subscribers", [*rows, customer(customer_id=None)]).add("access_log", log)
+
+    first, second = shadow_scoring(spark, with_model.path, output).orderBy("log_date").collect()
+    gap = pytest.approx((high - 0.25 + 0.75 - low) / 2)
+    assert first[1:] == (4, 2, 2, 1, 1, gap, 0.0, 1.0, 0.0, 1.0, True)
+    assert second[1:] == (1, 0, 0, 0, 0, None, 0.0, 0.0, 0.0, 0.0, False)
+    differing = spark.read.parquet(str(published(spark, output) / "disagreements"))
+    found = dict(differing.select("served_probability", "shadow_probability").collect())
+    assert found == pytest.approx({0.25: high, 0.75: low})
