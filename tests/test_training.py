@@ -5,13 +5,16 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from holdfast.errors import DataError, MissingInputError
 from holdfast.learning.assessment import scored
-from holdfast.operators.cleaning import labelled_customers, trusted_customers
+from holdfast.operators.cleaning import churn_flag, labelled_customers, trusted_customers
 from holdfast.operators.evaluation import quality_metrics
 from holdfast.operators.splitting import split_for_training
 from holdfast.plans import experiments, selection, training
+from holdfast.plans.challengers import load_challengers, train_challengers
+from holdfast.plans.scoring import score_subscribers
 from holdfast.plans.training_suite import train_all_models
 from holdfast.sources.models import load_model
 from holdfast.sources.registry import read_registry, recover_model
@@ -49,6 +52,8 @@ def trained(spark, sample_dir, tmp_path_factory):
         training.train_mlp,
         training.mlp_training_history,
         training.train_dummy_baselines,
+        training.publish_plain_logistic,
+        train_challengers,
     ]
 
     def run(session, job):
@@ -114,6 +119,53 @@ def test_a_trained_model_is_good_and_can_be_recovered(
     assert_same_rows(records(again), records(scores))
 
 
+def test_the_plain_model_is_calibrated_and_can_score_customers(spark, sample_dir, trained):
+    result, output = trained(training.publish_plain_logistic)
+    again = score_subscribers(spark, sample_dir, model_dir=output)
+    assert_same_rows(records(again), records(result))
+
+    # At the optimum, the errors along each input balance its weight, and they add up to 0.
+    model = load_model(spark, output)
+    labelled = labelled_customers(read_table(spark, sample_dir, "subscribers"))
+    error = model.probability() - churn_flag()
+    along = [F.sum(error * F.expr(entry.sql(scaled=True))) for entry in model.encoder.inputs]
+    sums = labelled.agg(F.sum(error), *along[:6], along[-1]).first()
+    weights = model.layers[0].weights[:, 0]
+    assert list(sums) == pytest.approx([0, *-weights[:6], -weights[-1]], abs=1e-7)
+    entries = by_key(experiments.run_details(spark, f"{output}/registry"), "entry_name")
+    assert entries["balanced"].param_value == "False"
+    assert "dataset_version" in entries
+
+
+def test_balancing_raises_the_mean_probability(spark, small_dir):
+    def mean_probability(session, balance):
+        scores = training.publish_plain_logistic(session, small_dir, balance=balance, neighbors=2)
+        return scores.selectExpr("avg(churn_probability)").first()[0]
+
+    means = run_side_by_side(spark, mean_probability, [False, True])
+    assert means[True].result() > means[False].result() + 0.05
+
+
+def test_challengers_are_good_recorded_and_restored(spark, sample_dir, trained):
+    result, output = trained(train_challengers)
+    rows = result.toPandas()
+    (weight,) = set(rows.mlp_weight)
+    blend = weight * rows.proba_mlp + (1 - weight) * rows.proba_logistic
+    assert np.allclose(rows.proba_blend, blend)
+    goals = json.loads((published(spark, output) / "goals.json").read_text())
+    assert set(goals) == set(by_key(read_registry(spark, f"{output}/registry").runs, "run_name"))
+    for name, figures in goals.items():
+        squared_error = np.mean(np.square(rows[f"proba_{name}"] - rows.true_churn))
+        assert figures["brier_score"]["value"] == pytest.approx(squared_error)
+        assert figures["brier_score"]["is_met"] == (squared_error < 0.13)
+        assert figures["roc_auc"]["value"] >= 0.78
+
+    test = split_for_training(trusted_customers(read_table(spark, sample_dir, "subscribers"))).test
+    scores = result.drop("mlp_weight")
+    again = load_challengers(spark, output).score(test).select(scores.columns)
+    assert_same_rows(records(again), records(scores))
+
+
 def test_the_learning_curve_obeys_epoch_control(spark, trained):
     result, output = trained(training.mlp_training_history)
     curve = result.toPandas()
