@@ -41,12 +41,13 @@ Batches = Iterator[pa.RecordBatch]
 def strips_of(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Cut blocks into strips of one band each, keeping the sets of a component together.
 
-    Bands are a little wider than linked sizes can differ, and start elsewhere in each block.
+    Bands are a little wider than linked sizes can differ. Each block starts them elsewhere and
+    orders its components differently, so sets that meet in several blocks share different strips.
     """
     offset = F.pmod("block", F.lit(64)) / 64
     band = F.floor(F.log("n") / math.log(101 / similarity.percent) + offset)
-    order = "block", "band", "component", "draw"
-    banded = members.withColumns({"band": band, "draw": F.xxhash64("block", "set_no")})
+    order = "block", "band", "draw", "set_no"
+    banded = members.withColumns({"band": band, "draw": F.xxhash64("block", "component")})
     ordered = banded.repartitionByRange(*order).sortWithinPartitions(*order)
     return ordered.mapInArrow(partial(_cut_strips, STRIP_SHINGLES, STRIP_SETS), _STRIP)
 
