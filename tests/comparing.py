@@ -72,14 +72,18 @@ def assert_same_rows(found, expected):
 
 def sql_result(job, data_dir):
     """What DuckDB makes of a job's SQL definition on the tables of a folder."""
+    return sql_rows(sql_for(job), data_dir, SCHEMAS)
+
+
+def sql_rows(statement, data_dir, table_names):
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in table_names:
             path = Path(data_dir) / f"{name}.parquet"
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 # Loaded, because filters on Parquet statistics would overlook NaN.
                 connection.execute(f"CREATE TABLE {name} AS FROM read_parquet('{files}')")
-        result = connection.execute(sql_for(job))
+        result = connection.execute(statement)
         names = [column[0] for column in result.description]
         return [dict(zip(names, row, strict=True)) for row in result.fetchall()]
 
