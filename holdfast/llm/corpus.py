@@ -1,8 +1,11 @@
 """The tables of a corpus, and how a decision about a document finds its row again."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from holdfast.functions.draws import draw_fraction
 from holdfast.policy import SEED
 from holdfast.sources.tables import existing_path, spread_small_table
 
@@ -64,5 +67,9 @@ def with_fields(rows: DataFrame, packed: str, **added: Column) -> DataFrame:
 
 
 def sample_by_id(rows: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` rows of a table with unique ids: the same random ones in every run."""
-    return rows.orderBy(F.xxhash64(F.lit(SEED), "doc_id"), "doc_id").limit(size)
+    """The ``size`` rows of a table with unique ids that draw lowest, the same ones in every run.
+
+    Rows that draw far too high are dropped first, so the last sort sees about ``size`` rows.
+    """
+    draw, enough = draw_fraction(SEED, "sample", "doc_id"), size + 8 * math.sqrt(size) + 64
+    return rows.where(draw < enough / max(rows.count(), 1)).orderBy(draw, "doc_id").limit(size)
