@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 
 from holdfast import execution
 from holdfast.execution import Stage, staging
+from holdfast.llm.bloom import BloomFilter
 from holdfast.llm.components import connected_components
 from holdfast.llm.corpus import document_key
 from holdfast.llm.shingles import Similarity, with_shingles
 from holdfast.llm.tiles import all_tiles, diagonal_tiles, links_in, strips_of
+from holdfast.operators.joins import broadcast_if_small
 
 # The texts that pass the first step are picked by broadcast up to this many 8-byte hashes, and
 # by a shuffle beyond.
@@ -31,6 +33,7 @@ BROADCAST_TEXTS = 2_000_000
 # texts of which up to a fifth occurs elsewhere, at the default similarity.
 _SCREEN_MARGIN_PERCENT = 5
 _FIRST_ROUND_BLOCKS = 3
+_SMALL_BLOCK_SETS = 64
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -44,12 +47,12 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     """
     with staging(docs.sparkSession) as stage:
         outlines, sets = _outlines_and_sets(docs, similarity, stage)
-        likely = strips_of(_by_least_hashes(_ungrouped(sets)), similarity)
+        likely = _strips(_by_least_hashes(sets, stage), _ungrouped(sets), similarity)
         first_links = links_in(diagonal_tiles(likely), similarity, spanning=True)
         known = connected_components(first_links, stage).toDF("set_no", "component")
 
-        grouped = sets.join(known, "set_no", "left")
-        grouped = stage(grouped.withColumn("component", F.coalesce("component", "set_no")))
+        grouped = sets.drop("digest").join(broadcast_if_small(known), "set_no", "left")
+        grouped = grouped.withColumn("component", F.coalesce("component", "set_no"))
         last_links = _remaining_links(grouped, similarity, stage, spanning=True)
         components = connected_components(last_links.select("a", "b").union(known), stage)
         digests = sets.select("digest", F.col("set_no").alias("node")).join(components, "node")
@@ -101,13 +104,15 @@ def similar_pairs(
 def _outlines_and_sets(
     docs: DataFrame, similarity: Similarity, stage: Stage
 ) -> tuple[DataFrame, DataFrame]:
-    """The size, digest and lowest shingles of every row, and each whole set that might link."""
+    """The size and digest of every row's set, and each whole set that might link."""
     texts = docs.select(document_key().alias("doc_key"), "text")
     screened_percent = 100 - similarity.percent + _SCREEN_MARGIN_PERCENT
-    outlines = with_shingles(texts, similarity.width, screened_percent).drop("text")
-    outlines = stage(outlines.withColumn("row_no", F.monotonically_increasing_id()))
+    with staging(docs.sparkSession) as stage_briefly:
+        outlines = with_shingles(texts, similarity.width, screened_percent).drop("text")
+        outlines = stage_briefly(outlines.withColumn("row_no", F.monotonically_increasing_id()))
+        wanted = stage(_texts_that_may_link(outlines, similarity))
+        outlines = stage(outlines.drop("shingles"))
 
-    wanted = stage(_texts_that_may_link(outlines, similarity))
     if wanted.count() <= BROADCAST_TEXTS:
         wanted = F.broadcast(wanted)
     picked = texts.select("doc_key.content", "text").join(wanted, "content", "semi")
@@ -143,18 +148,31 @@ def _ungrouped(sets: DataFrame) -> DataFrame:
     return sets.drop("digest").withColumn("component", F.col("set_no"))
 
 
-def _by_least_hashes(sets: DataFrame) -> DataFrame:
-    """Put each set into the blocks of its few least hashes, most of which a linked set shares."""
-    return sets.withColumn("block", F.explode(F.slice("shingles", 1, _FIRST_ROUND_BLOCKS)))
+def _strips(blocks: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The strips of stored rows of ``set_no`` and ``block``."""
+    return strips_of(sets.join(broadcast_if_small(blocks), "set_no"), similarity)
+
+
+def _by_least_hashes(sets: DataFrame, stage: Stage) -> DataFrame:
+    """Put each ``set_no`` into a ``block`` with the others that have one of its few least hashes.
+
+    A small block is named after its first set, so the blocks of a small group fall together. Large
+    ones stay apart, because each is cut into other strips, which is what connects the strips.
+    """
+    least = F.explode(F.slice("shingles", 1, _FIRST_ROUND_BLOCKS)).alias("shingle")
+    postings = stage(sets.select("set_no", least))
+    name = F.expr(f"if(count(*) <= {_SMALL_BLOCK_SETS}, min(set_no), shingle) AS block")
+    blocks = postings.groupBy("shingle").agg(name, F.count("*").alias("holders"))
+    shared = postings.join(stage(blocks.where("holders > 1")), "shingle")
+    return stage(shared.select("set_no", "block").distinct())
 
 
 def _remaining_links(
     sets: DataFrame, similarity: Similarity, stage: Stage, spanning: bool
 ) -> DataFrame:
     """The links between sets of different components."""
-    members = _by_rarest_shingles(sets, similarity, stage).join(sets.drop("digest"), "set_no")
-    tiles = all_tiles(strips_of(members, similarity), similarity, stage)
-    return links_in(tiles, similarity, spanning)
+    strips = _strips(_by_rarest_shingles(sets, similarity, stage), sets, similarity)
+    return links_in(all_tiles(strips, similarity, stage), similarity, spanning)
 
 
 def _by_rarest_shingles(sets: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
@@ -170,12 +188,14 @@ def _by_rarest_shingles(sets: DataFrame, similarity: Similarity, stage: Stage) -
         F.min("set_no").alias("block"),
         (F.min("component") != F.max("component")).alias("crosses"),
     )
-    crossing = postings.join(stage(spread.where("crosses").drop("crosses")), "shingle")
+    spread = stage(spread.where("crosses").drop("crosses"))
+    bloom = BloomFilter.of(spread.selectExpr("shingle AS key"), spread.count())
+    crossing = postings.where(bloom.might_contain(F.col("shingle"))).join(spread, "shingle")
     ranked = F.sort_array(F.collect_list(F.struct("holders", "block")))["block"]
     per_set = crossing.groupBy("set_no", "n").agg(ranked.alias("blocks"))
     left_over = f"greatest({similarity.sql_unshared('n')} + 1 - (n - size(blocks)), 0)"
     blocks = f"array_distinct(slice(blocks, 1, int({left_over})))"
-    return per_set.selectExpr("set_no", f"explode({blocks}) AS block")
+    return stage(per_set.selectExpr("set_no", f"explode({blocks}) AS block"))
 
 
 def _class_of() -> Column:
