@@ -1,9 +1,9 @@
 """Connected components of a graph of any size, by repeated contraction.
 
-Each task contracts the edges that it holds into stars. A node that ends up in several stars ties
-their centres together, and those ties are a smaller graph, which is solved in the same way. Centres
-are drawn anew at each level, so a constant share of the nodes goes each time whatever the graph's
-shape, and a node with very many edges keeps one per task.
+Each task contracts the edges that it holds into stars, so a node with very many edges keeps one per
+task. A node that ends up in several stars ties their centres together, and those ties are a smaller
+graph, which is solved in the same way until what is left fits in one task. Centres are drawn anew
+at each level, so the graph shrinks quickly whatever its shape and its node numbers.
 """
 
 import math
@@ -25,17 +25,19 @@ def connected_components(edges: DataFrame, stage: Stage, level: int = 0) -> Data
 
     Every level is written with ``stage``, so plans stay short and survive lost executors.
     """
-    stars = stage(_contract(edges, level).where("node != component").toDF("a", "b"))
-    tasks = max(math.ceil(stars.count() / EDGES_PER_TASK), 1)
-    later_end = F.when(_draw("a", level) > _draw("b", level), F.col("a")).otherwise(F.col("b"))
-    local = stage(_contract(stars.repartition(tasks, later_end), level))
-    if tasks == 1:
-        return local
-
+    stars = stage(_contract(edges, level))
     first_centre = F.min_by("component", _draw("component", level)).alias("centre")
-    labels = stage(local.groupBy("node").agg(first_centre))
-    ties = local.join(labels, "node").where("component != centre")
-    upper = connected_components(ties.selectExpr("component a", "centre b"), stage, level + 1)
+    labels = stage(stars.groupBy("node").agg(first_centre))
+    ties = stars.join(labels, "node").where("component != centre")
+    ties = stage(ties.selectExpr("component AS a", "centre AS b").distinct())
+
+    tasks = math.ceil(ties.count() / EDGES_PER_TASK)
+    if not tasks:
+        return labels.toDF("node", "component")
+    if tasks == 1:
+        upper = _contract(ties.coalesce(1), level)
+    else:
+        upper = connected_components(ties.repartition(tasks, "a"), stage, level + 1)
     relabelled = labels.join(upper.toDF("centre", "component"), "centre", "left")
     return stage(relabelled.selectExpr("node", "coalesce(component, centre) AS component"))
 
