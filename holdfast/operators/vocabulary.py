@@ -7,13 +7,15 @@ many categories there are. Only each feature's most common categories ever leave
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from holdfast.execution import with_computed_once
-from holdfast.functions.literals import sql_text
+from holdfast.execution import materialize, small_table, with_computed_once
+from holdfast.functions.literals import sql_is_one_of, sql_text
 from holdfast.functions.nested import non_empty_texts
 from holdfast.operators.joins import attach
 from holdfast.operators.ordering import numbered
@@ -24,7 +26,8 @@ NO_CODE = -1
 
 # A feature with no more categories than this is coded by an expression, any other by a join.
 COMMON_PER_FEATURE = 15
-_LONGEST_COMMON_BYTES = 8192
+# A category of more bytes than this never counts as common.
+_LONGEST_COMMON = 8192
 
 
 class Categories(NamedTuple):
@@ -68,25 +71,24 @@ class Vocabulary:
     @classmethod
     def of(cls, categories: DataFrame, features: Sequence[str], null_as: str | None) -> Self:
         """Give codes to distinct rows of ``feature``, ``category`` and ``uses``."""
-        placed = numbered(categories, ["feature"], ["category"])
-        most_used = Window.partitionBy("feature").orderBy(F.array_max("uses").desc(), "position")
-        leading = (
-            placed.withColumn("rank", F.row_number().over(most_used))
-            .where(f"rank <= {COMMON_PER_FEATURE}")
-            .selectExpr(
-                "feature",
-                "position",
-                "group_rows",
-                f"if(octet_length(category) <= {_LONGEST_COMMON_BYTES}, category, NULL) AS text",
-            )
-            .collect()
+        categories = materialize(categories)
+        common, are_all = _most_used(categories)
+        if are_all:
+            placed = _numbered_in_memory(categories.sparkSession, common)
+        else:
+            placed = numbered(categories, ["feature"], ["category"])
+        is_common = " OR ".join(
+            f"feature = '{name}' AND {sql_is_one_of('category', (row.category for row in own))}"
+            for name, own in groupby(common, itemgetter("feature"))
         )
+        leading = sorted(placed.where(is_common or "false").collect())
+
         described, first = {}, 0
         for feature in features:
-            own = sorted(row for row in leading if row.feature == feature)
+            own = [row for row in leading if row.feature == feature]
             codes = range(first, first + (own[0].group_rows if own else 0))
-            common = {row.text: codes[row.position - 1] for row in own if row.text is not None}
-            described[feature], first = Categories(codes, common), codes.stop
+            known = Categories(codes, {row.category: codes[row.position - 1] for row in own})
+            described[feature], first = known, codes.stop
         firsts = " ".join(f"WHEN '{name}' THEN {it.codes.start}" for name, it in described.items())
         code = f"int(CASE feature {firsts} END + position - 1) AS code"
         return cls(placed.selectExpr("feature", "category", code, "uses"), described, null_as)
@@ -141,3 +143,25 @@ class Vocabulary:
 
     def _sql_value(self, feature: str) -> str:
         return feature if self.null_as is None else f"coalesce({feature}, {sql_text(self.null_as)})"
+
+
+def _most_used(categories: DataFrame) -> tuple[list[Row], bool]:
+    """Each feature's common categories in order, and whether there are no others."""
+    by_use = Window.partitionBy("feature").orderBy(F.array_max("uses").desc(), "category")
+    is_common = f"rank <= {COMMON_PER_FEATURE} AND octet_length(category) <= {_LONGEST_COMMON}"
+    leading = (
+        categories.withColumn("rank", F.row_number().over(by_use))
+        .where(f"rank <= {COMMON_PER_FEATURE + 1}")
+        .selectExpr("feature", f"if({is_common}, category, NULL) AS category", "uses")
+        .collect()
+    )
+    common = sorted(row for row in leading if row.category is not None)
+    return common, len(common) == len(leading)
+
+
+def _numbered_in_memory(spark: SparkSession, categories: Sequence[Row]) -> DataFrame:
+    """What :func:`numbered` would make of a few sorted categories, as a table that needs no job."""
+    features = (list(own) for _, own in groupby(categories, itemgetter("feature")))
+    rows = [(*row, position, len(own)) for own in features for position, row in enumerate(own, 1)]
+    schema = "feature string, category string, uses array<long>, position long, group_rows long"
+    return small_table(spark, rows, schema)

@@ -1,5 +1,6 @@
 """Delivered CSV files: reading them, telling which are new, and the store they are loaded into."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
@@ -8,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast import files
-from holdfast.execution import materialize, small_table
+from holdfast.execution import concurrently, materialize, small_table
 from holdfast.operators.extracts import REJECTION_COLUMNS, parse_lines
 from holdfast.operators.joins import attach
 from holdfast.operators.ordering import last_per_key, numbered
@@ -136,22 +137,23 @@ class ExtractStore:
 
     def load(self, lines: DataFrame) -> None:
         """Add the files that the store does not hold as they are now."""
-        last_load, last_folder = next(self.versions.newest_first(), (-1, None))
-        news = News.since(last_folder, lines)
-        if news.new_files.isEmpty():
+        last_load, last_folder = next(self.versions.newest_first(), (None, None))
+        if last_folder is None:
+            if not lines.isEmpty():
+                self._publish(lines, 0, lambda folder: News.since(None, lines).record(folder))
             return
-        load_no = F.lit(last_load + 1).cast("bigint")
-        kept_text = F.expr("if(verdict = 'sound', NULL, line_text)")
-        parsed = parse_lines(news.new_lines() if last_folder else lines)
-        parsed = parsed.withColumns({"line_text": kept_text, "load_no": load_no})
-        with self.versions.publish() as folder:
-            parsed.write.partitionBy("verdict", "extract_date").parquet(folder)
+        news = News.since(last_folder, lines)
+
+        def record(folder: str) -> None:
+            again = news.new_files.join(news.ledger, "file_name", "semi")
+            again = again.select("file_name", F.lit(last_load + 1))
+            reloaded = self._reloaded(last_folder).union(again)
+            newest = last_per_key(reloaded, ["file_name"], ["newest_load"])
+            newest.write.parquet(f"{folder}/{_LEDGER}/reloaded")
             news.record(folder)
-            if last_folder:
-                again = news.new_files.join(news.ledger, "file_name", "semi")
-                reloaded = self._reloaded(last_folder).union(again.select("file_name", load_no))
-                newest = last_per_key(reloaded, ["file_name"], ["newest_load"])
-                newest.write.parquet(f"{folder}/{_LEDGER}/reloaded")
+
+        if not news.new_files.isEmpty():
+            self._publish(news.new_lines(), last_load + 1, record)
 
     def customers(self) -> DataFrame:
         """The typed rows of all sound lines."""
@@ -162,6 +164,18 @@ class ExtractStore:
         """The lines that were set aside, and why."""
         return self._stored().where("verdict = 'quarantined'").select(*REJECTION_COLUMNS)
 
+    def _publish(self, lines: DataFrame, load_no: int, record: Callable[[str], None]) -> None:
+        """Write one load, and beside it the ledger that ``record`` makes."""
+
+        def write(folder: str) -> None:
+            kept_text = F.expr("if(verdict = 'sound', NULL, line_text)")
+            stored = {"line_text": kept_text, "load_no": F.lit(load_no).cast("bigint")}
+            writer = parse_lines(lines).withColumns(stored).write.mode("append")
+            writer.partitionBy("verdict", "extract_date").parquet(folder)
+
+        with self.versions.publish() as folder:
+            concurrently(self.versions.spark, lambda step: step(folder), [write, record])
+
     def _reloaded(self, folder: str) -> DataFrame:
         """The files that were loaded more than once up to a version, with their ``newest_load``."""
         spark, path = self.versions.spark, f"{folder}/{_LEDGER}/reloaded"
