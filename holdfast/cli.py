@@ -38,7 +38,7 @@ _HELP = {
 
 def build_parser(jobs: Sequence[Callable] | None = None) -> argparse.ArgumentParser:
     """A parser whose result holds the ``job``, the rows to ``show`` and the job's arguments."""
-    parser = argparse.ArgumentParser(prog="holdfast", description="Churn analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="holdfast", description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in jobs or (*all_jobs().values(), roll_back):
         text = inspect.getdoc(job)
