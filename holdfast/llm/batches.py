@@ -87,6 +87,8 @@ def with_batch_columns(
                 results = zip(compute(*batch[part].flatten()), fields, strict=True)
                 arrays = [pa.array(values, field.type) for values, field in results]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+        # Spark keeps idle Python workers for later tasks, and Arrow would keep their peak memory.
+        pa.default_memory_pool().release_unused()
 
     packed = f"computed_{uuid.uuid4().hex}"
     rows = rows.withColumn(packed, F.arrow_udf(in_even_batches, columns)(F.struct(*inputs)))

@@ -6,10 +6,10 @@ tiles few without losing a link:
 1. Most texts have too many shingles that no other text has to link with anything. The lowest
    hashes of each set are enough to prove it, and only the other texts go on.
 2. Texts with the same set count as one, however many there are.
-3. For groups, a first round of tiles among the sets with the same least hash finds most links in
+3. For groups, a first sweep of tiles among the sets with the same least hash finds most links in
    linear time.
 4. Linked sets share one of their rarest shingles (Chaudhuri, Ganti and Kaushik, 2006). The sets
-   that do so, and are not yet connected, meet in a last round of tiles. A passage that many texts
+   that do so, and are not yet connected, meet in a last sweep of tiles. A passage that many texts
    quote is never among the rarest shingles, unless a text consists almost wholly of such passages.
 """
 
@@ -21,7 +21,7 @@ from holdfast.execution import Stage, staging
 from holdfast.llm.components import connected_components
 from holdfast.llm.corpus import document_key
 from holdfast.llm.shingles import Similarity, with_shingles
-from holdfast.llm.tiles import all_tiles, diagonal_tiles, links_in, strips_of
+from holdfast.llm.tiles import all_tiles, links_in, links_within_strips, strips_of
 from holdfast.operators.joins import broadcast_if_small
 
 # The texts that pass the first step are picked by broadcast up to this many 8-byte hashes, and
@@ -31,7 +31,7 @@ BROADCAST_TEXTS = 2_000_000
 # The first step looks at this much more of each set than a linked set may lack. It then clears
 # texts of which up to a fifth occurs elsewhere, at the default similarity.
 _SCREEN_MARGIN_PERCENT = 5
-_FIRST_ROUND_BLOCKS = 3
+_LEAST_HASHES = 3
 _SMALL_BLOCK_SETS = 64
 
 
@@ -46,13 +46,13 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     """
     with staging(docs.sparkSession) as stage:
         outlines, sets = _outlines_and_sets(docs, similarity, stage)
-        likely = _strips(_by_least_hashes(sets, stage), _ungrouped(sets), similarity)
-        first_links = links_in(diagonal_tiles(likely), similarity, spanning=True)
+        likely = _members(_by_least_hashes(sets, stage), _ungrouped(sets))
+        first_links = stage(links_within_strips(likely, similarity))
         known = connected_components(first_links, stage).toDF("set_no", "component")
 
         grouped = sets.drop("digest").join(broadcast_if_small(known), "set_no", "left")
         grouped = grouped.withColumn("component", F.coalesce("component", "set_no"))
-        last_links = _remaining_links(grouped, similarity, stage, spanning=True)
+        last_links = stage(_remaining_links(grouped, similarity, stage, spanning=True))
         components = connected_components(last_links.select("a", "b").union(known), stage)
         digests = sets.select("digest", F.col("set_no").alias("node")).join(components, "node")
         return execution.stage(_groups(outlines, stage(digests.drop("node")), stage))
@@ -147,9 +147,9 @@ def _ungrouped(sets: DataFrame) -> DataFrame:
     return sets.drop("digest").withColumn("component", F.col("set_no"))
 
 
-def _strips(blocks: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The strips of stored rows of ``set_no`` and ``block``."""
-    return strips_of(sets.join(broadcast_if_small(blocks), "set_no"), similarity)
+def _members(blocks: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add the sets themselves to stored rows of ``set_no`` and ``block``."""
+    return sets.join(broadcast_if_small(blocks), "set_no")
 
 
 def _by_least_hashes(sets: DataFrame, stage: Stage) -> DataFrame:
@@ -158,7 +158,7 @@ def _by_least_hashes(sets: DataFrame, stage: Stage) -> DataFrame:
     A small block is named after its first set, so the blocks of a small group fall together. Large
     ones stay apart, because each is cut into other strips, which is what connects the strips.
     """
-    least = F.explode(F.slice("shingles", 1, _FIRST_ROUND_BLOCKS)).alias("shingle")
+    least = F.explode(F.slice("shingles", 1, _LEAST_HASHES)).alias("shingle")
     postings = stage(sets.select("set_no", least))
     name = F.expr(f"if(count(*) <= {_SMALL_BLOCK_SETS}, min(set_no), shingle) AS block")
     blocks = postings.groupBy("shingle").agg(name, F.count("*").alias("holders"))
@@ -170,7 +170,7 @@ def _remaining_links(
     sets: DataFrame, similarity: Similarity, stage: Stage, spanning: bool
 ) -> DataFrame:
     """The links between sets of different components."""
-    strips = _strips(_by_rarest_shingles(sets, similarity, stage), sets, similarity)
+    strips = strips_of(_members(_by_rarest_shingles(sets, similarity, stage), sets), similarity)
     return links_in(all_tiles(strips, similarity, stage), similarity, spanning)
 
 

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 from holdfast.llm.batches import (
     arrow_text,
     broadcast_object,
+    even_slices,
     offsets_of,
     sums_between,
     with_batch_columns,
@@ -56,7 +57,8 @@ def encode_pieces(docs: DataFrame, model_file: str, threads: int = 2) -> DataFra
         segments, offsets = encoder(pc.binary_join_element_wise(prefixes, texts, ""))
         ids = join_ids(segments.field("ids"), offsets)
         differences = sums_between(segments.field("differs").to_numpy(False), offsets)
-        return [ids, differences == 0, pc.equal(decoder(ids), texts)]
+        restored = [pc.equal(decoder(ids[part]), texts[part]) for part in even_slices(texts)]
+        return [ids, differences == 0, pa.concat_arrays(restored)]
 
     schema = "ids array<int>, parity boolean, round_trip boolean"
     return with_batch_columns(docs, encode, [arrow_text()], schema, SEGMENT_BATCH_BYTES)

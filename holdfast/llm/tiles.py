@@ -12,9 +12,8 @@ that are known to be in one component are not compared.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +38,25 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def strips_of(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Cut blocks into strips of one band each, keeping the sets of a component together.
+    """Cut blocks into strips of one band each, keeping the sets of a component together."""
+    cut = partial(_cut_strips, STRIP_SHINGLES, STRIP_SETS)
+    return _in_bands(members, similarity).mapInArrow(cut, _STRIP)
+
+
+def links_within_strips(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Spanning links from each strip against itself only, in time linear in a block's size."""
+    cut = partial(_cut_strips, STRIP_SHINGLES, STRIP_SETS)
+
+    def search(batches: Batches) -> Batches:
+        for strips in cut(batches):
+            mixed = np.flatnonzero(strips["only_component"].is_null())
+            yield _links_of((strips["sets"][at : at + 1] for at in mixed), similarity, True)
+
+    return _in_bands(members, similarity).mapInArrow(search, _LINK)
+
+
+def _in_bands(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Sort the members of all blocks by ``band``, spread evenly over the tasks.
 
     Bands are a little wider than linked sizes can differ. Each block starts them elsewhere and
     orders its components differently, so sets that meet in several blocks share different strips.
@@ -48,13 +65,7 @@ def strips_of(members: DataFrame, similarity: Similarity) -> DataFrame:
     band = F.floor(F.log("n") / math.log(101 / similarity.percent) + offset)
     order = "block", "band", "draw", "set_no"
     banded = members.withColumns({"band": band, "draw": F.xxhash64("block", "component")})
-    ordered = banded.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ordered.mapInArrow(partial(_cut_strips, STRIP_SHINGLES, STRIP_SETS), _STRIP)
-
-
-def diagonal_tiles(strips: DataFrame) -> DataFrame:
-    """Each strip against itself, which is work in proportion to the size of a block."""
-    return strips.where("only_component IS NULL").select(F.array("sets").alias("strips"))
+    return banded.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def all_tiles(strips: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
@@ -82,7 +93,8 @@ def all_tiles(strips: DataFrame, similarity: Similarity, stage: Stage) -> DataFr
     sides = pairs.selectExpr("array(a.strip, b.strip) AS tile")
     filled = sides.withColumn("strip", F.explode("tile")).join(strips, "strip")
     crossed = filled.groupBy("tile").agg(F.collect_list("sets").alias("strips"))
-    return diagonal_tiles(strips).union(crossed.select("strips"))
+    alone = strips.where("only_component IS NULL").select(F.array("sets").alias("strips"))
+    return alone.union(crossed.select("strips"))
 
 
 def links_in(tiles: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
@@ -93,9 +105,7 @@ def links_in(tiles: DataFrame, similarity: Similarity, spanning: bool) -> DataFr
 
     def search(batches: Batches) -> Batches:
         for batch in batches:
-            found = (_links(tile, similarity, spanning) for tile in batch["strips"])
-            columns = np.array(list(chain.from_iterable(found)), np.int64).reshape(-1, 4).T
-            yield pa.record_batch(list(columns), ["a", "b", "intersection_size", "union_size"])
+            yield _links_of((tile.values for tile in batch["strips"]), similarity, spanning)
 
     return tiles.mapInArrow(search, _LINK)
 
@@ -118,8 +128,14 @@ def intersection_size(one: np.ndarray, other: np.ndarray) -> int:
     return np.count_nonzero(other.take(other.searchsorted(one), mode="clip") == one)
 
 
-def _links(tile: pa.ListScalar, similarity: Similarity, spanning: bool) -> Iterator[tuple]:
-    strips = tile.values
+def _links_of(tiles: Iterable[pa.Array], similarity: Similarity, spanning: bool) -> pa.RecordBatch:
+    found = [link for strips in tiles for link in _links(strips, similarity, spanning)]
+    columns = np.array(found, np.int64).reshape(-1, 4).T
+    return pa.record_batch(list(columns), ["a", "b", "intersection_size", "union_size"])
+
+
+def _links(strips: pa.Array, similarity: Similarity, spanning: bool) -> Iterator[tuple]:
+    """The links of the tile that one or two strips make."""
     components, lists = strips.flatten().flatten()
     components, shingles = components.to_numpy(), lists.flatten().to_numpy()
     sizes = lists.value_lengths().to_numpy().astype(np.int64)
