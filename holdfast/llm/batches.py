@@ -22,6 +22,8 @@ from holdfast.llm.corpus import whole_text
 
 BATCH_BYTES = 512 * 1024
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def arrow_text() -> Column:
     """A document's text as Python can take it: null is empty, and broken UTF-8 is U+FFFD."""
@@ -81,15 +83,32 @@ def with_batch_columns(
     columns = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(columns))
 
+    def computed(batch: pa.Array) -> pa.Array:
+        results = zip(compute(*batch.flatten()), fields, strict=True)
+        arrays = [pa.array(values, field.type) for values, field in results]
+        return pa.StructArray.from_arrays(arrays, fields=fields)
+
     def in_even_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for part in even_slices(batch.field(0), limit):
-                results = zip(compute(*batch[part].flatten()), fields, strict=True)
-                arrays = [pa.array(values, field.type) for values, field in results]
-                yield pa.StructArray.from_arrays(arrays, fields=fields)
-        # Spark keeps idle Python workers for later tasks, and Arrow would keep their peak memory.
-        pa.default_memory_pool().release_unused()
+        parts = (batch[part] for batch in batches for part in even_slices(batch.field(0), limit))
+        yield from map(computed, parts)
+        _release_memory()
 
     packed = f"computed_{uuid.uuid4().hex}"
     rows = rows.withColumn(packed, F.arrow_udf(in_even_batches, columns)(F.struct(*inputs)))
     return rows.withColumns({name: F.col(packed)[name] for name in columns.names}).drop(packed)
+
+
+def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow`` for a task that works on large batches and should leave no memory behind."""
+
+    def run(batches: Batches) -> Batches:
+        yield from task(batches)
+        _release_memory()
+
+    return rows.mapInArrow(run, schema)
+
+
+def _release_memory() -> None:
+    """Spark keeps idle Python workers for later tasks, and allocators would keep their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -15,7 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.batches import arrow_text, even_slices, offsets_of, with_batch_columns
+from holdfast.llm.batches import (
+    arrow_text,
+    even_slices,
+    map_batches,
+    offsets_of,
+    with_batch_columns,
+)
 from holdfast.llm.corpus import sample_by_id
 from holdfast.llm.words import GOLDEN, Spans, TextBytes, is_one_of, is_space, window_hashes
 
@@ -52,7 +58,7 @@ def learn_log_ratios(
     flagged = docs.select("doc_id", arrow_text()).join(
         F.broadcast(ids.withColumn("trusted", F.lit(True))), "doc_id", "left"
     )
-    counts = flagged.drop("doc_id").mapInArrow(_count_trigrams, "cell long, raw long, trusted long")
+    counts = map_batches(flagged, _count_trigrams, "cell long, raw long, trusted long")
     totals = counts.groupBy("cell").sum("raw", "trusted").toArrow()
     cells, *sums = (column.to_numpy() for column in totals.columns)
     table = np.zeros((2, (_KINDS << _BUCKET_BITS) + 1))

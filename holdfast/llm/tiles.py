@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.execution import Stage
-from holdfast.llm.batches import offsets_of
+from holdfast.llm.batches import Batches, map_batches, offsets_of
 from holdfast.llm.shingles import Similarity
 
 # A strip holds about this many shingles, or one larger set, and at most so many sets.
@@ -34,13 +34,11 @@ _STRIP = """
     sets array<struct<component: long, shingles: array<long>>>"""
 _LINK = "a long, b long, intersection_size long, union_size long"
 
-Batches = Iterator[pa.RecordBatch]
-
 
 def strips_of(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Cut blocks into strips of one band each, keeping the sets of a component together."""
     cut = partial(_cut_strips, STRIP_SHINGLES, STRIP_SETS)
-    return _in_bands(members, similarity).mapInArrow(cut, _STRIP)
+    return map_batches(_in_bands(members, similarity), cut, _STRIP)
 
 
 def links_within_strips(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -52,7 +50,7 @@ def links_within_strips(members: DataFrame, similarity: Similarity) -> DataFrame
             mixed = np.flatnonzero(strips["only_component"].is_null())
             yield _links_of((strips["sets"][at : at + 1] for at in mixed), similarity, True)
 
-    return _in_bands(members, similarity).mapInArrow(search, _LINK)
+    return map_batches(_in_bands(members, similarity), search, _LINK)
 
 
 def _in_bands(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -107,7 +105,7 @@ def links_in(tiles: DataFrame, similarity: Similarity, spanning: bool) -> DataFr
         for batch in batches:
             yield _links_of((tile.values for tile in batch["strips"]), similarity, spanning)
 
-    return tiles.mapInArrow(search, _LINK)
+    return map_batches(tiles, search, _LINK)
 
 
 def bitmaps_of(shingles: np.ndarray, sizes: np.ndarray, words: int) -> np.ndarray:
