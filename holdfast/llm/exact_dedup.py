@@ -116,12 +116,15 @@ def build_directory(entries: DataFrame) -> DataFrame:
 
 
 def _fill_pages(entries: DataFrame, directory: DataFrame) -> DataFrame:
-    """Send each entry to the owner of its page, and settle the groups there."""
+    """Send each entry to the owner of its page, and settle the groups there.
+
+    The partition that an entry comes from helps to pick its page, so even fully equal rows spread.
+    """
     depth, page_count = directory.selectExpr("max(global_depth)", "max(first_page + pages)").first()
     slotted = entries.withColumn("slot", F.shiftright("key", KEY_BITS - (depth or 0)))
     routed = slotted.join(F.broadcast(directory.select("slot", "first_page", "pages")), "slot")
     routed = routed.selectExpr(
-        "int(first_page + pmod(xxhash64(doc_key), pages)) AS page",
+        "int(first_page + pmod(xxhash64(doc_key, spark_partition_id()), pages)) AS page",
         "pages > 1 AS overflows",
         "key",
         "body",
@@ -138,7 +141,7 @@ def _fill_pages(entries: DataFrame, directory: DataFrame) -> DataFrame:
 
 def _settled(equal_texts: WindowSpec, rows: Column) -> dict[str, Column]:
     """What a group decides, where each of its members stands for ``rows`` documents."""
-    ranked = equal_texts.orderBy(F.desc("n_chars"), "doc_key")
+    ranked = equal_texts.orderBy(F.desc("n_chars"), "doc_key", "page")
     whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return {
         "keep_id": F.first("doc_key.doc_id").over(whole),

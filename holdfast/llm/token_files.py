@@ -107,9 +107,10 @@ def _encoded_in_order(
         ids = np.insert(lists.values.to_numpy().astype(id_type), offsets[1:], end_id)
         return [_as_binary(ids, offsets + np.arange(len(offsets)))]
 
-    order = F.asc_nulls_last("doc_id"), "text_hash"
+    # The partition that a row comes from lets ranges be cut even among fully equal rows.
+    order = F.asc_nulls_last("doc_id"), "text_hash", "origin"
     texts = docs.select(F.col("doc_id").cast("long"), arrow_text())
-    texts = texts.withColumn("text_hash", F.xxhash64("text"))
+    texts = texts.withColumns({"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
     texts = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     encoded = with_batch_columns(texts, encode, [F.col("text")], "ids binary", SEGMENT_BATCH_BYTES)
     return encoded.select(F.monotonically_increasing_id().alias("position"), "doc_id", "ids")

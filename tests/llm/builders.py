@@ -82,6 +82,12 @@ def documents(spark, texts):
     return table(spark, [(number, text, "en", "web") for number, text in enumerate(texts)])
 
 
+def one_row_repeated(spark, times, partitions):
+    """A table of nothing but one document, equal in id and text."""
+    document = F.lit(7).alias("doc_id"), F.lit(prose("repeated")).alias("text")
+    return spark.range(times, numPartitions=partitions).select(*document)
+
+
 def in_order(rows):
     """Rows as sorted tuples, whatever nulls they hold."""
     return sorted(map(tuple, rows), key=repr)

@@ -10,7 +10,15 @@ from holdfast.execution import small_table
 from holdfast.llm import exact_dedup
 from holdfast.llm.corpus import kept_documents
 from holdfast.llm.exact_dedup import build_directory, exact_duplicates
-from tests.llm.builders import WORD, in_order, odd_rows, prose, python_operators, table
+from tests.llm.builders import (
+    WORD,
+    in_order,
+    odd_rows,
+    one_row_repeated,
+    prose,
+    python_operators,
+    table,
+)
 
 
 def by_dictionary(rows):
@@ -53,6 +61,14 @@ def test_one_row_of_each_group_is_taken(spark, rows):
     assert kept.columns == docs.columns
 
 
+def test_fully_equal_rows_spread_over_pages_and_one_stays(spark, output):
+    found = exact_duplicates(one_row_repeated(spark, 2400, partitions=24), output)
+    verdicts = found.groupBy("keep_id", "group_size", "kept").count().collect()
+    assert in_order(verdicts) == [(7, 2400, False, 2399), (7, 2400, True, 1)]
+    pages = spark.read.parquet(f"{output}/pages")
+    assert pages.groupBy("page").count().selectExpr("max(count)").first()[0] <= 800
+
+
 def depths_by_insertion(keys, capacity):
     """The local depth behind each slot, after doubling and splitting as each key arrives."""
     directory = [(0, [])]

@@ -15,7 +15,7 @@ from holdfast.llm import token_files, token_format
 from holdfast.llm.token_files import read_token_files, write_token_files
 from holdfast.llm.tokenizing import load_tokenizer
 from holdfast.session import temporary_settings
-from tests.llm.builders import documents, in_order, odd_rows, prose, table
+from tests.llm.builders import documents, in_order, odd_rows, one_row_repeated, prose, table
 
 TOKENIZER, END = "byte_bpe_50k.json", 2
 
@@ -63,6 +63,16 @@ def test_odd_rows_come_back_in_order_from_many_files(spark, tmp_path):
     assert sum(sizes) < 1.6 * uses.total()
 
 
+def test_fully_equal_rows_spread_over_files(spark, output):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_token_files(one_row_repeated(spark, 2400, partitions=24), output, TOKENIZER, END)
+    ids = [*load_tokenizer(TOKENIZER).encode(prose("repeated")).ids, END]
+    found = read_token_files(spark, output).orderBy("start").collect()
+    assert list(map(tuple, found)) == [(7, n * len(ids), ids) for n in range(2400)]
+    manifest = spark.read.parquet(f"{output}/manifest.parquet")
+    assert manifest.selectExpr("max(n_documents)").first()[0] <= 800
+
+
 def test_the_files_of_a_lost_task_are_not_read(spark, output, monkeypatch):
     def write_and_get_lost(*arguments, write=token_files._write_files):
         yield from write(*arguments)
