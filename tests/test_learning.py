@@ -222,6 +222,18 @@ def test_the_validation_figures_are_those_of_counting_pairs(customers):
     assert best.val_auc == max(epoch.val_auc for epoch in network.history)
 
 
+@pytest.mark.parametrize("stop_on", ["val_loss", "val_auc"])
+def test_leaving_out_the_roc_areas_changes_nothing_else(customers, stop_on):
+    split = split_for_training(customers, 0)
+    settings = NetworkSettings((8,), max_epochs=2, stop_on=stop_on)
+    candidate = Candidate(*fit_standardizing(split.train), settings)
+    candidates = [candidate, candidate._replace(with_areas=False)]
+    full, lean = train_networks(split.train, split.train_rows, candidates)
+    left_out = {} if stop_on == "val_auc" else {"val_auc": None}
+    assert all(epoch.val_auc for epoch in full.history)
+    assert lean.history == [epoch._replace(**left_out) for epoch in full.history]
+
+
 def test_more_workers_reach_the_same_loss_in_not_many_more_epochs(spark, sample_dir):
     split = split_for_training(trusted_customers(read_table(spark, sample_dir, "subscribers")), 0)
     (encoder,) = fit_standardizing(split.train)
