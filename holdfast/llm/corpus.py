@@ -5,12 +5,17 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from holdfast.execution import stage
 from holdfast.functions.draws import draw_fraction
+from holdfast.operators.joins import broadcast_if_small
 from holdfast.policy import SEED
+from holdfast.session import shuffle_width
 from holdfast.sources.tables import existing_path, spread_small_table
 
 # The characters that separate words, as the inside of a character class.
 WHITE_SPACE = r"\x20\x09-\x0D"
+# The most copies of one row that are made in one place.
+COPIES_PER_RUN = 10_000
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,23 +41,44 @@ def document_key(*content: str) -> Column:
     )
 
 
-def take_documents(docs: DataFrame, chosen: DataFrame, key: Column) -> DataFrame:
-    """The rows of ``docs`` whose ``key`` is a ``doc_key`` of ``chosen``, each ``copies`` times.
+def take_documents(docs: DataFrame, decisions: DataFrame, key: Column) -> DataFrame:
+    """Drop and repeat rows, given the ``doc_key`` and the number of ``copies`` of every one.
 
-    Rows with the same key count as one, and are reduced to it before they are shuffled.
+    Only the keys that are not wanted exactly once are joined, so while those can be broadcast, no
+    text is shuffled. If rows share a key, one stands for all before anything is shuffled.
     """
+    totals = F.count("*").alias("rows"), F.sum("copies").alias("copies")
+    tallies = stage(decisions.groupBy("doc_key").agg(*totals))
+    most_rows, most_copies = tallies.selectExpr("max(rows)", "max(copies)").fillna(0).first()
+
     rows = docs.select(key.alias("doc_key"), F.struct("*").alias("row"))
-    repeats = Window.partitionBy("doc_key").orderBy(F.col("row").dropFields("text").cast("string"))
-    distinct = rows.withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1")
-    wanted = chosen.where("copies > 0").groupBy("doc_key").agg(F.sum("copies").alias("copies"))
-    copied = distinct.join(wanted, "doc_key").selectExpr("row", "explode(sequence(1, copies))")
-    return copied.select("row.*")
+    if most_rows > 1:
+        order = F.col("row").withField("text", F.lit("")).cast("string")
+        place = F.row_number().over(Window.partitionBy("doc_key").orderBy(order))
+        rows = rows.withColumn("place", place).where("place = 1")
+    changed = broadcast_if_small(tallies.where("copies != 1").drop("rows"))
+    counted = rows.join(changed, "doc_key", "left").fillna(1, "copies")
+    return unfolded(counted, "copies", most_copies).select("row.*")
 
 
 def kept_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """The rows of ``docs`` that a deduplication of them marks as ``kept``."""
-    chosen = decisions.where("kept").select("doc_key", F.lit(1).alias("copies"))
-    return take_documents(docs, chosen, document_key())
+    copies = F.col("kept").cast("int").alias("copies")
+    return take_documents(docs, decisions.select("doc_key", copies), document_key())
+
+
+def unfolded(rows: DataFrame, times: str, most: int) -> DataFrame:
+    """Each row as often as its column ``times`` says, which is ``most`` at most.
+
+    ``copy_no`` counts a row's copies from 0. Those beyond one run are made by other tasks.
+    """
+    firsts = F.expr(f"explode(if({times} > 0, sequence(0, {times} - 1, {COPIES_PER_RUN}), NULL))")
+    runs = rows.withColumn("run_start", firsts)
+    if most > COPIES_PER_RUN:
+        later = runs.where("run_start > 0").repartition(shuffle_width(rows.sparkSession))
+        runs = runs.where("run_start = 0").union(later)
+    numbers = f"sequence(run_start, least(run_start + {COPIES_PER_RUN}, {times}) - 1)"
+    return runs.withColumn("copy_no", F.explode(F.expr(numbers))).drop("run_start")
 
 
 def with_fields(rows: DataFrame, packed: str, **added: Column) -> DataFrame:

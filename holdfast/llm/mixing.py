@@ -7,7 +7,8 @@ order of key until their sizes add up to that rest.
 
 No task sorts a whole source. The keys are cut into ranges of equal width on a logarithmic scale,
 none of which can expect more than a partition's share of a source whatever the qualities are, and
-each range's running sum starts from the total of the ranges before it.
+each range's running sum starts from the total of the ranges before it. Equal rows draw the same
+key, so they are counted before the first shuffle and sorted as one.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from holdfast.execution import materialize, stage
 from holdfast.functions.draws import draw_fraction
-from holdfast.llm.corpus import WHITE_SPACE, document_key, take_documents, whole_text
+from holdfast.llm.corpus import WHITE_SPACE, document_key, take_documents, unfolded, whole_text
 from holdfast.operators.ordering import accumulate, numbered
 from holdfast.policy import SEED
 from holdfast.session import shuffle_width
@@ -63,19 +64,21 @@ def plan_mix(
     equal rows stand side by side in the order. Other columns are ignored. An empty table gives an
     empty result.
     """
-    sized = stage(_with_keys(docs, size, quality, seed))
-    ranges = materialize(sized.groupBy("source_key", "range").agg(F.sum("size").alias("size")))
-    sources = ranges.groupBy("source_key").agg(F.sum("size").alias("source_size"))
+    in_range, order = ["source_key", "range"], ["key", "doc_key", "size"]
+    repeats, amount = F.count("*").alias("repeats"), F.sum("size").alias("amount")
+    keyed = _with_keys(docs, size, quality, seed)
+    distinct = stage(keyed.groupBy(*in_range, *order).agg(repeats, amount))
+    per_range = F.sum("amount").alias("amount"), F.max("repeats").alias("repeats")
+    ranges = materialize(distinct.groupBy(*in_range).agg(*per_range))
+    sources = ranges.groupBy("source_key").agg(F.sum("amount").alias("source_size"))
     targets = _targets(_weighted(sources, weights), budget_share, max_epochs)
 
-    def size_before(group: Sequence[str], order: Sequence[str]) -> Column:
-        earlier = Window.partitionBy(*group).orderBy(*order)
-        return F.sum("size").over(earlier.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-
-    starts = ranges.withColumn("range_start", size_before(["source_key"], ["range"])).drop("size")
-    placed = sized.join(starts.join(targets, "source_key"), ["source_key", "range"])
-    inside = size_before(["source_key", "range"], ["key", "doc_key", "size"])
-    placed = placed.withColumn("start", F.col("range_start") + inside)
+    range_start = _amount_before(["source_key"], ["range"]).alias("range_start")
+    starts = ranges.select(*in_range, range_start).join(targets, "source_key")
+    first_start = F.col("range_start") + _amount_before(in_range, order)
+    placed = distinct.join(starts, in_range).withColumn("start", first_start)
+    placed = unfolded(placed, "repeats", ranges.agg(F.max("repeats")).first()[0] or 0)
+    placed = placed.withColumn("start", F.expr("start + copy_no * size"))
 
     epochs = F.expr("coalesce(floor(try_divide(target, source_size)), 0)")
     rest = F.col("target") - epochs * F.col("source_size")
@@ -97,6 +100,12 @@ def mixed_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
     return take_documents(docs, plan, document_key("source"))
 
 
+def _amount_before(group: Sequence[str], order: Sequence[str]) -> Column:
+    """The summed ``amount`` of a group's earlier rows."""
+    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return F.sum("amount").over(so_far) - F.col("amount")
+
+
 def _with_keys(
     docs: DataFrame, size: Column | None, quality: Column | None, seed: int
 ) -> DataFrame:

@@ -9,7 +9,15 @@ from holdfast.llm import mixing
 from holdfast.llm.mixing import mixed_documents, plan_mix
 from holdfast.policy import SEED
 from holdfast.session import temporary_settings
-from tests.llm.builders import WORD, in_order, odd_rows, prose, python_operators, table
+from tests.llm.builders import (
+    WORD,
+    in_order,
+    odd_rows,
+    one_row_repeated,
+    prose,
+    python_operators,
+    table,
+)
 
 
 def reshared(sizes, weights):
@@ -94,3 +102,18 @@ def test_odd_rows_are_planned_and_repeated_as_planned(spark):
     taken = [(r.doc_id, len(WORD.findall(r.text or "")), r.source) for r in mixed.collect()]
     assert (Counter(taken), mixed.columns) == (expected, docs.columns)
     assert (expected[5, 1, ""], expected[None, 80, None]) == (0, 3)
+
+
+def test_fully_equal_rows_are_planned_and_copied_by_many_tasks(spark, monkeypatch):
+    def largest_partition(rows):
+        return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+    monkeypatch.setattr("holdfast.llm.corpus.COPIES_PER_RUN", 50)
+    docs = one_row_repeated(spark, 2400, partitions=3).withColumn("source", F.lit("web"))
+    planned = plan_mix(docs, [1], budget_share=1.25)
+    assert Counter(row.copies for row in planned.collect()) == {1: 1800, 2: 600}
+    assert largest_partition(planned) <= 400
+
+    mixed = mixed_documents(docs, planned)
+    assert Counter(mixed.collect()) == {(7, prose("repeated"), "web"): 3000}
+    assert largest_partition(mixed) <= 500
