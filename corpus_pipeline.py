@@ -9,8 +9,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast import files
 from holdfast.llm import jobs
-from holdfast.llm.corpus import kept_documents, read_documents
+from holdfast.llm.corpus import kept_documents, read_documents, tables_version
 from holdfast.llm.exact_dedup import exact_duplicates
 from holdfast.llm.jaccard_join import near_duplicate_groups
 from holdfast.llm.mixing import mixed_documents, plan_mix
@@ -75,15 +76,18 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to the ``documents`` of a data folder and return the last one's result.
 
     Each stage is published as Parquet under ``output``, by default in the shared folder, and read
-    again by the next. Run again with the same ``output``, it resumes after the last whole stage.
+    again by the next. Run again with the same ``output``, it resumes after the last whole stage,
+    or starts over if the files of ``documents`` or ``labels`` have changed in the meantime.
     """
     root, docs = output_location(spark, output, "corpus_pipeline"), read_documents(spark, sf_dir)
+    made_from = f"_INPUT_{tables_version(spark, sf_dir, 'documents', 'labels')}"
     for name, apply_stage in STAGES:
         versions = Versions(spark, f"{root}/{name}")
-        if versions.folder():
+        if (folder := versions.folder()) and files.exists(spark, f"{folder}/{made_from}"):
             logger.info("Reusing the published stage %s", name)
         else:
             with versions.publish() as folder:
                 apply_stage(spark, docs, sf_dir).write.parquet(table_path(folder, "documents"))
-        docs = read_documents(spark, versions.folder())
+                files.write_text(spark, f"{folder}/{made_from}", "")
+        docs = read_documents(spark, folder)
     return docs

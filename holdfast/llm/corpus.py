@@ -24,6 +24,16 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_small_table(spark.read.parquet(path), path)
 
 
+def tables_version(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A digest that changes when a file of some tables is added, removed or written again.
+
+    It is taken from the files' paths, sizes and times, so none of them is read.
+    """
+    paths = [existing_path(spark, data_dir, name) for name in names]
+    listed = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    return listed.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+
+
 def whole_text() -> Column:
     """A document's text, in which null counts as empty."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))

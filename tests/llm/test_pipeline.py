@@ -48,6 +48,29 @@ def test_every_stage_works_on_what_the_last_one_kept(spark, data_dir, output, mo
     assert in_order(decoded.collect()) == in_order(mixed.select("doc_id", "text").collect())
 
 
+def test_a_rerun_starts_over_only_if_the_input_has_changed(spark, tmp_path, output, monkeypatch):
+    def deliver(name, doc_id):
+        rows = small_table(spark, [(doc_id,)], "doc_id long")
+        rows.write.parquet(f"{tmp_path}/{name}.parquet", mode="append")
+
+    def run():
+        return sorted(row.doc_id for row in corpus_pipeline.run(spark, source, output).collect())
+
+    def keep_all(_, docs, data_dir):
+        calls.append(data_dir)
+        return docs
+
+    source, calls = str(tmp_path), []
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", keep_all), ("second", keep_all)])
+    deliver("documents", 1)
+    deliver("labels", 1)
+    assert (run(), run(), len(calls)) == ([1], [1], 2)
+    deliver("documents", 2)
+    assert (run(), len(calls)) == ([1, 2], 4)
+    deliver("labels", 2)
+    assert (run(), len(calls)) == ([1, 2], 6)
+
+
 @pytest.fixture(scope="module")
 def outcomes(spark, data_dir):
     def apply(session, case):
