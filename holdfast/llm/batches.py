@@ -22,6 +22,8 @@ from holdfast.llm.corpus import whole_text
 
 BATCH_BYTES = 512 * 1024
 
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 1024 * 1024
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -93,6 +95,7 @@ def with_batch_columns(
         yield from map(computed, parts)
         _release_memory()
 
+    _limit_transfers(rows.sparkSession)
     packed = f"computed_{uuid.uuid4().hex}"
     rows = rows.withColumn(packed, F.arrow_udf(in_even_batches, columns)(F.struct(*inputs)))
     return rows.withColumns({name: F.col(packed)[name] for name in columns.names}).drop(packed)
@@ -105,9 +108,20 @@ def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str
         yield from task(batches)
         _release_memory()
 
+    _limit_transfers(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
+def _limit_transfers(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python in small portions, unless the session has chosen a size.
+
+    A portion is held several times over, outside the JVM's heap and in the worker. The setting
+    stays, because Spark reads it only when a plan runs.
+    """
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
+
+
 def _release_memory() -> None:
     """Spark keeps idle Python workers for later tasks, and allocators would keep their peak."""
     pa.default_memory_pool().release_unused()

@@ -20,10 +20,14 @@ from holdfast.llm.batches import (
     with_batch_columns,
 )
 from holdfast.llm.piece_model import SPACE_MARK, WITHOUT_DUMMY_PREFIX, Kind, PieceModel
-from holdfast.llm.segments import SEGMENT_BATCH_BYTES, SegmentEncoder, cut_segments
+from holdfast.llm.segments import SegmentEncoder, cut_segments
 from holdfast.llm.tokenizing import encode_ids, join_ids, read_tokenizer_file
 from holdfast.llm.words import utf8_bytes
 
+# A worker holds two encoders and a decoder here, which leaves less room for batch and memo.
+_BATCH_BYTES = 1024 * 1024
+_MEMO_BYTES = 2 * 1024 * 1024
+
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -46,7 +50,7 @@ def encode_pieces(docs: DataFrame, model_file: str, threads: int = 2) -> DataFra
     override = b"" if model.squeezes_spaces else WITHOUT_DUMMY_PREFIX
     original = SentencePieceProcessor(model_proto=content + override)
     encode_checked = partial(_encode_checked, model.tokenizer(), original, threads)
-    coders = SegmentEncoder(encode_checked, _respects_cuts(model)), _Decoder(model)
+    coders = SegmentEncoder(encode_checked, _respects_cuts(model), _MEMO_BYTES), _Decoder(model)
     shared = broadcast_object(docs.sparkSession, coders)
     prefix = " " if model.dummy_prefix else ""
 
@@ -61,7 +65,7 @@ def encode_pieces(docs: DataFrame, model_file: str, threads: int = 2) -> DataFra
         return [ids, differences == 0, pa.concat_arrays(restored)]
 
     schema = "ids array<int>, parity boolean, round_trip boolean"
-    return with_batch_columns(docs, encode, [arrow_text()], schema, SEGMENT_BATCH_BYTES)
+    return with_batch_columns(docs, encode, [arrow_text()], schema, _BATCH_BYTES)
 
 
 def decode_pieces(rows: DataFrame, model_file: str) -> DataFrame:

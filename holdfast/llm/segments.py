@@ -46,11 +46,14 @@ class SegmentEncoder:
     """Applies ``encode`` to the segments of texts, remembering the results most often needed.
 
     ``encode`` returns one Arrow value for each string. Unless ``may_cut`` is set, each whole text
-    is one segment. Sent as a broadcast value, the memo lasts as long as the Python worker.
+    is one segment. Sent as a broadcast value, the memo lasts as long as the Python worker. It
+    holds up to ``memo_bytes`` of segments, and a look-up takes some twenty times that in memory.
     """
 
-    def __init__(self, encode: Callable[[list[str]], pa.Array], may_cut: bool):
-        self._encode, self._may_cut = encode, may_cut
+    def __init__(
+        self, encode: Callable[[list[str]], pa.Array], may_cut: bool, memo_bytes: int | None = None
+    ):
+        self._encode, self._may_cut, self._memo_bytes = encode, may_cut, memo_bytes or MEMO_BYTES
         self._known, self._results = pa.array([], pa.string()), encode([])
         self._uses = np.zeros(0, np.int64)
 
@@ -81,8 +84,8 @@ class SegmentEncoder:
 
     def _forget_rare_entries(self) -> None:
         sizes = pc.binary_length(self._known).to_numpy()
-        if sizes.sum() > MEMO_BYTES:
+        if sizes.sum() > self._memo_bytes:
             by_use = np.argsort(-self._uses, kind="stable")
-            kept = by_use[np.cumsum(sizes[by_use]) <= MEMO_BYTES * 3 // 4]
+            kept = by_use[np.cumsum(sizes[by_use]) <= self._memo_bytes * 3 // 4]
             self._known, self._results = self._known.take(kept), self._results.take(kept)
             self._uses = self._uses[kept] - self._uses[kept] // 4
