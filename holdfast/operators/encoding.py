@@ -153,17 +153,24 @@ class Encoding:
     def points(self, rows: DataFrame, *keep: str) -> DataFrame:
         """Each row once per subset that has it, as ``set_no``, ``numbers`` and ``codes``.
 
-        A category without an indicator in that subset has ``NO_CODE``.
+        A category without an indicator in that subset has ``NO_CODE``. What a subset learned is
+        looked up by ``set_no``, so the generated code stays short enough for the JVM to compile.
         """
-        each, first_codes = [], self._first_codes()
-        for set_no, (subset, numbers) in enumerate(zip(self.subsets, self.numbers, strict=True)):
-            firsts = (first_codes.get((set_no, name), NO_CODE) for name in TEXT_FEATURES)
-            codes = (f"if(codes[{i}] = {n}, {NO_CODE}, codes[{i}])" for i, n in enumerate(firsts))
-            point = f"{sql_vector(numbers)} AS numbers, array({', '.join(codes)}) AS codes"
-            each.append(f"struct({subset} AS is_member, {set_no} AS set_no, {point})")
-        coded = self.vocabulary.with_codes(rows)
-        points = coded.selectExpr(*keep, f"inline(array({', '.join(each)}))")
-        return points.where("is_member").drop("is_member")
+        sets, first_codes = range(len(self.subsets)), self._first_codes()
+        numbers, codes = [], []
+        for entries in zip(*self.numbers, strict=True):
+            learned = zip(*((entry.fill, entry.mean, entry.scale) for entry in entries))
+            fill, mean, scale = (f"{sql_doubles(values)}[set_no]" for values in learned)
+            x = f"coalesce(try_cast({entries[0].feature} AS double), {fill})"
+            numbers.append(f"({x} - {mean}) / {scale}")
+        for place, name in enumerate(TEXT_FEATURES):
+            firsts = ", ".join(str(first_codes.get((set_no, name), NO_CODE)) for set_no in sets)
+            code = f"get(codes, {place})"
+            codes.append(f"if({code} = get(array({firsts}), set_no), {NO_CODE}, {code})")
+        memberships = f"posexplode(array({', '.join(self.subsets)})) AS (set_no, is_member)"
+        members = self.vocabulary.with_codes(rows).selectExpr("*", memberships).where("is_member")
+        point = f"array({', '.join(numbers)}) AS numbers", f"array({', '.join(codes)}) AS codes"
+        return members.selectExpr(*keep, "set_no", *point)
 
     def inputs(self) -> DataFrame:
         """The inputs of an encoding of all rows, as a table of ``INPUT_SCHEMA``."""

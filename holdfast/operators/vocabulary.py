@@ -107,8 +107,9 @@ class Vocabulary:
         for feature, known in self.features.items():
             value, found = self._sql_value(feature), f"_{feature}_code"
             if known.are_few:
-                cases = (f"WHEN {sql_text(text)} THEN {n}" for text, n in known.common.items())
-                found = f"CASE {value} {' '.join(cases)} END" if known.codes else "NULL"
+                # A branch per category would generate a method too long for the JVM to compile.
+                pairs = ", ".join(f"{sql_text(text)}, {n}" for text, n in known.common.items())
+                found = f"try_element_at(map({pairs}), string({value}))" if known.codes else "NULL"
             else:
                 listed = self.table.where(F.col("feature") == feature).select("category", "code")
                 keyed = rows.withColumn("_value", F.expr(value))

@@ -5,13 +5,18 @@ from datetime import date
 
 import pytest
 
+from holdfast.execution import materialize
 from holdfast.operators.cleaning import clean_customers
+from holdfast.operators.encoding import fit_imputing
 from holdfast.operators.extracts import parse_lines
 from holdfast.plans import drift, evaluation, experiments, features, service
 from holdfast.session import temporary_settings
 from holdfast.sources.deliveries import read_deliveries
 from holdfast.sources.tables import read_table
 
+# The JVM interprets a method of more bytes than this, however often it runs.
+LONGEST_COMPILED_METHOD = 8000
+
 
 @pytest.fixture
 def plan(capsys):
@@ -22,6 +27,16 @@ def plan(capsys):
     return explained
 
 
+@pytest.fixture
+def longest_method(spark, capsys):
+    def measured(rows):
+        with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            rows.select("*").explain("codegen")
+        return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)))
+
+    return measured
+
+
 def scanned_columns(text):
     return [set(re.findall(r"(\w+):", line)) for line in re.findall(r"ReadSchema: (.*)", text)]
 
@@ -74,3 +89,9 @@ def test_balancing_neither_pairs_up_rows_nor_broadcasts_them(spark, small_dir, p
     used = set(operators(plan(features.smote_balance(spark, small_dir))))
     assert {name for name in used if "Join" in name or "Product" in name} == {"SortMergeJoin"}
     assert "BatchEvalPython" not in used
+
+
+def test_the_points_of_many_folds_come_from_compiled_code(spark, small_dir, longest_method):
+    customers = materialize(clean_customers(read_table(spark, small_dir, "subscribers")))
+    encoding = fit_imputing(customers, [f"tenure % 6 != {fold}" for fold in range(6)])
+    assert longest_method(encoding.points(customers, "churn")) <= LONGEST_COMPILED_METHOD
