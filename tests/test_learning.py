@@ -5,6 +5,7 @@ from dataclasses import replace
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pyspark.ml.classification import LogisticRegression
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from holdfast.errors import DataError
 from holdfast.learning import neural
+from holdfast.learning.areas import roc_areas, score_runs
 from holdfast.learning.assessment import scored
 from holdfast.learning.backprop import Network
 from holdfast.learning.epochs import EpochControl
@@ -248,3 +250,34 @@ def test_more_workers_reach_the_same_loss_in_not_many_more_epochs(spark, sample_
     for network in many:
         assert network.best_epoch.val_loss <= one.best_epoch.val_loss + 0.005
         assert len(network.history) <= 2 * len(one.history)
+
+
+def test_idle_weights_never_settle_on_subnormal_numbers(checkerboard):
+    inputs, labels = checkerboard
+    inputs = np.tile(np.pad(inputs, ((0, 0), (0, 1))), (4000, 1))
+    network = Network(NetworkSettings((8,), weight_decay=0.001), 3)
+    network.train(inputs, np.tile(labels, 4000), 0.01, np.random.default_rng(0))
+    assert abs(network.state[network.state != 0]).min() >= np.finfo(np.float32).smallest_normal
+
+
+@pytest.mark.parametrize("cuts", [[], [0.0, 0.3, 0.3, 0.55, 2.0]])
+def test_scores_travel_in_runs_and_give_exact_areas_wherever_they_are_cut(spark, cuts):
+    draws = np.random.default_rng(3)
+    scores = draws.random((3, 400)).round(1)
+    left = draws.random(scores.shape) < scores
+    runs = [score_runs(0, *part, np.array(cuts)) for part in zip(scores, left)]
+    runs.append(score_runs(1, scores[0], np.ones(400), np.array(cuts)))
+    found = dict(roc_areas(spark.createDataFrame(pa.Table.from_batches(runs))).collect())
+    signs = np.sign(scores[left][:, None] - scores[~left])
+    assert found == {0: pytest.approx((signs.mean() + 1) / 2, rel=1e-12), 1: None}
+    assert max(map(len, runs)) <= len(cuts) + 1
+
+
+def test_a_learning_curve_is_the_same_over_many_ranges(customers, monkeypatch):
+    split = split_for_training(customers, 0)
+    candidate = Candidate(*fit_standardizing(split.train), NetworkSettings((8,), max_epochs=2))
+    candidates = [candidate, candidate._replace(skipped_fold=1)]
+    whole = train_networks(split.train, split.train_rows, candidates)
+    monkeypatch.setattr("holdfast.operators.ordering.ROWS_PER_RANGE", 7)
+    ranged = train_networks(split.train, split.train_rows, candidates)
+    assert [network.history for network in ranged] == [network.history for network in whole]
