@@ -32,6 +32,8 @@ SORTS = 3
 
 # Distances are taken for this many points at a time, which keeps them in the processor's cache.
 _TILE_ROWS = 64
+# What the sorts found is merged for about this many blocks' worth of points at a time.
+_BLOCKS_PER_BUNDLE = 8
 _CURVE_BITS = 20
 # The curve spans this many deviations of each measure; values beyond share its outermost cells.
 _CURVE_SPAN = 32.0
@@ -40,6 +42,9 @@ _POINT = ("set_no", "row_no", "numbers", "codes")
 _CANDIDATES = """
     set_no int, sort_no bigint, position bigint, row_no bigint,
     neighbor_no array<bigint>, distance array<double>"""
+_NEAREST = """
+    set_no int, row_no bigint, position bigint,
+    nearest array<struct<distance: double, neighbor_no: bigint>>"""
 
 
 def nearest_neighbors(
@@ -63,21 +68,45 @@ def nearest_neighbors(
     def search(block: pa.Table) -> pa.Table:
         return _search_block(block, k)
 
-    block = ("set_no", "sort_no", "block_no")
+    def merge(candidates: pa.Table) -> pa.Table:
+        return _merge_sorts(candidates, sorts, k)
+
+    block, width = ("set_no", "sort_no", "block_no"), shuffle_width(points.sparkSession)
     block_no = f"floor((position - 1) / group_rows * ceil(group_rows / {BLOCK_ROWS}))"
-    found = "flatten(collect_list(arrays_zip(distance, neighbor_no)))"
+    bundles = max(math.ceil(largest_set / (BLOCK_ROWS * _BLOCKS_PER_BUNDLE)), 1)
     return (
         numbered(keyed, ["set_no", "sort_no"], ["rarity", "profile", "curve", "row_no"])
         .selectExpr(*_POINT, "sort_no", f"{block_no} AS block_no", "position")
-        .repartition(shuffle_width(points.sparkSession), *block)
+        .repartition(width, *block)
         .groupBy(*block)
         .applyInArrow(search, _CANDIDATES)
-        .groupBy("set_no", "row_no")
-        .agg(
-            F.min_by("position", "sort_no").alias("position"),
-            F.expr(f"slice(sort_array(array_distinct({found})), 1, {k}) AS nearest"),
-        )
+        .withColumn("bundle_no", F.pmod(F.xxhash64("row_no"), F.lit(bundles)))
+        .repartition(width, "set_no", "bundle_no")
+        .groupBy("set_no", "bundle_no")
+        .applyInArrow(merge, _NEAREST)
+    )
+
+
+def _merge_sorts(candidates: pa.Table, sorts: int, k: int) -> pa.Table:
+    """For a bundle of points with a row per sort, the ``k`` nearest of all that the sorts found."""
+    candidates = candidates.sort_by([("row_no", "ascending"), ("sort_no", "ascending")])
+    points = candidates.select(["set_no", "row_no", "position"])[::sorts]
+    is_found = np.arange(k) < pc.list_value_length(candidates["distance"]).to_numpy()[:, None]
+    is_found = is_found.reshape(len(points), -1)
+    distances, others = np.full(is_found.shape, np.nan), np.zeros(is_found.shape, np.int64)
+    distances[is_found] = pc.list_flatten(candidates["distance"]).to_numpy()
+    others[is_found] = pc.list_flatten(candidates["neighbor_no"]).to_numpy()
+
+    order = np.lexsort((others, distances, ~is_found))
+    distances, others, is_new = (
+        np.take_along_axis(it, order, axis=1) for it in (distances, others, is_found)
     )
+    is_new[:, 1:] &= others[:, 1:] != others[:, :-1]
+    is_kept = is_new & (is_new.cumsum(axis=1) <= k)
+    found = [distances[is_kept], others[is_kept]]
+    entries = pa.StructArray.from_arrays(found, ["distance", "neighbor_no"])
+    offsets = np.append(0, is_kept.sum(axis=1).cumsum()).astype(np.int32)
+    return points.append_column("nearest", pa.ListArray.from_arrays(offsets, entries))
 
 
 def _with_sort_keys(

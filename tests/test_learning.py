@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from holdfast.errors import DataError
-from holdfast.learning import neural
+from holdfast.learning import neural, passes
 from holdfast.learning.areas import roc_areas, score_runs
 from holdfast.learning.assessment import scored
 from holdfast.learning.backprop import Network
@@ -29,6 +29,7 @@ from holdfast.operators.splitting import split_for_training
 from holdfast.plans.training import logistic_coefficients
 from holdfast.schema import NUMERIC_FEATURES, TEXT_FEATURES
 from holdfast.sources.tables import read_table
+from holdfast.vectors import as_vectors
 from tests.comparing import by_key, run_side_by_side
 
 
@@ -281,3 +282,11 @@ def test_a_learning_curve_is_the_same_over_many_ranges(customers, monkeypatch):
     monkeypatch.setattr("holdfast.operators.ordering.ROWS_PER_RANGE", 7)
     ranged = train_networks(split.train, split.train_rows, candidates)
     assert [network.history for network in ranged] == [network.history for network in whole]
+
+
+def test_packed_codes_take_a_byte_and_every_value_comes_back():
+    matrix = np.random.default_rng(1).integers(-1, 60, (1000, 37)).astype(float)
+    matrix[0, :5] = 0.5, 128, 1e300, np.inf, np.nan
+    (block,) = passes._as_blocks([pa.record_batch({"vector": as_vectors(matrix)})])
+    assert block.nbytes < 0.3 * matrix.nbytes
+    np.testing.assert_array_equal(*passes._as_matrices([block]), matrix, strict=True)

@@ -95,3 +95,7 @@ def test_the_points_of_many_folds_come_from_compiled_code(spark, small_dir, long
     customers = materialize(clean_customers(read_table(spark, small_dir, "subscribers")))
     encoding = fit_imputing(customers, [f"tenure % 6 != {fold}" for fold in range(6)])
     assert longest_method(encoding.points(customers, "churn")) <= LONGEST_COMPILED_METHOD
+
+
+def test_neighbours_are_merged_without_a_list_in_memory_per_point(spark, small_dir, plan):
+    assert "ObjectHashAggregate" not in operators(plan(features.smote_balance(spark, small_dir)))
