@@ -161,28 +161,53 @@ def _sum_up(trials: Mapping[int, _Trial], blocks: Iterator[np.ndarray]) -> list[
 
 
 def _derivatives(trial: _Trial, rows: np.ndarray) -> np.ndarray:
-    labels, gaps, numbers, codes = np.split(rows, [1, 2, 2 + len(NUMERIC_FEATURES)], axis=1)
-    size, exact = len(trial.weights), len(trial.exact)
-    # Each row is a short list of places and values. A code without a weight goes to a spare place.
-    always = np.tile([*range(len(NUMERIC_FEATURES)), size - 1], (len(rows), 1))
-    places = np.hstack([always, trial.places[codes.astype(np.intp)] % (size + 1)])
-    mixture = np.repeat(np.hstack([1 - gaps, gaps]), len(TEXT_FEATURES), axis=1)
-    values = np.hstack([numbers, np.ones_like(gaps), mixture])
-
-    log_odds = (np.append(trial.weights, 0)[places] * values).sum(axis=1, keepdims=True)
+    labels, size = rows[:, 0], len(trial.weights)
+    matrix, (at, places, values) = _inputs(trial, rows[:, 1:])
+    log_odds = matrix @ trial.weights[trial.exact]
+    log_odds += np.bincount(at, trial.weights[places] * values, len(rows))
     chances = sigmoid(log_odds)
-    weighted = values * np.sqrt(chances * (1 - chances))
-    gradient, diagonal = (
-        np.bincount(places.ravel(), terms.ravel(), size + 1)[:size]
-        for terms in (values * (chances - labels), weighted**2)
-    )
-    column_of = np.full(size + 1, exact)
-    column_of[trial.exact] = np.arange(exact)
-    cells = column_of[places] + np.arange(len(rows))[:, None] * (exact + 1)
-    matrix = np.bincount(cells.ravel(), weighted.ravel(), len(rows) * (exact + 1))
-    matrix = matrix.reshape(-1, exact + 1)[:, :exact]
+    errors, spreads = chances - labels, np.sqrt(chances * (1 - chances))
+
+    gradient, diagonal = np.zeros((2, size))
+    gradient += np.bincount(places, values * errors[at], size)
+    diagonal += np.bincount(places, np.square(values * spreads[at]), size)
+    gradient[trial.exact] = errors @ matrix
+    matrix *= spreads[:, None]
+    curvature = matrix.T @ matrix
+    diagonal[trial.exact] = curvature.diagonal()
     loss = summed_log_loss(log_odds, labels)
-    return np.concatenate([[loss], gradient, diagonal, (matrix.T @ matrix).ravel()])
+    return np.concatenate([[loss], gradient, diagonal, curvature.ravel()])
+
+
+def _inputs(trial: _Trial, points: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """A matrix of the inputs with exact curvature, and the row, place and value of each other one.
+
+    Neighbours mostly share their categories, so indicators are mixed only where the two differ.
+    """
+    count, exact = len(NUMERIC_FEATURES), len(trial.exact)
+    own, theirs = (half.astype(np.intp) for half in np.hsplit(points[:, 1 + count :], 2))
+    mixed = np.flatnonzero(own != theirs)
+    at, theirs = mixed // len(TEXT_FEATURES), theirs.ravel()[mixed]
+    gaps, shares = points[at, 0], np.ones(own.shape)
+    shares.ravel()[mixed] -= gaps
+
+    # A code without exact curvature goes to a spare column.
+    column_of = np.full(len(trial.weights) + 1, exact)
+    column_of[trial.exact] = np.arange(exact)
+    starts = column_of[trial.places] * len(points)
+    columns = np.zeros((exact + 1, len(points)))
+    columns[:count], columns[exact - 1] = points[:, 1 : 1 + count].T, 1
+    columns.ravel()[starts[own] + np.arange(len(points))[:, None]] = shares
+    columns.ravel()[starts[theirs] + at] = gaps
+
+    is_rare = (trial.places >= 0) & (column_of[trial.places] == exact)
+    here, there = np.flatnonzero(is_rare[own]), is_rare[theirs]
+    rare = [
+        np.append(here // len(TEXT_FEATURES), at[there]),
+        trial.places[np.append(own.ravel()[here], theirs[there])],
+        np.append(shares.ravel()[here], gaps[there]),
+    ]
+    return columns[:exact].T, rare
 
 
 def coefficient_table(spark: SparkSession, model: ChurnModel) -> DataFrame:

@@ -1,6 +1,7 @@
 """The numerical parts of training: gradients, schedules, passes and the logistic optimum."""
 
 import logging
+import tracemalloc
 from dataclasses import replace
 from functools import partial
 
@@ -13,7 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from holdfast.errors import DataError
-from holdfast.learning import neural, passes
+from holdfast.learning import logistic, neural, passes
 from holdfast.learning.areas import roc_areas, score_runs
 from holdfast.learning.assessment import scored
 from holdfast.learning.backprop import Network
@@ -290,3 +291,31 @@ def test_packed_codes_take_a_byte_and_every_value_comes_back():
     (block,) = passes._as_blocks([pa.record_batch({"vector": as_vectors(matrix)})])
     assert block.nbytes < 0.3 * matrix.nbytes
     np.testing.assert_array_equal(*passes._as_matrices([block]), matrix, strict=True)
+
+
+def test_a_newton_pass_over_mixed_points_equals_the_dense_sums_in_little_memory():
+    draws, rows, features = np.random.default_rng(2), 5000, len(TEXT_FEATURES)
+    own = draws.integers(0, 3, (rows, features)) + 3 * np.arange(features)
+    theirs = np.where(draws.random(own.shape) < 0.1, draws.permutation(own), own)
+    own[::7, 0] = -1
+    labels, gaps = draws.integers(0, 2, rows), draws.random((rows, 1))
+    numbers = draws.normal(size=(rows, len(NUMERIC_FEATURES)))
+    listed = np.flatnonzero(np.arange(3 * features) % 3)
+    here, there = ((codes[:, :, None] == listed).sum(axis=1) for codes in (own, theirs))
+    dense = np.column_stack([numbers, here + gaps * (there - here), np.ones(rows)])
+    places, size = np.full(3 * features + 1, -1), dense.shape[1]
+    places[listed] = len(NUMERIC_FEATURES) + np.arange(len(listed))
+    weights, exact = draws.normal(size=size) / 4, np.delete(np.arange(size), [5, 9, 20])
+    points = np.column_stack([labels, gaps, numbers, own, theirs])
+
+    tracemalloc.start()
+    found = logistic._derivatives(logistic._Trial(weights, places, exact), points)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    chances = sigmoid(dense @ weights)
+    curvature = dense.T * (chances * (1 - chances)) @ dense
+    loss = -np.log(np.where(labels, chances, 1 - chances)).sum()
+    expected = (chances - labels) @ dense, curvature.diagonal(), curvature[exact][:, exact].ravel()
+    assert peak < 4 * points.nbytes
+    assert found == pytest.approx(np.concatenate([[loss], *expected]), rel=1e-9)
