@@ -319,3 +319,19 @@ def test_a_newton_pass_over_mixed_points_equals_the_dense_sums_in_little_memory(
     expected = (chances - labels) @ dense, curvature.diagonal(), curvature[exact][:, exact].ravel()
     assert peak < 4 * points.nbytes
     assert found == pytest.approx(np.concatenate([[loss], *expected]), rel=1e-9)
+
+
+@pytest.mark.parametrize("inputs", [2, 30, 31])
+def test_the_arrays_of_an_optimiser_step_start_on_cache_lines(inputs):
+    it = Network(NetworkSettings(), inputs)
+    arrays = it._params, it._sums, it._squares, it._gradient, it._scratch
+    assert [array.ctypes.data % 64 for array in arrays] == [0] * 5
+
+
+def test_a_slab_holds_standardised_numbers_and_indicators():
+    means, scales = np.arange(6) / 10, np.arange(1, 7) / 3
+    reader = neural._Reader(np.array([-1, 4, -1, 5, -1]), means, scales, None, 64)
+    block = np.array([[1, 0, 0, 1, 2, 3, 4.5, 1, 2], [0, 1, 0, 0, 6, 7, 8.5, -1, 3]])
+    ((inputs, labels),) = reader.slabs(block, validating=False)
+    plain = np.array([[1, 2, 3, 4.5, 1, 0], [0, 6, 7, 8.5, 0, 1]])
+    assert (inputs.tolist(), labels.tolist()) == (((plain - means) / scales).tolist(), [1, 0])
