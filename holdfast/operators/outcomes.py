@@ -10,6 +10,15 @@ from holdfast.operators.joins import look_up
 UNKNOWN_SEGMENT = "(unknown)"
 
 
+def look_up_customers(facts: DataFrame, known: DataFrame, spread_by: str) -> DataFrame:
+    """Add to ``facts`` what is ``known`` in one row per ``customer_id``.
+
+    Spark sizes a few columns of the customers by their share of the compressed files, and would
+    send millions of ids to every task. A merge join gives each task only its own, and can spill.
+    """
+    return look_up(facts, known.hint("merge"), "customer_id", spread_by)
+
+
 def per_segment(scores: DataFrame, customers: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each score once per feature, with its customer's value of it as ``segment_value``.
 
@@ -18,7 +27,7 @@ def per_segment(scores: DataFrame, customers: DataFrame, features: Sequence[str]
     known = customers.groupBy("customer_id").agg(
         *[F.expr(f"min(string({name})) AS {name}") for name in features]
     )
-    joined = look_up(scores, known, "customer_id", spread_by="score_id")
+    joined = look_up_customers(scores, known, spread_by="score_id")
     stacked = joined.unpivot(scores.columns, list(features), "segment_feature", "segment_value")
     return stacked.fillna({"segment_value": UNKNOWN_SEGMENT})
 
@@ -31,4 +40,4 @@ def customer_outcomes(customers: DataFrame) -> DataFrame:
 
 def with_outcome(predictions: DataFrame, customers: DataFrame) -> DataFrame:
     """Add the customer's ``true_churn`` to served predictions."""
-    return look_up(predictions, customer_outcomes(customers), "customer_id", spread_by="log_id")
+    return look_up_customers(predictions, customer_outcomes(customers), spread_by="log_id")

@@ -11,8 +11,7 @@ from holdfast.functions.grades import predicts_churn
 from holdfast.functions.times import MINUTE, utc_day, utc_hour
 from holdfast.operators import alerts, telemetry
 from holdfast.operators.evaluation import quality_metrics, usable_scores
-from holdfast.operators.joins import look_up
-from holdfast.operators.outcomes import customer_outcomes, with_outcome
+from holdfast.operators.outcomes import customer_outcomes, look_up_customers, with_outcome
 from holdfast.operators.scoring import score_customers
 from holdfast.operators.telemetry import (
     IS_ANSWERED,
@@ -211,7 +210,7 @@ def shadow_scoring(
     served = _calls(spark, data_dir, IS_PREDICTION, "log_date", "customer_id", "churn_probability")
     served = materialize(served.withColumnRenamed("churn_probability", "served"))
     known = shadow.join(customer_outcomes(customers), "customer_id", "left")
-    calls = materialize(look_up(served, known, "customer_id", spread_by="log_id"))
+    calls = materialize(look_up_customers(served, known, spread_by="log_id"))
 
     by_served, by_shadow = predicts_churn("served"), predicts_churn("shadow")
     with publishing(spark, output, "shadow_scoring") as folder:

@@ -9,6 +9,7 @@ from holdfast.execution import materialize
 from holdfast.operators.cleaning import clean_customers
 from holdfast.operators.encoding import fit_imputing
 from holdfast.operators.extracts import parse_lines
+from holdfast.operators.outcomes import per_segment, with_outcome
 from holdfast.plans import drift, evaluation, experiments, features, service
 from holdfast.session import temporary_settings
 from holdfast.sources.deliveries import read_deliveries
@@ -99,3 +100,10 @@ def test_the_points_of_many_folds_come_from_compiled_code(spark, small_dir, long
 
 def test_neighbours_are_merged_without_a_list_in_memory_per_point(spark, small_dir, plan):
     assert "ObjectHashAggregate" not in operators(plan(features.smote_balance(spark, small_dir)))
+
+
+def test_customers_are_never_broadcast_however_small_their_files(spark, small_dir, plan):
+    names = ("subscribers", "access_log", "holdout_scores")
+    customers, log, scores = (read_table(spark, small_dir, name) for name in names)
+    for joined in (with_outcome(log, customers), per_segment(scores, customers, ["contract"])):
+        assert {name for name in operators(plan(joined)) if "Join" in name} == {"SortMergeJoin"}
