@@ -80,14 +80,18 @@ def _cut_points(keys: DataFrame) -> list[dict]:
 
 
 def _with_range_numbers(rows: DataFrame, order: Sequence[str], cuts: list[dict]) -> DataFrame:
-    """Count the cut points at or below each row's key, by a binary search with one step per bit."""
+    """Count the cut points at or below each row's key, by a binary search with one step per bit.
+
+    The steps are a loop. Written out, a few of them make a method too long for the JVM to compile.
+    """
     points = F.from_json(F.lit(json.dumps(cuts)), ArrayType(rows.select(*order).schema))
-    key, passed = F.struct(*order), F.col(_RANGE)
-    for bit in reversed(range(len(cuts).bit_length())):
-        further = passed + 2**bit
-        is_passed = F.try_element_at(points, further) <= key
-        rows = rows.withColumn(_RANGE, F.when(is_passed, further).otherwise(passed))
-    return rows
+    steps = F.lit([2**bit for bit in reversed(range(len(cuts).bit_length()))])
+
+    def advance(passed: Column, step: Column) -> Column:
+        is_passed = F.try_element_at(points, passed + step) <= F.struct(*order)
+        return F.when(is_passed, passed + step).otherwise(passed)
+
+    return rows.withColumn(_RANGE, F.aggregate(steps, F.lit(0), advance))
 
 
 def _carried(

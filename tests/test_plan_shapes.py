@@ -9,6 +9,7 @@ from holdfast.execution import materialize
 from holdfast.operators.cleaning import clean_customers
 from holdfast.operators.encoding import fit_imputing
 from holdfast.operators.extracts import parse_lines
+from holdfast.operators.ordering import numbered
 from holdfast.operators.outcomes import per_segment, with_outcome
 from holdfast.plans import drift, evaluation, experiments, features, service
 from holdfast.session import temporary_settings
@@ -107,3 +108,13 @@ def test_customers_are_never_broadcast_however_small_their_files(spark, small_di
     customers, log, scores = (read_table(spark, small_dir, name) for name in names)
     for joined in (with_outcome(log, customers), per_segment(scores, customers, ["contract"])):
         assert {name for name in operators(plan(joined)) if "Join" in name} == {"SortMergeJoin"}
+
+
+def test_many_ranges_take_no_more_generated_code_than_two(spark, longest_method, tiny_limits):
+    rows, sizes = spark.range(1000).selectExpr("id % 3 AS kind", "id"), []
+    for ranges in ("2", "100"):
+        with temporary_settings(spark, {"spark.sql.shuffle.partitions": ranges}):
+            ranked = numbered(rows, ["kind"], ["id"])
+            sizes.append(longest_method(ranked))
+    assert sizes[1] <= sizes[0] <= LONGEST_COMPILED_METHOD
+    assert ranked.where("position = id div 3 + 1").count() == 1000
