@@ -59,7 +59,9 @@ def nearest_neighbors(
     """
     sorts = SORTS if largest_set > BLOCK_ROWS else 1
     digits = [n + 1 for known in vocabulary.features.values() for n in range(len(known.common))]
-    points = points.select(*_POINT)
+    width = shuffle_width(points.sparkSession)
+    # Dealt rows are stored class by class, so a minority would otherwise keep few tasks busy.
+    points = points.select(*_POINT).repartition(width, "row_no")
     keyed = points.mapInArrow(
         partial(_with_sort_keys, sorts, vocabulary.common_codes, digits),
         f"{points.schema.toDDL()}, sort_no bigint, rarity bigint, profile bigint, curve bigint",
@@ -71,7 +73,7 @@ def nearest_neighbors(
     def merge(candidates: pa.Table) -> pa.Table:
         return _merge_sorts(candidates, sorts, k)
 
-    block, width = ("set_no", "sort_no", "block_no"), shuffle_width(points.sparkSession)
+    block = ("set_no", "sort_no", "block_no")
     block_no = f"floor((position - 1) / group_rows * ceil(group_rows / {BLOCK_ROWS}))"
     bundles = max(math.ceil(largest_set / (BLOCK_ROWS * _BLOCKS_PER_BUNDLE)), 1)
     return (

@@ -184,3 +184,16 @@ def test_a_tiny_minority_of_copies(spark, data, churners, pairs, synthetic):
     found = features.minority_neighbors(spark, data.path).collect()
     assert [row.distance for row in found] == [0.0] * pairs
     assert features.smote_balance(spark, data.path).where("is_synthetic").count() == synthetic
+
+
+def test_a_minority_from_one_file_is_sorted_by_all_tasks(spark, data, monkeypatch):
+    numbered, busy_tasks = neighbors.numbered, []
+
+    def count_tasks(rows, *keys):
+        busy_tasks.append(rows.selectExpr("spark_partition_id()").distinct().count())
+        return numbered(rows, *keys)
+
+    monkeypatch.setattr(neighbors, "numbered", count_tasks)
+    data.add("subscribers", [customer(churn="Yes")] * 200 + [customer()] * 300)
+    assert features.minority_neighbors(spark, data.path).count() == 1000
+    assert busy_tasks == [8]
